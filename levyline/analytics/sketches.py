@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions.geography import region
+from levyline.schema import MONEY
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 IDENTIFIERS = ("nric", "postal_code", "taxpayer_id")
 
 # 2**14 registers take 8 KB and give a standard error of 0.8 percent.
 _HLL_BITS = 14
-# Ranks are off by at most one in this many rows.
-_RANK_ACCURACY = 2_000
+# A KLL sketch of this size is exact up to as many rows, and off by about 0.15 percent in rank beyond.
+_KLL_SIZE = 2_000
 # Counts are off by less than 0.1 percent of the rows when this many values are tracked.
 _TRACKED_VALUES = 4_000
 
@@ -38,15 +39,18 @@ def income_percentiles(mart: DataFrame, percentiles: Sequence[int] = PERCENTILES
     """Income percentiles per year and occupation. Each is an income that occurs in its group."""
     levels = f"array({', '.join(map(str, percentiles))})"
     shares = ", ".join(f"{level / 100}D" for level in percentiles)
+    # approx_percentile works on doubles, which cannot hold every amount. Cents in a bigint can.
+    sketch = f"kll_sketch_agg_bigint(bigint(annual_income * 100), {_KLL_SIZE})"
     return (
         mart.groupBy("assessment_year", "occupation")
-        .agg(
-            F.expr("count(*) AS return_count"),
-            F.expr(f"approx_percentile(annual_income, array({shares}), {_RANK_ACCURACY}) AS incomes"),
-        )
-        .selectExpr("*", "posexplode(incomes) AS (place, annual_income)")
+        .agg(F.expr("count(*) AS return_count"), F.expr(f"{sketch} AS sketch"))
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({shares}))) AS (place, cents)")
         .selectExpr(
-            "assessment_year", "occupation", f"{levels}[place] AS percentile", "return_count", "annual_income"
+            "assessment_year",
+            "occupation",
+            f"{levels}[place] AS percentile",
+            "return_count",
+            f"CAST(cents * 0.01 AS {MONEY}) AS annual_income",
         )
     )
 

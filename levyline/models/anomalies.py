@@ -1,26 +1,41 @@
 """How unusual a return is, against the taxpayer's other years and against similar taxpayers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions.keys import taxpayer_key
-from levyline.operators.skew import latest, lookup
+from levyline.operators.skew import lookup
 from levyline.operators.windows import row_number, with_window
 from levyline.sources.scratch import materialize, reusable
 
+
+@dataclass(frozen=True)
+class _PeerSignal:
+    """A measure, the column that says who its peers are, and the least spread taken as normal."""
+
+    name: str
+    measure: str
+    peers: str
+    least_deviation: float
+
+
 _INCOME = "double(greatest(annual_income, 1000))"
 _TAXED = "double(greatest(chargeable_income, 1000))"
-
-# Each measure, who counts as a peer for it, and the least deviation that is taken as normal.
-# asinh leaves ordinary shares as they are and keeps absurd ones from swamping the variance.
-_PEER_SIGNALS = {
-    "income": (f"ln({_INCOME})", "occupation", 0.2),
-    "reliefs": (f"asinh(total_reliefs / {_INCOME})", "dependents", 0.02),
-    "tax_rate": (f"asinh(tax_payable / {_TAXED})", "tax_band", 0.005),
-}
+_INCOME_SIGNAL = _PeerSignal("income", f"ln({_INCOME})", "occupation", 0.2)
+# asinh leaves ordinary shares as they are, and keeps absurd ones from swamping the variance.
+_PEER_SIGNALS = (
+    _INCOME_SIGNAL,
+    _PeerSignal("reliefs", f"asinh(total_reliefs / {_INCOME})", "dependents", 0.02),
+    _PeerSignal("tax_rate", f"asinh(tax_payable / {_TAXED})", "tax_band", 0.005),
+)
 # A peer group's statistics count as much as the whole population's at this many returns.
 _POOLING_RETURNS = 5
 _LEAST_YEARLY_CHANGE = 0.15
+# A year is no yardstick for the others if its id is evidently shared, or if it is odd itself.
+_SHARED_ID_FILINGS = 20
+_ODD_YEAR_DEVIATIONS = 4
 
 
 def rank_returns(valid: DataFrame, mart: DataFrame) -> DataFrame:
@@ -29,31 +44,28 @@ def rank_returns(valid: DataFrame, mart: DataFrame) -> DataFrame:
     Each signal is a deviation in standard units, null where there is nothing to compare with. The
     score is their Euclidean length.
     """
-    delivered = materialize(
-        _measure(valid.withColumn("taxpayer_id", taxpayer_key()), "record_id", "nric", "annual_income")
-    )
-    filings = _measure(mart, "false AS delivered", "version AS place").unionByName(
-        delivered.selectExpr("*", "true AS delivered", "record_id AS place"), allowMissingColumns=True
-    )
-    # One filing per taxpayer and year, so that repeats and shared ids do not set the norm.
-    norm = materialize(latest(filings, ["taxpayer_id", "assessment_year"], "filing_date", "delivered", "place"))
-
-    scored = _against_own_years(delivered, norm)
-    for name in _PEER_SIGNALS:
-        scored = _against_peers(scored, norm, name)
-    signals = ["income_vs_own_years", *(f"{name}_vs_peers" for name in _PEER_SIGNALS)]
-    squares = " + ".join(f"coalesce(pow({signal}, 2), 0)" for signal in signals)
-    sizes = ", ".join(f"struct(abs({signal}) AS size, '{signal}' AS name)" for signal in signals)
+    shown = ("record_id", "nric", "annual_income")
+    delivered = materialize(_measure(valid.withColumn("taxpayer_id", taxpayer_key()), *shown))
+    years = _taxpayer_years(delivered, _measure(mart, "version"))
+    groups = {signal: _peer_groups(years, signal) for signal in _PEER_SIGNALS}
+
+    judged_years = _against_peers(years, groups[_INCOME_SIGNAL], _INCOME_SIGNAL, "taxpayer_id")
+    scored = _against_own_years(delivered, judged_years)
+    for signal, statistics in groups.items():
+        scored = _against_peers(scored, statistics, signal, "record_id")
+
+    signals = ["income_vs_own_years", *(f"{signal.name}_vs_peers" for signal in _PEER_SIGNALS)]
+    squares = " + ".join(f"coalesce(pow({name}, 2), 0)" for name in signals)
+    sizes = ", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in signals)
     cases = scored.selectExpr(
-        "record_id",
-        "nric",
+        *shown,
         "assessment_year",
-        "annual_income",
         f"round(sqrt({squares}), 3) AS score",
         f"greatest({sizes}).name AS reason",
         *signals,
     )
-    ranked = with_window(reusable(cases).selectExpr("*", "-score AS _order"), [], ["_order", "record_id"], rank=row_number())
+    ordered = reusable(cases).selectExpr("*", "-score AS _order")
+    ranked = with_window(ordered, [], ["_order", "record_id"], rank=row_number())
     return ranked.selectExpr("rank", *cases.columns)
 
 
@@ -66,40 +78,61 @@ def _measure(returns: DataFrame, *keep: str) -> DataFrame:
         "xxhash64(occupation) AS occupation",
         "least(greatest(coalesce(number_of_dependents, 0), 0), 5) AS dependents",
         f"xxhash64(coalesce(cpf_contribution > 0, false), floor(4 * log2({_TAXED}))) AS tax_band",
-        *(f"{measure} AS {name}" for name, (measure, _, _) in _PEER_SIGNALS.items()),
+        *(f"{signal.measure} AS {signal.name}" for signal in _PEER_SIGNALS),
     )
 
 
-def _against_own_years(delivered: DataFrame, norm: DataFrame) -> DataFrame:
-    """Compare log income with the median of the taxpayer's other years, of which there are few."""
-    years = "collect_list(struct(assessment_year, income)) OVER (PARTITION BY taxpayer_id)"
-    others = "sort_array(filter(years, other -> other.assessment_year != assessment_year).income)"
-    median = "(get(others, int((size(others) - 1) / 2)) + get(others, int(size(others) / 2))) / 2"
-    usual = reusable(
-        norm.selectExpr("taxpayer_id", "assessment_year", "income", f"{years} AS years")
-        .selectExpr("*", f"{others} AS others")
-        .selectExpr("taxpayer_id", "assessment_year", "income", f"{median} AS usual_income")
+def _taxpayer_years(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest filing per taxpayer and year, so that repeats and shared ids do not set the norm."""
+    values = ", ".join(f"{signal.name}, {signal.peers}" for signal in _PEER_SIGNALS)
+    return materialize(
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy("taxpayer_id", "assessment_year")
+        .agg(
+            F.expr(f"max_by(struct({values}), struct(filing_date, record_id, version)) AS latest"),
+            F.expr("count(*) AS filings"),
+        )
+        .selectExpr("taxpayer_id", "assessment_year", "filings", "latest.*")
     )
-    # For a normal distribution, the deviation is 1.25 mean absolute deviations.
-    change = usual.agg(F.expr(f"greatest(round(1.25 * avg(abs(income - usual_income)), 6), {_LEAST_YEARLY_CHANGE})"))
-    joined = lookup(delivered, usual.drop("income"), ["taxpayer_id", "assessment_year"], ["record_id"])
-    return joined.withColumn("income_vs_own_years", F.round(F.expr("income - usual_income") / change.scalar(), 3))
 
 
-def _against_peers(rows: DataFrame, norm: DataFrame, name: str) -> DataFrame:
-    """Compare a measure with its peer group. Small groups lean on the whole population."""
-    _, peers, least_deviation = _PEER_SIGNALS[name]
-    everyone = norm.agg(F.expr(f"struct(avg({name}) AS mean, var_pop({name}) AS variance)")).scalar()
+def _peer_groups(years: DataFrame, signal: _PeerSignal) -> DataFrame:
+    """Each peer group's mean and deviation. Small groups lean on the whole population."""
+    moments = f"struct(avg({signal.name}) AS mean, var_pop({signal.name}) AS variance)"
     trust = f"pow(n, 2) / (pow(n, 2) + {_POOLING_RETURNS**2})"
-    groups = reusable(
-        norm.groupBy(peers)
-        .agg(F.expr(f"count({name}) AS n"), F.expr(f"avg({name}) AS mean"), F.expr(f"var_pop({name}) AS variance"))
-        .withColumn("everyone", everyone)
+    variance = f"overall.variance + {trust} * (own.variance - overall.variance)"
+    return reusable(
+        years.groupBy(signal.peers)
+        .agg(F.expr(f"count({signal.name}) AS n"), F.expr(f"{moments} AS own"))
+        .withColumn("overall", years.selectExpr(moments).scalar())
         .selectExpr(
-            peers,
-            f"round(everyone.mean + {trust} * (mean - everyone.mean), 6) AS _mean",
-            f"round(sqrt(everyone.variance + {trust} * (variance - everyone.variance)), 6) AS _deviation",
+            signal.peers,
+            f"round(overall.mean + {trust} * (own.mean - overall.mean), 6) AS _mean",
+            f"greatest(round(sqrt({variance}), 6), {signal.least_deviation}) AS _deviation",
         )
     )
-    deviation = F.expr(f"round(({name} - _mean) / greatest(_deviation, {least_deviation}), 3)")
-    return lookup(rows, groups, [peers], ["record_id"]).withColumn(f"{name}_vs_peers", deviation).drop("_mean", "_deviation")
+
+
+def _against_peers(rows: DataFrame, groups: DataFrame, signal: _PeerSignal, spread: str) -> DataFrame:
+    deviation = f"round(({signal.name} - _mean) / _deviation, 3) AS {signal.name}_vs_peers"
+    return lookup(rows, groups, [signal.peers], [spread]).selectExpr(*rows.columns, deviation)
+
+
+def _against_own_years(delivered: DataFrame, years: DataFrame) -> DataFrame:
+    """Compare log income with the mean of the taxpayer's other ordinary years."""
+    person = "OVER (PARTITION BY taxpayer_id)"
+    others = f"try_divide(sum(counts * income) {person} - counts * income, sum(counts) {person} - counts)"
+    usual = reusable(
+        years.selectExpr("*", f"int(abs(income_vs_peers) < {_ODD_YEAR_DEVIATIONS}) AS counts").selectExpr(
+            "taxpayer_id",
+            "assessment_year",
+            "income",
+            f"if(max(filings) {person} > {_SHARED_ID_FILINGS}, NULL, {others}) AS usual_income",
+        )
+    )
+    # For a normal distribution, the deviation is 1.25 mean absolute deviations.
+    deviation = "round(1.25 * avg(abs(income - usual_income)), 6)"
+    yearly_change = usual.selectExpr(f"greatest({deviation}, {_LEAST_YEARLY_CHANGE})").scalar()
+    joined = lookup(delivered, usual.drop("income"), ["taxpayer_id", "assessment_year"], ["record_id"])
+    change = F.expr("income - usual_income") / yearly_change
+    return joined.withColumn("income_vs_own_years", F.round(change, 3))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.functions.times import LOCAL_OFFSET
 from levyline.operators.skew import lookup
 from levyline.schema import FILE_COLUMNS, LEDGER_COLUMNS
 from levyline.sources.deliveries import IS_CSV, identify
+from levyline.sources.exports import write_csv
 from levyline.sources.scratch import reusable
 
 
@@ -65,13 +65,6 @@ def extend(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(ledger: DataFrame, folder: str) -> None:
-    """Publish the ledger as CSV parts that are sorted by ``file_id``, with local times."""
-    ledger.orderBy("file_id").write.mode("overwrite").options(
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timeZone=LOCAL_OFFSET,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    ).csv(folder)
+def publish_csv(ledger: DataFrame, folder: str) -> None:
+    """Publish the ledger as CSV parts that are sorted by ``file_id``."""
+    write_csv(ledger.orderBy("file_id"), folder, mode="overwrite")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from levyline.sources.scratch import is_small
 
 MIN_BLOCK_ROWS_SETTING = "spark.levyline.minBlockRows"
-_MIN_BLOCK_ROWS = 20_000
-_BLOCKS_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 32
+_MIN_BLOCK_ROWS = 5_000
+# Blocks reach their tasks by hash, so it takes a good number per task to even out.
+_BLOCKS_PER_TASK = 16
+_SAMPLES_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)

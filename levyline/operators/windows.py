@@ -9,14 +9,13 @@ Ordinary keys are not cut, and without crowded keys the plan is a plain window.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.operators.skew import block_sample, key_hash_sql
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -100,21 +99,21 @@ def with_window(
     ``order`` must be unique within a key. Large input is read more than once (counted, sampled and
     summarized by a few columns), so pass anything costly through ``reusable`` first.
     """
-    block = _block_number(rows, key, order)
-    if block is None:
+    cuts = _find_cuts(rows, key, order)
+    if cuts is None:
         window = _window(key, order)
         return rows.withColumns(
             {name: F.expr(part.local.format(window=window)) for name, part in columns.items()}
         )
 
-    blocked = rows.withColumn("_block", block)
     window = _window([*key, "_block"], order)
-    local = blocked.withColumns(
+    local = cuts.number_blocks(rows).withColumns(
         {f"_local_{name}": F.expr(part.local.format(window=window)) for name, part in columns.items()}
         | {"_block_key": F.struct(*key, "_block")}
     )
-    # There is one carry row per block, and a few blocks per task at most.
-    joined = local.join(F.broadcast(_carries(blocked, key, order, columns)), "_block_key", "left")
+    carries = _carries(cuts.number_blocks(rows.where(cuts.is_crowded)), key, order, columns)
+    # There is one carry row per block, and the number of blocks follows the number of tasks.
+    joined = local.join(F.broadcast(carries), "_block_key", "left")
     results = {
         name: F.expr(part.combine.format(local=f"_local_{name}", carry=f"_carry_{name}"))
         for name, part in columns.items()
@@ -122,15 +121,50 @@ def with_window(
     return joined.withColumns(results).selectExpr(*dict.fromkeys([*rows.columns, *columns]))
 
 
-def _window(key: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(key)} " if key else ""
-    return f"{partition}ORDER BY {', '.join(order)}"
+@dataclass(frozen=True)
+class _Cuts:
+    """Where crowded keys are cut: one row with a sorted array of ``count`` positions."""
+
+    positions: DataFrame
+    count: int
+    position: str
+    is_crowded: str
+
+    def number_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``: the number of cuts up to a row of a crowded key, and 0 for other rows."""
+        positions = self.positions.scalar()
+        blocks = rows.selectExpr("*", f"if({self.is_crowded}, {self.position}, NULL) AS _at", "0 AS _block")
+        # A binary search with one projection per bit, which stays within generated code.
+        for bit in reversed(range(self.count.bit_length())):
+            further = F.expr(f"_block + {1 << bit}")
+            passed = F.col("_at") >= F.try_element_at(positions, further)
+            blocks = blocks.withColumn("_block", F.when(passed, further).otherwise(F.col("_block")))
+        return blocks.drop("_at")
+
+
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    sample = block_sample(rows, [*key, *order])
+    if sample is None:
+        return None
+    key_hash = key_hash_sql(key)
+    position = f"struct({key_hash} AS _key, {', '.join(order)})"
+    found = (
+        sample.rows.selectExpr(f"{position} AS at", f"row_number() OVER ({_window(key, order)}) AS n")
+        .where(f"n % {sample.per_block} = 0")
+        .selectExpr("sort_array(collect_list(at)) AS positions", "collect_set(at._key) AS crowded")
+        .toArrow()
+    )
+    hashes = ", ".join(f"{value}L" for value in found["crowded"][0])
+    if not hashes:
+        return None
+    positions = rows.sparkSession.createDataFrame(found.select(["positions"]))
+    return _Cuts(positions, len(found["positions"][0]), position, f"{key_hash} IN ({hashes})")
 
 
 def _carries(
-    blocked: DataFrame, key: Sequence[str], order: Sequence[str], columns: dict[str, WindowFunction]
+    blocks: DataFrame, key: Sequence[str], order: Sequence[str], columns: dict[str, WindowFunction]
 ) -> DataFrame:
-    """For each block of a crowded key, what it takes over from the key's other blocks."""
+    """For each block, what it takes over from its key's other blocks."""
     position = f"struct({', '.join(order)})"
     window = _window(key, ["_block"])
     summaries, carries = [], []
@@ -138,35 +172,10 @@ def _carries(
         summaries.append(F.expr(f"{part.summary.format(order=position)} AS _summary_{name}"))
         carry = part.carry.format(summary=f"_summary_{name}", window=window)
         carries.append(f"{carry} AS _carry_{name}")
-    blocks = blocked.where("_block >= 0").groupBy(*key, "_block").agg(*summaries)
-    return blocks.selectExpr(f"struct({', '.join([*key, '_block'])}) AS _block_key", *carries)
+    block_key = f"struct({', '.join([*key, '_block'])}) AS _block_key"
+    return blocks.groupBy(*key, "_block").agg(*summaries).selectExpr(block_key, *carries)
 
 
-def _block_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along a crowded key's rows and is -1 elsewhere; ``None`` if none is crowded."""
-    sample = block_sample(rows, [*key, *order])
-    if sample is None:
-        return None
-    position = F.struct(*key, *order)
-    number = f"row_number() OVER ({_window(key, order)})"
-    cut_rows = sample.rows.selectExpr("*", f"{number} AS _n").where(f"_n % {sample.per_block} = 0")
-    found = cut_rows.agg(
-        F.collect_list(position).alias("cuts"),
-        F.collect_set(F.expr(key_hash_sql(key))).alias("crowded"),
-    )
-    as_json, count, crowded = found.select(
-        F.to_json("cuts", _EXACT_JSON), F.size("cuts"), "crowded"
-    ).first()
-    if not count:
-        return None
-
-    # The optimizer folds the cut points into one array literal, which each row bisects.
-    cuts = F.sort_array(F.from_json(F.lit(as_json), found.schema["cuts"].dataType, _EXACT_JSON))
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    cuts_passed = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n),
-    )
-    hashes = ", ".join(f"{value}L" for value in crowded)
-    return F.when(F.expr(f"{key_hash_sql(key)} IN ({hashes})"), cuts_passed).otherwise(-1)
+def _window(key: Sequence[str], order: Sequence[str]) -> str:
+    partition = f"PARTITION BY {', '.join(key)} " if key else ""
+    return f"{partition}ORDER BY {', '.join(order)}"

@@ -56,7 +56,7 @@ def update_file_ledger(spark: SparkSession, data_dir: str, output_dir: str | Non
     loaded = reusable(_decisions(spark, data_dir).where("decision = 'load'"))
     change = Store(spark, output_folder(spark, output_dir)).begin("ledger")
     entries = change.write(LEDGER, ledger.extend(read_table(spark, data_dir, "processed_files"), loaded))
-    ledger.write_csv(entries, change.folder(LEDGER_CSV))
+    ledger.publish_csv(entries, change.folder(LEDGER_CSV))
     change.commit()
     return entries
 

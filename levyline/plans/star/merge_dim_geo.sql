@@ -1,6 +1,4 @@
-WITH run AS (
-    SELECT 'run_20260101T000000+0800' AS run_id, TIMESTAMPTZ '2026-01-01 00:00:00+08' AS run_ts
-),
+WITH run AS (FROM default_run),
 old AS (
     SELECT geo_id, postal_code, region, created_run_id, last_seen_run_id, n.created_at, n.updated_at
     FROM stored_geo

@@ -1,6 +1,4 @@
-WITH run AS (
-    SELECT 'run_20260101T000000+0800' AS run_id, TIMESTAMPTZ '2026-01-01 00:00:00+08' AS run_ts
-),
+WITH run AS (FROM default_run),
 line_up AS (
     SELECT content, 0 AS side, version AS place, return_id, is_current,
            created_run_id, last_seen_run_id, created_at, updated_at

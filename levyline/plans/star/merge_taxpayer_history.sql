@@ -1,6 +1,4 @@
-WITH run AS (
-    SELECT 'run_20260101T000000+0800' AS run_id, TIMESTAMPTZ '2026-01-01 00:00:00+08' AS run_ts
-),
+WITH run AS (FROM default_run),
 both_sides AS (
     SELECT *, 0 AS side, version AS place FROM stored_taxpayers
     UNION ALL BY NAME
