@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.functions.money import ratio, total
-from levyline.functions.parsing import is_null_word_sql
+from levyline.functions.money import total
+from levyline.functions.parsing import array_sql, is_null_word_sql
 from levyline.operators.conform import clean
+from levyline.operators.skew import lookup
 from levyline.operators.validation import quarantined, rule_columns
 from levyline.operators.windows import next_value, with_window
 from levyline.schema import FIELDS
 from levyline.sources.scratch import reusable
-from levyline.operators.skew import lookup
 
 _RATE_NAMES = {
     "rule_nric_format": "nric_rate",
@@ -82,7 +82,7 @@ def field_profile(records: DataFrame) -> DataFrame:
             F.expr("max(length(raw)) AS max_length"),
         )
     )
-    return values.groupBy("run_no", F.expr(f"array{FIELDS!r}[field_no] AS field")).agg(
+    return values.groupBy("run_no", F.expr(f"{array_sql(FIELDS)}[field_no] AS field")).agg(
         F.expr("sum(n) AS total_rows"),
         F.expr("sum(if(value IS NULL, n - unreadable, 0)) AS missing_values"),
         F.expr("sum(unreadable) AS unreadable_values"),

@@ -11,7 +11,7 @@ from levyline.schema import MONEY
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 IDENTIFIERS = ("nric", "postal_code", "taxpayer_id")
 
-# 2**14 registers take 8 KB and give a standard error of 0.8 percent.
+# 2**14 registers take 16 KB and give a standard error of 0.8 percent.
 _HLL_BITS = 14
 # A KLL sketch of this size is exact up to as many rows, and off by about 0.15 percent in rank beyond.
 _KLL_SIZE = 2_000

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from levyline.functions.parsing import array_sql
+
 UNKNOWN_REGION = "Unknown"
 
 # The postal sectors (a code's first two digits) of each region, as inclusive ranges.
@@ -26,4 +28,4 @@ def region(postal_code: str = "postal_code") -> Column:
     """The region of a postal code; ``Unknown`` if it is missing or in no region."""
     regions = tuple(_SECTOR_REGIONS.get(sector, UNKNOWN_REGION) for sector in range(100))
     sector = rf"if({postal_code} RLIKE r'\A\d\d', int(left({postal_code}, 2)), 0)"
-    return F.expr(f"array{regions!r}[{sector}]")
+    return F.expr(f"{array_sql(regions)}[{sector}]")

@@ -1,5 +1,7 @@
 """Text to typed values. Junk becomes null; no value can fail a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,19 +25,24 @@ _NOT_ZERO = r"\A[ +\-0.]*+[1-9]"
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
-def is_null_word_sql(text: str) -> str:
+def array_sql(texts: Sequence[str]) -> str:
+    """SQL for an array of exactly these texts."""
+    return f"array({', '.join(map(_quoted, texts))})"
+
+
+def is_null_word_sql(text: str, null_words: Sequence[str] = NULL_WORDS) -> str:
     """SQL that tells whether ``text`` stands for a missing value."""
-    return f"array_contains(array{NULL_WORDS!r}, {text})"
+    return f"array_contains({array_sql(null_words)}, {text})"
 
 
-def parse_text(text: str) -> Column:
+def parse_text(text: str, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """The text itself, or null for a null word."""
-    return F.expr(f"if({is_null_word_sql(text)}, NULL, {text})")
+    return F.expr(f"if({is_null_word_sql(text, null_words)}, NULL, {text})")
 
 
-def parse_code(text: str) -> Column:
+def parse_code(text: str, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """Like ``parse_text``, without outer Unicode white space. An emptied value stays empty."""
-    return F.expr(f"if({is_null_word_sql(text)}, NULL, btrim({text}, '{WHITE_SPACE}'))")
+    return F.expr(f"if({is_null_word_sql(text, null_words)}, NULL, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def parse_money(text: str) -> Column:
@@ -61,6 +68,14 @@ def parse_whole_number(text: str) -> Column:
            try_cast({value} AS int), NULL)""")
 
 
-def parse_date(text: str) -> Column:
-    """A real date written exactly ``yyyy-MM-dd``."""
-    return F.expr(rf"try_cast(if({text} RLIKE r'\A{ISO_DATE}\z', {text}, NULL) AS date)")
+def parse_date(text: str, other_formats: Sequence[str] = ()) -> Column:
+    """A real date written exactly ``yyyy-MM-dd``, or else in one of Spark's datetime patterns."""
+    readings = [
+        rf"try_cast(if({text} RLIKE r'\A{ISO_DATE}\z', {text}, NULL) AS date)",
+        *(f"try_to_date({text}, {_quoted(pattern)})" for pattern in other_formats),
+    ]
+    return F.expr(f"coalesce({', '.join(readings)})")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

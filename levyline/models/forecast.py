@@ -63,16 +63,14 @@ def next_season(history: DataFrame) -> DataFrame:
         "*", f"returns * pow({_MEMORY}, target - 1 - season) AS weighted"
     )
     slowest, fastest = _GROWTH_LIMITS
-    growth = "try_divide(sum(returns) FILTER (WHERE season = target - 1), sum(returns) FILTER (WHERE season = target - 2))"
+    last, before = (f"sum(returns) FILTER (WHERE season = target - {age})" for age in (1, 2))
+    growth = f"sqrt(least(greatest(coalesce({last} / {before}, 1), {slowest}), {fastest}))"
     regions = (
         past.groupBy("target", "region", "season")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("returns", "paid", "weighted")))
         .groupBy("target", "region")
         .agg(
-            F.expr(
-                f"max_by(returns, season) * sqrt(least(greatest(coalesce({growth}, 1), {slowest}), {fastest}))"
-                " AS season_returns"
-            ),
+            F.expr(f"max_by(returns, season) * {growth} AS season_returns"),
             F.expr("greatest(median(paid / returns), 0) AS paid_per_return"),
             F.expr("sum(weighted) AS evidence"),
         )

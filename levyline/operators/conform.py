@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,33 @@ from pyspark.sql import functions as F
 from levyline.functions import parsing, times
 from levyline.schema import COLUMN_MAP, FIELDS, MEASURES
 from levyline.sources.headers import standard_names
+from levyline.sources.sizes import fill_cores
 
-_PARSERS = {
-    **dict.fromkeys(FIELDS, parsing.parse_text),
-    **dict.fromkeys(("nric", "postal_code", "residential_status", "occupation"), parsing.parse_code),
-    **dict.fromkeys(("assessment_year", "number_of_dependents"), parsing.parse_whole_number),
-    **dict.fromkeys(MEASURES, parsing.parse_money),
-    "filing_date": parsing.parse_date,
-}
+_CODES = ("nric", "postal_code", "residential_status", "occupation")
+_WHOLE_NUMBERS = ("assessment_year", "number_of_dependents")
+
+
+@dataclass(frozen=True)
+class Spelling:
+    """How a sender writes missing values, and which date formats it uses besides ``yyyy-MM-dd``."""
+
+    null_words: Sequence[str] = parsing.NULL_WORDS
+    date_formats: Sequence[str] = ()
+
+    def parse(self, field: str) -> Column:
+        """The typed value of one raw field."""
+        if field in MEASURES:
+            return parsing.parse_money(field)
+        if field in _WHOLE_NUMBERS:
+            return parsing.parse_whole_number(field)
+        if field == "filing_date":
+            return parsing.parse_date(field, self.date_formats)
+        if field in _CODES:
+            return parsing.parse_code(field, self.null_words)
+        return parsing.parse_text(field, self.null_words)
+
+
+STANDARD_SPELLING = Spelling()
 
 
 def rename_columns(records: DataFrame, column_map: Mapping[str, str] = COLUMN_MAP) -> DataFrame:
@@ -30,14 +50,10 @@ def ensure_columns(records: DataFrame, names: Sequence[str] = FIELDS) -> DataFra
     return records.withColumns(dict.fromkeys(missing, F.expr("string(NULL)"))) if missing else records
 
 
-def cleaned(field: str) -> Column:
-    """The typed value of one raw field."""
-    return _PARSERS[field](field)
-
-
-def clean(records: DataFrame) -> DataFrame:
+def clean(records: DataFrame, spelling: Spelling = STANDARD_SPELLING) -> DataFrame:
     """Parse the fields of a return in place. Other columns pass through, and no row is dropped."""
-    typed = ensure_columns(records).withColumns({field: cleaned(field) for field in FIELDS})
+    parsed = {field: spelling.parse(field) for field in FIELDS}
+    typed = fill_cores(ensure_columns(records)).withColumns(parsed)
     # Besides reporting progress to listeners, the metric keeps later filters above the parsing.
     # Pushed below it, they would parse each field again for every rule that reads it.
     return typed.observe(f"cleaned_{uuid.uuid4().hex}", F.expr("count(*) AS records"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levyline.functions import times
 from levyline.operators.conform import with_instants
-from levyline.operators.skew import latest, lookup, split_by_presence
+from levyline.operators.skew import key_hash_sql, latest, lookup, split_by_presence
 from levyline.operators.windows import next_value, row_number, with_window
 from levyline.runs import Run
 from levyline.schema import (
@@ -64,7 +64,7 @@ def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> Da
     touched, untouched = split_by_presence(stored, incoming, ["return_key"], spread=["version"])
     filings = (
         touched.unionByName(incoming.withColumns(run.audit()), allowMissingColumns=True)
-        .groupBy(*FACT_CONTENT)
+        .groupBy(_content_hash(FACT_CONTENT), *FACT_CONTENT)
         .agg(
             F.expr("max(last_record_id) AS last_record_id"),
             F.expr("min(struct(created_at, created_run_id)) AS _created"),
@@ -177,7 +177,7 @@ def _distinct_contents(
     grouped = (
         old.selectExpr(*lined_up)
         .union(new.selectExpr(*lined_up))
-        .groupBy(*content)
+        .groupBy(_content_hash(content), *content)
         .agg(
             F.expr("min(_row) AS _first"),
             F.expr("max(_row) AS _last"),
@@ -195,6 +195,11 @@ def _distinct_contents(
     )
 
 
+def _content_hash(content: Sequence[str]) -> Column:
+    """A leading grouping column. Struct aggregates sort, and this settles nearly every comparison."""
+    return F.expr(key_hash_sql(content))
+
+
 def _stamp_retired(versions: DataFrame, run: Run) -> DataFrame:
     retired = F.expr("_was_current AND NOT is_current")
     return versions.withColumn("updated_at", F.when(retired, run.timestamp).otherwise(F.col("updated_at")))

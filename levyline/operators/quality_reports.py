@@ -14,7 +14,7 @@ from levyline.operators.skew import top
 from levyline.operators.validation import domain_columns, quarantined, rule_columns
 
 SAMPLE_SIZE = 3
-_SAMPLE_FIELDS = ("rule", "sample_row_id", "nric", "postal_code", "filing_date")
+SAMPLE_FIELDS = ("rule", "sample_row_id", "nric", "postal_code", "filing_date")
 
 # The summary's names for rule counts that are shorter than the rule's own, and for money totals.
 _SHORT_RULE_NAMES = {
@@ -85,7 +85,7 @@ def summary(staged: DataFrame, samples: DataFrame, batch: Sequence[str] = ()) ->
         F.expr(f"{_breakdown_sql(staged)} AS quarantine_breakdown"),
     )
     in_rule_order = F.struct(
-        F.array_position(F.lit(rules), F.col("rule")), F.struct(*_SAMPLE_FIELDS).alias("sample")
+        F.array_position(F.lit(rules), F.col("rule")), F.struct(*SAMPLE_FIELDS).alias("sample")
     )
     lists = samples.groupBy(*batch).agg(
         F.sort_array(F.collect_list(in_rule_order))["sample"].alias("quarantine_samples")

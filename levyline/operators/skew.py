@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.sources.scratch import is_small
+from levyline.sources.sizes import is_small
 
 MIN_BLOCK_ROWS_SETTING = "spark.levyline.minBlockRows"
 _MIN_BLOCK_ROWS = 5_000
@@ -82,6 +82,14 @@ def split_by_presence(
     )
 
 
+def prefilter(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Spare a large table the shuffle of a join with a small batch, by first keeping only its keys.
+
+    For a batch that is too large to broadcast, the table is returned whole.
+    """
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi") if is_small(batch) else table
+
+
 def top(rows: DataFrame, key: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key in the SQL ``order``, numbered in the column ``rank``.
 

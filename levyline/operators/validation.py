@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions.rules import Rule, standard_rules
-from levyline.operators.conform import clean
+from levyline.operators.conform import STANDARD_SPELLING, Spelling, clean
 from levyline.operators.windows import row_number, with_window
 
 STANDARD_RULES = standard_rules()
@@ -30,9 +30,11 @@ def apply_rules(returns: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> D
     )
 
 
-def validate(records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Clean and judge raw records. Needs no shuffle, and works on streams."""
-    return apply_rules(clean(records), rules)
+def validate(
+    records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, spelling: Spelling = STANDARD_SPELLING
+) -> DataFrame:
+    """Clean and judge raw records. Works row by row, so also on streams."""
+    return apply_rules(clean(records, spelling), rules)
 
 
 def stage(
@@ -40,9 +42,20 @@ def stage(
     batch: Sequence[str],
     order: Sequence[str],
     rules: Sequence[Rule] = STANDARD_RULES,
+    spelling: Spelling = STANDARD_SPELLING,
 ) -> DataFrame:
     """Validate raw records and give them a ``row_id`` from 1 within each batch, in input order."""
-    return validate(with_window(records, batch, order, row_id=row_number()), rules)
+    return validate(with_window(records, batch, order, row_id=row_number()), rules, spelling)
+
+
+def stage_failures(validated: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Only the quarantined rows, with the ``row_id`` that ``stage`` would give them.
+
+    Valid rows have to be counted, but they cross the shuffle without their fields.
+    """
+    slim = validated.selectExpr(*batch, *order, "if(is_valid, NULL, struct(*)) AS _failing")
+    numbered = with_window(slim, batch, order, row_id=row_number())
+    return numbered.where("_failing IS NOT NULL").select("_failing.*", "row_id")
 
 
 def valid(validated: DataFrame) -> DataFrame:

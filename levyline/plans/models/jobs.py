@@ -9,6 +9,7 @@ from levyline.models.training import HELD_OUT
 from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import output_folder
 from levyline.sources.scratch import materialize
+from levyline.sources.store import Store
 from levyline.sources.zones import replace_partitions
 
 
@@ -39,7 +40,7 @@ def underpayment_risk(spark: SparkSession, data_dir: str, output_dir: str | None
     examples = underpayment.examples(inputs.current_mart(spark, data_dir))
     rows = materialize(underpayment.features(examples, f"{HELD_OUT} AS held_out", "underpaid"))
     model = underpayment.train(rows.where("NOT held_out"))
-    _save(model, f"{output_folder(spark, output_dir)}/underpayment_model")
+    _publish(spark, output_dir, "underpayment_model", model)
     return underpayment.score(model, rows).select("return_key", "version", "held_out", "underpaid", "risk")
 
 
@@ -48,7 +49,7 @@ def expected_tax_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     declared = inputs.current_mart(spark, data_dir).where("tax_payable IS NOT NULL")
     rows = materialize(expected_tax.features(declared, f"{HELD_OUT} AS held_out", "tax_payable"))
     model = expected_tax.train(rows.where("NOT held_out"))
-    _save(model, f"{output_folder(spark, output_dir)}/expected_tax_model")
+    _publish(spark, output_dir, "expected_tax_model", model)
     predicted = expected_tax.predict(model, rows)
     return predicted.select("return_key", "version", "held_out", "tax_payable", "expected_tax")
 
@@ -77,6 +78,9 @@ def _weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.weekly_history(inputs.current_mart(spark, data_dir), inputs.valid_records(spark, data_dir))
 
 
-def _save(model: MLWritable | None, folder: str) -> None:
+def _publish(spark: SparkSession, output_dir: str | None, name: str, model: MLWritable | None) -> None:
+    """Keep a model beside its earlier versions. ``Store.attachment`` finds the latest."""
     if model is not None:
-        model.write().overwrite().save(folder)
+        change = Store(spark, output_folder(spark, output_dir)).begin("train")
+        model.write().overwrite().save(change.attach(name))
+        change.commit()

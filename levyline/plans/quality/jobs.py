@@ -10,13 +10,14 @@ from levyline.functions.rules import standard_rules
 from levyline.operators import quality_reports, validation
 from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import output_folder
-from levyline.schema import ATTRIBUTES, MEASURES
+from levyline.schema import ATTRIBUTES, FIELDS, MEASURES
 from levyline.session import in_parallel
 from levyline.sources.store import Store
 from levyline.sources.zones import replace_partitions
 from levyline.warehouse.layout import DOMAIN_SCORES, ROW_RESULTS, SUMMARY
 
 _BY_RUN = ["run_no"]
+_IN_INPUT_ORDER = ["record_id"]
 
 
 def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every record, write staging and the quality results by run, and return the flags."""
     folder = output_folder(spark, output_dir)
-    staged = _write_by_run(inputs.staged_records(spark, data_dir), folder, "staging")
+    judged = validation.stage(inputs.raw_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
+    staged = _write_by_run(judged, folder, "staging")
     results = _write_by_run(quality_reports.row_results(staged, _BY_RUN), folder, ROW_RESULTS)
     return staged.selectExpr("record_id", *results.columns, "is_valid")
 
@@ -37,7 +39,8 @@ def validate_returns(spark: SparkSession, data_dir: str, output_dir: str | None
 def quarantine_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the failing records and their reports by run, and list them with the rules they break."""
     folder = output_folder(spark, output_dir)
-    held = _write_by_run(validation.quarantined(inputs.staged_records(spark, data_dir)), folder, "quarantine")
+    failures = validation.stage_failures(inputs.validated_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
+    held = _write_by_run(failures, folder, "quarantine")
     in_parallel(
         spark,
         lambda: _write_by_run(quality_reports.rule_breakdown(held, _BY_RUN), folder, "quarantine_breakdown"),
@@ -94,7 +97,9 @@ def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first three quarantined records per run and rule."""
-    return quality_reports.rule_samples(inputs.staged_records(spark, data_dir), _BY_RUN)
+    validated = inputs.validated_records(spark, data_dir)
+    shown = validated.drop("source_file", *(set(FIELDS) - set(quality_reports.SAMPLE_FIELDS)))
+    return quality_reports.rule_samples(validation.stage_failures(shown, _BY_RUN, _IN_INPUT_ORDER), _BY_RUN)
 
 
 def summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,11 +40,6 @@ def validated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(raw_records(spark, data_dir))
 
 
-def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated records, numbered within their runs."""
-    return validation.stage(raw_records(spark, data_dir), ["run_no"], ["record_id"])
-
-
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records that break no rule."""
     return validation.valid(validated_records(spark, data_dir))

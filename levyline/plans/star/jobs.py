@@ -38,7 +38,7 @@ def build_dim_taxpayer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid record into a numbered fact with keys in place of the national id."""
-    return star.facts(reusable(inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.FILING_FIELDS)))
+    return star.facts(reusable(_valid_filings(spark, data_dir)))
 
 
 def normalize_audit_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def merge_fact_history(
 ) -> DataFrame:
     """Merge the valid records into the fact history by filing date, and publish it."""
     store = Store(spark, output_folder(spark, output_dir))
-    incoming = materialize(build_fact_returns(spark, data_dir))
+    incoming = star.facts(materialize(_valid_filings(spark, data_dir)))
     return store.publish(FACTS, history.merge_facts(_stored(store, data_dir, FACTS), incoming, run), run.id)
 
 
@@ -108,7 +108,7 @@ def upsert_datamart(
     change = store.begin(run.id)
     merged = in_parallel(
         spark,
-        lambda: change.write(FACTS, history.merge_facts(facts, reusable(star.facts(valid)), run)),
+        lambda: change.write(FACTS, history.merge_facts(facts, star.facts(valid), run)),
         lambda: change.write(TAXPAYERS, history.merge_taxpayers(taxpayers, star.taxpayers(valid), run)),
         lambda: change.write(GEO, history.merge_geography(geo, star.geography(valid), run)),
     )
@@ -156,6 +156,10 @@ def current_taxpayers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _valid_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.FILING_FIELDS)
+
+
 def _stored(store: Store, data_dir: str, name: str) -> DataFrame:
     if store.has(name):
         return store.read(name)

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,6 +23,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so Spark is faster without fusing such a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load compiles several hundred classes, which the next run or micro-batch needs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes seconds in every JVM, and no job uses a collation.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording Python call sites triples the time it takes to build a plan.
@@ -40,8 +43,13 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results or raises the first failure.
     """
+
+    def in_session(action: Callable[[], Any]) -> Callable[[], Any]:
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        return inheritable_thread_target(spark)(action)
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in running]
 
 

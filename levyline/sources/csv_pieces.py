@@ -1,0 +1,81 @@
+"""Looking at a CSV file before Spark scans it, and cutting it up if Spark cannot take it whole."""
+
+import io
+import re
+from collections.abc import Iterator, Mapping
+from hashlib import sha256
+
+from pyspark.sql import DataFrame
+
+from levyline.schema import COLUMN_MAP
+from levyline.session import ship_with_tasks
+from levyline.sources.files import create_file, open_file, per_file
+from levyline.sources.headers import read_header
+from levyline.sources.scratch import scratch_folder
+
+ship_with_tasks(__name__)
+
+PIECE_BYTES = 16 << 20
+
+# Spark takes such names for hidden files or for URIs, and JVMs disagree on non-ASCII ones.
+_UNSAFE_NAME = re.compile(r"^[_.]|:|[^ -~]|(?<!\.csv)$")
+# Text up to a quoted field that is still open. A quote inside an unquoted field is ordinary.
+_CLOSED_TEXT = re.compile(r'(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?!")|(?<=[^,\n])")*+')
+
+
+def inspect(
+    files: DataFrame, column_map: Mapping[str, str] = COLUMN_MAP, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Add each file's standardized ``header``, and the ``scan_names`` of what Spark should read for it.
+
+    That is usually the file itself. But quoted line breaks keep Spark from splitting a file, so a
+    large one is cut into pieces in ``piece_folder``, which are parsed in parallel. A file whose
+    name or line ends Spark would stumble over takes the same way.
+    """
+    folder, renames = scratch_folder(files.sparkSession), dict(column_map)
+
+    def look(file: dict) -> Iterator[dict]:
+        path, name = file["path"], file["path"].rpartition("/")[2]
+        described = file | {"header": read_header(open_file(path), renames)}
+        lone_cr = _ends_lines_with_cr(path)
+        if file["file_size"] > piece_bytes or lone_cr or _UNSAFE_NAME.search(name):
+            pieces = list(_write_pieces(path, folder, piece_bytes, lone_cr))
+            yield described | {"scan_names": pieces, "piece_folder": folder}
+        else:
+            yield described | {"scan_names": [name]}
+
+    added = "header array<string>, scan_names array<string>, piece_folder string"
+    return per_file(files, look, f"{files.schema.toDDL()}, {added}")
+
+
+def _ends_lines_with_cr(path: str) -> bool:
+    """Whether the first line outside quotes ends in a CR that no LF follows."""
+    quotes = 0
+    with io.TextIOWrapper(open_file(path), "latin-1", newline="") as text:
+        for line in text:
+            quotes += line.count('"')
+            if quotes % 2 == 0:
+                return line.endswith("\r")
+    return False
+
+
+def _write_pieces(path: str, folder: str, size: int, translate_line_ends: bool) -> Iterator[str]:
+    newline = None if translate_line_ends else "\n"
+    with io.TextIOWrapper(open_file(path), "utf-8-sig", "replace", newline) as text:
+        for number, piece in enumerate(_whole_records(text, size)):
+            name = f"{sha256(path.encode()).hexdigest()}-{number}.csv"
+            with create_file(f"{folder}/{name}") as target:
+                target.write(piece.encode())
+            yield name
+
+
+def _whole_records(text: io.TextIOWrapper, size: int) -> Iterator[str]:
+    """The text in pieces of about ``size`` characters that end where a record ends."""
+    while piece := text.read(size) + text.readline():
+        closed = 0
+        while (closed := _CLOSED_TEXT.match(piece, closed).end()) < len(piece):
+            more = text.read(len(piece) - closed) + text.readline()
+            if not more:
+                break
+            piece += more
+        yield piece

@@ -25,11 +25,14 @@ from levyline.functions import keys
 from levyline.schema import FILE_COLUMNS, ddl
 from levyline.session import ship_with_tasks
 from levyline.sources import filesystem
+from levyline.sources.sizes import fill_cores
 
 ship_with_tasks(__name__)
 
 LISTING_COLUMNS = (*FILE_COLUMNS, "path")
-_BUFFER_BYTES = 4 << 20
+_BUFFER_BYTES = 1 << 20
+# Connecting to an object store is slow, so it is done once per folder.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def list_csv_files(spark: SparkSession, input_path: str) -> DataFrame:
@@ -100,12 +103,14 @@ def archive(landed: DataFrame, folder: str) -> None:
     _run(per_file(spread(landed), move, "file_name string"))
 
 
-def unpack(deliveries: DataFrame, folder: str, relative_path: str = "file_name") -> DataFrame:
-    """Write files that are held as rows of ``content`` to a folder, and return the rows with ``path``.
+def place(files: DataFrame, folder: str, relative_path: str = "file_name") -> DataFrame:
+    """Give each file a ``path`` in a folder, which is created. ``relative_path`` is SQL."""
+    root = _prepare_folder(files.sparkSession, folder)
+    return files.withColumn("path", F.concat(F.lit(f"{root}/"), F.expr(relative_path)))
 
-    ``relative_path`` is SQL for each file's place. Mounted file systems also get the ``file_mtime``.
-    """
-    root = _prepare_folder(deliveries.sparkSession, folder)
+
+def unpack(placed: DataFrame) -> None:
+    """Write each row's ``content`` to its ``path``. Mounted file systems also get the ``file_mtime``."""
 
     def write(file: dict) -> Iterable[dict]:
         if "/" in file["file_name"] or file["file_name"] in ("", ".", ".."):
@@ -114,14 +119,12 @@ def unpack(deliveries: DataFrame, folder: str, relative_path: str = "file_name")
         system.create_dir(location.rpartition("/")[0])
         with create_file(file["path"]) as target:
             target.write(file["content"])
-        if keeps_times(root):
+        if keeps_times(file["path"]):
             os.utime(location, ns=(file["micros"] * 1000,) * 2)
         return ()
 
-    placed = deliveries.withColumn("path", F.concat(F.lit(f"{root}/"), F.expr(relative_path)))
     needed = placed.selectExpr("path", "file_name", "content", "unix_micros(file_mtime) AS micros")
-    _run(per_file(needed, write, "file_name string"))
-    return placed
+    _run(per_file(fill_cores(needed), write, "file_name string"))
 
 
 def keeps_times(qualified_path: str) -> bool:
@@ -149,7 +152,11 @@ def spread(files: DataFrame) -> DataFrame:
 
 def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a Hadoop path."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), safe="/:@"))
+    folder, _, name = re.sub("^s3[an]:", "s3:", qualified_path).rpartition("/")
+    if folder not in _connections:
+        _connections[folder] = fs.FileSystem.from_uri(quote(f"{folder}/", safe="/:@"))
+    system, location = _connections[folder]
+    return system, f"{location.rstrip('/')}/{name}"
 
 
 def open_file(path: str) -> pa.NativeFile:

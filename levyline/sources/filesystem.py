@@ -1,5 +1,8 @@
 """Small folder operations, through the same Hadoop file systems that Spark reads and writes."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -20,12 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def literal(path: str) -> str:
+    """A path with its glob characters escaped, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+    return sorted(entry.getPath().getName() for entry in _matches(spark, folder, pattern))
+
+
+def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """The number of ``children``, without fetching their names."""
+    return len(_matches(spark, folder, pattern))
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return system.globStatus(location) or []
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -65,10 +80,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, f"{path}.draft", path)
 
 
-def make_session_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away when the application ends. Fails if it exists."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that goes away with the application, and return a way to release it sooner.
+
+    Fails if the folder exists, so nothing can be removed that was not made here.
+    """
     system, location = _resolve(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+    def release() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return release

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from levyline.sources import filesystem
+from levyline.sources.sizes import is_small
 
-SMALL_BYTES_SETTING = "spark.levyline.smallInputBytes"
-_SMALL_BYTES = 8 << 20
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,24 +31,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/levyline/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing ``scope`` or the application ends."""
+    folder = filesystem.qualify(spark, new_folder(spark, "scratch"))
+    release = filesystem.make_temporary_folder(spark, folder)
+    if cleanups := _scope.get():
+        cleanups.callback(release)
+    return folder
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Release the scratch folders made inside, so that a long-running job does not pile them up."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. The table lasts until the application ends.
+    """Compute rows once and cut their lineage.
 
     Unlike a row-wise checkpoint, Parquet lets later passes read single columns, and it gives the
     optimizer the true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    filesystem.make_session_folder(spark, folder)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the plan reads is known to fit in a few megabytes. Runs no job."""
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_SMALL_BYTES)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() < limit for i in range(inputs.size()))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -72,16 +72,13 @@ class Change(Snapshot):
     """New table versions that only this object can read until ``commit``."""
 
     store: Store
-    id: str
-
-    def folder(self, name: str) -> str:
-        """The folder for this change's version of a table. No commit refers to it yet."""
-        return f"{self.store.homes.get(name, self.store.root)}/{name}/{self.id}"
+    number: int
+    label: str
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.folder(name))
-        self.tables[name] = _Table(rows.schema.jsonValue(), {"all": self.folder(name)})
+        rows.write.mode("overwrite").parquet(self._folder(name))
+        self.tables[name] = _Table(rows.schema.jsonValue(), {"all": self._folder(name)})
         return self.read(name)
 
     def write_years(self, name: str, rows: DataFrame, keep_others: bool = True) -> DataFrame:
@@ -89,27 +86,36 @@ class Change(Snapshot):
 
         The other years stay where they are, so the cost of a change does not grow with old history.
         """
-        folder = self.folder(name)
+        folder = self._folder(name)
         rows.withColumn("year", _year_folder()).write.parquet(folder, "overwrite", "year")
-        written = {
-            child.removeprefix("year="): f"{folder}/{child}"
-            for child in filesystem.children(self.spark, folder)
-            if child.startswith("year=")
-        }
+        years = filesystem.children(self.spark, folder, "year=*")
+        written = {year.removeprefix("year="): f"{folder}/{year}" for year in years}
         others = self.tables[name].folders if keep_others and name in self.tables else {}
         self.tables[name] = _Table(rows.schema.jsonValue(), others | written)
         return self.read(name)
 
+    def attach(self, name: str) -> str:
+        """A folder for something other than a table, such as a model, to be published with the rest."""
+        self.tables[name] = _Table(StructType().jsonValue(), {"all": self._folder(name)})
+        return self._folder(name)
+
     def discard(self, *names: str) -> None:
         """Start these tables afresh. Their published versions are not touched."""
         self.tables = {name: table for name, table in self.tables.items() if name not in names}
 
     def commit(self) -> None:
         """Publish everything written so far, at once."""
-        if self.id != self.store.next_id(self.id.partition("-")[2]):
+        if self.store.commit_count() + 1 != self.number:
             raise RuntimeError(f"Another writer has changed {self.store.root}")
         content = json.dumps({name: asdict(table) for name, table in self.tables.items()})
-        filesystem.create_text(self.spark, f"{self.store.log}/{self.id}.json", content)
+        filesystem.create_text(self.spark, f"{self.store.log}/{self._name}.json", content)
+
+    @property
+    def _name(self) -> str:
+        return f"{self.number:08d}-{self.label}"
+
+    def _folder(self, table: str) -> str:
+        return f"{self.store.homes.get(table, self.store.root)}/{table}/{self._name}"
 
 
 @dataclass(frozen=True)
@@ -127,20 +133,23 @@ class Store:
 
     def labels(self) -> list[str]:
         """The labels of all completed changes, oldest first."""
-        return [commit.partition("-")[2] for commit in self._commits()]
+        return [commit.removesuffix(".json").partition("-")[2] for commit in self._commits("*")]
+
+    def commit_count(self) -> int:
+        """How many changes have been completed."""
+        return filesystem.count_children(self.spark, self.log, "*.json")
 
-    def next_id(self, label: str) -> str:
-        """The name that the next commit gets under this label."""
-        return f"{len(self._commits()) + 1:08d}-{label}"
+    def is_committed(self, label: str) -> bool:
+        """Whether a change with this label has been completed."""
+        return bool(self._commits(f"????????-{filesystem.literal(label)}"))
 
     def snapshot(self, label: str | None = None) -> Snapshot:
-        """The tables as they are now, or as the change with this label left them."""
-        commits = [c for c in self._commits() if label in (None, c.partition("-")[2])]
-        if not commits:
-            if label is not None:
-                raise KeyError(f"No change {label} has been committed")
-            return Snapshot(self.spark, {})
-        tables = json.loads(filesystem.read_text(self.spark, f"{self.log}/{commits[-1]}.json"))
+        """The tables as they are now, or as the last change with this label left them."""
+        if label is None:
+            commits = self._commits(f"{self.commit_count():08d}-*")
+        elif not (commits := self._commits(f"????????-{filesystem.literal(label)}")):
+            raise KeyError(f"No change {label} has been committed")
+        tables = json.loads(filesystem.read_text(self.spark, f"{self.log}/{commits[-1]}")) if commits else {}
         return Snapshot(self.spark, {name: _Table(**table) for name, table in tables.items()})
 
     def has(self, name: str) -> bool:
@@ -151,9 +160,14 @@ class Store:
         """The latest published version of a table."""
         return self.snapshot().read(name, if_absent)
 
+    def attachment(self, name: str) -> str:
+        """The folder of the latest published version of an attachment."""
+        (folder,) = self.snapshot().folders(name)
+        return folder
+
     def begin(self, label: str) -> Change:
         """Start a change. Beginning an abandoned change again reuses its folders."""
-        return Change(self.spark, self.snapshot().tables, self, self.next_id(label))
+        return Change(self.spark, self.snapshot().tables, self, self.commit_count() + 1, label)
 
     def publish(self, name: str, rows: DataFrame, label: str = "refresh") -> DataFrame:
         """Replace one table, and return it as read back."""
@@ -162,6 +176,5 @@ class Store:
         change.commit()
         return table
 
-    def _commits(self) -> list[str]:
-        names = filesystem.children(self.spark, self.log)
-        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+    def _commits(self, pattern: str) -> list[str]:
+        return filesystem.children(self.spark, self.log, f"{pattern}.json")

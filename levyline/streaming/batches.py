@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from levyline.runs import Run
 from levyline.session import STREAM_STATE_SETTINGS
+from levyline.sources import scratch
 from levyline.sources.store import Change, Store
 from levyline.sources.zones import replace_folder
 
@@ -33,7 +34,7 @@ def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Hand over each micro-batch's new or changed rows, and keep the progress under ``folder``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(scratch.scope()(handle))
     return writer.option("checkpointLocation", f"{folder}/_progress")
 
 
@@ -43,7 +44,7 @@ def each_run(stream: DataFrame, folder: str, handle: Callable[[DataFrame, Run],
     def as_run(rows: DataFrame, batch_id: int) -> None:
         first = rows.select("_triggered").first()
         run = Run.at_micros(first[0]) if first else Run.now()
-        handle(rows.drop("_triggered"), replace(run, id=f"batch_{batch_id:08d}"))
+        handle(rows.drop("_triggered"), replace(run, id=batch_label(batch_id)))
 
     # In a stream, the current time is that of the trigger, which is saved with the progress.
     return each_batch(stream.selectExpr("*", "unix_micros(now()) AS _triggered"), folder, as_run)
@@ -57,8 +58,8 @@ def each_change(
     def commit(rows: DataFrame, batch_id: int) -> None:
         # Writing first consumes the batch exactly once, which is what saves the stream's state.
         changed = write_batch(rows, f"{folder}/changes", batch_id)
-        store, label = Store(rows.sparkSession, folder), f"batch_{batch_id:08d}"
-        if label not in store.labels():
+        store, label = Store(rows.sparkSession, folder), batch_label(batch_id)
+        if not store.is_committed(label):
             change = store.begin(label)
             apply(changed, change)
             change.commit()
@@ -66,6 +67,11 @@ def each_change(
     return each_batch(stream, folder, commit)
 
 
+def batch_label(batch_id: int) -> str:
+    """The name of a micro-batch as a run and in a store's log."""
+    return f"batch_{batch_id:08d}"
+
+
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Append one batch to a dataset and return it as read back. A replay replaces its first attempt."""
     return replace_folder(rows, f"{folder}/batch={batch_id}")

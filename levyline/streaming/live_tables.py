@@ -13,11 +13,11 @@ from levyline.functions.geography import region
 from levyline.functions.keys import return_key
 from levyline.functions.money import revenue, total
 from levyline.operators.mart import upsert
-from levyline.operators.skew import latest
+from levyline.operators.skew import latest, prefilter
 from levyline.session import in_parallel
 from levyline.sources.scratch import reusable
 from levyline.sources.store import Change, Store, years_of
-from levyline.streaming.batches import each_batch, each_change
+from levyline.streaming.batches import batch_label, each_batch, each_change
 
 CURRENT_RETURNS = "current_returns"
 WEEKLY_COLLECTIONS = "weekly_collections"
@@ -67,12 +67,7 @@ def track_revenue_totals(valid: DataFrame, fact_history: DataFrame, folder: str)
             baseline, totals = change.read(_STORED_FILINGS), change.read(REVENUE_TOTALS)
         streamed = change.read(_STREAMED_FILINGS, baseline.schema, years_of(changed))
         arrivals = changed.withColumn("return_key", return_key()).selectExpr(*columns, "1 AS streamed")
-        winners = reusable(
-            arrivals.join(baseline.selectExpr("return_key", "struct(*) AS stored"), "return_key", "left")
-            .where("stored IS NULL OR filing_date >= stored.filing_date")
-            .join(streamed.selectExpr("return_key", "struct(*) AS earlier"), "return_key", "left")
-            .selectExpr(*arrivals.columns, "coalesce(earlier, stored) AS replaced")
-        )
+        winners = reusable(_now_counting(arrivals, baseline, streamed))
         replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
         corrected = (
             totals.union(_as_totals(winners, 1))
@@ -102,8 +97,8 @@ def track_sessions(valid: DataFrame, folder: str, gap_days: int = SESSION_GAP_DA
     """
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        store, label = Store(rows.sparkSession, folder), f"batch_{batch_id:08d}"
-        if label in store.labels():
+        store, label = Store(rows.sparkSession, folder), batch_label(batch_id)
+        if store.is_committed(label):
             return
         days = reusable(_combine(rows, "day"))
         stored = store.read(SESSIONS, days.schema)
@@ -152,6 +147,20 @@ def _latest_filings(valid: DataFrame) -> DataFrame:
     )
 
 
+def _now_counting(arrivals: DataFrame, stored: DataFrame, streamed: DataFrame) -> DataFrame:
+    """The arrivals that are no older than the stored filing, each with the filing it ``replaced``."""
+
+    def beside(filings: DataFrame, name: str) -> DataFrame:
+        return prefilter(filings, arrivals, "return_key").selectExpr("return_key", f"struct(*) AS {name}")
+
+    return (
+        arrivals.join(beside(stored, "stored"), "return_key", "left")
+        .where("stored IS NULL OR filing_date >= stored.filing_date")
+        .join(beside(streamed, "earlier"), "return_key", "left")
+        .selectExpr(*arrivals.columns, "coalesce(earlier, stored) AS replaced")
+    )
+
+
 def _as_totals(filings: DataFrame, sign: int) -> DataFrame:
     return filings.selectExpr(
         "assessment_year",

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from levyline import schema
 from levyline.operators import history, ledger, mart, quality_reports, star, validation
+from levyline.operators.skew import top
 from levyline.runs import Run
 from levyline.session import in_parallel
 from levyline.settings import Settings
 from levyline.sources import filesystem
-from levyline.sources.csv_files import read_csv_files
+from levyline.sources.csv_files import read_csv
 from levyline.sources.deliveries import IS_CSV, identify
-from levyline.sources.files import unpack
+from levyline.sources.files import place, unpack
 from levyline.sources.scratch import materialize
 from levyline.sources.zones import Zone
 from levyline.streaming.batches import each_run
@@ -30,13 +31,14 @@ def load_records(records: DataFrame, settings: Settings) -> DataStreamWriter:
 def load_batch(records: DataFrame, settings: Settings, run: Run) -> None:
     """Load one micro-batch, unless it has been loaded already."""
     warehouse = Warehouse(records.sparkSession, settings)
-    if run.id in warehouse.store.labels():
+    if warehouse.store.is_committed(run.id):
         return
     batch = Batch(warehouse, run)
+    validated = validation.validate(records, settings.rules, settings.spelling)
     _, staged = in_parallel(
         warehouse.spark,
         lambda: warehouse.raw.write_run(records, run),
-        lambda: warehouse.staging.write_run(validation.validate(records, settings.rules), run),
+        lambda: warehouse.staging.write_run(validated, run),
     )
     valid = validation.valid(staged)
     filings = star.with_fact_keys(valid).selectExpr(*schema.FACT_CONTENT, "record_id AS last_record_id")
@@ -61,20 +63,17 @@ def take_in_files(deliveries: DataFrame, known: DataFrame, folder: str) -> DataS
     def take_in(files: DataFrame, run: Run) -> None:
         spark = files.sparkSession
         incoming, archive = f"{folder}/incoming/{run.id}", f"{folder}/archive"
-        completed = filesystem.children(spark, archive)
-        if run.id in completed:
+        if filesystem.exists(spark, f"{archive}/{run.id}"):
             return
-        seen = known.select("file_id")
-        if completed:
-            earlier = intake_ledger(spark, folder).where(F.col("created_run_id") != run.id)
-            seen = seen.union(earlier.select("file_id"))
-        arrived = identify(files.where(IS_CSV))
-        first = arrived.groupBy("file_id").agg(F.expr("min(delivery_id) AS delivery_id"))
-        new = arrived.join(materialize(ledger.unseen(first, seen)), "delivery_id", "left_semi")
+        arrived = identify(files.where(IS_CSV)).drop("content")
+        new = ledger.unseen(top(arrived, ["file_id"], "delivery_id", 1, "arrival"), known)
+        if filesystem.exists(spark, archive):
+            new = ledger.unseen(new, intake_ledger(spark, folder).where(F.col("created_run_id") != run.id))
         # One name can arrive twice in a batch, as two different files.
-        stored = unpack(new, incoming, "concat(delivery_id, '-', file_name)").drop("content")
+        stored = materialize(place(new, incoming, "concat(delivery_id, '-', file_name)"))
+        unpack(files.join(stored.select("delivery_id", "path"), "delivery_id"))
 
-        raw = Zone(spark, f"{folder}/raw").write_run(read_csv_files(stored, incoming), run)
+        raw = Zone(spark, f"{folder}/raw").write_run(read_csv(spark, incoming, files=stored), run)
         counts = raw.groupBy(F.expr("source_file_id AS file_id")).count()
         entries = stored.join(counts, "file_id", "left").selectExpr(
             *schema.FILE_COLUMNS, "delivery_id", "coalesce(count, 0) AS records"

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from levyline.functions.keys import taxpayer_key
 from levyline.operators.mart import current_taxpayer
-from levyline.operators.skew import lookup
+from levyline.operators.skew import lookup, prefilter
 from levyline.operators.star import FILING_FIELDS, not_stored, with_fact_keys
 from levyline.operators.validation import rule_columns
 from levyline.schema import ATTRIBUTES, FACT_CONTENT
-from levyline.sources.scratch import reusable
+from levyline.sources.scratch import materialize, reusable
 from levyline.sources.store import Store
 from levyline.sources.zones import replace_partitions
-from levyline.streaming.batches import each_batch, write_batch
+from levyline.streaming.batches import batch_label, each_batch, write_batch
 
 RULE_COUNTS = "rule_counts"
 NEW_FILINGS = "new_filings"
@@ -30,8 +30,8 @@ def monitor_quality(validated: DataFrame, folder: str) -> DataStreamWriter:
     )
 
     def route_and_count(rows: DataFrame, batch_id: int) -> None:
-        store, label = Store(rows.sparkSession, folder), f"batch_{batch_id:08d}"
-        if label in store.labels():
+        store, label = Store(rows.sparkSession, folder), batch_label(batch_id)
+        if store.is_committed(label):
             return
         routed = rows.selectExpr("*", "if(is_valid, 'valid', 'quarantine') AS output", f"{batch_id}L AS batch")
         written = replace_partitions(routed, f"{folder}/records", "output", "batch")
@@ -70,8 +70,9 @@ def drop_repeats(valid: DataFrame, fact_history: DataFrame, folder: str) -> Data
     )
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        filings = with_fact_keys(rows).selectExpr(*FACT_CONTENT)
-        write_batch(not_stored(filings, fact_history), f"{folder}/{NEW_FILINGS}", batch_id)
+        filings = materialize(with_fact_keys(rows).selectExpr(*FACT_CONTENT))
+        stored = prefilter(fact_history, filings, "return_key")
+        write_batch(not_stored(filings, stored), f"{folder}/{NEW_FILINGS}", batch_id)
 
     return each_batch(first_arrivals, folder, append)
 

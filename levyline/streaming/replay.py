@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from levyline.sources import filesystem
+from levyline.sources.sizes import fill_cores
 from levyline.streaming.batches import start
 
 DELIVERIES = 3
@@ -34,8 +35,8 @@ def replay(
     """
     spark = table.sparkSession
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    table.withColumn("part", delivery).write.partitionBy("part").parquet(waiting)
-    parts = [name for name in filesystem.children(spark, waiting) if name.startswith("part=")]
+    fill_cores(table).withColumn("part", delivery).write.partitionBy("part").parquet(waiting)
+    parts = filesystem.children(spark, waiting, "part=*")
     if not parts:
         # An empty table still makes one batch, so that the job creates its outputs.
         parts = ["part=0"]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from levyline.operators.skew import MIN_BLOCK_ROWS_SETTING
 from levyline.session import build_session
-from levyline.sources.scratch import SMALL_BYTES_SETTING
+from levyline.sources.sizes import SMALL_BYTES_SETTING
 from tests import made_up
 
 

@@ -10,7 +10,9 @@ import pytest
 from levyline.plans.intake import jobs
 from levyline.schema import FIELDS, REQUIRED_FIELDS
 from levyline.sources import files
-from levyline.sources.csv_files import read_csv, read_csv_files
+from levyline.sources.csv_files import read_csv, read_records
+from levyline.sources.csv_pieces import inspect
+from levyline.sources.scratch import materialize
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, data_folder, rows_of, table, tuples_of
 
@@ -73,6 +75,15 @@ def test_missing_input_fails_clearly(spark, tmp_path):
         read_csv(spark, str(tmp_path / "missing.csv"))
 
 
+def test_a_file_that_the_scan_misses_stops_the_job(spark, tmp_path):
+    for folder in ("inspected", "scanned"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / f"{folder}.csv").write_bytes(b"nric\n1\n")
+    inspected = materialize(inspect(files.list_csv_files(spark, str(tmp_path / "inspected"))))
+    with pytest.raises(Exception, match="Could not read inspected.csv"):
+        read_records(inspected, str(tmp_path / "scanned")).collect()
+
+
 def test_a_large_file_is_cut_only_between_records(spark, tmp_path):
     draw, text = random.Random(3), io.StringIO()
     parts = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", "\\"]
@@ -83,7 +94,9 @@ def test_a_large_file_is_cut_only_between_records(spark, tmp_path):
     path = tmp_path / "large.csv"
     path.write_bytes(text.getvalue().encode())
 
-    records = read_csv_files(files.list_csv_files(spark, str(tmp_path)), str(tmp_path), piece_bytes=60)
+    inspected = materialize(inspect(files.list_csv_files(spark, str(tmp_path)), piece_bytes=60))
+    assert len(inspected.first().scan_names) > 10
+    records = read_records(inspected, str(tmp_path))
     mtime = datetime.fromtimestamp(path.stat().st_mtime, UTC)
     expected = brute_force.file_records({"file_name": path.name, "content": path.read_bytes(), "file_mtime": mtime})
     assert_same_rows(rows_of(records.drop("extra_fields")), expected)
@@ -132,9 +145,10 @@ def test_a_file_replaced_after_landing_is_not_archived(spark, tmp_path):
 
 
 def test_a_delivered_name_cannot_leave_its_folder(spark, tmp_path):
-    delivery = [("../escaped.csv", datetime.now(UTC), b"")]
+    layout = "file_name string, file_mtime timestamp, content binary"
+    delivery = table(spark, layout, [("../escaped.csv", datetime.now(UTC), b"")])
     with pytest.raises(Exception, match="Not a plain file name"):
-        files.unpack(table(spark, "file_name string, file_mtime timestamp, content binary", delivery), str(tmp_path / "in"))
+        files.unpack(files.place(delivery, str(tmp_path / "in")))
 
 
 def test_the_ledger_is_published_as_sorted_csv_in_local_time(spark, awkward_data, tmp_path):

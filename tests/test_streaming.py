@@ -93,7 +93,10 @@ def test_a_late_filing_joins_two_sessions_at_exactly_the_gap(spark, tmp_path):
     records = table(spark, RECORD_LAYOUT, [record(record_id=n, filing_date=day) for n, day in enumerate(days)])
     folder = str(tmp_path)
     replay.replay(
-        records, F.expr("record_id div 2"), f"{folder}/feed", lambda rows: live_tables.track_sessions(validate(rows), folder)
+        records,
+        F.expr("record_id div 2"),
+        f"{folder}/feed",
+        lambda rows: live_tables.track_sessions(validate(rows), folder),
     )
     assert tuples_of(Store(spark, folder).read(live_tables.SESSIONS), "first_date", "last_date", "filings") == [
         (date(2024, 1, 1), date(2024, 3, 1), 3),
