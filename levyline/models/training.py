@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 # Whole taxpayers are held out, so that none of their returns can leak into training.
 HELD_OUT = "taxpayer_id % 5 = 0"
 
-_ROWS_PER_PARTITION = 100_000
+# Partitions grow in number and in size alike: one for this many rows, a thousand for ten billion.
+_ONE_PARTITION_ROWS = 10_000
 
 
 @contextmanager
@@ -20,7 +21,7 @@ def training_set(rows: DataFrame, identity: Sequence[str]) -> Iterator[tuple[Dat
     how the input happened to be split or ordered.
     """
     count = rows.count()
-    partitions = max(1, math.ceil(count / _ROWS_PER_PARTITION))
+    partitions = max(1, math.ceil(math.sqrt(count / _ONE_PARTITION_ROWS)))
     arranged = rows.repartition(partitions, *identity).sortWithinPartitions(*identity).persist()
     try:
         yield arranged, count

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from levyline.operators.conform import with_instants
 from levyline.operators.skew import latest, lookup
 from levyline.runs import Run
-from levyline.schema import ATTRIBUTES, AUDIT, MEASURES
+from levyline.schema import ATTRIBUTES, AUDIT, MEASURES, VALIDITY
 
 # What counts as a change of a mart row, by where the change comes from.
 _COMPARED = {
@@ -18,6 +18,10 @@ _COMPARED = {
 }
 CHANGE_FLAGS = tuple(_COMPARED)
 
+# The mart's names for the dimensions' columns that would clash with those of the facts or each other.
+TAXPAYER_NAMES = {name: f"{name}_taxpayer" for name in (*AUDIT, *VALIDITY)} | {"version": "taxpayer_version"}
+GEO_NAMES = {name: f"{name}_geo" for name in ("postal_code", *AUDIT)}
+
 
 def current(history: DataFrame) -> DataFrame:
     """The versions flagged as current."""
@@ -30,20 +34,11 @@ def current_taxpayer(taxpayers: DataFrame) -> DataFrame:
 
 
 def build_mart(facts: DataFrame, taxpayers: DataFrame, geo: DataFrame) -> DataFrame:
-    """Attach the current taxpayer and its geography to the given facts, losing and doubling none.
-
-    Names that the tables share get the suffix ``_taxpayer`` or ``_geo``, except that the
-    taxpayer's version is ``taxpayer_version``.
-    """
-    places = with_instants(geo).withColumnsRenamed(
-        {name: f"{name}_geo" for name in ("postal_code", *AUDIT)}
-    )
+    """Attach the current taxpayer and its geography to the given facts, losing and doubling none."""
+    places = with_instants(geo).withColumnsRenamed(GEO_NAMES)
     located = lookup(current(taxpayers), places, ["geo_id"], spread=["taxpayer_id", "version"])
-    shared = (*AUDIT, "effective_start", "effective_end", "is_current")
-    people = current_taxpayer(located).withColumnsRenamed(
-        {"version": "taxpayer_version"} | {name: f"{name}_taxpayer" for name in shared}
-    )
-    row_identity = [name for name in ("return_key", "version", "return_id") if name in facts.columns]
+    people = current_taxpayer(located).withColumnsRenamed(TAXPAYER_NAMES)
+    row_identity = ["return_key", "version"] if "version" in facts.columns else ["return_id"]
     return lookup(facts, people, ["taxpayer_id"], spread=row_identity)
 
 

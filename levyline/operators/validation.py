@@ -1,13 +1,15 @@
 """Judging returns against the quality rules."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions.rules import Rule, standard_rules
-from levyline.operators.conform import STANDARD_SPELLING, Spelling, clean
+from levyline.operators.conform import STANDARD_SPELLING, Spelling, clean, with_costly_columns
 from levyline.operators.windows import row_number, with_window
+from levyline.sources.sizes import fill_cores
 
 STANDARD_RULES = standard_rules()
 
@@ -21,13 +23,15 @@ def apply_rules(returns: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> D
     for rule in rules:
         verdicts.setdefault(f"dq_{rule.domain}_pass", []).append(rule)
     verdicts["is_valid"] = list(rules)
-    checked = returns.withColumns({rule.name: F.expr(rule.condition) for rule in rules})
-    return checked.withColumns(
+    judged = with_costly_columns(returns, {rule.name: F.expr(rule.condition) for rule in rules}).withColumns(
         {
             name: F.expr(" AND ".join(f"{rule.name} IS NOT FALSE" for rule in members))
             for name, members in verdicts.items()
         }
     )
+    # Besides reporting progress to listeners, the metric keeps later filters above the rules. Pushed
+    # down to the scan, they would parse each field again for every rule that reads it.
+    return judged.observe(f"validated_{uuid.uuid4().hex}", F.expr("count(*) AS records"))
 
 
 def validate(
@@ -45,7 +49,8 @@ def stage(
     spelling: Spelling = STANDARD_SPELLING,
 ) -> DataFrame:
     """Validate raw records and give them a ``row_id`` from 1 within each batch, in input order."""
-    return validate(with_window(records, batch, order, row_id=row_number()), rules, spelling)
+    numbered = with_window(records, batch, order, row_id=row_number())
+    return validate(fill_cores(numbered), rules, spelling)
 
 
 def stage_failures(validated: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from levyline.sources.scratch import scratch_folder
 
 ship_with_tasks(__name__)
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 # Spark takes such names for hidden files or for URIs, and JVMs disagree on non-ASCII ones.
 _UNSAFE_NAME = re.compile(r"^[_.]|:|[^ -~]|(?<!\.csv)$")

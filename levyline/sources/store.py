@@ -81,7 +81,7 @@ class Change(Snapshot):
         self.tables[name] = _Table(rows.schema.jsonValue(), {"all": self._folder(name)})
         return self.read(name)
 
-    def write_years(self, name: str, rows: DataFrame, keep_others: bool = True) -> DataFrame:
+    def write_years(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the assessment years that occur in ``rows``, and return the whole table.
 
         The other years stay where they are, so the cost of a change does not grow with old history.
@@ -90,7 +90,7 @@ class Change(Snapshot):
         rows.withColumn("year", _year_folder()).write.parquet(folder, "overwrite", "year")
         years = filesystem.children(self.spark, folder, "year=*")
         written = {year.removeprefix("year="): f"{folder}/{year}" for year in years}
-        others = self.tables[name].folders if keep_others and name in self.tables else {}
+        others = self.tables[name].folders if name in self.tables else {}
         self.tables[name] = _Table(rows.schema.jsonValue(), others | written)
         return self.read(name)
 

@@ -11,13 +11,16 @@ from levyline.session import build_session
 from levyline.sources.sizes import SMALL_BYTES_SETTING
 from tests import made_up
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
