@@ -5,7 +5,6 @@ only applies when both sides of a join come straight from a shuffle, which is no
 aggregation. So the crowded keys are found from a sample and spread explicitly.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -54,6 +53,11 @@ def key_hash_sql(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key) or 0})"
 
 
+def has_hash_sql(key: Sequence[str], hashes: Sequence[int]) -> str:
+    """SQL that tells whether a row's key has one of these hashes."""
+    return f"{key_hash_sql(key)} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Left-join a table that has at most a few rows per key. Null keys match nothing.
 
@@ -110,11 +114,14 @@ def _salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:
     sample = block_sample(rows, key)
     if sample is None:
         return None
-    key_hash = key_hash_sql(key)
-    sizes = sample.rows.groupBy(F.expr(key_hash)).count()
-    crowded = sizes.where(f"count > {sample.per_block}").collect()
-    if not crowded:
-        return None
-    hashes = ", ".join(f"{value}L" for value, _ in crowded)
-    salts = ", ".join(f"{value}L, {math.ceil(n / sample.per_block)}" for value, n in crowded)
-    return F.expr(f"if({key_hash} IN ({hashes}), map({salts})[{key_hash}], 1)")
+    # Rounded up to powers of two, the counts need only a few set lookups however many keys are crowded.
+    tiers = (
+        sample.rows.groupBy(F.expr(f"{key_hash_sql(key)} AS key_hash"))
+        .count()
+        .where(f"count > {sample.per_block}")
+        .groupBy(F.expr(f"shiftleft(1, int(ceil(log2(count / {sample.per_block}))))"))
+        .agg(F.collect_list("key_hash"))
+        .collect()
+    )
+    cases = " ".join(f"WHEN {has_hash_sql(key, hashes)} THEN {salts}" for salts, hashes in tiers)
+    return F.expr(f"CASE {cases} ELSE 1 END") if tiers else None

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.operators.skew import block_sample, key_hash_sql
+from levyline.operators.skew import block_sample, has_hash_sql, key_hash_sql
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -139,26 +139,27 @@ class _Cuts:
             further = F.expr(f"_block + {1 << bit}")
             passed = F.col("_at") >= F.try_element_at(positions, further)
             blocks = blocks.withColumn("_block", F.when(passed, further).otherwise(F.col("_block")))
-        return blocks.drop("_at")
+        # The generator hides the steps from the optimizer, which would otherwise expand them all to
+        # trace a join key back to the scan, in time exponential in their number.
+        return blocks.selectExpr(*rows.columns, "explode(array(_block)) AS _block")
 
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     sample = block_sample(rows, [*key, *order])
     if sample is None:
         return None
-    key_hash = key_hash_sql(key)
-    position = f"struct({key_hash} AS _key, {', '.join(order)})"
+    position = f"struct({key_hash_sql(key)} AS _key, {', '.join(order)})"
     found = (
         sample.rows.selectExpr(f"{position} AS at", f"row_number() OVER ({_window(key, order)}) AS n")
         .where(f"n % {sample.per_block} = 0")
         .selectExpr("sort_array(collect_list(at)) AS positions", "collect_set(at._key) AS crowded")
         .toArrow()
     )
-    hashes = ", ".join(f"{value}L" for value in found["crowded"][0])
-    if not hashes:
+    crowded = found["crowded"][0].as_py()
+    if not crowded:
         return None
     positions = rows.sparkSession.createDataFrame(found.select(["positions"]))
-    return _Cuts(positions, len(found["positions"][0]), position, f"{key_hash} IN ({hashes})")
+    return _Cuts(positions, len(found["positions"][0]), position, has_hash_sql(key, crowded))
 
 
 def _carries(

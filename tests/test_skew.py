@@ -68,6 +68,13 @@ def test_a_window_spreads_a_crowded_key_over_the_tasks(spark, key):
     assert largest_partition_share(spark, numbered) < 0.45
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_window_copes_with_the_thousands_of_blocks_of_a_cluster(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        numbered = windows.with_window(crowded_rows(spark, 100_000), [], ["id"], number=windows.row_number())
+    assert numbered.where("number = id + 1").count() == 100_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_spreads_a_crowded_key_and_equals_a_left_join(spark):
     rows = crowded_rows(spark).where("key IS NOT NULL OR id < 50")
