@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.functions.money import total
+from levyline.functions.money import ratio, total
 from levyline.functions.parsing import array_sql, is_null_word_sql
 from levyline.operators.conform import clean
 from levyline.operators.skew import lookup
@@ -31,6 +31,33 @@ def pass_rates(validated: DataFrame, by: str = "occupation") -> DataFrame:
     return validated.groupBy(by).agg(F.expr("count(*) AS total_rows"), *rates)
 
 
+def failure_trends(validated: DataFrame, runs: DataFrame, alarm_z: float = 3.0) -> DataFrame:
+    """Each rule's failure rate per run, against its rate over all earlier runs.
+
+    ``z_score`` is that of a two-proportion test, so a small run needs a larger rise to raise an ``alarm``.
+    """
+    counts = ", ".join(f"struct('{rule}' AS rule, count_if(NOT {rule}) AS failed)" for rule in rule_columns(validated))
+    so_far = "OVER (PARTITION BY rule ORDER BY run_ts, run_no)"
+    variance = "pooled_rate * (1 - pooled_rate) * (1 / total_rows + try_divide(1, earlier_rows))"
+    return (
+        validated.groupBy("run_no")
+        .agg(F.expr("count(*) AS total_rows"), F.expr(f"array({counts}) AS counts"))
+        .join(runs, "run_no")
+        .selectExpr("*", "inline(counts)")
+        .selectExpr(
+            "*",
+            "failed / total_rows AS failure_rate",
+            f"sum(total_rows) {so_far} - total_rows AS earlier_rows",
+            f"sum(failed) {so_far} - failed AS earlier_failed",
+            f"sum(failed) {so_far} / sum(total_rows) {so_far} AS pooled_rate",
+        )
+        .withColumn("earlier_rate", ratio("earlier_failed", "earlier_rows"))
+        .withColumn("z_score", ratio("failure_rate - earlier_rate", f"sqrt({variance})"))
+        .withColumn("alarm", F.expr(f"coalesce(z_score > {alarm_z}, false)"))
+        .select("run_no", "rule", "total_rows", "failure_rate", "earlier_rate", "z_score", "alarm")
+    )
+
+
 def file_scorecard(validated: DataFrame, times_worse: int = 2) -> DataFrame:
     """Each file's failure rate and worst rule, flagged if it is far worse than its run."""
     rules = rule_columns(validated)

@@ -22,23 +22,21 @@ _OUTLIER_ERRORS = 10
 
 
 def features(returns: DataFrame, *keep: str) -> DataFrame:
-    """The model's inputs for mart rows, beside their identity and the columns to ``keep``.
+    """The model's inputs for mart rows or valid records, beside the columns to ``keep``.
 
-    The mart shows today's residency. A return without a pension contribution was a non-resident's
-    when it was filed, so that is a second signal.
+    The mart shows today's residency. A return with no pension contribution to speak of was a
+    non-resident's when it was filed, so that is a second signal.
     """
     return returns.selectExpr(
-        "return_key",
-        "version",
         *keep,
         "double(greatest(annual_income - total_reliefs, 0)) AS taxed_income",
-        "coalesce(cpf_contribution > 0, false) AS has_pension",
+        "coalesce(cpf_contribution >= 1, false) AS has_pension",
         f"coalesce({is_non_resident_sql()}, false) AS non_resident",
     )
 
 
 def train(declared: DataFrame) -> LinearRegressionModel | None:
-    """Fit the schedule to features with ``tax_payable``; ``None`` if there are no rows.
+    """Fit the schedule to the features of identified mart rows with ``tax_payable``; ``None`` if there are no rows.
 
     Declared amounts include unit errors, so a second fit leaves out what the first finds absurd.
     """
@@ -65,6 +63,12 @@ def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     return predicted.selectExpr(*rows.columns, "greatest(round(prediction, 2), 0D) AS expected_tax")
 
 
+def exceptions(predicted: DataFrame, amount: float = 200, share: float = 0.25) -> DataFrame:
+    """The rows whose declared tax is off by more than both an amount and a share of the expected tax."""
+    gaps = predicted.selectExpr("*", "round(tax_payable - expected_tax, 2) AS gap")
+    return gaps.where(f"abs(gap) > greatest({amount}, {share} * expected_tax)")
+
+
 def _with_bands(rows: DataFrame) -> DataFrame:
     bands = [
         f"if(has_pension, least(greatest(taxed_income - {low}e3, 0), {high - low}e3), 0)"

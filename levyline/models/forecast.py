@@ -1,9 +1,11 @@
 """Next season's weekly collections per region.
 
-A season is the calendar year after an assessment year. The forecast is the product of three things
-that earlier seasons show separately: how many returns a region files, what a return pays, and in
-which weeks returns are filed. Timing comes from counts and the amount from a median over seasons,
-so that a few hundredfold amounts cannot bend the curve.
+A season is the calendar year after an assessment year. The forecast is the product of four things
+that earlier seasons show separately: how many returns are filed, each region's share of them, the
+weeks in which they are filed, and what a return pays. Shares come from counts and the amount from a
+median over seasons, so that a few hundredfold amounts cannot bend the curve.
+
+Only ``weekly_history`` touches returns. Everything after it has a row per season, region and week.
 """
 
 from pyspark.sql import DataFrame
@@ -51,44 +53,26 @@ def weekly_history(mart: DataFrame, valid: DataFrame) -> DataFrame:
     )
     sizes = weeks.groupBy("season").agg(F.expr("sum(returns) AS size"))
     real = sizes.where(F.col("size") >= _REAL_SEASON_SHARE * sizes.agg(F.max("size")).scalar())
-    return weeks.join(real, "season", "left_semi")
+    return materialize(weeks.join(real, "season", "left_semi"))
 
 
 def next_season(history: DataFrame) -> DataFrame:
     """Expected returns and tax paid for every region and week of the season after the last.
 
-    The 80 percent range treats a week as a Poisson number of payments that vary as much as their mean.
+    The 80 percent range covers the larger of two uncertainties: chance, for a Poisson number of
+    payments that vary as much as their mean, and how much weeks have differed between seasons.
     """
-    past = history.withColumn("target", history.agg(F.max("season") + 1).scalar()).selectExpr(
-        "*", f"returns * pow({_MEMORY}, target - 1 - season) AS weighted"
-    )
-    slowest, fastest = _GROWTH_LIMITS
-    last, before = (f"sum(returns) FILTER (WHERE season = target - {age})" for age in (1, 2))
-    growth = f"sqrt(least(greatest(coalesce({last} / {before}, 1), {slowest}), {fastest}))"
-    regions = (
-        past.groupBy("target", "region", "season")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("returns", "paid", "weighted")))
-        .groupBy("target", "region")
-        .agg(
-            F.expr(f"max_by(returns, season) * {growth} AS season_returns"),
-            F.expr("greatest(median(paid / returns), 0) AS paid_per_return"),
-            F.expr("sum(weighted) AS evidence"),
-        )
-    )
-    local = past.groupBy("region", "week").agg(F.expr("sum(weighted) AS filed"))
-    national = local.groupBy("week").agg(F.expr("sum(filed) / sum(sum(filed)) OVER () AS usual_share"))
-    share = f"(coalesce(filed, 0) + {_POOLING_RETURNS} * coalesce(usual_share, 0)) / (evidence + {_POOLING_RETURNS})"
-    margin = f"{_Z_80_PERCENT} * sqrt(2 * returns)"
+    margin = f"{_Z_80_PERCENT} * greatest(sqrt(2 * returns), volatility * returns)"
     return (
-        regions.selectExpr("*", f"explode(sequence(1, {WEEKS})) AS week")
-        .join(local, ["region", "week"], "left")
-        .join(national, "week", "left")
-        .selectExpr("*", f"season_returns * {share} AS returns")
+        _shares(history)
+        .withColumns({"outlook": _outlook(history).scalar(), "volatility": _volatility(history).scalar()})
+        .join(_paid_per_return(history), "region")
+        .selectExpr("*", "outlook.season", "outlook.returns * share AS returns")
         .selectExpr(
-            "target AS season",
+            "season",
             "region",
             "week",
-            "date_add(make_date(target, 1, 1), 7 * (week - 1)) AS week_start",
+            "date_add(make_date(season, 1, 1), 7 * (week - 1)) AS week_start",
             "round(returns, 2) AS forecast_returns",
             "round(returns * paid_per_return, 2) AS forecast_paid",
             f"round(greatest(returns - {margin}, 0) * paid_per_return, 2) AS paid_low",
@@ -105,7 +89,8 @@ def backtest(history: DataFrame) -> DataFrame:
     """
     aged = history.withColumn("age", history.agg(F.max("season")).scalar() - F.col("season"))
     actual = aged.groupBy("region", "week").agg(
-        F.expr("sum(paid) FILTER (WHERE age = 0) AS actual"), F.expr("sum(paid) FILTER (WHERE age = 1) AS naive")
+        F.expr("sum(paid) FILTER (WHERE age = 0) AS actual"),
+        F.expr("sum(paid) FILTER (WHERE age = 1) AS naive"),
     )
     return (
         next_season(materialize(aged.where("age > 0").drop("age")))
@@ -120,3 +105,41 @@ def backtest(history: DataFrame) -> DataFrame:
             F.expr("count_if(actual BETWEEN paid_low AND paid_high) / count(*) AS covered_share"),
         )
     )
+
+
+def _outlook(history: DataFrame) -> DataFrame:
+    """One struct: the coming season, and the number of returns expected in it."""
+    slowest, fastest = _GROWTH_LIMITS
+    growth = "coalesce(returns / lag(returns) OVER (ORDER BY season), 1)"
+    return (
+        history.groupBy("season")
+        .agg(F.expr("sum(returns) AS returns"))
+        .selectExpr("season", f"returns * sqrt(least(greatest({growth}, {slowest}), {fastest})) AS expected")
+        .selectExpr("max(struct(season + 1 AS season, expected AS returns))")
+    )
+
+
+def _shares(history: DataFrame) -> DataFrame:
+    """The share of a season's returns that falls to each region and week, recent seasons counting most."""
+    aged = history.withColumn("age", history.agg(F.max("season")).scalar() - F.col("season"))
+    filed = aged.groupBy("region", "week").agg(F.expr(f"sum(returns * pow({_MEMORY}, age)) AS filed"))
+    calendar = filed.select("region").distinct().selectExpr("region", f"explode(sequence(1, {WEEKS})) AS week")
+    in_region, in_week, overall = (f"sum(filed) OVER ({by})" for by in ("PARTITION BY region", "PARTITION BY week", ""))
+    timing = f"(filed + {_POOLING_RETURNS} * {in_week} / {overall}) / ({in_region} + {_POOLING_RETURNS})"
+    return (
+        calendar.join(filed, ["region", "week"], "left")
+        .fillna(0.0, ["filed"])
+        .selectExpr("region", "week", f"{in_region} / {overall} * {timing} AS share")
+    )
+
+
+def _paid_per_return(history: DataFrame) -> DataFrame:
+    means = history.groupBy("region", "season").agg(F.expr("sum(paid) / sum(returns) AS mean"))
+    return means.groupBy("region").agg(F.expr("greatest(median(mean), 0) AS paid_per_return"))
+
+
+def _volatility(history: DataFrame) -> DataFrame:
+    """One number: the relative deviation of a week's tax paid, from its changes between seasons."""
+    pairs = history.selectExpr("paid", "lag(paid) OVER (PARTITION BY region, week ORDER BY season) AS earlier")
+    # For normal values, the mean absolute difference of two is 1.13 deviations.
+    return pairs.agg(ratio("sum(abs(paid - earlier)) / 1.13", "sum(abs(paid + earlier) / 2)"))

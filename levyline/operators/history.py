@@ -9,7 +9,7 @@ from levyline.functions import times
 from levyline.operators.conform import with_instants
 from levyline.operators.skew import key_hash_sql, latest, lookup, split_by_presence
 from levyline.operators.windows import next_value, row_number, with_window
-from levyline.runs import Run
+from levyline.runs import BATCH_PREFIX, Run
 from levyline.schema import (
     ATTRIBUTES,
     AUDIT,
@@ -58,24 +58,26 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
 def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
     """Like ``merge_facts``, but the versions do not depend on how records are split into batches.
 
-    Filings of one day are ordered by ``last_record_id``, their place in the source, and not by
-    when they arrived.
+    A streamed fact's ``return_id`` is its place in the whole stream. That orders the filings of one
+    day, and not when they arrived. Those that came from files go first, in their stored order.
     """
     touched, untouched = split_by_presence(stored, incoming, ["return_key"], spread=["version"])
+    streamed = f"startswith(last_seen_run_id, '{BATCH_PREFIX}')"
     filings = (
         touched.unionByName(incoming.withColumns(run.audit()), allowMissingColumns=True)
+        .selectExpr("*", f"{streamed} AS _streamed", f"if({streamed}, return_id, version) AS _place")
         .groupBy(_content_hash(FACT_CONTENT), *FACT_CONTENT)
         .agg(
-            F.expr("max(last_record_id) AS last_record_id"),
+            F.expr("max(struct(_streamed, _place, return_id)) AS _last"),
             F.expr("min(struct(created_at, created_run_id)) AS _created"),
             F.expr("max(struct(updated_at, last_seen_run_id)) AS _seen"),
             F.expr("bool_or(is_current) AS _was_current"),
         )
-        .selectExpr(*FACT_CONTENT, "last_record_id", "_created.*", "_seen.*", "_was_current")
+        .selectExpr(*FACT_CONTENT, "_last.*", "_created.*", "_seen.*", "_was_current")
     )
-    order = ["filing_date", "last_record_id"]
+    order = ["filing_date", "_streamed", "_place"]
     merged = with_validity(reusable(filings), "return_key", order, times.midnight_utc("filing_date"))
-    return _stamp_retired(merged, run).selectExpr(*stored.columns).unionByName(untouched)
+    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
 
 
 def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:

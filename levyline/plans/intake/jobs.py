@@ -43,7 +43,8 @@ def write_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None =
     zone = Warehouse(spark, inputs.load_settings(output_folder(spark, output_dir))).raw
     records, runs = inputs.raw_records(spark, data_dir), read_table(spark, data_dir, "load_runs")
     zone.write_runs(records, runs)
-    return zone.write_runs(records, runs.where(F.col("run_ts") == runs.agg(F.min("run_ts")).scalar()))
+    first_run = runs.agg(F.min_by("run_no", "run_ts")).first()[0]
+    return zone.write_runs(records.where(F.col("run_no") == first_run), runs)
 
 
 def select_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

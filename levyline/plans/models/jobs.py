@@ -46,14 +46,21 @@ def underpayment_risk(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def expected_tax_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the tax schedule from four fifths of the taxpayers, save the model, and apply it to all."""
-    declared = inputs.current_mart(spark, data_dir).where("tax_payable IS NOT NULL")
-    rows = materialize(expected_tax.features(declared, f"{HELD_OUT} AS held_out", "tax_payable"))
+    rows = _declared_tax(spark, data_dir)
     model = expected_tax.train(rows.where("NOT held_out"))
     _publish(spark, output_dir, "expected_tax_model", model)
     predicted = expected_tax.predict(model, rows)
     return predicted.select("return_key", "version", "held_out", "tax_payable", "expected_tax")
 
 
+def declared_tax_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the newly delivered valid returns whose declared tax is far from what the stored ones imply."""
+    shown = ("record_id", "nric", "assessment_year", "tax_payable")
+    model = expected_tax.train(_declared_tax(spark, data_dir))
+    predicted = expected_tax.predict(model, expected_tax.features(inputs.valid_records(spark, data_dir), *shown))
+    return expected_tax.exceptions(predicted).select(*shown, "expected_tax", "gap")
+
+
 def taxpayer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster taxpayers into six segments by income, reliefs and dependents."""
     return segments.segment_taxpayers(inputs.current_mart(spark, data_dir))
@@ -74,6 +81,12 @@ def unusual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.rank_returns(inputs.valid_records(spark, data_dir), inputs.current_mart(spark, data_dir))
 
 
+def _declared_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    declared = inputs.current_mart(spark, data_dir).where("tax_payable IS NOT NULL")
+    kept = ("return_key", "version", f"{HELD_OUT} AS held_out", "tax_payable")
+    return materialize(expected_tax.features(declared, *kept))
+
+
 def _weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.weekly_history(inputs.current_mart(spark, data_dir), inputs.valid_records(spark, data_dir))
 

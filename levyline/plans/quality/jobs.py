@@ -13,6 +13,7 @@ from levyline.plans.shared.inputs import output_folder
 from levyline.schema import ATTRIBUTES, FIELDS, MEASURES
 from levyline.session import in_parallel
 from levyline.sources.store import Store
+from levyline.sources.tables import read_table
 from levyline.sources.zones import replace_partitions
 from levyline.warehouse.layout import DOMAIN_SCORES, ROW_RESULTS, SUMMARY
 
@@ -114,6 +115,11 @@ def occupation_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pass_rates(inputs.validated_records(spark, data_dir))
 
 
+def rule_failure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alarm where a rule fails significantly more often in a run than in the runs before."""
+    return quality.failure_trends(inputs.validated_records(spark, data_dir), read_table(spark, data_dir, "load_runs"))
+
+
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the source files that fail more than twice as often as their run."""
     return quality.file_scorecard(inputs.validated_records(spark, data_dir))

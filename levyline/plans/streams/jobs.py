@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from levyline.operators.validation import valid, validate
 from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import output_folder
-from levyline.schema import AUDIT
+from levyline.schema import FACT_CONTENT, VALIDITY
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
 from levyline.streaming import live_tables, loads, monitors
@@ -21,7 +21,8 @@ def streaming_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load arriving records into an empty warehouse batch by batch, and return its fact history."""
     settings = inputs.load_settings(output_folder(spark, output_dir))
     _feed(spark, data_dir, settings.output_dir, lambda records: loads.load_records(records, settings))
-    return Warehouse(spark, settings).table(FACTS).drop(*AUDIT)
+    facts = Warehouse(spark, settings).table(FACTS)
+    return facts.selectExpr(*FACT_CONTENT, "return_id AS last_record_id", *VALIDITY)
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = timezone(timedelta(hours=8))
+# The ids of runs that are micro-batches of a stream start with this.
+BATCH_PREFIX = "batch_"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 

@@ -87,7 +87,7 @@ _COLUMNS_BY_TYPE = {
     MONEY: MEASURES,
     KEY: ("return_key", "taxpayer_id", "geo_id"),
     "int": ("assessment_year", "number_of_dependents", "last_assessment_year"),
-    "bigint": ("return_id", "version", "file_size", "first_record_id", "last_record_id"),
+    "bigint": ("return_id", "version", "file_size"),
     "boolean": ("is_current", "is_new"),
     "date": ("filing_date",),
     "timestamp": (

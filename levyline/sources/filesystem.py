@@ -33,12 +33,14 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in _matches(spark, folder, pattern))
 
 
-def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
-    """The number of ``children``, without fetching their names."""
-    return len(_matches(spark, folder, pattern))
+def last_child(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """The last of the ``children``, without fetching the others."""
+    matches = _matches(spark, folder, pattern)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str):
+    """The matching entries, which Hadoop returns sorted by name."""
     system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     return system.globStatus(location) or []
 

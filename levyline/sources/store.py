@@ -42,6 +42,7 @@ class Snapshot:
     """The tables of a store as one commit left them."""
 
     spark: SparkSession
+    number: int
     tables: dict[str, _Table]
 
     def read(
@@ -72,7 +73,6 @@ class Change(Snapshot):
     """New table versions that only this object can read until ``commit``."""
 
     store: Store
-    number: int
     label: str
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ class Change(Snapshot):
 
     def commit(self) -> None:
         """Publish everything written so far, at once."""
-        if self.store.commit_count() + 1 != self.number:
+        if self.store.snapshot().number + 1 != self.number:
             raise RuntimeError(f"Another writer has changed {self.store.root}")
         content = json.dumps({name: asdict(table) for name, table in self.tables.items()})
         filesystem.create_text(self.spark, f"{self.store.log}/{self._name}.json", content)
@@ -115,7 +115,8 @@ class Change(Snapshot):
         return f"{self.number:08d}-{self.label}"
 
     def _folder(self, table: str) -> str:
-        return f"{self.store.homes.get(table, self.store.root)}/{table}/{self._name}"
+        home = self.store.homes.get(table, self.store.root)
+        return filesystem.qualify(self.spark, f"{home}/{table}/{self._name}")
 
 
 @dataclass(frozen=True)
@@ -133,24 +134,23 @@ class Store:
 
     def labels(self) -> list[str]:
         """The labels of all completed changes, oldest first."""
-        return [commit.removesuffix(".json").partition("-")[2] for commit in self._commits("*")]
-
-    def commit_count(self) -> int:
-        """How many changes have been completed."""
-        return filesystem.count_children(self.spark, self.log, "*.json")
+        commits = filesystem.children(self.spark, self.log, _commit_pattern())
+        return [commit.removesuffix(".json").partition("-")[2] for commit in commits]
 
     def is_committed(self, label: str) -> bool:
         """Whether a change with this label has been completed."""
-        return bool(self._commits(f"????????-{filesystem.literal(label)}"))
+        return filesystem.last_child(self.spark, self.log, _commit_pattern(label)) is not None
 
     def snapshot(self, label: str | None = None) -> Snapshot:
         """The tables as they are now, or as the last change with this label left them."""
-        if label is None:
-            commits = self._commits(f"{self.commit_count():08d}-*")
-        elif not (commits := self._commits(f"????????-{filesystem.literal(label)}")):
-            raise KeyError(f"No change {label} has been committed")
-        tables = json.loads(filesystem.read_text(self.spark, f"{self.log}/{commits[-1]}")) if commits else {}
-        return Snapshot(self.spark, {name: _Table(**table) for name, table in tables.items()})
+        commit = filesystem.last_child(self.spark, self.log, _commit_pattern(label))
+        if commit is None:
+            if label is not None:
+                raise KeyError(f"No change {label} has been committed")
+            return Snapshot(self.spark, 0, {})
+        tables = json.loads(filesystem.read_text(self.spark, f"{self.log}/{commit}"))
+        number = int(commit.partition("-")[0])
+        return Snapshot(self.spark, number, {name: _Table(**table) for name, table in tables.items()})
 
     def has(self, name: str) -> bool:
         """Whether a table has been published."""
@@ -167,7 +167,8 @@ class Store:
 
     def begin(self, label: str) -> Change:
         """Start a change. Beginning an abandoned change again reuses its folders."""
-        return Change(self.spark, self.snapshot().tables, self, self.commit_count() + 1, label)
+        latest = self.snapshot()
+        return Change(self.spark, latest.number + 1, latest.tables, self, label)
 
     def publish(self, name: str, rows: DataFrame, label: str = "refresh") -> DataFrame:
         """Replace one table, and return it as read back."""
@@ -176,5 +177,7 @@ class Store:
         change.commit()
         return table
 
-    def _commits(self, pattern: str) -> list[str]:
-        return filesystem.children(self.spark, self.log, f"{pattern}.json")
+
+def _commit_pattern(label: str | None = None) -> str:
+    """A glob for the commit files with this label, or with any: ``<eight digits>-<label>.json``."""
+    return f"????????-{'*' if label is None else filesystem.literal(label)}.json"

@@ -55,8 +55,11 @@ class Zone:
         return replace_partitions(stamped, self.folder, "ingest_date", "created_run_id")
 
     def read(self) -> DataFrame:
-        """The rows of all runs. Filters on the day or the run skip the other folders."""
-        return self.spark.read.parquet(self.folder)
+        """The rows of all runs. Filters on the day or the run skip the other folders.
+
+        Runs can differ in their columns, because settings change over time.
+        """
+        return self.spark.read.parquet(self.folder, mergeSchema=True)
 
     def read_run(self, run: Run) -> DataFrame:
         """The rows of one run."""

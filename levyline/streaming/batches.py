@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from levyline.runs import Run
+from levyline.runs import BATCH_PREFIX, Run
 from levyline.session import STREAM_STATE_SETTINGS
 from levyline.sources import scratch
 from levyline.sources.store import Change, Store
@@ -69,7 +69,7 @@ def each_change(
 
 def batch_label(batch_id: int) -> str:
     """The name of a micro-batch as a run and in a store's log."""
-    return f"batch_{batch_id:08d}"
+    return f"{BATCH_PREFIX}{batch_id:08d}"
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:

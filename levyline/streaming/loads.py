@@ -20,8 +20,6 @@ from levyline.streaming.batches import each_run
 from levyline.warehouse.batch import Batch
 from levyline.warehouse.layout import Warehouse
 
-STREAMED_FACT_COLUMNS = (*schema.FACT_CONTENT, "last_record_id", *schema.AUDIT, *schema.VALIDITY)
-
 
 def load_records(records: DataFrame, settings: Settings) -> DataStreamWriter:
     """Take a stream of raw records, each with a unique ``record_id``, through the whole warehouse."""
@@ -41,10 +39,10 @@ def load_batch(records: DataFrame, settings: Settings, run: Run) -> None:
         lambda: warehouse.staging.write_run(validated, run),
     )
     valid = validation.valid(staged)
-    filings = star.with_fact_keys(valid).selectExpr(*schema.FACT_CONTENT, "record_id AS last_record_id")
+    filings = star.with_fact_keys(valid).selectExpr(*schema.FACT_CONTENT, "record_id AS return_id")
     facts, *_ = in_parallel(
         warehouse.spark,
-        lambda: batch.merge_facts(filings, history.merge_streamed_facts, schema.ddl(*STREAMED_FACT_COLUMNS)),
+        lambda: batch.merge_facts(filings, history.merge_streamed_facts),
         lambda: batch.merge_taxpayers(valid, "record_id"),
         lambda: batch.merge_geography(valid),
         lambda: batch.write_quarantine(staged),

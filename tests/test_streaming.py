@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from levyline.operators.validation import validate
-from levyline.plans.shared.inputs import load_settings
+from levyline.plans.shared.inputs import load_settings, stored_star
 from levyline.plans.streams import jobs
+from levyline.runs import Run
+from levyline.schema import MEASURES
 from levyline.sources.store import Store
-from levyline.streaming import batches, live_tables, replay
+from levyline.sources.tables import read_table
+from levyline.streaming import batches, live_tables, loads, replay
 from levyline.warehouse import layout
 from levyline.warehouse.layout import Warehouse
+from levyline.warehouse.load import rebuild_from_raw_zone
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, table, tuples_of
 from tests.made_up import RECORD_LAYOUT, record
@@ -88,6 +92,25 @@ def test_file_intake_loads_and_archives_each_identity_once(spark, awkward_data,
     assert len(list(tmp_path.glob("archive/*/*.csv"))) == len(expected)
 
 
+def test_a_stream_carries_on_from_an_imported_warehouse(spark, awkward_data, tmp_path):
+    settings = load_settings(str(tmp_path))
+    warehouse = Warehouse(spark, settings)
+    state = (read_table(spark, awkward_data, name) for name in ("processed_files", "load_state"))
+    warehouse.import_tables(*stored_star(spark, awkward_data), *state)
+    history = warehouse.table(layout.FACTS).where(f"taxpayer_id = {made_up.hash_key('NRIC:G0000000Y')}")
+    last = history.orderBy(F.desc("filing_date")).first()
+    before = tuples_of(history.where(f"return_key = {last.return_key}"), "version", *MEASURES)
+
+    amendment = record(nric="G0000000Y", assessment_year=str(last.assessment_year), tax_paid="77")
+    records = table(spark, RECORD_LAYOUT, [amendment | {"record_id": -1, "filing_date": str(last.filing_date)}])
+    replay.replay(records, F.lit(0), str(tmp_path / "feed"), lambda rows: loads.load_records(rows, settings))
+    after = tuples_of(warehouse.table(layout.FACTS).where(f"return_key = {last.return_key}"), "version", *MEASURES)
+    assert after[-1][-1] == 77
+    assert after[-2][1:] == before[-1][1:]
+    with pytest.raises(ValueError, match="imported"):
+        rebuild_from_raw_zone(spark, settings, Run.now())
+
+
 def test_a_late_filing_joins_two_sessions_at_exactly_the_gap(spark, tmp_path):
     days = ["2024-01-01", "2024-03-01", "2024-01-31", "2024-04-01"]
     records = table(spark, RECORD_LAYOUT, [record(record_id=n, filing_date=day) for n, day in enumerate(days)])
