@@ -49,8 +49,8 @@ def rank_returns(valid: DataFrame, mart: DataFrame) -> DataFrame:
     years = _taxpayer_years(delivered, _measure(mart, "version"))
     groups = {signal: _peer_groups(years, signal) for signal in _PEER_SIGNALS}
 
-    judged_years = _against_peers(years, groups[_INCOME_SIGNAL], _INCOME_SIGNAL, "taxpayer_id")
-    scored = _against_own_years(delivered, judged_years)
+    scored_years = _against_peers(years, groups[_INCOME_SIGNAL], _INCOME_SIGNAL, "taxpayer_id")
+    scored = _against_own_years(delivered, scored_years)
     for signal, statistics in groups.items():
         scored = _against_peers(scored, statistics, signal, "record_id")
 

@@ -50,9 +50,9 @@ def train(declared: DataFrame) -> LinearRegressionModel | None:
             return None
         examples = _with_bands(cached)
         first = regression.fit(examples).transform(examples)
-        judged = first.selectExpr(*examples.columns, f"abs(label - prediction) / {scale} AS error")
-        typical = judged.agg(F.avg("error")).first()[0]
-        return regression.fit(judged.where(F.col("error") <= _OUTLIER_ERRORS * typical))
+        checked = first.selectExpr(*examples.columns, f"abs(label - prediction) / {scale} AS error")
+        typical = checked.agg(F.avg("error")).first()[0]
+        return regression.fit(checked.where(F.col("error") <= _OUTLIER_ERRORS * typical))
 
 
 def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:

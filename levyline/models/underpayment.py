@@ -46,7 +46,7 @@ def features(returns: DataFrame, *keep: str) -> DataFrame:
 def train(labelled: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to features with ``underpaid``; ``None`` if there are no rows.
 
-    The occupation enters as hashed words, so a new title is judged by the words it shares with
+    The occupation enters as hashed words, so a new title is scored by the words it shares with
     known ones, and the model's size does not depend on the number of titles.
     """
     rows = labelled.selectExpr("*", "double(underpaid) AS label")

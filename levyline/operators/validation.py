@@ -1,4 +1,4 @@
-"""Judging returns against the quality rules."""
+"""Checking returns against the quality rules."""
 
 import uuid
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ def apply_rules(returns: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> D
     for rule in rules:
         verdicts.setdefault(f"dq_{rule.domain}_pass", []).append(rule)
     verdicts["is_valid"] = list(rules)
-    judged = with_costly_columns(returns, {rule.name: F.expr(rule.condition) for rule in rules}).withColumns(
+    checked = with_costly_columns(returns, {rule.name: F.expr(rule.condition) for rule in rules}).withColumns(
         {
             name: F.expr(" AND ".join(f"{rule.name} IS NOT FALSE" for rule in members))
             for name, members in verdicts.items()
@@ -31,13 +31,13 @@ def apply_rules(returns: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> D
     )
     # Besides reporting progress to listeners, the metric keeps later filters above the rules. Pushed
     # down to the scan, they would parse each field again for every rule that reads it.
-    return judged.observe(f"validated_{uuid.uuid4().hex}", F.expr("count(*) AS records"))
+    return checked.observe(f"validated_{uuid.uuid4().hex}", F.expr("count(*) AS records"))
 
 
 def validate(
     records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, spelling: Spelling = STANDARD_SPELLING
 ) -> DataFrame:
-    """Clean and judge raw records. Works row by row, so also on streams."""
+    """Clean and check raw records. Works row by row, so also on streams."""
     return apply_rules(clean(records, spelling), rules)
 
 

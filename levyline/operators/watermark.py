@@ -16,7 +16,7 @@ def saved_watermark(state: DataFrame) -> DataFrame:
 
 
 def drop_late(records: DataFrame, watermark: int | None, key: str = "assessment_year") -> DataFrame:
-    """The raw records at or above the watermark. An unreadable year is left for the rules to judge."""
+    """The raw records at or above the watermark. An unreadable year is left for the rules to check."""
     if watermark is None:
         return records
     return records.where(F.coalesce(parse_whole_number(key) >= watermark, F.lit(True)))

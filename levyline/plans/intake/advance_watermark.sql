@@ -8,7 +8,7 @@ WITH RECURSIVE saved(turn, watermark) AS (
     FROM saved
     JOIN named_runs r ON r.turn = saved.turn + 1
 ),
-judged AS (
+checked AS (
     SELECT run_no, record_id, assessment_year, is_valid,
            b.watermark AS watermark_before, a.watermark AS watermark_after,
            (assessment_year < b.watermark AND NOT allow_backfill) IS TRUE AS is_late
@@ -22,5 +22,5 @@ SELECT run_no, watermark_before,
        count(record_id) FILTER (is_late) AS late_rows,
        watermark_after,
        max(assessment_year) FILTER (is_valid AND NOT is_late) AS highest_valid_year
-FROM judged
+FROM checked
 GROUP BY ALL

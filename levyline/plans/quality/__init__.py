@@ -1 +1 @@
-"""Jobs that clean, judge and diagnose raw records."""
+"""Jobs that clean, check and diagnose raw records."""

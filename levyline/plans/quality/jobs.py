@@ -1,4 +1,4 @@
-"""Jobs that clean, judge and diagnose raw records."""
+"""Jobs that clean, check and diagnose raw records."""
 
 from decimal import Decimal
 
@@ -29,10 +29,10 @@ def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every record, write staging and the quality results by run, and return the flags."""
+    """Check every record, write staging and the quality results by run, and return the flags."""
     folder = output_folder(spark, output_dir)
-    judged = validation.stage(inputs.raw_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
-    staged = _write_by_run(judged, folder, "staging")
+    checked = validation.stage(inputs.raw_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
+    staged = _write_by_run(checked, folder, "staging")
     results = _write_by_run(quality_reports.row_results(staged, _BY_RUN), folder, ROW_RESULTS)
     return staged.selectExpr("record_id", *results.columns, "is_valid")
 
@@ -63,25 +63,25 @@ def quarantine_returns(spark: SparkSession, data_dir: str, output_dir: str | Non
 def revalidate_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, income_tolerance: Decimal = Decimal("1.00")
 ) -> DataFrame:
-    """Judge the quarantine again under a wider tolerance, and move what now passes to ``released``.
+    """Check the quarantine again under a wider tolerance, and move what now passes to ``released``.
 
     Both tables change in one commit, so no record is ever in both or in neither.
     """
     store = Store(spark, output_folder(spark, output_dir))
     held = store.publish("quarantine", validation.quarantined(inputs.validated_records(spark, data_dir)))
-    judged = validation.apply_rules(held, standard_rules(income_tolerance))
+    checked = validation.apply_rules(held, standard_rules(income_tolerance))
     change = store.begin("release")
     in_parallel(
         spark,
-        lambda: change.write("released", validation.valid(judged)),
-        lambda: change.write("quarantine", validation.quarantined(judged)),
+        lambda: change.write("released", validation.valid(checked)),
+        lambda: change.write("quarantine", validation.quarantined(checked)),
     )
     change.commit()
-    return judged.select(
+    return checked.select(
         "record_id",
         difference("annual_income - total_reliefs", "chargeable_income").alias("income_gap"),
-        judged.is_valid.alias("released"),
-        validation.failed_rules(judged).alias("still_failing"),
+        checked.is_valid.alias("released"),
+        validation.failed_rules(checked).alias("still_failing"),
     )
 
 

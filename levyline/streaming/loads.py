@@ -52,6 +52,21 @@ def load_batch(records: DataFrame, settings: Settings, run: Run) -> None:
     batch.commit()
 
 
+def arriving_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The files that appear in a folder, as the stream of deliveries that ``take_in_files`` takes.
+
+    ``options`` go to Spark's file source, such as ``cleanSource``. That source notices each path
+    only once, and skips empty files and names that start with ``_`` or ``.``.
+    """
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(folder, "binaryFile", layout, **options).selectExpr(
+        "xxhash64(path) AS delivery_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS file_mtime",
+        "content",
+    )
+
+
 def take_in_files(deliveries: DataFrame, known: DataFrame, folder: str) -> DataStreamWriter:
     """Load each identity in a stream of files once: into ``raw``, then ``ledger``, then ``archive``.
 

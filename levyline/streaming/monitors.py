@@ -1,4 +1,4 @@
-"""Streams that judge arriving records and pass them on."""
+"""Streams that check arriving records and pass them on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,15 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
-from levyline.operators.skew import MIN_BLOCK_ROWS_SETTING
 from levyline.session import build_session
-from levyline.sources.sizes import SMALL_BYTES_SETTING
 from tests import made_up
+from tests.sessions import AS_IF_LARGE, session_settings
 
 # Thousands of tiny jobs gain nothing from the optimizing compiler.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -23,36 +21,15 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large, skewed data, in a session with a troublesome time zone."""
-    settings = {
-        SMALL_BYTES_SETTING: "0",
-        MIN_BLOCK_ROWS_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with session_settings(spark, settings):
+    """Take the plans for large, skewed data, however few the rows."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

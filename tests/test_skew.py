@@ -12,7 +12,7 @@ from levyline.operators.intervals import join_in_force
 from levyline.operators.near_matches import within_one_edit
 from levyline.operators.skew import lookup
 from tests.compare import table, tuples_of
-from tests.conftest import session_settings
+from tests.sessions import session_settings
 
 
 def crowded_rows(spark, count=3000):

@@ -92,6 +92,17 @@ def test_file_intake_loads_and_archives_each_identity_once(spark, awkward_data,
     assert len(list(tmp_path.glob("archive/*/*.csv"))) == len(expected)
 
 
+def test_files_are_taken_in_from_a_watched_folder(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "intake")
+    inbox.mkdir()
+    known = table(spark, "file_id string", [])
+    for name, count in [("a b+.csv", 1), ("c.csv", 2)]:
+        (inbox / name).write_bytes(made_up.csv_bytes([record()] * count))
+        intake = loads.take_in_files(loads.arriving_files(spark, str(inbox)), known, folder)
+        batches.start(spark, intake.trigger(availableNow=True)).awaitTermination()
+    assert tuples_of(loads.intake_ledger(spark, folder), "file_name", "records") == [("a b+.csv", 1), ("c.csv", 2)]
+
+
 def test_a_stream_carries_on_from_an_imported_warehouse(spark, awkward_data, tmp_path):
     settings = load_settings(str(tmp_path))
     warehouse = Warehouse(spark, settings)
