@@ -88,6 +88,7 @@ def file_scorecard(validated: DataFrame, times_worse: int = 2) -> DataFrame:
 def failure_combinations(validated: DataFrame) -> DataFrame:
     """The combinations of rule results in the quarantine, and the tax that each holds up."""
     rules = rule_columns(validated)
+    # The window runs over the combinations, of which five rules allow a few dozen.
     return (
         quarantined(validated)
         .groupBy(*rules)

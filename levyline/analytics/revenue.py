@@ -14,11 +14,12 @@ from levyline.sources.scratch import reusable
 
 def by_year(returns: DataFrame) -> DataFrame:
     """Totals per assessment year, with the growth of tax paid on the year just before."""
-    year_before = "sum(tax_paid) OVER (ORDER BY bigint(assessment_year) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    # The window runs over the totals, of which there is one row per year.
+    year_before = "ORDER BY bigint(assessment_year) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     return (
         returns.groupBy("assessment_year")
         .agg(*revenue())
-        .withColumn("_before", F.expr(year_before))
+        .withColumn("_before", F.expr(f"sum(tax_paid) OVER ({year_before})"))
         .withColumn("paid_growth", ratio("tax_paid - _before", "_before"))
         .drop("_before")
     )

@@ -26,7 +26,8 @@ def run_watermarks(returns: DataFrame, runs: DataFrame, state: DataFrame) -> Dat
     """Each run with ``watermark_before`` and ``watermark_after``.
 
     A dropped row lies below the watermark and could not have lifted it. So the watermark is simply
-    the running maximum of all delivered years, and the runs need not be applied one by one.
+    the running maximum of all delivered years, and the runs need not be applied one by one. The
+    window sees one row per run.
     """
     highest = returns.groupBy("run_no").agg(F.expr("max(assessment_year) AS _highest"))
     earlier = "max(_highest) OVER (ORDER BY run_ts, run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.operators.skew import block_sample, has_hash_sql, key_hash_sql
+from levyline.operators.skew import BlockSample, block_sample, has_hash_sql, key_hash_sql
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_RANDOM_CUTS = 15
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def with_window(
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where crowded keys are cut: one row with a sorted array of ``count`` positions."""
+    """Where crowded keys are cut: one row with a sorted array of at most ``count`` positions."""
 
     positions: DataFrame
     count: int
@@ -145,10 +146,18 @@ class _Cuts:
 
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    sample = block_sample(rows, [*key, *order])
-    if sample is None:
-        return None
     position = f"struct({key_hash_sql(key)} AS _key, {', '.join(order)})"
+    sample = block_sample(rows, [*key, *order])
+    cuts = _even_cuts(sample, key, order, position) if sample else None
+    if cuts or key:
+        return cuts
+    # Even a small table should not pass through one task, but a few random cuts will do for it.
+    drawn = rows.selectExpr(f"{position} AS at").orderBy(F.xxhash64("at")).limit(_RANDOM_CUTS)
+    return _Cuts(drawn.selectExpr("sort_array(collect_list(at))"), _RANDOM_CUTS, position, "true")
+
+
+def _even_cuts(sample: BlockSample, key: Sequence[str], order: Sequence[str], position: str) -> _Cuts | None:
+    """A cut after every block's worth of a key's sampled rows; ``None`` if no key has that many."""
     found = (
         sample.rows.selectExpr(f"{position} AS at", f"row_number() OVER ({_window(key, order)}) AS n")
         .where(f"n % {sample.per_block} = 0")
@@ -158,7 +167,7 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
     crowded = found["crowded"][0].as_py()
     if not crowded:
         return None
-    positions = rows.sparkSession.createDataFrame(found.select(["positions"]))
+    positions = sample.rows.sparkSession.createDataFrame(found.select(["positions"]))
     return _Cuts(positions, len(found["positions"][0]), position, has_hash_sql(key, crowded))
 
 

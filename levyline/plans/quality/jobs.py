@@ -31,7 +31,7 @@ def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every record, write staging and the quality results by run, and return the flags."""
     folder = output_folder(spark, output_dir)
-    checked = validation.stage(inputs.raw_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
+    checked = validation.stage(inputs.validated_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
     staged = _write_by_run(checked, folder, "staging")
     results = _write_by_run(quality_reports.row_results(staged, _BY_RUN), folder, ROW_RESULTS)
     return staged.selectExpr("record_id", *results.columns, "is_valid")

@@ -32,11 +32,10 @@ def load_batch(records: DataFrame, settings: Settings, run: Run) -> None:
     if warehouse.store.is_committed(run.id):
         return
     batch = Batch(warehouse, run)
-    validated = validation.validate(records, settings.rules, settings.spelling)
     _, staged = in_parallel(
         warehouse.spark,
         lambda: warehouse.raw.write_run(records, run),
-        lambda: warehouse.staging.write_run(validated, run),
+        lambda: warehouse.staging.write_run(batch.validate(records), run),
     )
     valid = validation.valid(staged)
     filings = star.with_fact_keys(valid).selectExpr(*schema.FACT_CONTENT, "record_id AS return_id")
