@@ -53,9 +53,8 @@ def income_growth(mart: DataFrame) -> DataFrame:
         yearly.selectExpr("*", f"lag(struct(assessment_year, annual_income)) OVER ({_YEAR_BY_YEAR}) AS old")
         .where("old.assessment_year + 1 = assessment_year AND old.annual_income > 0")
         .withColumn("growth", ratio("annual_income - old.annual_income", "old.annual_income"))
-        .selectExpr(
-            "assessment_year", "occupation", "taxpayer_id", "growth", "2 * annual_income <= old.annual_income AS halved"
-        )
+        .withColumn("halved", F.expr("2 * annual_income <= old.annual_income"))
+        .select("assessment_year", "occupation", "taxpayer_id", "growth", "halved")
     )
     group = ["assessment_year", "occupation"]
     ranked = with_window(reusable(pairs), group, ["growth", "taxpayer_id"], place=row_number(), n=sum_all("1"))

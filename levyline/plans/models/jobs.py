@@ -2,6 +2,7 @@
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from levyline.analytics import sketches
 from levyline.models import anomalies, expected_tax, forecast, outliers, segments, underpayment
@@ -58,7 +59,9 @@ def declared_tax_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ("record_id", "nric", "assessment_year", "tax_payable")
     model = expected_tax.train(_declared_tax(spark, data_dir))
     predicted = expected_tax.predict(model, expected_tax.features(inputs.valid_records(spark, data_dir), *shown))
-    return expected_tax.exceptions(predicted).select(*shown, "expected_tax", "gap")
+    found = expected_tax.exceptions(predicted).select(*shown, "expected_tax", "gap")
+    # With nothing to learn from, no declared amount can be called wrong.
+    return found.where(F.lit(model is not None))
 
 
 def taxpayer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,11 +100,14 @@ def upsert_datamart(
     """Merge the valid records into the star, apply what changed to the mart, and list those changes."""
     store = Store(spark, output_folder(spark, output_dir))
     facts, taxpayers, geo = (_stored(store, data_dir, name) for name in _STORED_AS)
-    old, valid = in_parallel(
-        spark,
-        lambda: store.read(MART) if store.has(MART) else store.publish(MART, mart.keyed_mart(facts, taxpayers, geo)),
-        lambda: materialize(inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.STAR_FIELDS)),
-    )
+
+    def published_mart() -> DataFrame:
+        if store.has(MART):
+            return store.read(MART)
+        return store.publish(MART, mart.keyed_mart(facts, taxpayers, geo))
+
+    batch = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.STAR_FIELDS)
+    old, valid = in_parallel(spark, published_mart, lambda: materialize(batch))
     change = store.begin(run.id)
     merged = in_parallel(
         spark,

@@ -104,13 +104,8 @@ def track_sessions(valid: DataFrame, folder: str, gap_days: int = SESSION_GAP_DA
         stored = store.read(SESSIONS, days.schema)
         ids = days.select("nric").distinct()
         spans = stored.join(ids, "nric", "left_semi").unionByName(days)
-        in_order = "PARTITION BY nric ORDER BY first_date, last_date"
-        reached = f"max(last_date) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        numbered = spans.selectExpr("*", f"datediff(first_date, {reached}) > {gap_days} AS after_gap").selectExpr(
-            "*", f"count_if(after_gap) OVER ({in_order}) AS session"
-        )
-        sessions = _combine(numbered, "session").unionByName(stored.join(ids, "nric", "left_anti"))
-        store.publish(SESSIONS, sessions, label)
+        untouched = stored.join(ids, "nric", "left_anti")
+        store.publish(SESSIONS, _join_close_spans(spans, gap_days).unionByName(untouched), label)
 
     filings = valid.selectExpr(
         "nric",
@@ -171,6 +166,14 @@ def _as_totals(filings: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _join_close_spans(spans: DataFrame, gap_days: int) -> DataFrame:
+    """Sessions from spans that may overlap. However often an id files, it has few spans per day."""
+    in_order = "PARTITION BY nric ORDER BY first_date, last_date"
+    reached = f"max(last_date) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    gaps = spans.selectExpr("*", f"datediff(first_date, {reached}) > {gap_days} AS after_gap")
+    return _combine(gaps.selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS session"), "session")
+
+
 def _combine(spans: DataFrame, by: str) -> DataFrame:
     """One span for those of an id that agree in ``by``."""
     return (

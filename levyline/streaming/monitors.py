@@ -87,7 +87,9 @@ def notify_changes(valid: DataFrame, taxpayers: DataFrame, folder: str) -> DataS
     differing = ", ".join(f"if({name} <=> stored.{name}, NULL, '{name}')" for name in ATTRIBUTES)
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        compared = lookup(reusable(rows), stored, ["taxpayer_id"], spread=["record_id"]).selectExpr(
+        rows = reusable(rows)
+        concerned = prefilter(stored, rows, "taxpayer_id")
+        compared = lookup(rows, concerned, ["taxpayer_id"], spread=["record_id"]).selectExpr(
             "record_id",
             "taxpayer_id",
             "if(stored IS NULL, 'new', 'changed') AS change",

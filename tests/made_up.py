@@ -113,6 +113,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         | as_sent(_dirty_record(draw))
         for record_id in draw.sample(range(-50, 5000), 500)
     ]
+    records[-1] |= as_sent(record(tax_payable="900"))
     files = _files(draw)
     known = files[0]
     return {
