@@ -63,10 +63,10 @@ def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     return predicted.selectExpr(*rows.columns, "greatest(round(prediction, 2), 0D) AS expected_tax")
 
 
-def exceptions(predicted: DataFrame, amount: float = 200, share: float = 0.25) -> DataFrame:
-    """The rows whose declared tax is off by more than both an amount and a share of the expected tax."""
+def flag_exceptions(predicted: DataFrame, amount: float = 200, share: float = 0.25) -> DataFrame:
+    """Add the ``gap`` of the declared tax, an exception if beyond both an amount and a share of the expected."""
     gaps = predicted.selectExpr("*", "round(tax_payable - expected_tax, 2) AS gap")
-    return gaps.where(f"abs(gap) > greatest({amount}, {share} * expected_tax)")
+    return gaps.selectExpr("*", f"abs(gap) > greatest({amount}, {share} * expected_tax) AS is_exception")
 
 
 def _with_bands(rows: DataFrame) -> DataFrame:

@@ -54,14 +54,14 @@ def expected_tax_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     return predicted.select("return_key", "version", "held_out", "tax_payable", "expected_tax")
 
 
-def declared_tax_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the newly delivered valid returns whose declared tax is far from what the stored ones imply."""
+def declared_tax_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the tax that each newly delivered valid return declares with what the stored ones imply."""
     shown = ("record_id", "nric", "assessment_year", "tax_payable")
     model = expected_tax.train(_declared_tax(spark, data_dir))
-    predicted = expected_tax.predict(model, expected_tax.features(inputs.valid_records(spark, data_dir), *shown))
-    found = expected_tax.exceptions(predicted).select(*shown, "expected_tax", "gap")
-    # With nothing to learn from, no declared amount can be called wrong.
-    return found.where(F.lit(model is not None))
+    # With nothing to learn from, no declared amount can be checked.
+    declaring = inputs.valid_records(spark, data_dir).where("tax_payable IS NOT NULL").where(F.lit(model is not None))
+    predicted = expected_tax.predict(model, expected_tax.features(declaring, *shown))
+    return expected_tax.flag_exceptions(predicted).select(*shown, "expected_tax", "gap", "is_exception")
 
 
 def taxpayer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from levyline.plans.shared.inputs import DEFAULT_RUN, output_folder
 from levyline.runs import Run
 from levyline.schema import ATTRIBUTES, FACT_CONTENT
 from levyline.session import in_parallel
-from levyline.sources.scratch import materialize, reusable
+from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table, read_table_or_empty, table_path
 from levyline.warehouse import views
@@ -38,7 +38,8 @@ def build_dim_taxpayer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid record into a numbered fact with keys in place of the national id."""
-    return star.facts(reusable(_valid_filings(spark, data_dir)))
+    filings = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.FILING_FIELDS)
+    return star.facts(materialize(filings))
 
 
 def normalize_audit_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def merge_fact_history(
 ) -> DataFrame:
     """Merge the valid records into the fact history by filing date, and publish it."""
     store = Store(spark, output_folder(spark, output_dir))
-    incoming = star.facts(materialize(_valid_filings(spark, data_dir)))
+    incoming = build_fact_returns(spark, data_dir)
     return store.publish(FACTS, history.merge_facts(_stored(store, data_dir, FACTS), incoming, run), run.id)
 
 
@@ -159,10 +160,6 @@ def current_taxpayers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _valid_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.FILING_FIELDS)
-
-
 def _stored(store: Store, data_dir: str, name: str) -> DataFrame:
     if store.has(name):
         return store.read(name)
