@@ -61,11 +61,19 @@ def has_hash_sql(key: Sequence[str], hashes: Sequence[int]) -> str:
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Left-join a table that has at most a few rows per key. Null keys match nothing.
 
-    A small table is broadcast. Otherwise the rows of each crowded key are salted by the ``spread``
-    columns, in proportion to their number, and only those keys' table rows are replicated.
+    Few rows cannot crowd a task, so they get a plain join and all others a ``salted_lookup``. Either
+    way, Spark broadcasts the table if it measures it to be small.
+    """
+    if is_small(rows) or rows.isStreaming:
+        return rows.join(table, list(key), "left")
+    return salted_lookup(rows, table, key, spread)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    """A left join in which the rows of each crowded key are salted by the ``spread`` columns.
+
+    A key gets salts in proportion to its rows, and only such keys' table rows are replicated.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(key), "left")
     salts = _salt_counts(rows, key)
     if salts is None:
         return rows.join(table, list(key), "left")

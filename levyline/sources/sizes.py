@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 SMALL_BYTES_SETTING = "spark.levyline.smallInputBytes"
 _SMALL_BYTES = 8 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_WORTH_A_SPLIT = 4 << 20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -17,11 +18,11 @@ def fill_cores(rows: DataFrame) -> DataFrame:
 
     Large inputs and streams already come in many splits, and are returned as they are.
     """
-    if rows.isStreaming or not is_small(rows):
+    if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _largest_input(rows) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _largest_input(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 and size < cores * _BYTES_WORTH_A_SPLIT else rows
 
 
 def _largest_input(rows: DataFrame) -> int:
