@@ -33,8 +33,7 @@ _PEER_SIGNALS = (
 # A peer group's statistics count as much as the whole population's at this many returns.
 _POOLING_RETURNS = 5
 _LEAST_YEARLY_CHANGE = 0.15
-# A year is no yardstick for the others if its id is evidently shared, or if it is odd itself.
-_SHARED_ID_FILINGS = 20
+# As a yardstick for a taxpayer's other years, a year that is so far from its peers counts half.
 _ODD_YEAR_DEVIATIONS = 4
 
 
@@ -83,16 +82,21 @@ def _measure(returns: DataFrame, *keep: str) -> DataFrame:
 
 
 def _taxpayer_years(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest filing per taxpayer and year, so that repeats and shared ids do not set the norm."""
-    values = ", ".join(f"{signal.name}, {signal.peers}" for signal in _PEER_SIGNALS)
+    """The latest filing per taxpayer and year, and the variance of log income over that year's filings.
+
+    A filing that is sent again counts once, at its first place, so repeats change nothing.
+    """
+    values = [name for signal in _PEER_SIGNALS for name in (signal.name, signal.peers)]
     return materialize(
         delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy("taxpayer_id", "assessment_year", "filing_date", *values)
+        .agg(F.expr("min(record_id) AS record_id"), F.expr("min(version) AS version"))
         .groupBy("taxpayer_id", "assessment_year")
         .agg(
-            F.expr(f"max_by(struct({values}), struct(filing_date, record_id, version)) AS latest"),
-            F.expr("count(*) AS filings"),
+            F.expr(f"max_by(struct({', '.join(values)}), struct(filing_date, record_id, version)) AS latest"),
+            F.expr("round(var_pop(income), 6) AS own_variance"),
         )
-        .selectExpr("taxpayer_id", "assessment_year", "filings", "latest.*")
+        .selectExpr("taxpayer_id", "assessment_year", "own_variance", "latest.*")
     )
 
 
@@ -119,20 +123,32 @@ def _against_peers(rows: DataFrame, groups: DataFrame, signal: _PeerSignal, spre
 
 
 def _against_own_years(delivered: DataFrame, years: DataFrame) -> DataFrame:
-    """Compare log income with the mean of the taxpayer's other ordinary years."""
-    person = "OVER (PARTITION BY taxpayer_id)"
-    others = f"try_divide(sum(counts * income) {person} - counts * income, sum(counts) {person} - counts)"
+    """Compare log income with the mean of the taxpayer's other years, of which odd ones count little.
+
+    The unit is the usual change from year to year, widened by how much the id's filings within those other
+    years disagree, and by how little those years count. So an id that many people share gives a weak signal.
+    """
+
+    def of_other_years(value: str) -> str:
+        rest = "PARTITION BY taxpayer_id ORDER BY assessment_year ROWS BETWEEN"
+        sides = ("UNBOUNDED PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND UNBOUNDED FOLLOWING")
+        return " + ".join(f"coalesce(sum(trust * {value}) OVER ({rest} {side}), 0)" for side in sides)
+
     usual = reusable(
-        years.selectExpr("*", f"int(abs(income_vs_peers) < {_ODD_YEAR_DEVIATIONS}) AS counts").selectExpr(
+        years.selectExpr("*", f"1 / (1 + pow(income_vs_peers / {_ODD_YEAR_DEVIATIONS}, 12)) AS trust")
+        .selectExpr("*", f"nullif({of_other_years('1')}, 0) AS evidence")
+        .selectExpr(
             "taxpayer_id",
             "assessment_year",
             "income",
-            f"if(max(filings) {person} > {_SHARED_ID_FILINGS}, NULL, {others}) AS usual_income",
+            "least(evidence, 1) AS evidence",
+            f"({of_other_years('income')}) / evidence AS usual_income",
+            f"({of_other_years('own_variance')}) / evidence AS own_variance",
         )
     )
     # For a normal distribution, the deviation is 1.25 mean absolute deviations.
-    deviation = "round(1.25 * avg(abs(income - usual_income)), 6)"
+    deviation = "round(1.25 * try_divide(sum(evidence * abs(income - usual_income)), sum(evidence)), 6)"
     yearly_change = usual.selectExpr(f"greatest({deviation}, {_LEAST_YEARLY_CHANGE})").scalar()
     joined = lookup(delivered, usual.drop("income"), ["taxpayer_id", "assessment_year"], ["record_id"])
-    change = F.expr("income - usual_income") / yearly_change
-    return joined.withColumn("income_vs_own_years", F.round(change, 3))
+    unit = F.sqrt((yearly_change**2 + F.col("own_variance")) / F.col("evidence"))
+    return joined.withColumn("income_vs_own_years", F.round(F.expr("income - usual_income") / unit, 3))

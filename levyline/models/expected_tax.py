@@ -18,7 +18,8 @@ from levyline.models.training import training_set
 _LIMITS = (0, 10, 20, 25, 30, 40, 50, 60, 80, 100, 120, 160, 200, 250, 320, 500, 1000, 10**14)
 # Errors count relative to income plus this amount, so that neither end of the range dominates.
 _ERROR_FLOOR = 20_000
-_OUTLIER_ERRORS = 10
+# In each fit, a row that the fit before missed by this relative error counts half.
+_HALF_WEIGHT_ERRORS = (0.25, 0.02, 0.002)
 
 
 def features(returns: DataFrame, *keep: str) -> DataFrame:
@@ -38,21 +39,23 @@ def features(returns: DataFrame, *keep: str) -> DataFrame:
 def train(declared: DataFrame) -> LinearRegressionModel | None:
     """Fit the schedule to the features of identified mart rows with ``tax_payable``; ``None`` if there are no rows.
 
-    Declared amounts include unit errors, so a second fit leaves out what the first finds absurd.
+    Every row takes part. But declared amounts include unit errors, so the fit is repeated with Cauchy
+    weights, under which a row counts the less the further off it was.
     """
     scale = f"(taxed_income + {_ERROR_FLOOR})"
-    rows = declared.where(f"tax_payable BETWEEN 0 AND {scale}").selectExpr(
-        "*", "double(tax_payable) AS label", f"pow({_ERROR_FLOOR} / {scale}, 2) AS weight"
-    )
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
-    with training_set(rows, ["return_key", "version"]) as (cached, count):
+    labelled = declared.selectExpr("*", "double(tax_payable) AS label")
+    with training_set(labelled, ["return_key", "version"]) as (cached, count):
         if not count:
             return None
         examples = _with_bands(cached)
-        first = regression.fit(examples).transform(examples)
-        checked = first.selectExpr(*examples.columns, f"abs(label - prediction) / {scale} AS error")
-        typical = checked.agg(F.avg("error")).first()[0]
-        return regression.fit(checked.where(F.col("error") <= _OUTLIER_ERRORS * typical))
+        predicted = examples.withColumn("prediction", F.lit(0.0))
+        for half_weight_error in _HALF_WEIGHT_ERRORS:
+            miss = f"(label - prediction) / ({half_weight_error} * {scale})"
+            weight = f"pow({_ERROR_FLOOR} / {scale}, 2) / (1 + pow({miss}, 2)) AS weight"
+            model = regression.fit(predicted.selectExpr(*examples.columns, weight))
+            predicted = model.transform(examples)
+        return model
 
 
 def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:

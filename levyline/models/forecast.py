@@ -1,13 +1,16 @@
 """Next season's weekly collections per region.
 
-A season is the calendar year after an assessment year. The forecast is the product of four things
+A season is the calendar year in which returns are filed. The forecast is the product of four things
 that earlier seasons show separately: how many returns are filed, each region's share of them, the
-weeks in which they are filed, and what a return pays. Shares come from counts and the amount from a
-median over seasons, so that a few hundredfold amounts cannot bend the curve.
+weeks in which they are filed, and what a return pays. Every season counts, by its size and recency.
+Shares come from counts and the amount from a median over seasons, so that a few hundredfold amounts
+cannot bend the curve.
 
 Only ``weekly_history`` touches returns. Everything after it has a row per season, region and week.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +21,21 @@ from levyline.operators.skew import latest
 from levyline.sources.scratch import materialize
 
 WEEKS = 53
-# A year with fewer returns than this share of the largest is a mistyped year, not a season.
-_REAL_SEASON_SHARE = 0.05
-# Each season counts this much of the next one.
+GROWTH_LIMITS = (0.8, 1.25)
+# Each season counts this much of the next one: for timing, and for the number of returns.
 _MEMORY = 0.6
-# Half of the latest growth is expected to go on, within these limits.
-_GROWTH_LIMITS = (0.8, 1.25)
-# A region's own timing counts as much as the national timing at this many returns.
+_LEVEL_MEMORY = 0.2
+# A region's own timing and payments count as much as the national ones at this many returns.
 _POOLING_RETURNS = 2_000
+_POOLING_PAYMENTS = 20_000
 _Z_80_PERCENT = 1.2816
 
 
-def weekly_history(mart: DataFrame, valid: DataFrame) -> DataFrame:
+def weekly_history(mart: DataFrame, valid: DataFrame, today: date) -> DataFrame:
     """Returns and tax paid per season, region and week, over stored and newly delivered returns.
 
-    Each return counts once, with its latest filing. One filed in a later year belongs to no season.
+    Every return counts once, in the week of its latest filing. A filing date that is not before ``today``
+    must be mistyped. Such a return has a null season and week, and tells only what a return pays.
     """
     shared = ("return_key", "assessment_year", "filing_date", "tax_paid")
     stored = mart.selectExpr(
@@ -41,31 +44,26 @@ def weekly_history(mart: DataFrame, valid: DataFrame) -> DataFrame:
     delivered = valid.withColumns({"return_key": return_key(), "region": region()}).selectExpr(
         *shared, "region", "true AS delivered", "record_id AS place"
     )
-    weeks = materialize(
+    return materialize(
         latest(stored.union(delivered), ["return_key"], "filing_date", "delivered", "place")
-        .where("year(filing_date) - 1 = assessment_year")
-        .groupBy(
-            F.expr("year(filing_date) AS season"),
-            "region",
-            F.expr("int((dayofyear(filing_date) + 6) div 7) AS week"),
-        )
+        .withColumn("filed", F.expr(f"if(filing_date < DATE'{today}', filing_date, NULL)"))
+        .groupBy(F.expr("year(filed) AS season"), "region", F.expr("int((dayofyear(filed) + 6) div 7) AS week"))
         .agg(F.expr("count(*) AS returns"), F.expr("double(coalesce(sum(tax_paid), 0)) AS paid"))
     )
-    sizes = weeks.groupBy("season").agg(F.expr("sum(returns) AS size"))
-    real = sizes.where(F.col("size") >= _REAL_SEASON_SHARE * sizes.agg(F.max("size")).scalar())
-    return materialize(weeks.join(real, "season", "left_semi"))
 
 
-def next_season(history: DataFrame) -> DataFrame:
+def next_season(history: DataFrame, growth_limits: tuple[float, float] = GROWTH_LIMITS) -> DataFrame:
     """Expected returns and tax paid for every region and week of the season after the last.
 
-    The 80 percent range covers the larger of two uncertainties: chance, for a Poisson number of
-    payments that vary as much as their mean, and how much weeks have differed between seasons.
+    Half of the recent growth, taken within ``growth_limits``, is expected to go on. The 80 percent range
+    covers two uncertainties: chance, for a Poisson number of payments that vary as much as their mean, and
+    how much weeks have differed between seasons.
     """
-    margin = f"{_Z_80_PERCENT} * greatest(sqrt(2 * returns), volatility * returns)"
+    margin = f"{_Z_80_PERCENT} * hypot(sqrt(2 * returns), coalesce(volatility, 0) * returns)"
     return (
         _shares(history)
-        .withColumns({"outlook": _outlook(history).scalar(), "volatility": _volatility(history).scalar()})
+        .withColumn("outlook", _outlook(history, *growth_limits).scalar())
+        .withColumn("volatility", _volatility(history).scalar())
         .join(_paid_per_return(history), "region")
         .selectExpr("*", "outlook.season", "outlook.returns * share AS returns")
         .selectExpr(
@@ -85,17 +83,19 @@ def backtest(history: DataFrame) -> DataFrame:
     """Forecast the last season from those before it, and measure the error per region.
 
     Errors are summed absolute weekly errors over the tax actually paid. ``naive_error`` is that of
-    repeating the season before, and ``covered_share`` is the share of weeks within the range.
+    repeating the season before, and ``covered_share`` is the share of weeks within the range. A region
+    that first appears in the last season was forecast to pay nothing.
     """
-    aged = history.withColumn("age", history.agg(F.max("season")).scalar() - F.col("season"))
+    aged = _aged(history)
     actual = aged.groupBy("region", "week").agg(
         F.expr("sum(paid) FILTER (WHERE age = 0) AS actual"),
         F.expr("sum(paid) FILTER (WHERE age = 1) AS naive"),
     )
     return (
         next_season(materialize(aged.where("age > 0").drop("age")))
-        .join(actual, ["region", "week"], "left")
-        .fillna(0.0, ["actual", "naive"])
+        .join(actual, ["region", "week"], "full")
+        .fillna(0.0, ["actual", "naive", "forecast_paid", "paid_low", "paid_high"])
+        .withColumn("season", history.agg(F.max("season")).scalar())
         .groupBy("season", "region")
         .agg(
             F.expr("round(sum(actual), 2) AS actual_paid"),
@@ -107,22 +107,27 @@ def backtest(history: DataFrame) -> DataFrame:
     )
 
 
-def _outlook(history: DataFrame) -> DataFrame:
+def _aged(history: DataFrame) -> DataFrame:
+    """The dated rows, with the number of years by which their season precedes the last."""
+    last = history.agg(F.max("season")).scalar()
+    return history.where("season IS NOT NULL").withColumn("age", last - F.col("season"))
+
+
+def _outlook(history: DataFrame, slowest: float, fastest: float) -> DataFrame:
     """One struct: the coming season, and the number of returns expected in it."""
-    slowest, fastest = _GROWTH_LIMITS
-    growth = "coalesce(returns / lag(returns) OVER (ORDER BY season), 1)"
+    growth = f"least(greatest(coalesce(returns / lag(returns) OVER (ORDER BY season), 1), {slowest}), {fastest})"
     return (
-        history.groupBy("season")
+        _aged(history)
+        .groupBy("season", "age")
         .agg(F.expr("sum(returns) AS returns"))
-        .selectExpr("season", f"returns * sqrt(least(greatest({growth}, {slowest}), {fastest})) AS expected")
-        .selectExpr("max(struct(season + 1 AS season, expected AS returns))")
+        .selectExpr("*", f"returns * sqrt({growth}) AS expected", f"returns * pow({_LEVEL_MEMORY}, age) AS weight")
+        .selectExpr("struct(max(season) + 1 AS season, sum(weight * expected) / sum(weight) AS returns)")
     )
 
 
 def _shares(history: DataFrame) -> DataFrame:
     """The share of a season's returns that falls to each region and week, recent seasons counting most."""
-    aged = history.withColumn("age", history.agg(F.max("season")).scalar() - F.col("season"))
-    filed = aged.groupBy("region", "week").agg(F.expr(f"sum(returns * pow({_MEMORY}, age)) AS filed"))
+    filed = _aged(history).groupBy("region", "week").agg(F.expr(f"sum(returns * pow({_MEMORY}, age)) AS filed"))
     calendar = filed.select("region").distinct().selectExpr("region", f"explode(sequence(1, {WEEKS})) AS week")
     in_region, in_week, overall = (f"sum(filed) OVER ({by})" for by in ("PARTITION BY region", "PARTITION BY week", ""))
     timing = f"(filed + {_POOLING_RETURNS} * {in_week} / {overall}) / ({in_region} + {_POOLING_RETURNS})"
@@ -134,8 +139,16 @@ def _shares(history: DataFrame) -> DataFrame:
 
 
 def _paid_per_return(history: DataFrame) -> DataFrame:
-    means = history.groupBy("region", "season").agg(F.expr("sum(paid) / sum(returns) AS mean"))
-    return means.groupBy("region").agg(F.expr("greatest(median(mean), 0) AS paid_per_return"))
+    """Each region's typical mean payment over the seasons, drawn toward that of all regions."""
+    regions = (
+        history.groupBy("region", "season")
+        .agg(F.expr("sum(paid) / sum(returns) AS mean"), F.expr("sum(returns) AS returns"))
+        .groupBy("region")
+        .agg(F.expr("greatest(percentile(mean, 0.5, returns), 0) AS own"), F.expr("sum(returns) AS returns"))
+    )
+    national = "sum(own * returns) OVER () / sum(returns) OVER ()"
+    pooled = f"(own * returns + {national} * {_POOLING_PAYMENTS}) / (returns + {_POOLING_PAYMENTS})"
+    return regions.selectExpr("region", f"{pooled} AS paid_per_return")
 
 
 def _volatility(history: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that estimate, learn and forecast."""
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from levyline.analytics import sketches
 from levyline.models import anomalies, expected_tax, forecast, outliers, segments, underpayment
 from levyline.models.training import HELD_OUT
 from levyline.plans.shared import inputs
-from levyline.plans.shared.inputs import output_folder
+from levyline.plans.shared.inputs import DEFAULT_RUN, output_folder
+from levyline.runs import Run
 from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.zones import replace_partitions
 
+_TAX_MODEL = "expected_tax_model"
+
 
 def approx_distinct_taxpayers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per run, year and region, and estimate distinct taxpayers from the sketches alone."""
@@ -49,18 +53,28 @@ def expected_tax_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Learn the tax schedule from four fifths of the taxpayers, save the model, and apply it to all."""
     rows = _declared_tax(spark, data_dir)
     model = expected_tax.train(rows.where("NOT held_out"))
-    _publish(spark, output_dir, "expected_tax_model", model)
+    _publish(spark, output_dir, _TAX_MODEL, model)
     predicted = expected_tax.predict(model, rows)
     return predicted.select("return_key", "version", "held_out", "tax_payable", "expected_tax")
 
 
-def declared_tax_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the tax that each newly delivered valid return declares with what the stored ones imply."""
+def declared_tax_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the tax that each newly delivered valid return declares with what the stored ones imply.
+
+    Uses the model saved in ``output_dir``, and learns and saves one only if there is none. With no stored
+    return to learn from either, every record is listed with null findings.
+    """
     shown = ("record_id", "nric", "assessment_year", "tax_payable")
-    model = expected_tax.train(_declared_tax(spark, data_dir))
-    # With nothing to learn from, no declared amount can be checked.
-    declaring = inputs.valid_records(spark, data_dir).where("tax_payable IS NOT NULL").where(F.lit(model is not None))
+    store = Store(spark, output_folder(spark, output_dir))
+    if store.has(_TAX_MODEL):
+        model = LinearRegressionModel.load(store.attachment(_TAX_MODEL))
+    else:
+        model = expected_tax.train(_declared_tax(spark, data_dir))
+        _publish(spark, store.root, _TAX_MODEL, model)
+    declaring = inputs.valid_records(spark, data_dir).where("tax_payable IS NOT NULL")
     predicted = expected_tax.predict(model, expected_tax.features(declaring, *shown))
+    if model is None:
+        predicted = predicted.withColumn("expected_tax", F.lit(None).cast("double"))
     return expected_tax.flag_exceptions(predicted).select(*shown, "expected_tax", "gap", "is_exception")
 
 
@@ -69,14 +83,14 @@ def taxpayer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_taxpayers(inputs.current_mart(spark, data_dir))
 
 
-def collection_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Forecast next filing season's returns and tax paid, per region and week."""
-    return forecast.next_season(_weekly_history(spark, data_dir))
+    return forecast.next_season(_weekly_history(spark, data_dir, run))
 
 
-def collection_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_forecast_backtest(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show how well the forecast would have predicted the last season, against repeating the one before."""
-    return forecast.backtest(_weekly_history(spark, data_dir))
+    return forecast.backtest(_weekly_history(spark, data_dir, run))
 
 
 def unusual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +104,9 @@ def _declared_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(expected_tax.features(declared, *kept))
 
 
-def _weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.weekly_history(inputs.current_mart(spark, data_dir), inputs.valid_records(spark, data_dir))
+def _weekly_history(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    stored, delivered = inputs.current_mart(spark, data_dir), inputs.valid_records(spark, data_dir)
+    return forecast.weekly_history(stored, delivered, run.local_date)
 
 
 def _publish(spark: SparkSession, output_dir: str | None, name: str, model: MLWritable | None) -> None:
