@@ -8,7 +8,8 @@ from levyline.plans import catalog
 from levyline.runs import Run
 from levyline.session import build_session
 from levyline.settings import Settings
-from levyline.sources.exports import write_csv
+from levyline.sources.exports import export_tables
+from levyline.streaming.loads import watch_folder
 from levyline.warehouse.layout import Warehouse
 from levyline.warehouse.load import rebuild_from_raw_zone, run_load
 
@@ -26,7 +27,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "rebuild":
             rebuild_from_raw_zone(spark, settings, options.run or Run.now())
         case "export":
-            write_csv(Warehouse(spark, settings).table(options.table), options.folder)
+            export_tables(Warehouse(spark, settings).store, options.tables, options.folder)
+        case "watch":
+            watcher = watch_folder(spark, settings, options.allow_backfill)
+            watcher.trigger(processingTime=options.every).start().awaitTermination()
+        case "superseded":
+            print(*Warehouse(spark, settings).store.superseded_folders(), sep="\n")
         case "job":
             result = catalog.jobs()[options.name](spark, options.data_dir)
             if options.save:
@@ -40,17 +46,21 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     load = commands.add_parser("load", help="load the new input files")
     rebuild = commands.add_parser("rebuild", help="build the curated tables anew from the raw zone")
-    export = commands.add_parser("export", help="write a curated table as CSV")
+    export = commands.add_parser("export", help="write curated tables as CSV")
+    watch = commands.add_parser("watch", help="keep loading the files that arrive in the input folder")
+    superseded = commands.add_parser("superseded", help="list the table versions that are no longer needed")
     job = commands.add_parser("job", help="run one job over a folder of Parquet tables")
-    for command in (load, rebuild, export):
+    for command in (load, rebuild, export, watch, superseded):
         command.add_argument("--config", required=True, help="a JSON or YAML settings file")
     for command in (load, rebuild):
         command.add_argument(
             "--run-time", dest="run", type=Run.at, help="an ISO-8601 time; repeat it to resume a failed run"
         )
-    load.add_argument("--allow-backfill", action="store_true", help="admit years below the watermark")
-    export.add_argument("table")
-    export.add_argument("folder", help="a folder that does not exist yet")
+    for command in (load, watch):
+        command.add_argument("--allow-backfill", action="store_true", help="admit years below the watermark")
+    watch.add_argument("--every", default="1 minute", help="how often to look for new files")
+    export.add_argument("tables", nargs="+", metavar="table")
+    export.add_argument("folder", help="each table goes to a subfolder of its name")
     job.add_argument("name", choices=sorted(catalog.jobs()), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")

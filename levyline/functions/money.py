@@ -1,6 +1,6 @@
 """Exact money totals, and ratios that survive an empty divisor."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.schema import MONEY_TOTAL
@@ -16,6 +16,12 @@ def revenue(count_name: str = "return_count") -> list[Column]:
     return [F.expr(f"count(*) AS {count_name}"), total("tax_payable"), total("tax_paid")]
 
 
+def control_totals(table: DataFrame, key: str) -> DataFrame:
+    """One row to check a table by: its rows, its distinct keys and, if it has that column, its tax paid."""
+    paid = total("tax_paid") if "tax_paid" in table.columns else F.expr(f"CAST(NULL AS {MONEY_TOTAL}) AS tax_paid")
+    return table.agg(F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {key}) AS key_count"), paid)
+
+
 def difference(amount: str, minus: str) -> Column:
     """One amount less another, in a type that cannot overflow."""
     return F.expr(f"CAST(({amount}) - ({minus}) AS {MONEY_TOTAL})")

@@ -41,27 +41,31 @@ def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFra
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
-    """Type 2 merge ordered by filing date.
+    """The whole fact history after ``revise_facts``. Returns that are not in the batch pass through untouched."""
+    touched, untouched = split_by_presence(stored, incoming, ["return_key"], spread=["version"])
+    return revise_facts(touched, incoming, run).unionByName(untouched)
+
 
-    An amendment adds a version, a replayed filing only refreshes its audit columns, and a late
-    filing takes its place by date and renumbers those after it. Returns that are not in the batch
-    pass through untouched.
+def revise_facts(touched: DataFrame, incoming: DataFrame, run: Run, by_update_time: bool = True) -> DataFrame:
+    """Type 2 merge ordered by filing date, of a batch with the stored versions of the returns in it.
+
+    An amendment adds a version, a replayed filing only refreshes its audit columns, and a late filing
+    takes its place by date and renumbers those after it. Filings of one day go by ``updated_at`` if
+    ``by_update_time``, and then stored ones by version ahead of incoming ones by ``return_id``.
     """
-    touched, untouched = split_by_presence(stored, incoming, ["return_key"], spread=["version"])
     incoming = incoming.withColumn("_place", F.col("return_id"))
     filings = _distinct_contents(touched, incoming, FACT_CONTENT, run, carried=["return_id"])
-    order = ["filing_date", "updated_at", "_incoming", "_place"]
+    order = ["filing_date", *(["updated_at"] if by_update_time else []), "_incoming", "_place"]
     merged = with_validity(filings, "return_key", order, times.midnight_utc("filing_date"))
-    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
+    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS)
 
 
-def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
-    """Like ``merge_facts``, but the versions do not depend on how records are split into batches.
+def revise_streamed_facts(touched: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
+    """Like ``revise_facts``, but the versions do not depend on how records are split into batches.
 
     A streamed fact's ``return_id`` is its place in the whole stream. That orders the filings of one
     day, and not when they arrived. Those that came from files go first, in their stored order.
     """
-    touched, untouched = split_by_presence(stored, incoming, ["return_key"], spread=["version"])
     streamed = f"startswith(last_seen_run_id, '{BATCH_PREFIX}')"
     filings = (
         touched.unionByName(incoming.withColumns(run.audit()), allowMissingColumns=True)
@@ -77,7 +81,7 @@ def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> Da
     )
     order = ["filing_date", "_streamed", "_place"]
     merged = with_validity(reusable(filings), "return_key", order, times.midnight_utc("filing_date"))
-    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
+    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS)
 
 
 def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
@@ -93,6 +97,11 @@ def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFra
     return _stamp_retired(merged, run).selectExpr(*TAXPAYER_COLUMNS)
 
 
+def unsettled_taxpayers(merged: DataFrame) -> DataFrame:
+    """The ids in a result of ``merge_taxpayers`` whose intervals the next merge will move, in its batch or not."""
+    return merged.where("effective_start != updated_at").select("taxpayer_id")
+
+
 def append_taxpayers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Extend taxpayer history so that no start ever moves: a version is added only on a change.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.operators.conform import with_instants
-from levyline.operators.skew import latest, lookup
+from levyline.operators.skew import latest, lookup, present_in
 from levyline.runs import Run
-from levyline.schema import ATTRIBUTES, AUDIT, MEASURES, VALIDITY
+from levyline.schema import ATTRIBUTES, AUDIT, MEASURES, TAXPAYER_CONTENT, VALIDITY
+from levyline.sources.scratch import materialize
 
 # What counts as a change of a mart row, by where the change comes from.
 _COMPARED = {
@@ -65,10 +66,27 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return flagged.where(" OR ".join(CHANGE_FLAGS))
 
 
-def upsert(table: DataFrame, changed: DataFrame, *key: str) -> DataFrame:
-    """Replace the rows of the keys that occur in ``changed``, and add those of new keys."""
-    kept = table.join(changed.selectExpr(*key), list(key), "left_anti")
-    return changed.selectExpr(*table.columns).unionByName(kept)
+def affected_returns(
+    fact_history: DataFrame, taxpayers: DataFrame, returns: DataFrame, people: DataFrame, places: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The current facts whose mart rows can have changed, and the current versions of their taxpayers.
+
+    ``returns``, ``people`` and ``places`` hold the ``return_key``, ``taxpayer_id`` and ``geo_id`` values
+    whose own rows have changed.
+    """
+    facts, states, one_fact = current(fact_history), current(taxpayers), ["return_key", "version"]
+    residents = present_in(states, places, "geo_id", ["taxpayer_id", "version"])
+    owners = materialize(people.select("taxpayer_id").union(residents.select("taxpayer_id")).distinct())
+    owned = present_in(facts, owners, "taxpayer_id", one_fact)
+    keys = materialize(returns.select("return_key").union(owned.select("return_key")).distinct())
+    affected = materialize(present_in(facts, keys, "return_key", one_fact))
+    return affected, present_in(states, affected, "taxpayer_id", ["version"])
+
+
+def changed_taxpayers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``taxpayer_id`` values whose current attributes differ between two states of the history."""
+    before, after = (current_taxpayer(history).select(*TAXPAYER_CONTENT) for history in (old, new))
+    return after.subtract(before).select("taxpayer_id")
 
 
 def revise_regions(geo: DataFrame, revisions: DataFrame, as_of: date, run: Run) -> DataFrame:

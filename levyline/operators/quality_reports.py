@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from levyline.functions import money
 from levyline.operators.skew import top
 from levyline.operators.validation import domain_columns, quarantined, rule_columns
+from levyline.sources.scratch import materialize
 
 SAMPLE_SIZE = 3
 SAMPLE_FIELDS = ("rule", "sample_row_id", "nric", "postal_code", "filing_date")
+_WEIGHT = "_records"
+_FEW = 1_000_000
 
 # The summary's names for rule counts that are shorter than the rule's own, and for money totals.
 _SHORT_RULE_NAMES = {
@@ -72,14 +75,41 @@ def rule_samples(staged: DataFrame, batch: Sequence[str] = (), size: int = SAMPL
     return first.drop("_rank").withColumn("filing_date", F.expr("concat(filing_date, 'T00:00:00')"))
 
 
+def tally(validated: DataFrame, batch: Sequence[str], order: str) -> DataFrame:
+    """All that ``summary`` and ``rule_samples`` need of records that have no ``row_id``, from one pass.
+
+    Valid rows collapse before the shuffle, into counts and sums. Failing ones stay apart, with the
+    unique column ``order`` in place of their ``row_id``.
+    """
+    shown = ", ".join([f"{order} AS row_id", *SAMPLE_FIELDS[2:]])
+    failing = F.expr(f"if(is_valid, NULL, struct({shown})) AS failing")
+    return (
+        validated.groupBy(*batch, *rule_columns(validated), "is_valid", failing)
+        .agg(F.expr(f"count(*) AS {_WEIGHT}"), *map(money.total, _TOTALS))
+        .select("*", "failing.*")
+        .drop("failing")
+    )
+
+
+def with_row_ids(samples: DataFrame, records: DataFrame, batch: Sequence[str], order: str) -> DataFrame:
+    """Turn samples that are named by their ``order`` into numbered ones, by counting the records up to each."""
+    samples = materialize(samples)
+    places = samples.select(*batch, "sample_row_id").distinct()
+    # Unless the batches themselves are countless, their few samples each are sent to the records.
+    paired = records.select(*batch, order).join(F.broadcast(places) if samples.count() <= _FEW else places, [*batch])
+    counts = paired.where(f"{order} <= sample_row_id").groupBy(*batch, "sample_row_id").count()
+    numbered = samples.join(counts, [*batch, "sample_row_id"]).withColumn("sample_row_id", F.col("count"))
+    return numbered.select(*samples.columns)
+
+
 def summary(staged: DataFrame, samples: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """One row per batch: counts and totals over all rows, with the breakdown and samples nested."""
+    """One row per batch: counts and totals over all rows or their ``tally``, with breakdown and samples nested."""
     rules = rule_columns(staged)
     counts = [
-        F.expr(f"count_if({rule} IS NOT TRUE) AS invalid_{_short_name(rule)}_count") for rule in rules
+        F.expr(f"{_count_sql(staged, f'{rule} IS NOT TRUE')} AS invalid_{_short_name(rule)}_count") for rule in rules
     ]
     totals = staged.groupBy(*batch).agg(
-        F.expr("count(*) AS total_rows"),
+        F.expr(f"{_count_sql(staged, 'true')} AS total_rows"),
         *counts,
         *(money.total(amount, name) for amount, name in _TOTALS.items()),
         F.expr(f"{_breakdown_sql(staged)} AS quarantine_breakdown"),
@@ -101,10 +131,15 @@ def _short_name(rule: str) -> str:
     return _SHORT_RULE_NAMES.get(rule, rule.removeprefix("rule_"))
 
 
+def _count_sql(rows: DataFrame, condition: str) -> str:
+    """An aggregate: how many records meet a condition, where a row of a ``tally`` stands for several."""
+    return f"sum(if({condition}, {_WEIGHT}, 0))" if _WEIGHT in rows.columns else f"count_if({condition})"
+
+
 def _breakdown_sql(validated: DataFrame) -> str:
     """An aggregate: the rules with their counts, largest first; empty if nothing is quarantined."""
     counts = ", ".join(
-        f"struct(-count_if(NOT is_valid AND {rule} IS NOT TRUE) AS minus, '{rule}' AS rule)"
+        f"struct(-{_count_sql(validated, f'NOT is_valid AND {rule} IS NOT TRUE')} AS minus, '{rule}' AS rule)"
         for rule in rule_columns(validated)
     )
     entry = "named_struct('rule', c.rule, 'invalid_count', -c.minus)"

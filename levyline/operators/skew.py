@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.sources.sizes import is_small
+from levyline.sources.scratch import reusable
+from levyline.sources.sizes import is_small, will_broadcast
 
 MIN_BLOCK_ROWS_SETTING = "spark.levyline.minBlockRows"
 _MIN_BLOCK_ROWS = 5_000
@@ -61,10 +62,10 @@ def has_hash_sql(key: Sequence[str], hashes: Sequence[int]) -> str:
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Left-join a table that has at most a few rows per key. Null keys match nothing.
 
-    Few rows cannot crowd a task, so they get a plain join and all others a ``salted_lookup``. Either
-    way, Spark broadcasts the table if it measures it to be small.
+    Broadcasting is left to Spark. Unless it will, or the rows are too few to crowd a task, this is a
+    ``salted_lookup``.
     """
-    if is_small(rows) or rows.isStreaming:
+    if is_small(rows) or will_broadcast(table):
         return rows.join(table, list(key), "left")
     return salted_lookup(rows, table, key, spread)
 
@@ -85,15 +86,19 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread:
 def split_by_presence(
     rows: DataFrame, others: DataFrame, key: Sequence[str], spread: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key occurs in ``others``, and the rest."""
-    present = others.selectExpr(*key).distinct().withColumn("_present", F.lit(True))
-    marked = lookup(rows, present, key, spread)
+    """The rows whose key occurs in ``others``, and the rest, from one join."""
+    marked = reusable(_mark_present(rows, others, key, spread))
     return (
         marked.where("_present").selectExpr(*rows.columns),
         marked.where("_present IS NULL").selectExpr(*rows.columns),
     )
 
 
+def present_in(rows: DataFrame, others: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
+    """Only the rows whose key occurs in ``others``."""
+    return _mark_present(rows, others, [key], spread).where("_present").selectExpr(*rows.columns)
+
+
 def prefilter(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Spare a large table the shuffle of a join with a small batch, by first keeping only its keys.
 
@@ -117,6 +122,10 @@ def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return top(rows, key, descending, 1, "_rank").drop("_rank")
 
 
+def _mark_present(rows: DataFrame, others: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    return lookup(rows, others.selectExpr(*key).distinct().withColumn("_present", F.lit(True)), key, spread)
+
+
 def _salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """How many salts a row's key needs; ``None`` if one is enough for every key."""
     sample = block_sample(rows, key)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from levyline.functions.rules import Rule, standard_rules
 from levyline.operators.conform import STANDARD_SPELLING, Spelling, clean, with_costly_columns
 from levyline.operators.windows import row_number, sum_before, with_window
+from levyline.sources.scratch import reusable
 
 STANDARD_RULES = standard_rules()
 
@@ -40,14 +41,18 @@ def validate(
     return apply_rules(clean(records, spelling), rules)
 
 
-def stage(validated: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give validated records a ``row_id`` from 1 within each batch, in input order."""
-    return with_window(validated, batch, order, row_id=row_number())
+def stage(records: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give records a ``row_id`` from 1 within each batch, in input order.
+
+    Validating afterwards evaluates the rules once, in tasks of even size.
+    """
+    return with_window(records, batch, order, row_id=row_number())
 
 
 def stage_for_load(validated: DataFrame, order: Sequence[str]) -> DataFrame:
     """Stage one batch, and in the same shuffle number its valid rows as ``return_id``."""
-    numbered = with_window(validated, [], order, row_id=row_number(), return_id=sum_before("int(is_valid)"))
+    numbers = {"row_id": row_number(), "return_id": sum_before("int(is_valid)")}
+    numbered = with_window(reusable(validated), [], order, **numbers)
     return numbered.withColumn("return_id", F.expr("if(is_valid, return_id + 1, NULL)"))
 
 

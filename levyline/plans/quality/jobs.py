@@ -10,11 +10,12 @@ from levyline.functions.rules import standard_rules
 from levyline.operators import quality_reports, validation
 from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import output_folder
-from levyline.schema import ATTRIBUTES, FIELDS, MEASURES
+from levyline.schema import ATTRIBUTES, MEASURES
 from levyline.session import in_parallel
+from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
-from levyline.sources.zones import replace_partitions
+from levyline.sources.zones import replace_partitions, replace_runs
 from levyline.warehouse.layout import DOMAIN_SCORES, ROW_RESULTS, SUMMARY
 
 _BY_RUN = ["run_no"]
@@ -31,7 +32,7 @@ def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every record, write staging and the quality results by run, and return the flags."""
     folder = output_folder(spark, output_dir)
-    checked = validation.stage(inputs.validated_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
+    checked = validation.validate(validation.stage(inputs.raw_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER))
     staged = _write_by_run(checked, folder, "staging")
     results = _write_by_run(quality_reports.row_results(staged, _BY_RUN), folder, ROW_RESULTS)
     return staged.selectExpr("record_id", *results.columns, "is_valid")
@@ -41,11 +42,12 @@ def quarantine_returns(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the failing records and their reports by run, and list them with the rules they break."""
     folder = output_folder(spark, output_dir)
     failures = validation.stage_failures(inputs.validated_records(spark, data_dir), _BY_RUN, _IN_INPUT_ORDER)
-    held = _write_by_run(failures, folder, "quarantine")
+    runs = inputs.raw_records(spark, data_dir).selectExpr("collect_set(run_no)").first()[0]
+    held = replace_runs(failures, f"{folder}/quarantine", runs)
     in_parallel(
         spark,
-        lambda: _write_by_run(quality_reports.rule_breakdown(held, _BY_RUN), folder, "quarantine_breakdown"),
-        lambda: _write_by_run(quality_reports.rule_samples(held, _BY_RUN), folder, "quarantine_samples"),
+        lambda: replace_runs(quality_reports.rule_breakdown(held, _BY_RUN), f"{folder}/quarantine_breakdown", runs),
+        lambda: replace_runs(quality_reports.rule_samples(held, _BY_RUN), f"{folder}/quarantine_samples", runs),
     )
     return held.withColumn("failed_rules", validation.failed_rules(held)).selectExpr(
         "record_id",
@@ -99,14 +101,13 @@ def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first three quarantined records per run and rule."""
     validated = inputs.validated_records(spark, data_dir)
-    shown = validated.drop("source_file", *(set(FIELDS) - set(quality_reports.SAMPLE_FIELDS)))
-    return quality_reports.rule_samples(validation.stage_failures(shown, _BY_RUN, _IN_INPUT_ORDER), _BY_RUN)
+    return _numbered_samples(spark, data_dir, validated.withColumnRenamed("record_id", "row_id"))
 
 
 def summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per run with its failure counts, money totals, breakdown and samples."""
-    validated = inputs.validated_records(spark, data_dir)
-    summary = quality_reports.summary(validated, quarantine_samples(spark, data_dir), _BY_RUN)
+    tally = materialize(quality_reports.tally(inputs.validated_records(spark, data_dir), _BY_RUN, "record_id"))
+    summary = quality_reports.summary(tally, _numbered_samples(spark, data_dir, tally), _BY_RUN)
     return Store(spark, output_folder(spark, output_dir)).publish(SUMMARY, summary)
 
 
@@ -160,5 +161,10 @@ def link_taxpayer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.account_groups(inputs.validated_records(spark, data_dir))
 
 
+def _numbered_samples(spark: SparkSession, data_dir: str, by_record_id: DataFrame) -> DataFrame:
+    samples = quality_reports.rule_samples(by_record_id, _BY_RUN)
+    return quality_reports.with_row_ids(samples, inputs.raw_records(spark, data_dir), _BY_RUN, "record_id")
+
+
 def _write_by_run(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return replace_partitions(rows, f"{folder}/{name}", *_BY_RUN)

@@ -7,6 +7,7 @@ from levyline.runs import Run
 from levyline.settings import Incremental, Settings
 from levyline.sources.scratch import new_folder
 from levyline.sources.tables import read_table
+from levyline.warehouse.layout import Warehouse
 
 SOURCE_NAME = "Tax_source"
 
@@ -19,10 +20,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def load_settings(folder: str, **changes) -> Settings:
+def load_settings(folder: str, publish_tables: bool = False, **changes) -> Settings:
     """Settings for incremental loads from ``<folder>/input`` into a warehouse in ``folder``."""
     incremental = Incremental(enabled=True, track_files=True)
-    return Settings(f"{folder}/input", folder, SOURCE_NAME, incremental=incremental, **changes)
+    return Settings(
+        f"{folder}/input", folder, SOURCE_NAME, incremental=incremental, publish_tables=publish_tables, **changes
+    )
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,14 @@ def stored_star(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("stored_returns", "stored_taxpayers", "stored_geo")]
 
 
+def imported_warehouse(spark: SparkSession, data_dir: str, settings: Settings) -> Warehouse:
+    """A warehouse that starts from the stored tables, ledger and watermark."""
+    warehouse = Warehouse(spark, settings)
+    ledger, state = read_table(spark, data_dir, "processed_files"), read_table(spark, data_dir, "load_state")
+    warehouse.import_tables(*stored_star(spark, data_dir), ledger, state)
+    return warehouse
+
+
 def current_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored returns without superseded filings."""
     return mart.current(read_table(spark, data_dir, "stored_returns"))

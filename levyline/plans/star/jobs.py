@@ -15,8 +15,9 @@ from levyline.operators import conform, history, mart, star
 from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import DEFAULT_RUN, output_folder
 from levyline.runs import Run
-from levyline.schema import ATTRIBUTES, FACT_CONTENT
+from levyline.schema import ATTRIBUTES, FACT_CONTENT, KEY
 from levyline.session import in_parallel
+from levyline.sources import exports
 from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table, read_table_or_empty, table_path
@@ -24,6 +25,8 @@ from levyline.warehouse import views
 from levyline.warehouse.layout import FACTS, GEO, MART, TAXPAYERS
 
 _STORED_AS = {FACTS: "stored_returns", TAXPAYERS: "stored_taxpayers", GEO: "stored_geo"}
+_BUSINESS_COLUMNS = (*FACT_CONTENT, "version", "taxpayer_version", "nric", *ATTRIBUTES, "geo_id", "region")
+_ROW_KEYS = {GEO: "geo_id", TAXPAYERS: "taxpayer_id", FACTS: "return_key", MART: "return_key"}
 
 
 def build_dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def append_taxpayer_versions(spark: SparkSession, data_dir: str, output_dir: str
 def refresh_datamart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of current returns, and return its business columns."""
     published = Store(spark, output_folder(spark, output_dir)).publish(MART, inputs.current_mart(spark, data_dir))
-    return published.selectExpr(*FACT_CONTENT, "version", "taxpayer_version", "nric", *ATTRIBUTES, "geo_id", "region")
+    return published.selectExpr(*_BUSINESS_COLUMNS)
 
 
 def upsert_datamart(
@@ -110,14 +113,17 @@ def upsert_datamart(
     batch = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.STAR_FIELDS)
     old, valid = in_parallel(spark, published_mart, lambda: materialize(batch))
     change = store.begin(run.id)
-    merged = in_parallel(
+    new_facts, new_taxpayers, new_geo = in_parallel(
         spark,
         lambda: change.write(FACTS, history.merge_facts(facts, star.facts(valid), run)),
         lambda: change.write(TAXPAYERS, history.merge_taxpayers(taxpayers, star.taxpayers(valid), run)),
         lambda: change.write(GEO, history.merge_geography(geo, star.geography(valid), run)),
     )
-    changes = change.write("datamart_changes", mart.mart_changes(old, mart.keyed_mart(*merged)))
-    change.write(MART, mart.upsert(old, changes, "return_key"))
+    redrawn = new_geo.select("geo_id", "region").subtract(geo.select("geo_id", "region"))
+    changed = star.with_fact_keys(valid), mart.changed_taxpayers(taxpayers, new_taxpayers), redrawn
+    rebuilt = mart.keyed_mart(*mart.affected_returns(new_facts, new_taxpayers, *changed), new_geo)
+    changes = change.write("datamart_changes", mart.mart_changes(old, rebuilt))
+    change.upsert(MART, changes, ["return_key"])
     change.commit()
     return changes.selectExpr("return_key", "change", *mart.CHANGE_FLAGS, "tax_payable", "tax_paid", "region")
 
@@ -143,14 +149,32 @@ def remap_regions(
 def serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the reporting views over the stored tables, and return control totals read through them."""
     views.publish_views(spark, *(table_path(data_dir, name) for name in _STORED_AS.values()))
-    totals = []
-    for name, key in views.VIEW_KEYS.items():
-        view = spark.table(name)
-        figures = [F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {key}) AS key_count")]
-        if "tax_paid" in view.columns:
-            figures.append(money.total("tax_paid"))
-        totals.append(view.agg(F.lit(name).alias("view_name"), *figures))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    totals = [
+        money.control_totals(spark.table(name), key).selectExpr(f"'{name}' AS view_name", "*")
+        for name, key in views.VIEW_KEYS.items()
+    ]
+    return reduce(DataFrame.union, totals)
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the star schema and the mart as CSV, and return every record's fields as read back."""
+    folder = output_folder(spark, output_dir)
+    tables = {name: read_table(spark, data_dir, stored) for name, stored in _STORED_AS.items()}
+    tables[MART] = inputs.current_mart(spark, data_dir).selectExpr(*_BUSINESS_COLUMNS)
+    change = Store(spark, folder).begin("export")
+    in_parallel(spark, *(partial(change.write, name, rows) for name, rows in tables.items()))
+    change.commit()
+    exports.export_tables(change.store, list(tables), f"{folder}/export")
+
+    def read_back(name: str) -> DataFrame:
+        return exports.read_export(spark, f"{folder}/export/{name}", tables[name].columns).selectExpr(
+            f"'{name}' AS table_name",
+            f"CAST({_ROW_KEYS[name]} AS {KEY}) AS row_key",
+            f"bigint({1 if name == GEO else 'version'}) AS version",
+            "array(*) AS cells",
+        )
+
+    return reduce(DataFrame.union, map(read_back, tables))
 
 
 def current_taxpayers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs, fed by replaying a table in several deliveries with a restart after each."""
 
 from collections.abc import Callable
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +10,12 @@ from levyline.operators.validation import valid, validate
 from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import output_folder
 from levyline.schema import FACT_CONTENT, VALIDITY
+from levyline.sources.files import place, unpack
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
 from levyline.streaming import live_tables, loads, monitors
-from levyline.streaming.batches import read_batches
-from levyline.streaming.replay import in_order, replay, scattered
+from levyline.streaming.batches import read_batches, start
+from levyline.streaming.replay import in_order, replay, scattered, without_repeated_names
 from levyline.warehouse.layout import FACTS, Warehouse
 
 
@@ -25,6 +27,19 @@ def streaming_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return facts.selectExpr(*FACT_CONTENT, "return_id AS last_record_id", *VALIDITY)
 
 
+def watched_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Let the delivered files arrive in a watched folder of the stored warehouse, and return its fact history."""
+    settings = inputs.load_settings(output_folder(spark, output_dir))
+    warehouse = inputs.imported_warehouse(spark, data_dir, settings)
+    for portion in without_repeated_names(read_table(spark, data_dir, "inbox_files")):
+        unpack(place(portion, settings.input_path))
+        arrivals = portion.selectExpr("file_name", "delivery_id AS arrival")
+        as_delivered = methodcaller("join", arrivals, "file_name", "left")
+        watcher = loads.watch_folder(spark, settings, allow_backfill=True, with_arrival=as_delivered)
+        start(spark, watcher.trigger(availableNow=True)).awaitTermination()
+    return warehouse.table(FACTS).selectExpr(*FACT_CONTENT, *VALIDITY)
+
+
 def stream_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take arriving CSV files into the raw zone once each, and list the files that were loaded."""
     folder = output_folder(spark, output_dir)

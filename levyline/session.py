@@ -48,7 +48,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         # Each thread gets its own copy of the caller's job group and other local properties.
         return inheritable_thread_target(spark)(action)
 
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -1,81 +1,125 @@
-"""Looking at a CSV file before Spark scans it, and cutting it up if Spark cannot take it whole."""
+"""Splitting CSV files into byte ranges that tasks read independently, although values may hold line breaks.
 
+A piece owns the rows that begin in its range. But its first line may continue a quoted value, which only
+the text before it can tell. So the pieces of a large file are first surveyed in parallel under both
+assumptions, and a window over those summaries settles which one holds and how many rows come before.
+No file is rewritten, and no task reads more than its piece and the rest of its last row.
+"""
+
+import csv
 import io
-import re
-from collections.abc import Iterator, Mapping
-from hashlib import sha256
+from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from levyline.schema import COLUMN_MAP
 from levyline.session import ship_with_tasks
-from levyline.sources.files import create_file, open_file, per_file
-from levyline.sources.headers import read_header
-from levyline.sources.scratch import scratch_folder
+from levyline.sources.files import locate, per_file
 
 ship_with_tasks(__name__)
 
-PIECE_BYTES = 4 << 20
-
-# Spark takes such names for hidden files or for URIs, and JVMs disagree on non-ASCII ones.
-_UNSAFE_NAME = re.compile(r"^[_.]|:|[^ -~]|(?<!\.csv)$")
-# Text up to a quoted field that is still open. A quote inside an unquoted field is ordinary.
-_CLOSED_TEXT = re.compile(r'(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?!")|(?<=[^,\n])")*+')
-
-
-def inspect(
-    files: DataFrame, column_map: Mapping[str, str] = COLUMN_MAP, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """Add each file's standardized ``header``, and the ``scan_names`` of what Spark should read for it.
-
-    That is usually the file itself. But quoted line breaks keep Spark from splitting a file, so a
-    large one is cut into pieces in ``piece_folder``, which are parsed in parallel. A file whose
-    name or line ends Spark would stumble over takes the same way.
-    """
-    folder, renames = scratch_folder(files.sparkSession), dict(column_map)
-
-    def look(file: dict) -> Iterator[dict]:
-        path, name = file["path"], file["path"].rpartition("/")[2]
-        described = file | {"header": read_header(open_file(path), renames)}
-        lone_cr = _ends_lines_with_cr(path)
-        if file["file_size"] > piece_bytes or lone_cr or _UNSAFE_NAME.search(name):
-            pieces = list(_write_pieces(path, folder, piece_bytes, lone_cr))
-            yield described | {"scan_names": pieces, "piece_folder": folder}
-        else:
-            yield described | {"scan_names": [name]}
-
-    added = "header array<string>, scan_names array<string>, piece_folder string"
-    return per_file(files, look, f"{files.schema.toDDL()}, {added}")
-
-
-def _ends_lines_with_cr(path: str) -> bool:
-    """Whether the first line outside quotes ends in a CR that no LF follows."""
-    quotes = 0
-    with io.TextIOWrapper(open_file(path), "latin-1", newline="") as text:
-        for line in text:
-            quotes += line.count('"')
-            if quotes % 2 == 0:
-                return line.endswith("\r")
-    return False
-
-
-def _write_pieces(path: str, folder: str, size: int, translate_line_ends: bool) -> Iterator[str]:
-    newline = None if translate_line_ends else "\n"
-    with io.TextIOWrapper(open_file(path), "utf-8-sig", "replace", newline) as text:
-        for number, piece in enumerate(_whole_records(text, size)):
-            name = f"{sha256(path.encode()).hexdigest()}-{number}.csv"
-            with create_file(f"{folder}/{name}") as target:
-                target.write(piece.encode())
-            yield name
-
-
-def _whole_records(text: io.TextIOWrapper, size: int) -> Iterator[str]:
-    """The text in pieces of about ``size`` characters that end where a record ends."""
-    while piece := text.read(size) + text.readline():
-        closed = 0
-        while (closed := _CLOSED_TEXT.match(piece, closed).end()) < len(piece):
-            more = text.read(len(piece) - closed) + text.readline()
-            if not more:
-                break
-            piece += more
-        yield piece
+PIECE_BYTES = 16 << 20
+# A longer value is taken for a quote that was never closed, which would swallow the rest of its file.
+MAX_VALUE_CHARS = 64 << 20
+_TASK_BYTES = 128 << 20
+
+
+def split(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files' pieces, spread over tasks: ``start``, ``end``, ``in_quotes`` and the ``rows_before`` in the file."""
+    total, largest = files.selectExpr("coalesce(sum(file_size), 0)", "coalesce(max(file_size), 0)").first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
+    pieces = files.where(f"file_size <= {piece_bytes}").selectExpr(
+        "*", "0L AS start", "file_size AS end", "false AS in_quotes", "0L AS rows_before"
+    )
+    if largest > piece_bytes:
+        ranges = (
+            files.where(f"file_size > {piece_bytes}")
+            .selectExpr("*", f"explode(sequence(0L, file_size - 1, {piece_bytes})) AS start")
+            .selectExpr("*", f"start + {piece_bytes} AS end")
+        )
+        pieces = pieces.unionByName(_settle(ranges.repartition(tasks, "path", "start")))
+    return pieces.repartition(tasks, "path", "start")
+
+
+def read_rows(path: str, start: int, end: int, in_quotes: bool = False) -> Iterator[list[str]]:
+    """The rows that begin within a byte range, as lists of exact values. Blank lines are no rows."""
+    lines = _Lines(path, start)
+    rows = _parse(iter(lines), in_quotes)
+    try:
+        if in_quotes:
+            next(rows)
+        while lines.offset < end and (row := next(rows, None)) is not None:
+            if row:
+                yield row
+    except csv.Error as error:
+        raise ValueError(f"{path} has an unclosed quote before byte {lines.offset}") from error
+    finally:
+        lines.close()
+
+
+def _settle(ranges: DataFrame) -> DataFrame:
+    """Work out the state at each range's start, and drop the ranges in which no row begins."""
+
+    def survey(piece: dict) -> Iterator[dict]:
+        rows, ends_open = zip(*(_survey(piece, in_quotes) for in_quotes in (False, True)), strict=True)
+        yield piece | {"rows": rows, "ends_open": ends_open}
+
+    # A range either ends in one state however it began, or it keeps or flips the state. So a state is the
+    # parity of the flips since the last range of the first kind.
+    in_file = "OVER (PARTITION BY path ORDER BY start)"
+    flips = "count_if(ends_open[0]) OVER (PARTITION BY path, resets ORDER BY start)"
+    return (
+        per_file(ranges, survey, f"{ranges.schema.toDDL()}, rows array<bigint>, ends_open array<boolean>")
+        .selectExpr("*", f"count_if(ends_open[0] = ends_open[1]) {in_file} AS resets")
+        .selectExpr("*", f"{flips} % 2 = 1 AS is_open")
+        .selectExpr("*", f"lag(is_open, 1, false) {in_file} AS in_quotes")
+        .selectExpr("*", "rows[int(in_quotes)] AS own_rows")
+        .where("own_rows > 0")
+        .selectExpr(*ranges.columns, "in_quotes", f"sum(own_rows) {in_file} - own_rows AS rows_before")
+    )
+
+
+def _survey(piece: dict, in_quotes: bool) -> tuple[int, bool]:
+    """How many rows begin in a range, and whether it ends inside a quoted value."""
+    lines = _Lines(piece["path"], piece["start"])
+    count, row = 0, []
+    try:
+        # A further blank line is an empty row, unless an open quote takes it in.
+        for row in _parse(chain(lines.before(piece["end"]), "\n"), in_quotes):
+            count += bool(row)
+    finally:
+        lines.close()
+    return count - in_quotes, bool(row)
+
+
+def _parse(lines: Iterator[str], in_quotes: bool) -> Iterator[list[str]]:
+    csv.field_size_limit(MAX_VALUE_CHARS)
+    return csv.reader(chain('"', lines) if in_quotes else lines)
+
+
+class _Lines:
+    """A UTF-8 file's lines, from the first that begins at or after ``start``. ``offset`` is the next one's."""
+
+    def __init__(self, path: str, start: int):
+        system, location = locate(path)
+        file = system.open_input_file(location)
+        file.seek(max(start - 1, 0))
+        # In Latin-1, characters are bytes.
+        self._text = io.TextIOWrapper(io.BufferedReader(file, 1 << 18), "latin-1", newline="")
+        self.offset = start - 1 + len(self._text.readline()) if start else 0
+
+    def __iter__(self) -> Iterator[str]:
+        for line in self._text:
+            encoding = "utf-8" if self.offset else "utf-8-sig"
+            self.offset += len(line)
+            yield line if line.isascii() else line.encode("latin-1").decode(encoding, "replace")
+
+    def before(self, end: int) -> Iterator[str]:
+        """Only the lines that begin before an offset."""
+        lines = iter(self)
+        while self.offset < end and (line := next(lines, None)) is not None:
+            yield line
+
+    def close(self) -> None:
+        """Close the file."""
+        self._text.close()

@@ -12,6 +12,7 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,49 +23,40 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from levyline.functions import keys
-from levyline.schema import FILE_COLUMNS, ddl
+from levyline.schema import FILE_COLUMNS
 from levyline.session import ship_with_tasks
 from levyline.sources import filesystem
+from levyline.sources.scratch import materialize
 from levyline.sources.sizes import fill_cores
 
 ship_with_tasks(__name__)
 
 LISTING_COLUMNS = (*FILE_COLUMNS, "path")
 _BUFFER_BYTES = 1 << 20
+_BATCH_ROWS = 10_000
 # Connecting to an object store is slow, so it is done once per folder.
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def list_csv_files(spark: SparkSession, input_path: str) -> DataFrame:
+def list_csv_files(spark: SparkSession, input_path: str, required: bool = True) -> DataFrame:
     """One file, or the ``*.csv`` files directly in a folder, empty ones included.
 
-    Raises ``FileNotFoundError`` if the path is missing or the folder has no such file.
+    A task streams the listing into a saved table, so the application holds none of it. Raises
+    ``FileNotFoundError`` if the path is missing, or if files are ``required`` and the folder has none.
     """
     root = filesystem.qualify(spark, input_path)
-    system, location = locate(root)
-    entry = system.get_file_info(location)
-    if entry.type == fs.FileType.NotFound:
+    if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"The input {input_path} does not exist")
-    if entry.is_file:
-        folder, entries = root.rpartition("/")[0], [entry]
-    else:
-        inside = system.get_file_info(fs.FileSelector(location))
-        folder, entries = root, [e for e in inside if e.is_file and e.base_name.endswith(".csv")]
-    if not entries:
+    layout = "file_name string, file_size bigint, file_mtime timestamp, path string"
+    found = per_file(spark.range(1, numPartitions=1), lambda _: _entries(root), layout)
+    listing = materialize(found.withColumn("file_id", keys.file_id()))
+    if required and listing.isEmpty():
         raise FileNotFoundError(f"The input folder {input_path} holds no CSV file")
-    listing = pa.table(
-        {
-            "file_name": [e.base_name for e in entries],
-            "file_size": [e.size for e in entries],
-            "file_mtime": pa.array([e.mtime_ns // 1000 for e in entries], pa.timestamp("us", "UTC")),
-            "path": [f"{folder}/{e.base_name}" for e in entries],
-        }
-    )
-    return spark.createDataFrame(listing).withColumn("file_id", keys.file_id())
+    return listing
 
 
 def land(files: DataFrame, folder: str) -> DataFrame:
-    """Copy files into a folder, byte for byte, once the result is computed.
+    """Copy files into a folder with their bytes and, where it keeps them, times, once the result is computed.
 
     In the result, ``path``, ``file_size`` and ``sha256`` describe the copy as read back.
     ``origin`` and ``origin_state`` let ``archive`` recognize the original.
@@ -79,9 +71,11 @@ def land(files: DataFrame, folder: str) -> DataFrame:
         size, digest = _fingerprint(path)
         if size != file["file_size"] or state != _state(origin):
             raise OSError(f"{origin} changed while it was being loaded")
+        _set_time(path, file["micros"])
         yield file | {"path": path, "sha256": digest, "origin": origin, "origin_state": state}
 
-    return per_file(spread(files), copy, ddl(*LISTING_COLUMNS, "sha256", "origin", "origin_state"))
+    timed = spread(files).selectExpr("*", "unix_micros(file_mtime) AS micros")
+    return per_file(timed, copy, f"{files.schema.toDDL()}, sha256 string, origin string, origin_state string")
 
 
 def archive(landed: DataFrame, folder: str) -> None:
@@ -119,8 +113,7 @@ def unpack(placed: DataFrame) -> None:
         system.create_dir(location.rpartition("/")[0])
         with create_file(file["path"]) as target:
             target.write(file["content"])
-        if keeps_times(file["path"]):
-            os.utime(location, ns=(file["micros"] * 1000,) * 2)
+        _set_time(file["path"], file["micros"])
         return ()
 
     needed = placed.selectExpr("path", "file_name", "content", "unix_micros(file_mtime) AS micros")
@@ -138,9 +131,9 @@ def per_file(files: DataFrame, action: Callable[[dict], Iterable[dict]], layout:
     arrow_layout = to_arrow_schema(result)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row for file in batch.to_pylist() for row in action(file)]
-            yield pa.RecordBatch.from_pylist(rows, arrow_layout)
+        rows = (row for batch in batches for file in batch.to_pylist() for row in action(file))
+        for some in batched(rows, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_layout)
 
     return files.mapInArrow(apply, result)
 
@@ -175,6 +168,29 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     system.move(draft, location)
 
 
+def _entries(root: str) -> Iterator[dict]:
+    system, location = locate(root)
+    if (only := system.get_file_info(location)).is_file:
+        folder, entries = root.rpartition("/")[0], [only]
+    else:
+        folder, entries = root, (e for e in _inside(system, location) if e.is_file and e.base_name.endswith(".csv"))
+    for entry in entries:
+        name, micros = entry.base_name, entry.mtime_ns // 1000
+        yield {"file_name": name, "file_size": entry.size, "file_mtime": micros, "path": f"{folder}/{name}"}
+
+
+def _inside(system: fs.FileSystem, folder: str) -> Iterable[fs.FileInfo]:
+    """A folder's entries: one by one on a mounted file system, while Arrow lists other ones in one go."""
+    if isinstance(system, fs.LocalFileSystem):
+        return (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    return system.get_file_info(fs.FileSelector(folder))
+
+
+def _set_time(path: str, micros: int) -> None:
+    if keeps_times(path):
+        os.utime(locate(path)[1], ns=(micros * 1000,) * 2)
+
+
 def _prepare_folder(spark: SparkSession, folder: str) -> str:
     filesystem.make_folder(spark, folder)
     return filesystem.qualify(spark, folder)

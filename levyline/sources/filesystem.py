@@ -1,6 +1,7 @@
 """Small folder operations, through the same Hadoop file systems that Spark reads and writes."""
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def draft_of(folder: str) -> str:
+    """An unused path beside a folder, which readers of their parent skip."""
+    return f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, draft: str, folder: str) -> None:
+    """Give a complete draft the name of a folder. What was there before is set aside."""
+    set_aside(spark, folder)
+    rename(spark, draft, folder)
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Keep a folder, if it exists, under ``_superseded`` beside it, where readers of their parent skip it."""
+    if exists(spark, folder):
+        parent, _, name = folder.rpartition("/")
+        make_folder(spark, f"{parent}/_superseded")
+        rename(spark, folder, f"{parent}/_superseded/{name}-{uuid.uuid4().hex}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -13,6 +13,12 @@ def is_small(rows: DataFrame) -> bool:
     return _largest_input(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_SMALL_BYTES)))
 
 
+def will_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table's size makes it the broadcast side of a join."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold()
+
+
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input, which Spark reads in one task, before costly per-row work.
 

@@ -1,5 +1,6 @@
 """Append-only zones in which every run owns one folder, so that a retry replaces only itself."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,6 @@ from levyline.sources import filesystem
 from levyline.sources.tables import empty_table
 
 
-def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as the whole content of a folder, and return them as read back."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def replace_partitions(rows: DataFrame, folder: str, *by: str) -> DataFrame:
     """Replace the partitions that occur in ``rows``, and return the whole dataset as read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -24,6 +19,20 @@ def replace_partitions(rows: DataFrame, folder: str, *by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
 
 
+def replace_runs(rows: DataFrame, folder: str, runs: Collection[int]) -> DataFrame:
+    """Make ``rows`` all that a dataset holds of these ``run_no`` values, and return the whole dataset as read back.
+
+    Unlike with ``replace_partitions``, a run that has no rows any more loses its earlier ones.
+    """
+    draft = filesystem.draft_of(f"{folder}/runs")
+    rows.write.partitionBy("run_no").parquet(draft)
+    for part in (f"run_no={run}" for run in runs):
+        filesystem.set_aside(rows.sparkSession, f"{folder}/{part}")
+        if filesystem.exists(rows.sparkSession, f"{draft}/{part}"):
+            filesystem.rename(rows.sparkSession, f"{draft}/{part}", f"{folder}/{part}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+
+
 @dataclass(frozen=True)
 class Zone:
     """Parquet under ``<folder>/ingest_date=<local day>/created_run_id=<run>``."""
@@ -31,9 +40,9 @@ class Zone:
     spark: SparkSession
     folder: str
 
-    def write_run(self, rows: DataFrame, run: Run) -> DataFrame:
-        """Stamp and store one run's rows, and return them as read back, without the stamp."""
-        folder = self._run_folder(run)
+    def write_run(self, rows: DataFrame, run: Run, draft: str | None = None) -> DataFrame:
+        """Stamp and store one run's rows, in its folder or a ``draft`` of it. Returns them as read back, unstamped."""
+        folder = draft or self.run_folder(run)
         stamped = rows.withColumns(run.stamp("ingested_at")).drop("created_run_id")
         stamped.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -63,13 +72,15 @@ class Zone:
 
     def read_run(self, run: Run) -> DataFrame:
         """The rows of one run."""
-        return self.spark.read.parquet(self._run_folder(run))
+        return self.spark.read.parquet(self.run_folder(run))
 
-    def run_ids(self) -> DataFrame:
-        """The run id of every row; no rows if nothing has been written yet."""
+    def read_columns(self, layout: str) -> DataFrame:
+        """The columns of a DDL ``layout``, of all runs; no rows if nothing has been written yet."""
+        none = empty_table(self.spark, layout)
         if not filesystem.exists(self.spark, self.folder):
-            return empty_table(self.spark, "created_run_id string")
-        return self.spark.read.schema("created_run_id string").parquet(self.folder).select("created_run_id")
+            return none
+        return self.spark.read.schema(layout).parquet(self.folder).select(*none.columns)
 
-    def _run_folder(self, run: Run) -> str:
+    def run_folder(self, run: Run) -> str:
+        """The folder that a run owns."""
         return f"{self.folder}/ingest_date={run.local_date}/created_run_id={run.id}"

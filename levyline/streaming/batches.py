@@ -10,12 +10,17 @@ from levyline.runs import BATCH_PREFIX, Run
 from levyline.session import STREAM_STATE_SETTINGS
 from levyline.sources import scratch
 from levyline.sources.store import Change, Store
-from levyline.sources.zones import replace_folder
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. Where the session has no preference, state is kept in RocksDB, one part per core."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Start a stream. Where the session has no preference, state is kept in RocksDB.
+
+    The number of state partitions is fixed for the life of a stream. So only on a single machine, whose
+    cores cannot grow, is it lowered to their number.
+    """
+    context = spark.sparkContext
+    is_local = context.master.partition("[")[0] == "local"
+    partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
     unset = {
         name: value
         for name, value in (STREAM_STATE_SETTINGS | partitions).items()
@@ -30,21 +35,29 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
             spark.conf.unset(name)
 
 
-def each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Hand over each micro-batch's new or changed rows, and keep the progress under ``folder``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(scratch.scope()(handle))
+def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Hand over each micro-batch's new or changed rows with its label, and keep the progress under ``folder``.
+
+    A replayed batch has the same label. The label holds the stream's id, which is saved with the progress,
+    so the batches of a stream that starts afresh are not mistaken for earlier ones.
+    """
+
+    @scratch.scope()
+    def labelled(rows: DataFrame, batch_id: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, f"{BATCH_PREFIX}{stream_id[:8]}_{batch_id:08d}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
     return writer.option("checkpointLocation", f"{folder}/_progress")
 
 
 def each_run(stream: DataFrame, folder: str, handle: Callable[[DataFrame, Run], None]) -> DataStreamWriter:
     """Hand over each micro-batch as a run. A replayed batch gets the same id and the same time."""
 
-    def as_run(rows: DataFrame, batch_id: int) -> None:
+    def as_run(rows: DataFrame, label: str) -> None:
         first = rows.select("_triggered").first()
         run = Run.at_micros(first[0]) if first else Run.now()
-        handle(rows.drop("_triggered"), replace(run, id=batch_label(batch_id)))
+        handle(rows.drop("_triggered"), replace(run, id=label))
 
     # In a stream, the current time is that of the trigger, which is saved with the progress.
     return each_batch(stream.selectExpr("*", "unix_micros(now()) AS _triggered"), folder, as_run)
@@ -55,10 +68,10 @@ def each_change(
 ) -> DataStreamWriter:
     """Publish each batch's changed rows under ``changes``, and apply them once to the store in ``folder``."""
 
-    def commit(rows: DataFrame, batch_id: int) -> None:
+    def commit(rows: DataFrame, label: str) -> None:
         # Writing first consumes the batch exactly once, which is what saves the stream's state.
-        changed = write_batch(rows, f"{folder}/changes", batch_id)
-        store, label = Store(rows.sparkSession, folder), batch_label(batch_id)
+        changed = write_batch(rows, f"{folder}/changes", label)
+        store = Store(rows.sparkSession, folder)
         if not store.is_committed(label):
             change = store.begin(label)
             apply(changed, change)
@@ -67,14 +80,10 @@ def each_change(
     return each_batch(stream, folder, commit)
 
 
-def batch_label(batch_id: int) -> str:
-    """The name of a micro-batch as a run and in a store's log."""
-    return f"{BATCH_PREFIX}{batch_id:08d}"
-
-
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+def write_batch(rows: DataFrame, folder: str, label: str, *partition_by: str) -> DataFrame:
     """Append one batch to a dataset and return it as read back. A replay replaces its first attempt."""
-    return replace_folder(rows, f"{folder}/batch={batch_id}")
+    rows.write.parquet(f"{folder}/batch={label}", "overwrite", list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/batch={label}")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Returns are filed and amended years late, and mistyped dates lie in the future. An event-time
 watermark would drop the former because of the latter, so none of these jobs sets one. Each keeps
-its table in a ``Store`` in its folder.
+its table in a ``Store`` in its folder, and a batch writes only the keys that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from levyline.functions.geography import region
 from levyline.functions.keys import return_key
 from levyline.functions.money import revenue, total
-from levyline.operators.mart import upsert
 from levyline.operators.skew import latest, prefilter
 from levyline.session import in_parallel
 from levyline.sources.scratch import reusable
-from levyline.sources.store import Change, Store, years_of
-from levyline.streaming.batches import batch_label, each_batch, each_change
+from levyline.sources.store import Change, Store
+from levyline.streaming.batches import each_batch, each_change
 
 CURRENT_RETURNS = "current_returns"
 WEEKLY_COLLECTIONS = "weekly_collections"
@@ -33,8 +32,7 @@ def track_current_returns(valid: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``current_returns``: each taxpayer's latest filing per year, whatever arrived last."""
 
     def apply(changed: DataFrame, change: Change) -> None:
-        stored = change.read(CURRENT_RETURNS, changed.schema, years_of(changed))
-        change.write_years(CURRENT_RETURNS, upsert(stored, changed, "nric", "assessment_year"))
+        change.upsert(CURRENT_RETURNS, changed, ["nric", "assessment_year"], by_year=True)
 
     return each_change(_latest_filings(valid), folder, apply)
 
@@ -44,8 +42,8 @@ def track_weekly_collections(valid: DataFrame, folder: str) -> DataStreamWriter:
     weeks = valid.groupBy(F.expr("trunc(filing_date, 'week') AS week_start"), region().alias("region"))
 
     def apply(changed: DataFrame, change: Change) -> None:
-        stored = change.read(WEEKLY_COLLECTIONS, changed.schema)
-        change.write(WEEKLY_COLLECTIONS, upsert(stored, changed, "week_start", "region"))
+        others = change.read(WEEKLY_COLLECTIONS, changed.schema).join(changed, ["week_start", "region"], "left_anti")
+        change.write(WEEKLY_COLLECTIONS, changed.unionByName(others))
 
     return each_change(weeks.agg(*revenue("filings")), folder, apply)
 
@@ -65,7 +63,7 @@ def track_revenue_totals(valid: DataFrame, fact_history: DataFrame, folder: str)
             totals = _as_totals(baseline, 1)
         else:
             baseline, totals = change.read(_STORED_FILINGS), change.read(REVENUE_TOTALS)
-        streamed = change.read(_STREAMED_FILINGS, baseline.schema, years_of(changed))
+        streamed = change.read(_STREAMED_FILINGS, baseline.schema)
         arrivals = changed.withColumn("return_key", return_key()).selectExpr(*columns, "1 AS streamed")
         winners = reusable(_now_counting(arrivals, baseline, streamed))
         replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
@@ -83,7 +81,7 @@ def track_revenue_totals(valid: DataFrame, fact_history: DataFrame, folder: str)
         in_parallel(
             change.spark,
             lambda: change.write(REVENUE_TOTALS, corrected.where("return_count > 0")),
-            lambda: change.write_years(_STREAMED_FILINGS, upsert(streamed, winners, "return_key")),
+            lambda: change.upsert(_STREAMED_FILINGS, winners.drop("replaced"), ["return_key"], by_year=True),
         )
 
     return each_change(_latest_filings(valid), folder, apply)
@@ -96,16 +94,14 @@ def track_sessions(valid: DataFrame, folder: str, gap_days: int = SESSION_GAP_DA
     sessions of those ids, so a late filing can bridge two of them.
     """
 
-    def merge(rows: DataFrame, batch_id: int) -> None:
-        store, label = Store(rows.sparkSession, folder), batch_label(batch_id)
+    def merge(rows: DataFrame, label: str) -> None:
+        store = Store(rows.sparkSession, folder)
         if store.is_committed(label):
             return
-        days = reusable(_combine(rows, "day"))
-        stored = store.read(SESSIONS, days.schema)
-        ids = days.select("nric").distinct()
-        spans = stored.join(ids, "nric", "left_semi").unionByName(days)
-        untouched = stored.join(ids, "nric", "left_anti")
-        store.publish(SESSIONS, _join_close_spans(spans, gap_days).unionByName(untouched), label)
+        days, change = reusable(_combine(rows, "day")), store.begin(label)
+        spans = change.read(SESSIONS, days.schema).join(days, "nric", "left_semi").unionByName(days)
+        change.upsert(SESSIONS, _join_close_spans(spans, gap_days), ["nric"])
+        change.commit()
 
     filings = valid.selectExpr(
         "nric",

@@ -1,24 +1,67 @@
-"""Continuous loading: of whole files into the raw zone, and of records into the warehouse."""
+"""Continuous loading: of a watched folder or of records into the warehouse, and of files into a raw zone."""
+
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from levyline import schema
-from levyline.operators import history, ledger, mart, quality_reports, star, validation
+from levyline.operators import history, ledger, quality_reports, validation
 from levyline.operators.skew import top
 from levyline.runs import Run
 from levyline.session import in_parallel
 from levyline.settings import Settings
 from levyline.sources import filesystem
-from levyline.sources.csv_files import read_csv
+from levyline.sources.csv_files import read_records
 from levyline.sources.deliveries import IS_CSV, identify
-from levyline.sources.files import place, unpack
+from levyline.sources.files import LISTING_COLUMNS, list_csv_files, place, unpack
 from levyline.sources.scratch import materialize
 from levyline.sources.zones import Zone
 from levyline.streaming.batches import each_run
 from levyline.warehouse.batch import Batch
 from levyline.warehouse.layout import Warehouse
+from levyline.warehouse.load import FileLoad
+
+
+class _RecordBatch(Batch):
+    revise_facts = staticmethod(history.revise_streamed_facts)
+
+
+class _ArrivedFiles(FileLoad):
+    """A load in which only the order of arrival breaks ties, so that the size of batches does not matter."""
+
+    file_order = ("arrival",)
+    revise_facts = staticmethod(partial(history.revise_facts, by_update_time=False))
+
+
+def by_modification_time(files: DataFrame) -> DataFrame:
+    """Take files to have arrived in the order in which they were last changed."""
+    return files.withColumn("arrival", F.unix_micros("file_mtime"))
+
+
+def watch_folder(
+    spark: SparkSession,
+    settings: Settings,
+    allow_backfill: bool = False,
+    with_arrival: Callable[[DataFrame], DataFrame] = by_modification_time,
+) -> DataStreamWriter:
+    """Take the files that arrive in the input folder through the whole warehouse, and then archive them.
+
+    Spark's file source notices a path only once, and would miss a corrected file. So each trigger compares
+    the folder with the warehouse's ledger, which also makes lost stream progress harmless. ``with_arrival``
+    adds to a listing the bigint ``arrival`` that orders the files of one batch.
+    """
+    tracking = replace(settings, incremental=replace(settings.incremental, enabled=True, track_files=True))
+
+    def load_new_files(_: DataFrame, run: Run) -> None:
+        found = with_arrival(list_csv_files(spark, settings.input_path, required=False))
+        _ArrivedFiles(Warehouse(spark, tracking), replace(run, id=f"files_{run.id}"), allow_backfill).perform(found)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return each_run(ticks, settings.metadata_dir, load_new_files).trigger(processingTime="1 minute")
 
 
 def load_records(records: DataFrame, settings: Settings) -> DataStreamWriter:
@@ -30,42 +73,23 @@ def load_batch(records: DataFrame, settings: Settings, run: Run) -> None:
     """Load one micro-batch, unless it has been loaded already."""
     warehouse = Warehouse(records.sparkSession, settings)
     if warehouse.store.is_committed(run.id):
+        warehouse.serve()
         return
-    batch = Batch(warehouse, run)
+    batch = _RecordBatch(warehouse, run)
     _, staged = in_parallel(
         warehouse.spark,
-        lambda: warehouse.raw.write_run(records, run),
-        lambda: warehouse.staging.write_run(batch.validate(records), run),
+        lambda: batch.write_zone(warehouse.raw, records),
+        lambda: batch.write_zone(warehouse.staging, batch.validate(records)),
     )
-    valid = validation.valid(staged)
-    filings = star.with_fact_keys(valid).selectExpr(*schema.FACT_CONTENT, "record_id AS return_id")
-    facts, *_ = in_parallel(
+    in_parallel(
         warehouse.spark,
-        lambda: batch.merge_facts(filings, history.merge_streamed_facts),
-        lambda: batch.merge_taxpayers(valid, "record_id"),
-        lambda: batch.merge_geography(valid),
+        lambda: batch.write_star(validation.valid(staged).withColumnRenamed("record_id", "return_id")),
         lambda: batch.write_quarantine(staged),
-        lambda: warehouse.batch_scores.write_run(quality_reports.domain_scores(staged), run),
+        lambda: batch.write_zone(warehouse.batch_scores, quality_reports.domain_scores(staged)),
     )
-    batch.write_mart(mart.current(facts))
     batch.commit()
 
 
-def arriving_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that appear in a folder, as the stream of deliveries that ``take_in_files`` takes.
-
-    ``options`` go to Spark's file source, such as ``cleanSource``. That source notices each path
-    only once, and skips empty files and names that start with ``_`` or ``.``.
-    """
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.load(folder, "binaryFile", layout, **options).selectExpr(
-        "xxhash64(path) AS delivery_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS file_mtime",
-        "content",
-    )
-
-
 def take_in_files(deliveries: DataFrame, known: DataFrame, folder: str) -> DataStreamWriter:
     """Load each identity in a stream of files once: into ``raw``, then ``ledger``, then ``archive``.
 
@@ -85,7 +109,7 @@ def take_in_files(deliveries: DataFrame, known: DataFrame, folder: str) -> DataS
         stored = materialize(place(new, incoming, "concat(delivery_id, '-', file_name)"))
         unpack(files.join(stored.select("delivery_id", "path"), "delivery_id"))
 
-        raw = Zone(spark, f"{folder}/raw").write_run(read_csv(spark, incoming, files=stored), run)
+        raw = Zone(spark, f"{folder}/raw").write_run(read_records(stored.select(*LISTING_COLUMNS)), run)
         counts = raw.groupBy(F.expr("source_file_id AS file_id")).count()
         entries = stored.join(counts, "file_id", "left").selectExpr(
             *schema.FILE_COLUMNS, "delivery_id", "coalesce(count, 0) AS records"

@@ -12,8 +12,7 @@ from levyline.operators.validation import rule_columns
 from levyline.schema import ATTRIBUTES, FACT_CONTENT
 from levyline.sources.scratch import materialize, reusable
 from levyline.sources.store import Store
-from levyline.sources.zones import replace_partitions
-from levyline.streaming.batches import batch_label, each_batch, write_batch
+from levyline.streaming.batches import each_batch, write_batch
 
 RULE_COUNTS = "rule_counts"
 NEW_FILINGS = "new_filings"
@@ -21,7 +20,7 @@ NOTICES = "notices"
 
 
 def monitor_quality(validated: DataFrame, folder: str) -> DataStreamWriter:
-    """Route records to ``records/output=valid`` or ``=quarantine``, and keep ``rule_counts`` live."""
+    """Route records to ``records/batch=…/output=valid`` or ``=quarantine``, and keep ``rule_counts`` live."""
     rules = rule_columns(validated)
     tallies = ", ".join(
         f"struct('{rule}' AS rule, count(*) AS total_rows, count_if(NOT {rule}) AS failed_rows,"
@@ -29,14 +28,13 @@ def monitor_quality(validated: DataFrame, folder: str) -> DataStreamWriter:
         for rule in rules
     )
 
-    def route_and_count(rows: DataFrame, batch_id: int) -> None:
-        store, label = Store(rows.sparkSession, folder), batch_label(batch_id)
+    def route_and_count(rows: DataFrame, label: str) -> None:
+        store = Store(rows.sparkSession, folder)
         if store.is_committed(label):
             return
-        routed = rows.selectExpr("*", "if(is_valid, 'valid', 'quarantine') AS output", f"{batch_id}L AS batch")
-        written = replace_partitions(routed, f"{folder}/records", "output", "batch")
+        routed = rows.selectExpr("*", "if(is_valid, 'valid', 'quarantine') AS output")
         added = (
-            written.where(f"batch = {batch_id}")
+            write_batch(routed, f"{folder}/records", label, "output")
             .groupBy("run_no")
             .agg(F.expr(f"array({tallies}) AS tallies"))
             .selectExpr("run_no", "inline(tallies)")
@@ -69,10 +67,10 @@ def drop_repeats(valid: DataFrame, fact_history: DataFrame, folder: str) -> Data
         .where("is_first")
     )
 
-    def append(rows: DataFrame, batch_id: int) -> None:
+    def append(rows: DataFrame, label: str) -> None:
         filings = materialize(with_fact_keys(rows).selectExpr(*FACT_CONTENT))
         stored = prefilter(fact_history, filings, "return_key")
-        write_batch(not_stored(filings, stored), f"{folder}/{NEW_FILINGS}", batch_id)
+        write_batch(not_stored(filings, stored), f"{folder}/{NEW_FILINGS}", label)
 
     return each_batch(first_arrivals, folder, append)
 
@@ -86,7 +84,7 @@ def notify_changes(valid: DataFrame, taxpayers: DataFrame, folder: str) -> DataS
     )
     differing = ", ".join(f"if({name} <=> stored.{name}, NULL, '{name}')" for name in ATTRIBUTES)
 
-    def append(rows: DataFrame, batch_id: int) -> None:
+    def append(rows: DataFrame, label: str) -> None:
         rows = reusable(rows)
         concerned = prefilter(stored, rows, "taxpayer_id")
         compared = lookup(rows, concerned, ["taxpayer_id"], spread=["record_id"]).selectExpr(
@@ -96,7 +94,7 @@ def notify_changes(valid: DataFrame, taxpayers: DataFrame, folder: str) -> DataS
             "stored.version AS stored_version",
             f"if(stored IS NULL, NULL, concat_ws(',', {differing})) AS changed_attributes",
         )
-        write_batch(compared.where("NOT (changed_attributes <=> '')"), f"{folder}/{NOTICES}", batch_id)
+        write_batch(compared.where("NOT (changed_attributes <=> '')"), f"{folder}/{NOTICES}", label)
 
     arriving = valid.withColumn("taxpayer_id", taxpayer_key())
     return each_batch(arriving.selectExpr("record_id", "taxpayer_id", *ATTRIBUTES), folder, append)

@@ -1,12 +1,14 @@
 """Feeding a stored table through a streaming job, to backfill it or to rehearse a deployment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from levyline.operators.windows import previous_value, with_window
 from levyline.sources import filesystem
+from levyline.sources.scratch import materialize
 from levyline.sources.sizes import fill_cores
 from levyline.streaming.batches import start
 
@@ -25,6 +27,20 @@ def in_order(table: DataFrame, id_column: str, deliveries: int = DELIVERIES) ->
     return sum(((F.col(id_column) > bound).cast("int") for bound in bounds), F.lit(0))
 
 
+def without_repeated_names(files: DataFrame) -> Iterator[DataFrame]:
+    """Delivered files in at least two consecutive portions, none of which holds a name twice."""
+    ids = files.select("delivery_id", "file_name")
+    linked = materialize(with_window(ids, ["file_name"], ["delivery_id"], earlier=previous_value("delivery_id")))
+    start, middle = linked.selectExpr("min(delivery_id)", "percentile_approx(delivery_id, 0.5)").first()
+    while start is not None:
+        later = linked.where(f"delivery_id > {start}")
+        end = later.selectExpr(f"min(delivery_id) FILTER (WHERE earlier >= {start})").first()[0]
+        if end is None and middle is not None:
+            end = later.selectExpr(f"min(delivery_id) FILTER (WHERE delivery_id > {middle})").first()[0]
+        yield files.where(f"delivery_id >= {start}" + ("" if end is None else f" AND delivery_id < {end}"))
+        start, middle = end, None
+
+
 def replay(
     table: DataFrame, delivery: Column, folder: str, job: Callable[[DataFrame], DataStreamWriter]
 ) -> None:

@@ -9,10 +9,8 @@ import pytest
 
 from levyline.plans.intake import jobs
 from levyline.schema import FIELDS, REQUIRED_FIELDS
-from levyline.sources import files
+from levyline.sources import csv_pieces, files
 from levyline.sources.csv_files import read_csv, read_records
-from levyline.sources.csv_pieces import inspect
-from levyline.sources.scratch import materialize
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, data_folder, rows_of, table, tuples_of
 
@@ -75,28 +73,53 @@ def test_missing_input_fails_clearly(spark, tmp_path):
         read_csv(spark, str(tmp_path / "missing.csv"))
 
 
-def test_a_file_that_the_scan_misses_stops_the_job(spark, tmp_path):
-    for folder in ("inspected", "scanned"):
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / f"{folder}.csv").write_bytes(b"nric\n1\n")
-    inspected = materialize(inspect(files.list_csv_files(spark, str(tmp_path / "inspected"))))
-    with pytest.raises(Exception, match="Could not read inspected.csv"):
-        read_records(inspected, str(tmp_path / "scanned")).collect()
+def test_a_quoted_carriage_return_stays_wherever_it_is(spark, tmp_path):
+    contents = {"a.csv": b'nric,full_name,occupation,tax_paid\r\na,"x\r",,1\r\nb,,,"y\r"\r\nc,"z\r"\n'}
+    assert read(spark, tmp_path, contents, "full_name", "tax_paid") == [
+        ("a.csv", 1, "x\r", "1"),
+        ("a.csv", 2, None, "y\r"),
+        ("a.csv", 3, "z\r", None),
+    ]
+
+
+def test_a_wide_file_widens_no_other_and_records_are_not_shuffled(spark, tmp_path, capsys):
+    names = [f"c{number}" for number in range(1000)]
+    (tmp_path / "wide.csv").write_text(f"{','.join(names)},nric\n{','.join(names)},7\n")
+    (tmp_path / "narrow.csv").write_text("nric\n" + "1\n" * 20_000)
+    records = read_csv(spark, str(tmp_path))
+    widths = records.selectExpr("nric", "size(extra_fields) AS width").groupBy("nric", "width").count()
+    assert tuples_of(widths) == [("1", 0, 20_000), ("7", 1000, 1)]
+    records.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("MapInArrow")[0]
+
+
+def test_a_listed_file_that_cannot_be_read_stops_the_job(spark, tmp_path):
+    listing = [("gone.csv", 9, "gone.csv:9:0", f"file:{tmp_path}/gone.csv")]
+    with pytest.raises(Exception, match="gone.csv"):
+        read_records(table(spark, "file_name string, file_size bigint, file_id string, path string", listing)).collect()
+
+
+def test_an_unclosed_quote_cannot_swallow_a_whole_file(tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MAX_VALUE_CHARS", 200_000)
+    (tmp_path / "open.csv").write_text('nric\n"1\n' + "2\n" * 200_000)
+    with pytest.raises(ValueError, match="open.csv has an unclosed quote"):
+        list(csv_pieces.read_rows(f"file:{tmp_path}/open.csv", 0, 100))
 
 
-def test_a_large_file_is_cut_only_between_records(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [1, 7, 60, 100_000])
+def test_a_file_reads_alike_however_it_is_cut(spark, tmp_path, piece_bytes):
     draw, text = random.Random(3), io.StringIO()
-    parts = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", "\\"]
-    rows = [[str(n), *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in "ab")] for n in range(120)]
+    parts = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", "\r", "\\", "\ufeff"]
+    rows = [[f"\ufeff{n}", *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in "ab")] for n in range(120)]
     csv.writer(text).writerows([["nric", "full_name", "occupation"], *rows[:60]])
     text.write('stray,5" disk,x\n\n')
     csv.writer(text).writerows(rows[60:])
     path = tmp_path / "large.csv"
-    path.write_bytes(text.getvalue().encode())
+    path.write_bytes(f"\n{text.getvalue()}".encode("utf-8-sig"))
 
-    inspected = materialize(inspect(files.list_csv_files(spark, str(tmp_path)), piece_bytes=60))
-    assert len(inspected.first().scan_names) > 10
-    records = read_records(inspected, str(tmp_path))
+    listing = files.list_csv_files(spark, str(tmp_path))
+    assert (csv_pieces.split(listing, piece_bytes).count() > 10) == (piece_bytes < 100)
+    records = read_records(listing, piece_bytes=piece_bytes)
     mtime = datetime.fromtimestamp(path.stat().st_mtime, UTC)
     expected = brute_force.file_records({"file_name": path.name, "content": path.read_bytes(), "file_mtime": mtime})
     assert_same_rows(rows_of(records.drop("extra_fields")), expected)
@@ -128,6 +151,7 @@ def test_new_files_are_landed_and_archived_byte_for_byte(spark, awkward_data, tm
     for name, path in landed:
         assert (tmp_path / "landing" / path).read_bytes() == contents[name]
         assert (tmp_path / "archive" / path).read_bytes() == contents[name]
+        assert (tmp_path / "landing" / path).stat().st_mtime == (tmp_path / "archive" / path).stat().st_mtime
     assert [path.name for path in (tmp_path / "input").iterdir()] == ["notes.CSV"]
 
 

@@ -1,12 +1,23 @@
-"""What the quality and intake jobs store besides the rows that they return."""
+"""What jobs store besides the rows that they return."""
 
+import csv
+from datetime import datetime
+
+import pytest
+
+from levyline.operators import mart
 from levyline.operators.watermark import saved_watermark
+from levyline.plans import plain_sql
 from levyline.plans.intake import jobs as intake
 from levyline.plans.models import jobs as models
 from levyline.plans.quality import jobs as quality
+from levyline.plans.star import jobs as star
+from levyline.runs import LOCAL_ZONE
+from levyline.schema import ATTRIBUTES, MEASURES
 from levyline.sources.store import Store
-from levyline.warehouse.layout import ROW_RESULTS, STATE
-from tests.compare import assert_matches_sql, tuples_of
+from levyline.warehouse.layout import FACTS, GEO, MART, ROW_RESULTS, STATE, TAXPAYERS
+from tests import made_up
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, tuples_of
 
 
 def test_staging_and_the_quality_results_hold_every_record(spark, awkward_data, tmp_path):
@@ -26,6 +37,60 @@ def test_writing_the_quarantine_again_doubles_nothing(spark, awkward_data, tmp_p
         assert tuples_of(spark.read.parquet(str(tmp_path / report.__name__)), *expected.columns) == tuples_of(expected)
 
 
+def test_a_run_rewritten_without_failures_has_an_empty_quarantine(spark, tmp_path):
+    def write(name, *nrics_by_run):
+        records = [
+            made_up.as_sent(made_up.record(record_id=run_no, run_no=run_no, source_file="a", nric=nric))
+            for run_no, nric in enumerate(nrics_by_run, 1)
+        ]
+        data_dir = made_up.write_folder(tmp_path / name, {"tax_returns": records})
+        return tuples_of(quality.quarantine_returns(spark, data_dir, str(tmp_path / "out")), "run_no")
+
+    assert write("first", "bad", "bad") == [(1,), (2,)]
+    assert write("corrected", "S0000001A") == [(2,)]
+    for report in ("quarantine_breakdown", "quarantine_samples"):
+        assert set(tuples_of(spark.read.parquet(str(tmp_path / "out" / report)), "run_no")) == {(2,)}
+
+
+def test_the_upserted_mart_agrees_with_a_full_refresh(spark, awkward_data, tmp_path):
+    star.upsert_datamart(spark, awkward_data, str(tmp_path))
+    store, compared = Store(spark, str(tmp_path)), ("return_key", "filing_date", *MEASURES, "nric", *ATTRIBUTES, "region")
+    refreshed = mart.keyed_mart(*map(store.read, (FACTS, TAXPAYERS, GEO)))
+    assert tuples_of(store.read(MART), *compared) == tuples_of(refreshed, *compared)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_exports_keep_every_value_and_replace_earlier_ones(spark, awkward_data, tmp_path):
+    tables = made_up.read_folder(awkward_data)
+    # Made-up names, each awkward for CSV in its own way.
+    names = ["", None, " a ", '"', '""', "NA", "a,b", "a\\", '\\"', "a\rb", "a\r", "a\r\nb", "\n", "#", "\ufeffé𠀋", "\t"]
+    for row, name in zip(tables["stored_taxpayers"], names):
+        row["full_name"] = name
+    data_dir = made_up.write_folder(tmp_path / "data", tables)
+    star.export_tables_csv(spark, awkward_data, str(tmp_path))
+    exported = star.export_tables_csv(spark, data_dir, str(tmp_path))
+
+    def as_text(value):
+        if isinstance(value, datetime):
+            return value.astimezone(LOCAL_ZONE).isoformat(timespec="microseconds")
+        return value if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+
+    sources = [
+        (GEO, "geo_id", tables["stored_geo"]),
+        (TAXPAYERS, "taxpayer_id", tables["stored_taxpayers"]),
+        (FACTS, "return_key", tables["stored_returns"]),
+        (MART, "return_key", run_sql(data_dir, plain_sql.statement("refresh_datamart")).to_pylist()),
+    ]
+    expected = [
+        {"table_name": name, "row_key": row[key], "version": row.get("version", 1), "cells": [*map(as_text, row.values())]}
+        for name, key, rows in sources
+        for row in rows
+    ]
+    assert_same_rows(rows_of(exported), expected)
+    parts = (part.open(newline="", encoding="utf-8") for part in tmp_path.glob(f"export/{TAXPAYERS}/*.csv"))
+    assert {row["full_name"] for part in parts for row in csv.DictReader(part)} >= set(names) - {None}
+
+
 def test_released_records_leave_the_quarantine(spark, awkward_data, tmp_path):
     verdicts = quality.revalidate_quarantine(spark, awkward_data, str(tmp_path))
     store = Store(spark, str(tmp_path))

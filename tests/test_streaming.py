@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from levyline.operators.validation import validate
-from levyline.plans.shared.inputs import load_settings, stored_star
+from levyline.plans.shared.inputs import DEFAULT_RUN, load_settings, stored_star
 from levyline.plans.streams import jobs
 from levyline.runs import Run
 from levyline.schema import MEASURES
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
-from levyline.streaming import batches, live_tables, loads, replay
+from levyline.streaming import batches, live_tables, loads, monitors, replay
 from levyline.warehouse import layout
 from levyline.warehouse.layout import Warehouse
 from levyline.warehouse.load import rebuild_from_raw_zone
@@ -92,15 +92,50 @@ def test_file_intake_loads_and_archives_each_identity_once(spark, awkward_data,
     assert len(list(tmp_path.glob("archive/*/*.csv"))) == len(expected)
 
 
-def test_files_are_taken_in_from_a_watched_folder(spark, tmp_path):
-    inbox, folder = tmp_path / "inbox", str(tmp_path / "intake")
+def test_a_watched_folder_loads_a_corrected_file_even_after_losing_its_progress(spark, tmp_path):
+    inbox, settings = tmp_path / "input", load_settings(str(tmp_path))
     inbox.mkdir()
-    known = table(spark, "file_id string", [])
-    for name, count in [("a b+.csv", 1), ("c.csv", 2)]:
-        (inbox / name).write_bytes(made_up.csv_bytes([record()] * count))
-        intake = loads.take_in_files(loads.arriving_files(spark, str(inbox)), known, folder)
-        batches.start(spark, intake.trigger(availableNow=True)).awaitTermination()
-    assert tuples_of(loads.intake_ledger(spark, folder), "file_name", "records") == [("a b+.csv", 1), ("c.csv", 2)]
+
+    def look(progress):
+        watcher = loads.watch_folder(spark, settings).option("checkpointLocation", str(tmp_path / progress))
+        batches.start(spark, watcher.trigger(availableNow=True)).awaitTermination()
+
+    for count, progress in [(1, "first"), (3, "fresh")]:
+        (inbox / "a b+.csv").write_bytes(made_up.csv_bytes([record(nric=f"S000000{n}A") for n in range(count)]))
+        look(progress)
+    look("fresh")
+    warehouse = Warehouse(spark, settings)
+    assert warehouse.raw.read().count() == 4
+    assert warehouse.table(layout.MART).count() == 3
+    assert warehouse.table(layout.LEDGER).count() == len(list(tmp_path.glob("archive/**/*.csv"))) == 2
+    assert not list(inbox.iterdir())
+
+
+def test_watched_files_merge_as_if_they_had_all_come_at_once(spark, awkward_data, tmp_path):
+    tables = made_up.read_folder(awkward_data)
+    seen, records = {entry["file_id"] for entry in tables["processed_files"]}, []
+    for file in tables["inbox_files"]:
+        if file["file_name"].endswith(".csv") and made_up.identity(file) not in seen:
+            seen.add(made_up.identity(file))
+            records += brute_force.file_records(file)
+    tables["tax_returns"] = [made_up.as_sent(row) | {"record_id": n, "run_no": 1} for n, row in enumerate(records)]
+    # With equal update times, the plain merge breaks ties by the line-up alone.
+    tables["stored_returns"] = [row | {"updated_at": DEFAULT_RUN.time} for row in tables["stored_returns"]]
+    merged = brute_force.StepwiseWarehouse(tmp_path, tables).query("merge_fact_history")
+    facts = jobs.watched_folder_load(spark, awkward_data)
+    assert_same_rows(rows_of(facts), [{name: row[name] for name in facts.columns} for row in merged])
+
+
+def test_a_stream_with_new_progress_skips_no_batch(spark, tmp_path):
+    for number in range(2):
+
+        def monitor(rows, progress=str(tmp_path / f"progress {number}")):
+            return monitors.monitor_quality(validate(rows), str(tmp_path)).option("checkpointLocation", progress)
+
+        records = table(spark, f"run_no int, {RECORD_LAYOUT}", [record(record_id=number, run_no=1)])
+        replay.replay(records, F.lit(0), str(tmp_path / f"feed{number}"), monitor)
+    assert set(tuples_of(Store(spark, str(tmp_path)).read(monitors.RULE_COUNTS), "total_rows")) == {(2,)}
+    assert batches.read_batches(spark, str(tmp_path / "records")).count() == 2
 
 
 def test_a_stream_carries_on_from_an_imported_warehouse(spark, awkward_data, tmp_path):
