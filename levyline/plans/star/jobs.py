@@ -7,7 +7,6 @@ and otherwise from the stored table of the data folder. If neither exists, it st
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from levyline.analytics import revenue
 from levyline.functions import money, times

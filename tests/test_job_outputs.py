@@ -17,7 +17,7 @@ from levyline.schema import ATTRIBUTES, MEASURES
 from levyline.sources.store import Store
 from levyline.warehouse.layout import FACTS, GEO, MART, ROW_RESULTS, STATE, TAXPAYERS
 from tests import made_up
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, tuples_of
+from tests.compare import assert_matches_sql, run_sql, tuples_of
 
 
 def test_staging_and_the_quality_results_hold_every_record(spark, awkward_data, tmp_path):
@@ -54,7 +54,8 @@ def test_a_run_rewritten_without_failures_has_an_empty_quarantine(spark, tmp_pat
 
 def test_the_upserted_mart_agrees_with_a_full_refresh(spark, awkward_data, tmp_path):
     star.upsert_datamart(spark, awkward_data, str(tmp_path))
-    store, compared = Store(spark, str(tmp_path)), ("return_key", "filing_date", *MEASURES, "nric", *ATTRIBUTES, "region")
+    store = Store(spark, str(tmp_path))
+    compared = ("return_key", "filing_date", *MEASURES, "nric", *ATTRIBUTES, "region")
     refreshed = mart.keyed_mart(*map(store.read, (FACTS, TAXPAYERS, GEO)))
     assert tuples_of(store.read(MART), *compared) == tuples_of(refreshed, *compared)
 
@@ -63,7 +64,8 @@ def test_the_upserted_mart_agrees_with_a_full_refresh(spark, awkward_data, tmp_p
 def test_exports_keep_every_value_and_replace_earlier_ones(spark, awkward_data, tmp_path):
     tables = made_up.read_folder(awkward_data)
     # Made-up names, each awkward for CSV in its own way.
-    names = ["", None, " a ", '"', '""', "NA", "a,b", "a\\", '\\"', "a\rb", "a\r", "a\r\nb", "\n", "#", "\ufeffé𠀋", "\t"]
+    names = ["", None, " a ", '"', '""', "NA", "a,b", "a\\", '\\"']
+    names += ["a\rb", "a\r", "a\r\nb", "\n", "#", "\ufeffé𠀋", "\t"]
     for row, name in zip(tables["stored_taxpayers"], names):
         row["full_name"] = name
     data_dir = made_up.write_folder(tmp_path / "data", tables)
@@ -82,11 +84,11 @@ def test_exports_keep_every_value_and_replace_earlier_ones(spark, awkward_data,
         (MART, "return_key", run_sql(data_dir, plain_sql.statement("refresh_datamart")).to_pylist()),
     ]
     expected = [
-        {"table_name": name, "row_key": row[key], "version": row.get("version", 1), "cells": [*map(as_text, row.values())]}
+        (name, row[key], row.get("version", 1), [*map(as_text, row.values())])
         for name, key, rows in sources
         for row in rows
     ]
-    assert_same_rows(rows_of(exported), expected)
+    assert tuples_of(exported) == sorted(expected)
     parts = (part.open(newline="", encoding="utf-8") for part in tmp_path.glob(f"export/{TAXPAYERS}/*.csv"))
     assert {row["full_name"] for part in parts for row in csv.DictReader(part)} >= set(names) - {None}
 

@@ -22,15 +22,15 @@ def mart(spark):
         (2022, date(2023, 3, 1), "East", "460001", "Nurse", 700, 70, 120),
         (2024, date(2025, 3, 1), "West", "640000", None, 900, 90, None),
     ]
-    layout = ddl(
-        "assessment_year", "filing_date", "region", "postal_code", "occupation", "annual_income", "tax_payable", "tax_paid"
-    )
+    amounts = ("annual_income", "tax_payable", "tax_paid")
+    layout = ddl("assessment_year", "filing_date", "region", "postal_code", "occupation", *amounts)
     exact = [(*row[:5], *(amount and Decimal(amount) for amount in row[5:])) for row in rows]
     return table(spark, layout, exact).selectExpr("*", "annual_income - 50 AS chargeable_income")
 
 
 def test_yearly_growth_compares_only_with_the_year_just_before(mart):
-    assert tuples_of(revenue.by_year(mart)) == [(2021, 3, 90, 80, None), (2022, 1, 70, 120, 0.5), (2024, 1, 90, 0, None)]
+    years = tuples_of(revenue.by_year(mart))
+    assert years == [(2021, 3, 90, 80, None), (2022, 1, 70, 120, 0.5), (2024, 1, 90, 0, None)]
 
 
 def test_a_week_of_collections_ends_after_seven_days(mart):
@@ -115,7 +115,8 @@ def test_the_history_audit_names_each_kind_of_damage(spark):
 
 def test_the_link_audit_finds_keys_that_lead_nowhere_or_that_nothing_uses(spark):
     facts = table(spark, "taxpayer_id int", [(1,), (2,), (2,), (3,)])
-    taxpayers = table(spark, "taxpayer_id int, geo_id int, is_current boolean", [(1, 7, True), (3, 7, False), (4, 8, True)])
+    states = [(1, 7, True), (3, 7, False), (4, 8, True)]
+    taxpayers = table(spark, "taxpayer_id int, geo_id int, is_current boolean", states)
     geo = table(spark, "geo_id int, postal_code string, region string", [(7, "460001", "West"), (9, "640000", "West")])
     assert tuples_of(integrity.link_faults(facts, taxpayers, geo)) == [
         ("fact_without_current_taxpayer", 3, 1),
