@@ -1,7 +1,7 @@
 """Splitting CSV files into byte ranges that tasks read independently, although values may hold line breaks.
 
 A piece owns the rows that begin in its range. But its first line may continue a quoted value, which only
-the text before it can tell. So the pieces of a large file are first surveyed in parallel under both
+the text before it can tell. So the pieces of a large file are first probed in parallel under both
 assumptions, and a window over those summaries settles which one holds and how many rows come before.
 No file is rewritten, and no task reads more than its piece and the rest of its last row.
 """
@@ -60,8 +60,8 @@ def read_rows(path: str, start: int, end: int, in_quotes: bool = False) -> Itera
 def _settle(ranges: DataFrame) -> DataFrame:
     """Work out the state at each range's start, and drop the ranges in which no row begins."""
 
-    def survey(piece: dict) -> Iterator[dict]:
-        rows, ends_open = zip(*(_survey(piece, in_quotes) for in_quotes in (False, True)), strict=True)
+    def probe(piece: dict) -> Iterator[dict]:
+        rows, ends_open = zip(*(_probe(piece, in_quotes) for in_quotes in (False, True)), strict=True)
         yield piece | {"rows": rows, "ends_open": ends_open}
 
     # A range either ends in one state however it began, or it keeps or flips the state. So a state is the
@@ -69,7 +69,7 @@ def _settle(ranges: DataFrame) -> DataFrame:
     in_file = "OVER (PARTITION BY path ORDER BY start)"
     flips = "count_if(ends_open[0]) OVER (PARTITION BY path, resets ORDER BY start)"
     return (
-        per_file(ranges, survey, f"{ranges.schema.toDDL()}, rows array<bigint>, ends_open array<boolean>")
+        per_file(ranges, probe, f"{ranges.schema.toDDL()}, rows array<bigint>, ends_open array<boolean>")
         .selectExpr("*", f"count_if(ends_open[0] = ends_open[1]) {in_file} AS resets")
         .selectExpr("*", f"{flips} % 2 = 1 AS is_open")
         .selectExpr("*", f"lag(is_open, 1, false) {in_file} AS in_quotes")
@@ -79,7 +79,7 @@ def _settle(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _survey(piece: dict, in_quotes: bool) -> tuple[int, bool]:
+def _probe(piece: dict, in_quotes: bool) -> tuple[int, bool]:
     """How many rows begin in a range, and whether it ends inside a quoted value."""
     lines = _Lines(piece["path"], piece["start"])
     count, row = 0, []
