@@ -43,7 +43,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with ``rotating_weights`` takes, repeats counted."""
     docs = read_corpus_table(spark, data_dir)
     plan = mixing.plan_mix(docs, rotating_weights(docs))
-    return plan.selectExpr("row.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

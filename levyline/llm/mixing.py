@@ -8,7 +8,7 @@ by about one document at most.
 The running sum is taken in three levels (block, size class, source), so no task ever sorts a source.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from levyline.sources.scratch import materialize
@@ -17,7 +17,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # Copies are counted in fixed point, which makes their sums independent of the order of addition.
 _ONE_COPY = 1 << 24
 _CLASSES_PER_DOUBLING = 16
-_BLOCKS_PER_CLASS = 4096
+_BLOCKS_PER_CLASS = 1 << 12
+_BLOCK = ["source", "size_class", "salt"]
+# A source's name in a form that is never null, so that it can be joined on.
+_SOURCE_KEY = "nvl(concat('+', source), '') AS source"
 
 
 def word_count(text: Column) -> Column:
@@ -48,46 +51,52 @@ def source_targets(sources: DataFrame, share: float = 1.0, max_repeats: int = 3)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """Each document, as the struct ``row``, with its ``size``, ``source_size``, ``target`` and ``copies``.
+    """Each row's ``doc_id`` and ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
 
     ``weights`` has a ``weight`` per ``source``; those of a repeated source add up, and a source that is
     missing gets nothing. Null is a source like any other, and a null text has size 0. A source without
     words yields no copies. Repeated rows are sampled separately. The result depends only on the rows and
     the ``seed``.
     """
-    sized = docs.select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("source"),
+    return _sample(docs, F.col("doc_id"), weights, share, max_repeats, seed).withColumnRenamed("carried", "doc_id")
+
+
+def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """The documents with all their columns, each as often as ``plan_mix`` takes it. They are shuffled once."""
+    plan = _sample(docs, F.struct("*"), weights, share, max_repeats, seed)
+    return plan.select("carried", F.explode(F.array_repeat(F.lit(0), "copies"))).select("carried.*")
+
+
+def _sample(
+    docs: DataFrame, carried: Column, weights: DataFrame, share: float, max_repeats: int, seed: int
+) -> DataFrame:
+    lined_up = docs.select(
+        carried.alias("carried"),
+        F.expr(_SOURCE_KEY),
         word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
+    ).selectExpr(
+        "*",
+        f"nvl(int(log2(size + 1) * {_CLASSES_PER_DOUBLING}), 0) AS size_class",
+        f"lot & {_BLOCKS_PER_CLASS - 1} AS salt",
     )
-    size_class = f"int(log2(size + 1) * {_CLASSES_PER_DOUBLING}) AS size_class"
-    lined_up = sized.withColumn("block", F.expr(f"(source, {size_class}, pmod(lot, {_BLOCKS_PER_CLASS}) AS salt)"))
-    blocks = materialize(lined_up.groupBy("block").agg(F.count("*").alias("members"), F.sum("size").alias("words")))
-
-    in_block = Window.partitionBy("block").orderBy("size", "lot")
+    blocks = materialize(lined_up.groupBy(*_BLOCK).agg(F.count("*").alias("members"), F.sum("size").alias("words")))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("size", "lot")
     return (
-        lined_up.join(_block_starts(blocks, weights, share, max_repeats, seed), "block")
+        lined_up.join(_block_starts(blocks, weights, share, max_repeats, seed), _BLOCK)
         .withColumn("before", F.col("block_start") + _sum_before("expected", in_block))
         .withColumn("copies", F.expr(f"int((before + expected) DIV {_ONE_COPY} - before DIV {_ONE_COPY})"))
-        .select("row", "size", "source_size", "target", "copies")
+        .select("carried", "size", "source_size", "target", "copies")
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """The documents with all their columns, each as often as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, weights, share, max_repeats, seed)
-    return plan.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
-
-
 def _block_starts(blocks: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
     """Where each block begins on its source's line, beside the copies ``expected`` of each of its documents."""
-    blocks = blocks.select("*", "block.*")
-    classes = blocks.groupBy("source", "size_class").agg(F.sum("members").alias("members"), F.sum("words").alias("words"))
+    classes = blocks.groupBy("source", "size_class").agg(*(F.sum(name).alias(name) for name in ("members", "words")))
     weighed = (
         classes.groupBy("source")
         .agg(F.sum("words").alias("source_size"))
-        .join(weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").alias("weight")), "source", "left")
+        .join(weights.groupBy(F.expr(_SOURCE_KEY)).agg(F.sum("weight").alias("weight")), "source", "left")
     )
     sources = source_targets(weighed, share, max_repeats).selectExpr(
         "*",
@@ -101,9 +110,9 @@ def _block_starts(blocks: DataFrame, weights: DataFrame, share: float, max_repea
     return (
         blocks.join(materialize(class_starts.join(sources, "source")), ["source", "size_class"])
         .withColumn("block_start", F.col("random_offset") + earlier * F.col("expected"))
-        .select("block", "block_start", "expected", "source_size", "target")
+        .select(*_BLOCK, "block_start", "expected", "source_size", "target")
     )
 
 
-def _sum_before(column: str, order) -> Column:
+def _sum_before(column: str, order: WindowSpec) -> Column:
     return F.coalesce(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -20,8 +20,9 @@ def test_the_decisions_of_every_stage_take_effect_on_odd_rows(spark, tmp_path):
     assert kept["language_id"] == [None, -9, 5, 5, 6, 7, 7]
     assert kept["simhash_near_dedup"] == [None, -9, 5, 7, 7]
     assert kept["decontamination"] == [None, 5, 7, 7]
-    # The null source has 40 of the 123 words that are left, and two thirds of the weight.
-    assert tuples_of(results["source_mixing"], "source") == [(None,), (None,), ("web",)]
+    # By weight, the null source's one document is due 2.05 copies, and the three from the web 1.48 in all.
+    copies = dict(tuples_of(results["source_mixing"].groupBy("source").count()))
+    assert copies.keys() == {None, "web"} and copies[None] in (2, 3) and copies["web"] in (1, 2)
     assert kept["token_output"] == kept["source_mixing"]
 
 

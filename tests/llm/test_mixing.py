@@ -24,7 +24,9 @@ def reshared(sizes, weights):
 
 def assert_systematic(plan, docs):
     sources = sorted({doc["source"] for doc in docs}, key=lambda source: (source is None, source))
-    members = {name: {d["doc_id"]: len(d["text"].encode().split()) for d in docs if d["source"] == name} for name in sources}
+    members = {source: {} for source in sources}
+    for doc in docs:
+        members[doc["source"]][doc["doc_id"]] = len(doc["text"].encode().split())
     sizes = {source: sum(own.values()) for source, own in members.items()}
     targets = reshared(sizes, {source: place % 3 + 1 for place, source in enumerate(sources)})
     planned = {row["doc_id"]: row for row in plan}
@@ -44,10 +46,7 @@ def test_small_sources_fill_up_in_turn_and_partitioning_does_not_matter(spark):
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = [{"doc_id": n, "source": source, "text": "w " * (n * n % 23)} for n, source in enumerate(sources)]
     rows = table(spark, "doc_id bigint, source string, text string", docs)
-    first, second = (
-        mixing.plan_mix(rows.repartition(count), jobs.rotating_weights(rows)).select("row.doc_id", "*").drop("row")
-        for count in (1, 5)
-    )
+    first, second = (mixing.plan_mix(rows.repartition(count), jobs.rotating_weights(rows)) for count in (1, 5))
     assert_systematic(rows_of(first), docs)
     assert tuples_of(first) == tuples_of(second)
 
