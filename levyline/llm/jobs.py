@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levyline.llm import decontamination, language_id, line_dedup, mixing, pivot_search, quality, simhash, token_output
 from levyline.llm.training import is_held_out
-from levyline.sources.scratch import scratch_folder
+from levyline.sources.scratch import new_folder
 from levyline.sources.sizes import fill_cores
 from levyline.sources.tables import table_path
 
@@ -90,13 +90,13 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 def write_and_verify_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token shards and read back each document's ``start``, ``n_tokens`` and ``ids_crc32``.
+    """Write token shards and read back each document's ``start``, ``n_tokens``, ``ids_crc32`` and file.
 
-    Without an ``output_dir`` the shards last as long as the application. ``tokenizer_dir`` defaults to the
+    ``output_dir`` defaults to a new folder in the shared checkpoint folder, and ``tokenizer_dir`` to the
     environment variable ``TOKENIZER_DIR``.
     """
-    folder = output_dir or scratch_folder(docs.sparkSession)
+    folder = output_dir or new_folder(docs.sparkSession, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     token_output.write_tokens(docs, folder, tokenizer_file, END_ID)
     stored = token_output.read_tokens(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "shard_file")

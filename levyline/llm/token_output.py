@@ -5,10 +5,8 @@ name only when complete and has the same bytes in every attempt, so lost tasks a
 Parquet table ``manifest`` is written last and lists the shards that count.
 """
 
-import json
 import math
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -19,26 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from levyline.llm.token_shards import ID_TYPE, Shard, bits_for, write_shard
+from levyline.llm.text_encoder import text_encoder
+from levyline.llm.token_shards import Shard, bits_for, write_shard
 from levyline.sources import filesystem
 from levyline.sources.files import create_file, locate
 
-_MANIFEST = "shard int, n_documents bigint, n_tokens bigint"
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 40
-# No match of this pattern holds white space or looks beyond itself.
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-_SPACE_DROPPING_SPLITS = (_WORD_SPLIT, {"type": "Whitespace"}, {"type": "WhitespaceSplit"})
-_WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+_MANIFEST = "shard bigint, n_documents bigint, n_tokens bigint"
 
 
 def write_tokens(
@@ -67,11 +51,11 @@ def write_tokens(
         rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"], strict=True))
         if (first := next(rows, None)) is None:
             return
-        shard, encode = TaskContext.get().partitionId(), _encoder(definition, end_id)
+        shard, encode = TaskContext.get().partitionId(), text_encoder(definition, end_id)
         documents = ((doc_id.as_py(), encode(text.as_py() or "")) for doc_id, text in chain([first], rows))
         with create_file(shard_path(folder, shard)) as stream:
-            counts = write_shard(stream, documents, bits, block_ids)
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "n_documents": counts[:1], "n_tokens": counts[1:]})
+            n_documents, n_tokens = write_shard(stream, documents, bits, block_ids)
+        yield pa.record_batch({"shard": [shard], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
     cores = spark.sparkContext.defaultParallelism
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -92,7 +76,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and ``ids``.
+    """Each stored document's ``doc_id``, ``start`` in the whole corpus, ``n_tokens``, ``ids`` and ``shard_file``.
 
     ``ids`` is binary, of little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     """
@@ -100,14 +84,15 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            system, location = locate(shard_path(folder, entry["shard"]))
+            path = shard_path(folder, entry["shard"])
+            system, location = locate(path)
             with system.open_input_file(location) as file:
                 shard = Shard(file)
-                yield from (_read_block(shard, block, entry["start"]) for block in shard.blocks())
+                yield from (_read_block(shard, block, entry["start"], path) for block in shard.blocks())
 
     manifest = read_manifest(spark, folder)
     one_per_task = manifest.repartition(max(1, manifest.count()))
-    return one_per_task.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return one_per_task.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary, shard_file string")
 
 
 def shard_path(folder: str, shard: int) -> str:
@@ -115,7 +100,7 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/tokens-{shard:06d}.bin"
 
 
-def _read_block(shard: Shard, documents: range, shard_start: int) -> pa.RecordBatch:
+def _read_block(shard: Shard, documents: range, shard_start: int, path: str) -> pa.RecordBatch:
     starts = shard.starts[documents.start : documents.stop + 1]
     ids = np.split(shard.ids(starts[0], starts[-1]), starts[1:-1] - starts[0])
     return pa.record_batch(
@@ -124,43 +109,6 @@ def _read_block(shard: Shard, documents: range, shard_start: int) -> pa.RecordBa
             "start": shard_start + starts[:-1],
             "n_tokens": np.diff(starts),
             "ids": [document.tobytes() for document in ids],
+            "shard_file": pa.repeat(path, len(documents)),
         }
     )
-
-
-class _WordIds(dict):
-    """The ids of single words as bytes, remembered up to a bound. Frequent words tend to come early."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-
-def _encoder(definition: str, end_id: int) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids. Where it makes no difference, each distinct word is encoded once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _encodes_word_by_word(json.loads(definition)):
-        return lambda text: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end_id], ID_TYPE)
-    ids_of, end = _WordIds(tokenizer).__getitem__, array("I", [end_id]).tobytes()
-    return lambda text: np.frombuffer(b"".join(map(ids_of, text.replace("\n", " ").split(" "))) + end, np.uint32)
-
-
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether the tokenizer is known to drop spaces and line breaks, and to look across neither."""
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and first in _SPACE_DROPPING_SPLITS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-        and not definition["model"].get("dropout")
-    )

@@ -34,7 +34,9 @@ def test_an_id_that_does_not_fit_and_a_cut_off_shard_are_refused():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_awkward_texts_get_the_ids_of_encoding_them_whole(spark, tmp_path, name):
-    texts = ["It's  ΟΔΟΣ, it 's\n\n", "e \u0301 e\u0301.", "a\x1cb\x85c\u3000d\x00", "x<|endoftext|>. <|ENDOFTEXT|>", "A., a'S."]
+    texts = ["It's  ΟΔΟΣ, it 's\n\n", "e \u0301 e\u0301.", "a\x1cb\x85c\u3000d\x00"]
+    texts += ["x<|endoftext|>. <|ENDOFTEXT|>", "A., a'S."]
+    texts.append(" ".join(f"a{letter}b {letter}A,. {letter}!" for letter in map(chr, range(0x180))))
     token_output.write_tokens(documents(spark, texts), str(tmp_path), tokenizer_file(name), end_id=70_000, block_ids=9)
     stored = tuples_of(token_output.read_tokens(spark, str(tmp_path)), "doc_id", "ids")
     encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
@@ -56,4 +58,4 @@ def test_the_job_reports_places_and_checksums_of_the_whole_corpus(spark):
         ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 1], "<u4")
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert tuples_of(jobs.packed_tokens(spark, data_folder("sf0.01"))) == expected
+    assert tuples_of(jobs.packed_tokens(spark, data_folder("sf0.01")).drop("shard_file")) == expected
