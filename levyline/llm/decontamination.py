@@ -59,7 +59,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its longest overlap."""
-    return attach(docs, _findings(docs, benchmark, seeds)).selectExpr(
+    return attach(docs, _findings(docs, benchmark, seeds), column="doc_id").selectExpr(
         "row.doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",

@@ -18,12 +18,12 @@ def document_key() -> Column:
     return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash) AS document")
 
 
-def attach(docs: DataFrame, findings: DataFrame, payload_bytes: str = "0") -> DataFrame:
+def attach(docs: DataFrame, findings: DataFrame, payload_bytes: str = "0", column: str = "*") -> DataFrame:
     """Each document beside its row of the saved ``findings``, if it has one.
 
-    The document's own columns are packed into the struct ``row``, so their names cannot clash.
+    The document's own columns, or just one ``column``, are packed into the struct ``row``, so no name can clash.
     """
-    keyed = docs.select(F.struct("*").alias("row"), document_key())
+    keyed = docs.select(F.struct(column).alias("row"), document_key())
     return keyed.join(broadcast_if_small(findings, payload_bytes), "document", "left")
 
 

@@ -11,11 +11,13 @@ from tests.compare import data_folder, table, tuples_of
 
 def test_ties_copies_and_unequal_lengths_rank_as_in_a_full_scan(spark):
     random = np.random.default_rng(1)
-    vectors = [(random.integers(-3, 4, random.integers(2, 4)) * 10 ** (n % 9)).tolist() for n in range(600)] + [[5, 5]] * 300
+    vectors = [(random.integers(-3, 4, random.integers(2, 4)) * 10 ** (n % 9)).tolist() for n in range(600)]
+    vectors += [[5, 5]] * 300
     rows = table(spark, "vec_id bigint, vector array<bigint>", enumerate(vectors))
     expected = []
     for query in range(0, 900, 37):
-        scores = sorted((-sum(map(math.prod, zip(vectors[query], other))), n) for n, other in enumerate(vectors) if n != query)
+        products = [sum(map(math.prod, zip(vectors[query], other))) for other in vectors]
+        scores = sorted((-product, n) for n, product in enumerate(products) if n != query)
         expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(scores[:10], 1)]
     found = pivot_search.search(pivot_search.build_pivot_table(rows), rows.where("vec_id % 37 = 0"), block_rows=400)
     assert tuples_of(found) == expected
@@ -25,7 +27,8 @@ def test_most_of_clustered_data_is_eliminated_unscored():
     random = np.random.default_rng(2)
     vectors = random.integers(-1000, 1000, (40, 32)).repeat(100, axis=0) + random.integers(-30, 30, (4000, 32))
     distances = pivot_search.pivot_distances(vectors, vectors[::125])
-    ids, _, scored = pivot_search.CandidateBlock(np.arange(4000), vectors, distances).best(-1, vectors[7], distances[7], 10)
+    block = pivot_search.CandidateBlock(np.arange(4000), vectors, distances)
+    ids, _, scored = block.best(-1, vectors[7], distances[7], 10)
     assert list(ids) == list(np.argsort(-vectors @ vectors[7], kind="stable")[:10])
     assert scored < 400
 
@@ -33,8 +36,8 @@ def test_most_of_clustered_data_is_eliminated_unscored():
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5, 0.5]), (2, []), (None, [1.0]), (100, None)]
     rows += [(10 + n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf, 1e30])]
-    embeddings = table(spark, "vec_id bigint, embedding array<float>", rows).selectExpr("*", "1 AS vector", "1 AS score")
-    vectors = pivot_search.quantize(embeddings)
+    embeddings = table(spark, "vec_id bigint, embedding array<float>", rows)
+    vectors = pivot_search.quantize(embeddings.selectExpr("*", "1 AS vector", "1 AS score"))
     found = pivot_search.search(pivot_search.build_pivot_table(vectors), vectors.where("vec_id % 100 = 0"))
     assert tuples_of(found) == [(0, 1, 1, 1023 * 512), (0, 2, 2, 0)]
     assert pivot_search.search(pivot_search.build_pivot_table(vectors.limit(0)), vectors).isEmpty()

@@ -20,7 +20,8 @@ def test_scores_equal_the_sum_over_all_pairs_and_gradients_are_exact():
         values[:] = random.normal(0, 0.4, values.shape)
     rows = [Features(random.choice(12, count, replace=False), random.normal(size=count)) for count in (1, 4, 7)]
     for row, probability in zip(rows, machine.probabilities(rows), strict=True):
-        pairs = sum(x * y * machine.factors[:, i] @ machine.factors[:, j] for (i, x), (j, y) in combinations(zip(*row), 2))
+        terms = [value * machine.factors[:, slot] for slot, value in zip(*row)]
+        pairs = sum(a @ b for a, b in combinations(terms, 2))
         logit = machine.bias[0] + machine.weights[row.slots] @ row.values + pairs
         assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
 
@@ -44,7 +45,8 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, tmp_path):
     scores = tuples_of(jobs.quality_scores(spark, data_dir))
     labels = {row["doc_id"]: row["quality"] for row in generated("labels", "sf0.01")}
     for label in (0, 1):
-        assert np.mean([got == label for doc, held_out, _, got in scores if held_out and labels.get(doc) == label]) > 0.94
+        right = [got == label for doc_id, held_out, _, got in scores if held_out and labels.get(doc_id) == label]
+        assert np.mean(right) > 0.94
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit("xx"), "source": F.lit("other")}}
@@ -55,7 +57,8 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, tmp_path):
 
 def test_odd_rows_all_get_a_score_and_no_labels_give_one_half(spark):
     docs, metadata = odd_documents(spark), [F.col("n_chars")]
-    labels = table(spark, "doc_id bigint, label int", [(1, 0), (2, 0), (4, 1), (4, 0), (5, 1), (6, None), (None, 1), (-9, 1)])
+    marks = [(1, 0), (2, 0), (4, 1), (4, 0), (5, 1), (6, None), (None, 1), (-9, 1)]
+    labels = table(spark, "doc_id bigint, label int", marks)
     score = quality.train_quality_model(docs, labels, metadata, steps=60).score(F.col("text"), metadata)
     scores = tuples_of(docs.select("doc_id", score))
     assert len(scores) == len(ODD_DOCUMENTS) and all(0 <= value <= 1 for _, value in scores)
