@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from levyline.llm.batches import in_groups, offsets, utf8_bytes
 from levyline.llm.byte_gru import ByteGru
-from levyline.llm.training import Adam
+from levyline.llm.training import Adam, lot, lowest_lots
 
 UNDETERMINED = "und"
 _WINDOW_BYTES = 48
@@ -69,8 +69,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of at most ``max_rows`` rows.
 
-    The languages share the sample evenly, as far as they have rows, and a row gives one excerpt from a
-    random place. Rows without a language or a letter are passed over. Reruns give the same model.
+    Each language has an equal share of that bound, and a row gives one excerpt from a random place.
+    Rows without a language or a letter are passed over. Reruns give the same model.
     """
     excerpts: dict[str, list[bytes]] = {}
     for lang, excerpt in _sample(labelled, max_rows, seed).collect():
@@ -98,22 +98,14 @@ def keep_identified(
 
 
 def _sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """Scaling a row's lot by the size of its language gives every language the same share of low lots."""
     known = labelled.select("lang", "text").where("lang IS NOT NULL")
     # There is one row per class of the model.
-    sizes = known.groupBy("lang").count().collect()
-    size_of = F.create_map(*(F.lit(value) for row in sizes or [("", 0)] for value in row))
-    start = f"int(pmod(xxhash64(lot), greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1)) + 1"
-    return (
-        known.where(_has_letter(F.col("text")))
-        .withColumn("lot", F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 1)"))
-        .selectExpr("lang", "lot", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt")
-        .orderBy(F.col("lot").cast("double") * size_of[F.col("lang")], "lang")
-        .limit(max_rows)
-        .distinct()
-        .orderBy("lot", "lang")
-        .select("lang", "excerpt")
-    )
+    sizes = known.groupBy("lang").count().collect() or [("", 1)]
+    shares = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, max_rows / len(sizes) / size)))
+    start = f"int(pmod(xxhash64(text), greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1)) + 1"
+    drawn = known.where((lot(F.lit(seed), "text") < shares[F.col("lang")]) & _has_letter(F.col("text")))
+    excerpts = drawn.selectExpr("lang", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt")
+    return lowest_lots(excerpts.distinct(), max_rows)
 
 
 def _cut(excerpts: list[bytes], which: float, where: float, length: float) -> bytes:

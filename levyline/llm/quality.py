@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from levyline.llm.batches import in_groups, utf8_bytes
 from levyline.llm.factorization_machine import FactorizationMachine, Features
-from levyline.llm.training import bounded_sample
+from levyline.llm.training import bounded_sample, lowest_lots
 
 # Kinds of bytes whose shares of a text are statistics: capitals, digits, blanks, line breaks, sentence
 # marks and other symbols.
@@ -87,7 +87,7 @@ def train_quality_model(
         .select("label", describe("text", "tags").alias("features"))
     )
     # The second bound holds where ids repeat.
-    sample = bounded_sample(described, max_rows).select("label", "features.*").toArrow()
+    sample = lowest_lots(described, max_rows).select("label", "features.*").toArrow()
 
     machine = FactorizationMachine(slots, rank)
     if not sample.num_rows:

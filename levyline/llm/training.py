@@ -10,9 +10,19 @@ def is_held_out() -> Column:
     return F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
 
 
+def lot(*columns: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen and ordered by their hash, so that partitioning does not matter."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+    """The ``lowest_lots`` of a table of any size. Rows that have no real chance never leave their task."""
+    return lowest_lots(rows.where(lot(*rows.columns) * rows.count() < 2 * max_rows + 100), max_rows)
+
+
+def lowest_lots(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of not many more rows, chosen and ordered by lot, so that partitioning does not matter."""
+    return rows.orderBy(lot(*rows.columns)).limit(max_rows)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
