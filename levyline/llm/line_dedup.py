@@ -14,15 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm import similar_lines
 from levyline.llm.joins import attach, broadcast_if_small, document_key, look_up
+from levyline.llm.similar_lines import HASH_COLUMNS, CandidateLines, shingle_hashes
 from levyline.llm.union_find import find, union_find
 from levyline.sources.scratch import materialize
 
-# An aggregate costs far more per row than per term, so each row brings it the minimum of many shingles.
-_SHINGLES_PER_ROW = 32
 _IS_BLANK = r"NOT line RLIKE '\\S'"
-_PAIRS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -70,48 +67,37 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank, at its ``first`` occurrence, partitioned by a ``digest`` of 128 bits."""
+    """Each line that is not blank, at its first occurrence, partitioned by the two halves of a 128-bit hash."""
     return (
         docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(f"NOT ({_IS_BLANK})")
-        .groupBy(F.expr("unhex(md5(line)) AS digest"))
+        .groupBy(F.expr("xxhash64(0, line) AS high"), F.expr("xxhash64(1, line) AS low"))
         .agg(F.expr("min((document, line_no, line)) AS first"))
+        .select("high", "low", "first.document.*", "first.line_no", "first.line")
     )
 
 
 def _with_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """Each distinct line's place, a new ``line_id`` and its ``buckets``, one per band.
 
-    Shingles are cut from UTF-16, where that takes constant time. A shingle's hash is permuted by XOR with
-    evenly spaced masks, and a band takes masks that lie far apart, so that they pick different shingles.
+    A shingle's hash is permuted by XOR with evenly spaced masks. A band takes masks that lie far apart, so
+    that they pick different shingles.
     """
-    width, count = 2 * minhash.shingle_chars, minhash.bands * minhash.rows_per_band
-    hashes = [
-        f"xxhash64(substring(units, least(at + {2 * skip}, last), {width})) AS hash_{skip}"
-        for skip in range(_SHINGLES_PER_ROW)
-    ]
+    count, key = minhash.bands * minhash.rows_per_band, lines.drop("line").columns
     minima = []
     for number in range(count):
-        mask = number * 2**64 // count - 2**63
-        permuted = ", ".join(f"hash_{skip} ^ {mask}L" for skip in range(_SHINGLES_PER_ROW))
+        permuted = ", ".join(f"{name} ^ {number * 2**64 // count - 2**63}L" for name in HASH_COLUMNS)
         minima.append(F.expr(f"min(least({permuted})) AS min_{number}"))
-    buckets = ", ".join(
-        f"xxhash64({', '.join(f'min_{number}' for number in range(band, count, minhash.bands))})"
-        for band in range(minhash.bands)
-    )
-    key = lines.select("first.document.*").columns
+    bands = [[f"min_{number}" for number in range(band, count, minhash.bands)] for band in range(minhash.bands)]
     return (
-        lines.selectExpr("digest", "first.document.*", "first.line_no", "nvl(encode(first.line, 'UTF-16BE'), X'') AS units")
-        .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW})) AS at")
-        .selectExpr("digest", *key, "line_no", *hashes)
-        .groupBy("digest", *key, "line_no")
+        shingle_hashes(lines, key, minhash.shingle_chars)
+        .groupBy(*key)
         .agg(*minima)
         .select(
             F.monotonically_increasing_id().alias("line_id"),
-            F.struct(*key).alias("document"),
+            F.struct("unnamed", "doc_id", "text_hash").alias("document"),
             "line_no",
-            F.expr(f"array({buckets}) AS buckets"),
+            F.array(*(F.xxhash64(*band) for band in bands)).alias("buckets"),
         )
     )
 
@@ -119,14 +105,11 @@ def _with_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
 def _components(docs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
     """The result of ``union_find`` over the verified links between line ids."""
     couples, members = _shared_buckets(lines)
-    candidates = _for_checking(couples.unionByName(_with_centres(members)))
-    texts = _texts(docs, lines, candidates)
-    similarity = minhash.shingle_chars, minhash.threshold
-    roots = union_find(similar_lines.verify(candidates, texts, *similarity))
-
+    pairs = materialize(couples.unionByName(_with_centres(members)).distinct())
+    candidates = CandidateLines(_texts(docs, lines, pairs), minhash.shingle_chars, minhash.threshold)
+    roots = union_find(candidates.similar(pairs))
     grouped = materialize(find(members.withColumn("component", F.col("line_id")), "component", roots, "bucket"))
-    further = _for_checking(similar_lines.possible_links(grouped, texts, *similarity))
-    return union_find(similar_lines.verify(further, texts, *similarity).union(roots))
+    return union_find(candidates.similar_across_components(grouped).union(roots))
 
 
 def _shared_buckets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,15 +136,10 @@ def _with_centres(members: DataFrame) -> DataFrame:
     return paired.selectExpr("least(line_id, centre) AS a", "greatest(line_id, centre) AS b")
 
 
-def _for_checking(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs, saved and dealt out by the work they stand for, which is far more than their bytes."""
-    saved = materialize(pairs.distinct())
-    return saved.repartition(max(saved.sparkSession.sparkContext.defaultParallelism, saved.count() // _PAIRS_PER_TASK))
-
-
 def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``line_id`` and ``line`` of both ends of the pairs, saved. All other lines' text is never stored."""
-    wanted = lines.join(pairs.selectExpr("explode(array(a, b)) AS line_id").distinct(), "line_id")
+    ends = materialize(pairs.selectExpr("explode(array(a, b)) AS line_id").distinct())
+    wanted = lines.join(broadcast_if_small(ends), "line_id")
     places = materialize(wanted.groupBy("document").agg(F.expr("collect_list((line_id, line_no)) AS places")))
     return materialize(
         docs.select(document_key(), "text")
@@ -176,6 +154,7 @@ def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def _later_members(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """The saved ``line_id`` of every linked line that is not the first of its component."""
     linked = roots.toDF("line_id", "root").union(roots.selectExpr("root AS line_id", "root").distinct())
-    placed = materialize(lines.join(linked, "line_id").selectExpr("line_id", "root", "(document, line_no) AS place"))
+    places = lines.selectExpr("line_id", "(document, line_no) AS place")
+    placed = materialize(places.join(broadcast_if_small(linked), "line_id"))
     firsts = placed.groupBy("root").agg(F.min_by("line_id", "place").alias("line_id"))
     return materialize(placed.select("line_id").join(firsts, "line_id", "left_anti"))

@@ -1,83 +1,134 @@
-"""Deciding exactly which candidate lines are similar, in DataFrame operations alone.
+"""Character shingles, and deciding exactly which candidate lines are similar, in DataFrame operations alone."""
 
-``texts`` is always a saved table of ``line_id`` and ``line``.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.joins import look_up
 from levyline.sources.scratch import materialize
 
+# Spark spends far more on a row than on an expression, so shingles come many to a row.
+HASH_COLUMNS = tuple(f"hash_{number}" for number in range(32))
 _PARITY_WORDS = 32
 _TILE_SIDE = 256
+_LINES_PER_TASK = 10_000
 
 
-def shingles(line: str, chars: int) -> Column:
-    """Every run of so many code points in a column's text, repeats included."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}))."), 1)
+def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int) -> DataFrame:
+    """The 64-bit hashes of every run of ``chars`` characters in ``line``, in the ``HASH_COLUMNS`` of several rows.
 
-
-def verify(pairs: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
-    """The saved pairs ``(a, b)`` whose sets of shingles have a Jaccard similarity of at least ``threshold``."""
-    for end, other in ("ab", "ba"):
-        named = texts.selectExpr(f"line_id AS {end}", f"line AS line_{end}")
-        pairs = look_up(pairs, named, end, other, f"octet_length(line_{end})")
-    sets = shingles("line_a", shingle_chars), shingles("line_b", shingle_chars)
-    similarity = F.try_divide(F.size(F.array_intersect(*sets)), F.size(F.array_union(*sets)))
-    measured = materialize(pairs.select("a", "b", similarity.alias("similarity")))
-    return measured.where(F.col("similarity") >= threshold).select("a", "b")
+    Runs are cut from UTF-16, where that takes constant time, so a character beyond U+FFFF counts as two. A
+    line's last hash fills up its last row, and a line shorter than one run is hashed whole.
+    """
+    hashes = [
+        f"xxhash64(substring(units, least(at + {2 * skip}, last), {2 * chars})) AS {name}"
+        for skip, name in enumerate(HASH_COLUMNS)
+    ]
+    return (
+        lines.selectExpr(*key, "nvl(encode(line, 'UTF-16BE'), X'') AS units")
+        .selectExpr("*", f"greatest(length(units) - {2 * chars - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {2 * len(HASH_COLUMNS)})) AS at")
+        .selectExpr(*key, *hashes)
+    )
 
 
-def possible_links(members: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` that share a bucket, lie in different components and are not provably dissimilar.
+class CandidateLines:
+    """A saved table of ``line_id`` and ``line``, and exact tests of their Jaccard similarity.
 
-    ``members`` is a saved table of ``bucket``, ``line_id`` and ``component``. The lines of a bucket's largest
-    component never meet each other. The others meet the bucket in tiles of bounded size, and an exact bound
-    rules out nearly all dissimilar ones before they become a pair: a line's parity bitmap has one bit flipped
-    per shingle, so two bitmaps differ in no more bits than the two sets differ in shingles.
+    Most dissimilar lines are told apart without their text. A line's parity bitmap has one bit flipped per
+    distinct shingle, so two bitmaps differ in no more bits than the two sets differ in shingles.
     """
-    open_members = look_up(members, _open_buckets(members), "bucket", "line_id").where("height IS NOT NULL")
-    open_members = materialize(open_members)
-    bitmaps = materialize(_parity_bitmaps(texts.join(open_members, "line_id", "left_semi"), shingle_chars))
-    described = look_up(open_members, bitmaps, "line_id", "bucket", str(8 * _PARITY_WORDS))
-
-    lot = "xxhash64(line_id)"
-    outsiders = described.where("component != largest").selectExpr(
-        "*", f"pmod({lot}, height) AS y", "explode(sequence(0, width - 1)) AS x"
-    )
-    everyone = described.selectExpr("*", f"pmod({lot}, width) AS x", "explode(sequence(0, height - 1)) AS y")
-    differing = " + ".join(f"bit_count(a.parity_{word} ^ b.parity_{word})" for word in range(_PARITY_WORDS))
-    may_link = (
-        "a.bucket = b.bucket AND a.y = b.y AND a.x = b.x "
-        "AND (b.component = a.largest OR a.component < b.component) "
-        f"AND {differing} <= ceil({(1 - threshold) / (1 + threshold)}D * (a.size + b.size))"
-    )
-    met = outsiders.alias("a").join(everyone.alias("b"), F.expr(may_link))
-    return met.selectExpr("least(a.line_id, b.line_id) AS a", "greatest(a.line_id, b.line_id) AS b").distinct()
+
+    def __init__(self, texts: DataFrame, shingle_chars: int, threshold: float):
+        self._texts, self._chars, self._threshold = texts, shingle_chars, threshold
+        self._bitmaps = materialize(self._parity_bitmaps())
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """Those of the saved pairs ``(a, b)`` whose similarity reaches the threshold."""
+        described = _with_ends(pairs, self._bitmaps, str(8 * _PARITY_WORDS))
+        return self._verify(described.where(self._may_link).selectExpr("a", "b", "one.size + other.size AS sizes"))
+
+    def similar_across_components(self, members: DataFrame) -> DataFrame:
+        """The similar pairs ``(a, b)`` that share a bucket but not a component.
+
+        ``members`` is a saved table of ``bucket``, ``line_id`` and ``component``. The lines of a bucket's
+        largest component never meet each other. The rest meet the bucket in tiles of bounded size, where
+        they become a pair only if their bitmaps allow a link.
+        """
+        unsettled = look_up(members, _open_buckets(members), "bucket", "line_id").where("height IS NOT NULL")
+        described = look_up(materialize(unsettled), self._bitmaps, "line_id", "bucket", str(8 * _PARITY_WORDS))
+        # Without checks for null, the comparison is short enough for the JVM to compile.
+        described, lot = described.fillna(0), "xxhash64(line_id)"
+        outsiders = described.where("component != largest").selectExpr(
+            "*", f"pmod({lot}, height) AS y", "explode(sequence(0, width - 1)) AS x"
+        )
+        everyone = described.selectExpr("*", f"pmod({lot}, width) AS x", "explode(sequence(0, height - 1)) AS y")
+        return self._verify(
+            outsiders.alias("one")
+            .join(everyone.alias("other"), ["bucket", "y", "x"])
+            .where(f"(other.component = one.largest OR one.component < other.component) AND {self._may_link}")
+            .selectExpr(
+                "least(one.line_id, other.line_id) AS a",
+                "greatest(one.line_id, other.line_id) AS b",
+                "one.size + other.size AS sizes",
+            )
+            .distinct()
+        )
+
+    @property
+    def _may_link(self) -> str:
+        differing = " + ".join(f"bit_count(one.parity_{word} ^ other.parity_{word})" for word in range(_PARITY_WORDS))
+        return f"{differing} <= ceil({(1 - self._threshold) / (1 + self._threshold)}D * (one.size + other.size))"
+
+    def _verify(self, pairs: DataFrame) -> DataFrame:
+        """Count each pair's union of shingles, from which the sum of its ``sizes`` gives the intersection."""
+        pairs = materialize(pairs)
+        both = _with_ends(pairs, self._texts, "octet_length(line)").repartition(_tasks(pairs), "a", "b")
+        lines = both.selectExpr(*pairs.columns, "explode(array(one.line, other.line)) AS line")
+        counted = materialize(self._sets(lines, pairs.columns).selectExpr(*pairs.columns, "size(shingles) AS united"))
+        return counted.where(f"(sizes - united) / united >= {self._threshold}D").select("a", "b")
+
+    def _parity_bitmaps(self) -> DataFrame:
+        """Each line's number of distinct shingles as ``size``, and its bitmap as one column per 64 bits."""
+        words = [F.expr(f"bit_or(if(word = {word}, bits, 0)) AS parity_{word}") for word in range(_PARITY_WORDS)]
+        return (
+            self._sets(self._texts.repartition(_tasks(self._texts), "line_id"), ["line_id"])
+            .selectExpr("line_id", "explode(shingles) AS shingle")
+            .groupBy("line_id", F.expr(f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word"))
+            .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
+            .groupBy("line_id")
+            .agg(F.sum("size").alias("size"), *words)
+        )
+
+    def _sets(self, lines: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The distinct ``shingles`` of each key's lines. These are partitioned by the key, so nothing is shuffled."""
+        shingles = f"array_distinct(flatten(collect_list(array({', '.join(HASH_COLUMNS)})))) AS shingles"
+        return shingle_hashes(lines, key, self._chars).groupBy(*key).agg(F.expr(shingles))
+
+
+def _with_ends(pairs: DataFrame, table: DataFrame, payload_bytes: str) -> DataFrame:
+    """Add a table's rows for the lines ``a`` and ``b`` as the structs ``one`` and ``other``."""
+    values = [name for name in table.columns if name != "line_id"]
+    for end, spread, name in (("a", "b", "one"), ("b", "a", "other")):
+        joined = look_up(pairs, table.withColumnRenamed("line_id", end), end, spread, payload_bytes)
+        pairs = joined.select(*pairs.columns, F.struct(*values).alias(name))
+    return pairs
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several components: the ``largest`` one, and the ``height`` and ``width`` in tiles."""
+    tiles = f"ceil((n - inside) / {_TILE_SIDE}) AS height", f"ceil(n / {_TILE_SIDE}) AS width"
     return materialize(
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(F.max_by("component", "count").alias("largest"), F.max("count").alias("inside"), F.sum("count").alias("n"))
         .where("n > inside")
-        .selectExpr("bucket", "largest", f"ceil((n - inside) / {_TILE_SIDE}) AS height", f"ceil(n / {_TILE_SIDE}) AS width")
+        .selectExpr("bucket", "largest", *tiles)
     )
 
 
-def _parity_bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
-    """Each line's number of distinct shingles as ``size``, and its bitmap as one column per 64 bits."""
-    words = [
-        F.expr(f"bit_xor(if(word = {word}, bit, 0)) AS parity_{word}") for word in range(_PARITY_WORDS)
-    ]
-    return (
-        texts.select("line_id", F.explode(F.array_distinct(shingles("line", shingle_chars))).alias("shingle"))
-        .selectExpr("line_id", f"pmod(hash(shingle), {64 * _PARITY_WORDS}) AS place")
-        .selectExpr("line_id", "shiftright(place, 6) AS word", "shiftleft(1L, place & 63) AS bit")
-        .groupBy("line_id")
-        .agg(F.count("*").alias("size"), *words)
-    )
+def _tasks(saved: DataFrame) -> int:
+    """Lines are dealt out by the work that they stand for, which is far more than their bytes suggest."""
+    return max(saved.sparkSession.sparkContext.defaultParallelism, saved.count() // _LINES_PER_TASK)

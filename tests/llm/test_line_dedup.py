@@ -29,7 +29,8 @@ def brute_force(texts):
     sets = [shingles(line) for line in lines]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similarity(sets[a], sets[b]) >= 0.8]
     firsts = {lines[first]: True for first in smallest_reachable(range(len(lines)), links).values()}
-    return ["\n".join(line for line in text.split("\n") if not line.strip() or firsts.pop(line, False)) for text in texts]
+    kept = [[line for line in text.split("\n") if not line.strip() or firsts.pop(line, False)] for text in texts]
+    return ["\n".join(own) for own in kept]
 
 
 @pytest.mark.usefixtures("without_broadcasts")
