@@ -9,7 +9,7 @@ from levyline.operators.conform import with_instants
 from levyline.operators.skew import latest, lookup, present_in
 from levyline.runs import Run
 from levyline.schema import ATTRIBUTES, AUDIT, MEASURES, TAXPAYER_CONTENT, VALIDITY
-from levyline.sources.scratch import materialize
+from levyline.sources.scratch import materialize, reusable
 
 # What counts as a change of a mart row, by where the change comes from.
 _COMPARED = {
@@ -76,9 +76,9 @@ def affected_returns(
     """
     facts, states, one_fact = current(fact_history), current(taxpayers), ["return_key", "version"]
     residents = present_in(states, places, "geo_id", ["taxpayer_id", "version"])
-    owners = materialize(people.select("taxpayer_id").union(residents.select("taxpayer_id")).distinct())
+    owners = reusable(people.select("taxpayer_id").union(residents.select("taxpayer_id")).distinct())
     owned = present_in(facts, owners, "taxpayer_id", one_fact)
-    keys = materialize(returns.select("return_key").union(owned.select("return_key")).distinct())
+    keys = reusable(returns.select("return_key").union(owned.select("return_key")).distinct())
     affected = materialize(present_in(facts, keys, "return_key", one_fact))
     return affected, present_in(states, affected, "taxpayer_id", ["version"])
 

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from levyline.session import in_parallel
 from levyline.sources import filesystem
-from levyline.sources.scratch import materialize
+from levyline.sources.scratch import materialize, reusable
 from levyline.sources.tables import empty_table
 
 # Mistyped years share the two outermost folders, which bounds the number of folders in a table.
@@ -135,9 +136,10 @@ class Change(Snapshot):
             rows = materialize(rows)
             rows = rows.unionByName(self._scan(name, [table.patch]).join(rows, [*key], "left_anti"))
         rows.write.mode("overwrite").parquet(folder)
-        count = self._scan(name, [folder]).count()
-        if count > _MAX_PATCH_ROWS or count > _MAX_PATCH_SHARE * self._scan(name, self.folders(name)).count():
-            return self._fold(name, self._scan(name, [folder]), key)
+        patch = self._scan(name, [folder])
+        count, stored = in_parallel(self.spark, patch.count, self._scan(name, self.folders(name)).count)
+        if count > min(_MAX_PATCH_ROWS, _MAX_PATCH_SHARE * stored):
+            return self._fold(name, patch, key)
         if count:
             self.tables[name] = replace(table, patch=folder, key=[*key])
         return self.read(name)
@@ -165,7 +167,7 @@ class Change(Snapshot):
 
     def _fold(self, name: str, patch: DataFrame, key: Sequence[str]) -> DataFrame:
         # Saved, the keys reach the join straight from a shuffle, which lets Spark split a crowded one.
-        keys = materialize(patch.select(*key).distinct())
+        keys = reusable(patch.select(*key).distinct())
         stored = self._scan(name, self.folders(name))
         if _WHOLE in self.tables[name].folders:
             return self.write(name, patch.unionByName(stored.join(keys, [*key], "left_anti")))
