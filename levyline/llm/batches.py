@@ -4,6 +4,20 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has a preference, let Spark hand texts to Python a few megabytes at a time.
+
+    Its default batches of texts are so large that their buffers, on both sides and outside the JVM's heap,
+    take hundreds of megabytes per executor. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
 def utf8_bytes(texts: pa.Array) -> Iterator[bytes]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm.batches import in_groups, offsets, utf8_bytes
+from levyline.llm.batches import in_groups, keep_batches_small, offsets, utf8_bytes
 from levyline.llm.byte_gru import ByteGru
 from levyline.llm.training import Adam, lot, lowest_lots
 
@@ -72,6 +72,7 @@ def train_language_model(
     Each language has an equal share of that bound, and a row gives one excerpt from a random place.
     Rows without a language or a letter are passed over. Reruns give the same model.
     """
+    keep_batches_small(labelled.sparkSession)
     excerpts: dict[str, list[bytes]] = {}
     for lang, excerpt in _sample(labelled, max_rows, seed).collect():
         excerpts.setdefault(lang, []).append(excerpt.encode())

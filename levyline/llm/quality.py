@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm.batches import in_groups, utf8_bytes
+from levyline.llm.batches import in_groups, keep_batches_small, utf8_bytes
 from levyline.llm.factorization_machine import FactorizationMachine, Features
 from levyline.llm.training import bounded_sample, lowest_lots
 
@@ -79,6 +79,7 @@ def train_quality_model(
         layout = pa.struct({"slots": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
         return pa.array(list(_features(texts, tags, slots)), layout)
 
+    keep_batches_small(docs.sparkSession)
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("(min(label) + max(label)) / 2 AS label"))
     chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_rows)
     described = (

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm.batches import utf8_bytes
+from levyline.llm.batches import keep_batches_small, utf8_bytes
 from levyline.llm.joins import attach, document_key, look_up
 from levyline.llm.union_find import find, union_find
 from levyline.sources.scratch import materialize
@@ -111,6 +111,7 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = 3, tile_side: int
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document`` and ``fingerprint``, and the first document of its component as ``keeper``."""
+    keep_batches_small(docs.sparkSession)
     signed = materialize(docs.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("document").alias("first")))
     roots = union_find(materialize(anchor_links(distinct, max_distance)))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
 
 # Steps of a tokenizer's definition that are known to work word by word.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from levyline.llm.batches import keep_batches_small
 from levyline.llm.text_encoder import text_encoder
 from levyline.llm.token_shards import Shard, bits_for, write_shard
 from levyline.sources import filesystem
@@ -57,6 +58,7 @@ def write_tokens(
             n_documents, n_tokens = write_shard(stream, documents, bits, block_ids)
         yield pa.record_batch({"shard": [shard], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
+    keep_batches_small(spark)
     cores = spark.sparkContext.defaultParallelism
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = cores * math.ceil(text_bytes / shard_text_bytes / cores)
