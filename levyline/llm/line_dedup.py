@@ -68,8 +68,10 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, at its first occurrence, partitioned by the two halves of a 128-bit hash."""
+    # In one projection with the explosion, the key would hash the whole text again for each of its lines.
     return (
-        docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        docs.select(document_key(), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(f"NOT ({_IS_BLANK})")
         .groupBy(F.expr("xxhash64(0, line) AS high"), F.expr("xxhash64(1, line) AS low"))
         .agg(F.expr("min((document, line_no, line)) AS first"))
