@@ -19,7 +19,7 @@ from levyline.llm.similar_lines import HASH_COLUMNS, CandidateLines, shingle_has
 from levyline.llm.union_find import find, union_find
 from levyline.sources.scratch import materialize
 
-_IS_BLANK = r"NOT line RLIKE '\\S'"
+_IS_BLANK = r"trim(LEADING ' \t\u000B\u000C\r' FROM line) = ''"
 
 
 @dataclass(frozen=True)
