@@ -45,11 +45,7 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     lines = materialize(_with_buckets(_distinct_lines(docs), minhash))
     roots = _components(docs, lines, minhash)
-    kept = (
-        lines.join(broadcast_if_small(_later_members(lines, roots)), "line_id", "left_anti")
-        .groupBy("document")
-        .agg(F.collect_list("line_no").alias("kept"))
-    )
+    firsts = lines.join(broadcast_if_small(_later_members(lines, roots)), "line_id", "left_anti")
     blank = f"array_compact(transform(lines, (line, line_no) -> if({_IS_BLANK}, line_no, NULL)))"
     edited = (
         F.col("row")
@@ -58,7 +54,7 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         .withField("n_removed", F.expr("coalesce(array_size(lines) - array_size(staying), 0)"))
     )
     return (
-        attach(docs, materialize(kept), "4 * size(kept)")
+        attach(docs, _by_document(firsts, "line_no", "kept"), "4 * size(kept)")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("staying", F.expr(f"sort_array(coalesce(kept, array()) || {blank})"))
         .select(edited.alias("row"))
@@ -141,8 +137,7 @@ def _with_centres(members: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``line_id`` and ``line`` of both ends of the pairs, saved. All other lines' text is never stored."""
     ends = materialize(pairs.selectExpr("explode(array(a, b)) AS line_id").distinct())
-    wanted = lines.join(broadcast_if_small(ends), "line_id")
-    places = materialize(wanted.groupBy("document").agg(F.expr("collect_list((line_id, line_no)) AS places")))
+    places = _by_document(lines.join(broadcast_if_small(ends), "line_id"), "(line_id, line_no)", "places")
     return materialize(
         docs.select(document_key(), "text")
         .join(broadcast_if_small(places, "32 * size(places)"), "document")
@@ -153,6 +148,13 @@ def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _by_document(lines: DataFrame, value: str, name: str) -> DataFrame:
+    """Each ``document`` with the array ``name`` of an SQL ``value`` of its lines, saved."""
+    # Collecting sorts by the key, and a leading number settles nearly every comparison.
+    grouped = lines.groupBy("document.text_hash", "document").agg(F.expr(f"collect_list({value}) AS {name}"))
+    return materialize(grouped.select("document", name))
+
+
 def _later_members(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """The saved ``line_id`` of every linked line that is not the first of its component."""
     linked = roots.toDF("line_id", "root").union(roots.selectExpr("root AS line_id", "root").distinct())
