@@ -10,6 +10,7 @@ from levyline.sources.scratch import materialize
 
 # Spark spends far more on a row than on an expression, so shingles come many to a row.
 HASH_COLUMNS = tuple(f"hash_{number}" for number in range(32))
+_FLIPS_PER_ROW = 8
 _PARITY_WORDS = 32
 _TILE_SIDE = 256
 _LINES_PER_TASK = 10_000
@@ -91,14 +92,22 @@ class CandidateLines:
 
     def _parity_bitmaps(self) -> DataFrame:
         """Each line's number of distinct shingles as ``size``, and its bitmap as one column per 64 bits."""
-        words = [F.expr(f"bit_or(if(word = {word}, bits, 0)) AS parity_{word}") for word in range(_PARITY_WORDS)]
+        slots = range(_FLIPS_PER_ROW)
+        flips = []
+        for slot in slots:
+            shingle = f"get(shingles, at + {slot})"
+            flips.append(f"nvl(shiftright({shingle}, 6) & {_PARITY_WORDS - 1}, -1) AS word_{slot}")
+            flips.append(f"nvl(shiftleft(1L, int({shingle} & 63)), 0) AS bit_{slot}")
+        words = []
+        for word in range(_PARITY_WORDS):
+            flipped = " ^ ".join(f"if(word_{slot} = {word}, bit_{slot}, 0)" for slot in slots)
+            words.append(F.expr(f"bit_xor({flipped}) AS parity_{word}"))
         return (
             self._sets(self._texts.repartition(_tasks(self._texts), "line_id"), ["line_id"])
-            .selectExpr("line_id", "explode(shingles) AS shingle")
-            .groupBy("line_id", F.expr(f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word"))
-            .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
-            .groupBy("line_id")
-            .agg(F.sum("size").alias("size"), *words)
+            .selectExpr("*", f"explode(sequence(0, size(shingles) - 1, {_FLIPS_PER_ROW})) AS at")
+            .selectExpr("line_id", "bigint(size(shingles)) AS size", *flips)
+            .groupBy("line_id", "size")
+            .agg(*words)
         )
 
     def _sets(self, lines: DataFrame, key: Sequence[str]) -> DataFrame:
