@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.joins import attach, broadcast_if_small, document_key, look_up
-from levyline.llm.similar_lines import HASH_COLUMNS, CandidateLines, shingle_hashes
+from levyline.llm.signatures import min_hashes
+from levyline.llm.similar_lines import CandidateLines
 from levyline.llm.union_find import find, union_find
 from levyline.sources.scratch import materialize
 
@@ -78,25 +79,15 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _with_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """Each distinct line's place, a new ``line_id`` and its ``buckets``, one per band.
 
-    A shingle's hash is permuted by XOR with evenly spaced masks. A band takes masks that lie far apart, so
-    that they pick different shingles.
+    A band takes minima at points that lie far apart, so that they pick different shingles.
     """
     count, key = minhash.bands * minhash.rows_per_band, lines.drop("line").columns
-    minima = []
-    for number in range(count):
-        permuted = ", ".join(f"{name} ^ {number * 2**64 // count - 2**63}L" for name in HASH_COLUMNS)
-        minima.append(F.expr(f"min(least({permuted})) AS min_{number}"))
     bands = [[f"min_{number}" for number in range(band, count, minhash.bands)] for band in range(minhash.bands)]
-    return (
-        shingle_hashes(lines, key, minhash.shingle_chars)
-        .groupBy(*key)
-        .agg(*minima)
-        .select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.struct("unnamed", "doc_id", "text_hash").alias("document"),
-            "line_no",
-            F.array(*(F.xxhash64(*band) for band in bands)).alias("buckets"),
-        )
+    return min_hashes(lines, key, minhash.shingle_chars, count).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.struct("unnamed", "doc_id", "text_hash").alias("document"),
+        "line_no",
+        F.array(*(F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands))).alias("buckets"),
     )
 
 

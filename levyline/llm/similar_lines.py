@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from levyline.llm.joins import look_up
 from levyline.sources.scratch import materialize
 
-# Spark spends far more on a row than on an expression, so shingles come many to a row.
-HASH_COLUMNS = tuple(f"hash_{number}" for number in range(32))
+# Spark spends far more on a row than on an expression, so shingles come many to a row. With more than
+# these, the code generated for a signature would be too long for the JVM to compile.
+HASH_COLUMNS = tuple(f"hash_{number}" for number in range(24))
 _FLIPS_PER_ROW = 8
 _PARITY_WORDS = 32
 _TILE_SIDE = 256
 _LINES_PER_TASK = 10_000
 
 
-def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int) -> DataFrame:
-    """The 64-bit hashes of every run of ``chars`` characters in ``line``, in the ``HASH_COLUMNS`` of several rows.
+def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int, function: str = "xxhash64") -> DataFrame:
+    """The hashes of every run of ``chars`` characters in ``line``, in the ``HASH_COLUMNS`` of several rows.
 
     Runs are cut from UTF-16, where that takes constant time, so a character beyond U+FFFF counts as two. A
     line's last hash fills up its last row, and a line shorter than one run is hashed whole.
     """
     hashes = [
-        f"xxhash64(substring(units, least(at + {2 * skip}, last), {2 * chars})) AS {name}"
+        f"{function}(substring(units, least(at + {2 * skip}, last), {2 * chars})) AS {name}"
         for skip, name in enumerate(HASH_COLUMNS)
     ]
     return (
