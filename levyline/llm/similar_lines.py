@@ -113,8 +113,9 @@ class CandidateLines:
 
     def _sets(self, lines: DataFrame, key: Sequence[str]) -> DataFrame:
         """The distinct ``shingles`` of each key's lines. These are partitioned by the key, so nothing is shuffled."""
-        shingles = f"array_distinct(flatten(collect_list(array({', '.join(HASH_COLUMNS)})))) AS shingles"
-        return shingle_hashes(lines, key, self._chars).groupBy(*key).agg(F.expr(shingles))
+        # Built inside the aggregate, the arrays would be interpreted and every hash boxed.
+        hashes = shingle_hashes(lines, key, self._chars).select(*key, F.array(*HASH_COLUMNS).alias("hashes"))
+        return hashes.groupBy(*key).agg(F.expr("array_distinct(flatten(collect_list(hashes))) AS shingles"))
 
 
 def _with_ends(pairs: DataFrame, table: DataFrame, payload_bytes: str) -> DataFrame:
