@@ -71,8 +71,8 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(f"NOT ({_IS_BLANK})")
         .groupBy(F.expr("xxhash64(0, line) AS high"), F.expr("xxhash64(1, line) AS low"))
-        .agg(F.expr("min((document, line_no, line)) AS first"))
-        .select("high", "low", "first.document.*", "first.line_no", "first.line")
+        .agg(F.expr("min((document, line_no)) AS first"), F.any_value("line").alias("line"))
+        .select("high", "low", "first.document.*", "first.line_no", "line")
     )
 
 
