@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from levyline.sources import filesystem
 from levyline.sources.sizes import is_small
 
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,14 +49,14 @@ def scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     Unlike a row-wise checkpoint, Parquet lets later passes read single columns, and it gives the
-    optimizer the true size.
+    optimizer the true size. Turn ``compress`` off for a table of hashes, which nothing makes smaller.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**({} if compress else _UNCOMPRESSED)).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
