@@ -44,7 +44,7 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     null. Rows that repeat both id and text are one document, and get the same result. The counts ``n_lines``
     and ``n_removed`` are added, or replace columns of those names.
     """
-    lines = materialize(_with_buckets(_distinct_lines(docs), minhash))
+    lines = materialize(_with_buckets(_distinct_lines(docs), minhash), compress=False)
     roots = _components(docs, lines, minhash)
     firsts = lines.join(broadcast_if_small(_later_members(lines, roots)), "line_id", "left_anti")
     blank = f"array_compact(transform(lines, (line, line_no) -> if({_IS_BLANK}, line_no, NULL)))"
@@ -77,7 +77,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each distinct line's place, a new ``line_id`` and its ``buckets``, one per band.
+    """Each distinct line's place, a new ``line_id`` and one column per band: ``bucket_0``, ``bucket_1``, …
 
     A band takes minima at points that lie far apart, so that they pick different shingles.
     """
@@ -87,7 +87,7 @@ def _with_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
         F.monotonically_increasing_id().alias("line_id"),
         F.struct("unnamed", "doc_id", "text_hash").alias("document"),
         "line_no",
-        F.array(*(F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands))).alias("buckets"),
+        *(F.xxhash64(F.lit(number), *band).alias(f"bucket_{number}") for number, band in enumerate(bands)),
     )
 
 
@@ -103,7 +103,8 @@ def _components(docs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFram
 
 def _shared_buckets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs ``(a, b)`` that have a bucket to themselves, and ``(bucket, line_id)`` for all larger buckets."""
-    members = lines.selectExpr("explode(buckets) AS bucket", "line_id")
+    buckets = [name for name in lines.columns if name.startswith("bucket_")]
+    members = lines.select(F.explode(F.array(*buckets)).alias("bucket"), "line_id")
     shared = materialize(
         members.groupBy("bucket")
         .agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count("*").alias("crowd"))
