@@ -20,7 +20,8 @@ from levyline.llm.similar_lines import CandidateLines
 from levyline.llm.union_find import find, union_find
 from levyline.sources.scratch import materialize
 
-_IS_BLANK = r"trim(LEADING ' \t\u000B\u000C\r' FROM line) = ''"
+# The comparison spares nearly every line the trimming.
+_IS_BLANK = r"line < '!' AND trim(LEADING ' \t\u000B\u000C\r' FROM line) = ''"
 
 
 @dataclass(frozen=True)
