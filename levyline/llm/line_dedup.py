@@ -142,9 +142,14 @@ def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _by_document(lines: DataFrame, value: str, name: str) -> DataFrame:
-    """Each ``document`` with the array ``name`` of an SQL ``value`` of its lines, saved."""
+    """Each ``document`` with the array ``name`` of an SQL ``value`` of its distinct lines, saved.
+
+    These lie scattered over the partitions, so collecting before the shuffle would merge next to none. Of
+    any number of copies only the first has such lines, so no key is crowded.
+    """
+    gathered = lines.selectExpr("document.text_hash", "document", f"{value} AS value").repartition("text_hash")
     # Collecting sorts by the key, and a leading number settles nearly every comparison.
-    grouped = lines.groupBy("document.text_hash", "document").agg(F.expr(f"collect_list({value}) AS {name}"))
+    grouped = gathered.groupBy("text_hash", "document").agg(F.collect_list("value").alias(name))
     return materialize(grouped.select("document", name))
 
 
