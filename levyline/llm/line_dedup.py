@@ -78,10 +78,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each distinct line's place, a new ``line_id`` and one column per band: ``bucket_0``, ``bucket_1``, …
-
-    A band takes minima at points that lie far apart, so that they pick different shingles.
-    """
+    """Each distinct line's place, a new ``line_id`` and one column per band: ``bucket_0``, ``bucket_1``, …"""
     count, key = minhash.bands * minhash.rows_per_band, lines.drop("line").columns
     bands = [[f"min_{number}" for number in range(band, count, minhash.bands)] for band in range(minhash.bands)]
     return min_hashes(lines, key, minhash.shingle_chars, count).select(

@@ -1,11 +1,11 @@
 """MinHash signatures from one hash per shingle, in DataFrame operations alone.
 
-The hashes lie on a ring. Rotating the ring permutes them, and the minimum under a rotation is the first hash
-at or after some point. So one sort of a row's hashes serves all permutations: a point's minimum stands
-right after the hashes that lie before the point, and those are counted for 64 points at once, a bit each.
+Multiplying by an odd number permutes the 32-bit hashes. Every minimum has its own random multiplier, so
+which shingle wins one says nothing about the others. Banding relies on that: under related permutations,
+one differing shingle of a small set can win a minimum in every band, and the pair then shares no bucket.
 """
 
-import math
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,48 +13,15 @@ from pyspark.sql import functions as F
 
 from levyline.llm.similar_lines import HASH_COLUMNS, shingle_hashes
 
-_POINT_BITS = 6
-_POINTS = 1 << _POINT_BITS
-_RANKS = range(1, len(HASH_COLUMNS) + 1)
-_DIGITS = range(len(HASH_COLUMNS).bit_length())
-
 
 def min_hashes(lines: DataFrame, key: Sequence[str], shingle_chars: int, count: int) -> DataFrame:
-    """For each key's ``line``, the 32-bit minima ``min_0``, ``min_1``, … at ``count`` evenly spread points.
-
-    More than 64 minima take further rings, on which the hashes are hashed again.
-    """
-    rings = range(math.ceil(count / _POINTS))
-    points = [divmod(number * len(rings) * _POINTS // count, _POINTS) for number in range(count)]
-    kept = [*key, *(f"ring_{ring}" for ring in rings)]
-    return (
-        shingle_hashes(lines, key, shingle_chars, "hash")
-        .selectExpr(*key, *map(_sorted_hashes, rings))
-        .selectExpr(*kept, *(_later_points(ring, rank) for ring in rings for rank in _RANKS))
-        .selectExpr(*kept, *(_digit_of_counts(ring, digit) for ring in rings for digit in _DIGITS))
-        .groupBy(*key)
-        .agg(*(F.expr(f"{_first_from(*point)} AS min_{number}") for number, point in enumerate(points)))
-    )
-
-
-def _sorted_hashes(ring: int) -> str:
-    placed = (f"hash({ring}, {name})" if ring else name for name in HASH_COLUMNS)
-    return f"sort_array(array({', '.join(placed)})) AS ring_{ring}"
-
-
-def _later_points(ring: int, rank: int) -> str:
-    """A bit for each point after the row's hash of this rank. The ring begins with the negative hashes."""
-    arc = f"shiftrightunsigned(nvl(get(ring_{ring}, {rank - 1}), 0), {32 - _POINT_BITS}) ^ {_POINTS // 2}"
-    return f"shiftleft(-2L, {arc}) AS later_{ring}_{rank}"
-
-
-def _digit_of_counts(ring: int, digit: int) -> str:
-    """One binary digit of each point's count of earlier hashes. It flips with every ``2 ** digit``-th of them."""
-    flips = (f"later_{ring}_{rank}" for rank in _RANKS if rank % 2**digit == 0)
-    return f"{' ^ '.join(flips)} AS digit_{ring}_{digit}"
+    """For each key's ``line``, the 32-bit minima ``min_0``, ``min_1``, … under ``count`` independent permutations."""
+    minima = (F.expr(f"{_minimum(number)} AS min_{number}") for number in range(count))
+    return shingle_hashes(lines, key, shingle_chars, "hash").groupBy(*key).agg(*minima)
 
 
-def _first_from(ring: int, point: int) -> str:
-    """The aggregate of the first hash at or after a point, which wraps around to the ring's smallest."""
-    earlier = " | ".join(f"shiftleft(shiftright(digit_{ring}_{digit}, {point}) & 1, {digit})" for digit in _DIGITS)
-    return f"nvl(min(get(ring_{ring}, int({earlier}))), min(ring_{ring}[0]))"
+def _minimum(number: int) -> str:
+    """The aggregate of the smallest permuted hash. A signed hash times its multiplier never overflows 64 bits."""
+    multiplier = random.Random(number).getrandbits(32) | 1
+    permuted = (f"({name} * {multiplier}L) & {2**32 - 1}L" for name in HASH_COLUMNS)
+    return f"min(least({', '.join(permuted)}))"

@@ -1,7 +1,8 @@
 """Line deduplication against comparing all pairs of lines. The texts in here are made up."""
 
 import random
-from itertools import combinations
+from itertools import batched, combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -63,6 +64,22 @@ def test_pairs_just_above_the_threshold_are_found_and_those_below_are_kept(spark
     assert {count for exact, count in outcomes if exact < 0.8} == {0}
 
 
+def test_pairs_at_the_threshold_are_found_however_few_their_shingles(spark):
+    draw, each = random.Random(3), 2000
+
+    def random_lines(length):
+        return ["".join(draw.choices(ascii_lowercase, k=length)) for _ in range(each)]
+
+    kinds = {n: [(line, line[: n - (n - 7) // 5]) for line in random_lines(n)] for n in (12, 17, 27, 37, 57)}
+    kinds["long but repetitive"] = [(unit * 30, unit * 30 + "XY") for unit in random_lines(8)]
+    pairs = sum(kinds.values(), [])
+    assert {similarity(*map(shingles, pair)) for pair in pairs} == {0.8}
+    result = line_dedup.drop_duplicate_lines(documents(spark, ["\n".join(pair) for pair in pairs]))
+    removed = batched((count for _, count in tuples_of(result, "doc_id", "n_removed")), each)
+    missed = {kind: counts.count(0) for kind, counts in zip(kinds, removed, strict=True)}
+    assert max(missed.values()) < 0.01 * each, missed
+
+
 def test_odd_rows_keep_their_columns_and_only_the_later_copy_loses_a_line(spark):
     docs = odd_documents(spark)
     result = line_dedup.drop_duplicate_lines(docs)

@@ -1,6 +1,6 @@
 """MinHash signatures against minima taken one permutation at a time. The texts in here are made up."""
 
-import math
+import random
 import re
 
 import pytest
@@ -21,15 +21,15 @@ def brute_force(spark, count):
         for start in range(max(len(line) - 7, 1))
     ]
     table = spark.createDataFrame(shingles, "line_id int, shingle binary")
-    hashed = table.selectExpr("line_id", "hash(shingle)", "hash(1, hash(shingle))").collect()
-    points = [divmod(number * math.ceil(count / 64) * 64 // count, 64) for number in range(count)]
+    hashed = table.selectExpr("line_id", "hash(shingle)").collect()
+    multipliers = [random.Random(number).getrandbits(32) | 1 for number in range(count)]
     for number in range(len(LINES)):
-        rings = list(zip(*(hashes for line_id, *hashes in hashed if line_id == number), strict=True))
-        yield number, *(min(rings[ring], key=lambda h: (h + 2**31 - (point << 26)) % 2**32) for ring, point in points)
+        hashes = [value for line_id, value in hashed if line_id == number]
+        yield number, *(min(value * multiplier % 2**32 for value in hashes) for multiplier in multipliers)
 
 
 @pytest.mark.parametrize("count", [1, 48, 64, 80])
-def test_each_minimum_is_that_of_a_rotation_of_all_hashes(spark, count):
+def test_each_minimum_is_that_of_a_permutation_of_all_hashes(spark, count):
     lines = spark.createDataFrame(list(enumerate(LINES)), "line_id int, line string")
     assert sorted(tuples_of(min_hashes(lines, ["line_id"], 8, count))) == list(brute_force(spark, count))
 
