@@ -1,5 +1,6 @@
 """Test input for the corpus operators. All words and texts in here are made up."""
 
+import math
 import os
 import random
 from pathlib import Path
@@ -47,6 +48,14 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return table(spark, LAYOUT, ODD_DOCUMENTS).selectExpr("*", *(f"'own' AS `{name}`" for name in CLASHING))
 
 
+def odd_embeddings(spark: SparkSession, usable: list[tuple]) -> DataFrame:
+    """Rows of id, embedding and label, among others that no operator can use, with clashing extra columns."""
+    unusable = [None, *([1.0, odd] for odd in (None, math.nan, math.inf, -math.inf))]
+    rows = [*usable, *((1000 * number, embedding, 0) for number, embedding in enumerate(unusable, 1))]
+    clashing = (f"'own' AS {name}" for name in ("vector", "block", "task", "rank", "score", "whitened", "node"))
+    return table(spark, "vec_id bigint, embedding array<float>, label int", rows).selectExpr("*", *clashing)
+
+
 def generated(name: str, scale: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{data_folder(scale)}/{name}.parquet").to_pylist()
 
