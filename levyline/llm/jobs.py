@@ -5,9 +5,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.llm import decontamination, language_id, line_dedup, mixing, pivot_search, quality, simhash, token_output
+from levyline.llm import (
+    decontamination,
+    hard_negatives,
+    language_id,
+    line_dedup,
+    mixing,
+    neighbour_index,
+    pivot_search,
+    quality,
+    simhash,
+    token_output,
+    whitening,
+)
 from levyline.llm.training import is_held_out
-from levyline.sources.scratch import new_folder
+from levyline.sources.scratch import materialize, new_folder
 from levyline.sources.sizes import fill_cores
 from levyline.sources.tables import table_path
 
@@ -70,6 +82,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_search.search(pivot_search.build_pivot_table(vectors), vectors.where("vec_id % 100 = 0"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's ``whitened`` coordinate on each of the 32 leading principal components.
+
+    Beside it are the number ``n`` of vectors, the row's exact ``deviation`` from their mean (null if it exceeds
+    a bigint), the share of variance ``explained`` by the component, and the ``identity_error`` of the result.
+    """
+    rows = whitening.integer_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), 64, offset=1_000_000)
+    model = whitening.fit(rows, max_components=32)
+    whitened = materialize(rows.select("vec_id", model.apply(F.col("vector")).alias("new")).select("vec_id", "new.*"))
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened)").select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint"),
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Five hard negatives for each of five positives, for each labelled embedding whose id is a multiple of 100."""
+    rows = hard_negatives.labelled_vectors(embeddings, scale=256)
+    return hard_negatives.mine(rows.where("vec_id % 100 = 0"), rows)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings found by cosine for each whose id is a multiple of 50, and the ``recall``."""
+    rows = neighbour_index.directed_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    index, queries = neighbour_index.build_index(rows), rows.where("vec_id % 50 = 0")
+    found = materialize(neighbour_index.search(index, queries, k=5))
+    return found.withColumn("recall", F.lit(neighbour_index.measure_recall(index, queries, found, k=5)))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     classes = simhash.near_duplicate_classes(read_corpus_table(spark, data_dir))
