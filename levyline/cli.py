@@ -12,6 +12,7 @@ from levyline.sources.exports import export_tables
 from levyline.streaming.loads import watch_folder
 from levyline.warehouse.layout import Warehouse
 from levyline.warehouse.load import rebuild_from_raw_zone, run_load
+from levyline.warehouse.status import superseded_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             watcher = watch_folder(spark, settings, options.allow_backfill)
             watcher.trigger(processingTime=options.every).start().awaitTermination()
         case "superseded":
-            print(*Warehouse(spark, settings).store.superseded_folders(), sep="\n")
+            print(*superseded_folders(Warehouse(spark, settings).store), sep="\n")
         case "job":
             result = catalog.jobs()[options.name](spark, options.data_dir)
             if options.save:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from levyline.functions import times
 from levyline.operators.conform import with_instants
-from levyline.operators.skew import key_hash_sql, latest, lookup, split_by_presence
-from levyline.operators.windows import next_value, row_number, with_window
+from levyline.operators.skew import absent_from, key_hash_sql, latest, lookup, present_in
+from levyline.operators.windows import WindowFunction, next_value, row_number, sum_all, with_window
 from levyline.runs import BATCH_PREFIX, Run
 from levyline.schema import (
     ATTRIBUTES,
@@ -17,8 +17,12 @@ from levyline.schema import (
     FACT_CONTENT,
     TAXPAYER_COLUMNS,
     TAXPAYER_CONTENT,
+    VALIDITY,
 )
-from levyline.sources.scratch import reusable
+from levyline.sources.scratch import measured, reusable
+from levyline.sources.sizes import dwarfs, is_small
+
+_BY_UPDATE_TIME = ("filing_date", "updated_at", "_incoming", "_place")
 
 
 def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
@@ -41,8 +45,21 @@ def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFra
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
-    """The whole fact history after ``revise_facts``. Returns that are not in the batch pass through untouched."""
-    touched, untouched = split_by_presence(stored, incoming, ["return_key"], spread=["version"])
+    """The whole fact history after ``revise_facts``. Returns that are not in the batch pass through untouched.
+
+    A small batch picks out its returns by a join. For a large one, that join would shuffle the whole history, so
+    the history rather goes through the merge's own two shuffles, and the version window tells what is touched.
+    """
+    if not (is_small(incoming) or dwarfs(stored, incoming)):
+        contents = _distinct_filings(stored, incoming, run)
+        filings, count, has_repeats = measured(contents, "count(*)", "bool_or(_stored_versions > 1)")
+        # Only a damaged history has a content twice. If untouched, it must keep both, which needs the join.
+        if not has_repeats:
+            arrivals = sum_all("int(_incoming)")
+            merged = with_validity(filings, "return_key", _BY_UPDATE_TIME, _filing_start(), count, _arrivals=arrivals)
+            as_stored = {name: F.expr(f"if(_arrivals = 0, _stored.{name}, {name})") for name in VALIDITY}
+            return _stamp_retired(merged.withColumns(as_stored), run).selectExpr(*FACT_COLUMNS)
+    touched, untouched = (pick(stored, incoming, ["return_key"]) for pick in (present_in, absent_from))
     return revise_facts(touched, incoming, run).unionByName(untouched)
 
 
@@ -53,10 +70,8 @@ def revise_facts(touched: DataFrame, incoming: DataFrame, run: Run, by_update_ti
     takes its place by date and renumbers those after it. Filings of one day go by ``updated_at`` if
     ``by_update_time``, and then stored ones by version ahead of incoming ones by ``return_id``.
     """
-    incoming = incoming.withColumn("_place", F.col("return_id"))
-    filings = _distinct_contents(touched, incoming, FACT_CONTENT, run, carried=["return_id"])
-    order = ["filing_date", *(["updated_at"] if by_update_time else []), "_incoming", "_place"]
-    merged = with_validity(filings, "return_key", order, times.midnight_utc("filing_date"))
+    order = [name for name in _BY_UPDATE_TIME if by_update_time or name != "updated_at"]
+    merged = with_validity(reusable(_distinct_filings(touched, incoming, run)), "return_key", order, _filing_start())
     return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS)
 
 
@@ -80,7 +95,7 @@ def revise_streamed_facts(touched: DataFrame, incoming: DataFrame, run: Run) ->
         .selectExpr(*FACT_CONTENT, "_last.*", "_created.*", "_seen.*", "_was_current")
     )
     order = ["filing_date", "_streamed", "_place"]
-    merged = with_validity(reusable(filings), "return_key", order, times.midnight_utc("filing_date"))
+    merged = with_validity(reusable(filings), "return_key", order, _filing_start())
     return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS)
 
 
@@ -91,7 +106,7 @@ def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFra
     nothing. ``append_taxpayers`` keeps the past fixed instead.
     """
     incoming = incoming.withColumnRenamed("first_record_id", "_place")
-    states = _distinct_contents(stored, incoming, TAXPAYER_CONTENT, run)
+    states = reusable(_distinct_contents(stored, incoming, TAXPAYER_CONTENT, run))
     order = ["updated_at", "_incoming", "_place"]
     merged = with_validity(states, "taxpayer_id", order, F.col("updated_at"))
     return _stamp_retired(merged, run).selectExpr(*TAXPAYER_COLUMNS)
@@ -152,14 +167,18 @@ def append_taxpayers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return versions.selectExpr(*TAXPAYER_COLUMNS).unionByName(past)
 
 
-def with_validity(rows: DataFrame, key: str, order: Sequence[str], start: Column) -> DataFrame:
-    """Number each key's rows as versions, each in force until the next starts."""
+def with_validity(
+    rows: DataFrame, key: str, order: Sequence[str], start: Column, count: int | None = None, **others: WindowFunction
+) -> DataFrame:
+    """Number each key's rows as versions, each in force until the next starts. The rest is as for ``with_window``."""
     versions = with_window(
         rows.withColumn("effective_start", start),
         [key],
         order,
+        count,
         version=row_number(),
         effective_end=next_value("effective_start"),
+        **others,
     )
     return versions.withColumns(
         {
@@ -169,6 +188,15 @@ def with_validity(rows: DataFrame, key: str, order: Sequence[str], start: Column
     )
 
 
+def _filing_start() -> Column:
+    return times.midnight_utc("filing_date")
+
+
+def _distinct_filings(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
+    placed = incoming.withColumn("_place", F.col("return_id"))
+    return _distinct_contents(stored, placed, FACT_CONTENT, run, carried=["return_id"])
+
+
 def _distinct_contents(
     stored: DataFrame,
     incoming: DataFrame,
@@ -179,12 +207,13 @@ def _distinct_contents(
     """The last row of each content, with stored rows by version ahead of incoming ones by ``_place``.
 
     An incoming row inherits the creation fields of its content's first stored version. This is an
-    aggregation, so any number of copies collapse before the shuffle.
+    aggregation, so any number of copies collapse before the shuffle. A content has so many
+    ``_stored_versions``, and ``_stored`` holds the validity of the first.
     """
     details = ["_incoming", "_place", *carried, *AUDIT]
-    old = stored.selectExpr("*", "false AS _incoming", "version AS _place")
-    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming", "false AS is_current")
-    lined_up = [*content, "is_current", f"struct({', '.join(details)}) AS _row"]
+    old = stored.selectExpr("*", "false AS _incoming", "version AS _place", f"({', '.join(VALIDITY)}) AS _stored")
+    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming", "NULL AS _stored")
+    lined_up = [*content, "_stored", f"struct({', '.join(details)}) AS _row"]
     grouped = (
         old.selectExpr(*lined_up)
         .union(new.selectExpr(*lined_up))
@@ -192,17 +221,19 @@ def _distinct_contents(
         .agg(
             F.expr("min(_row) AS _first"),
             F.expr("max(_row) AS _last"),
-            F.expr("bool_or(is_current) AS _was_current"),
+            F.expr("bool_or(_stored.is_current) AS _was_current"),
+            F.expr("min(_stored) AS _stored"),
+            F.expr("count(_stored) AS _stored_versions"),
         )
     )
     inherited = ("created_run_id", "created_at")
-    return reusable(
-        grouped.selectExpr(
-            *content,
-            "_was_current",
-            *(f"_last.{name}" for name in details if name not in inherited),
-            *(f"if(_last._incoming, _first.{name}, _last.{name}) AS {name}" for name in inherited),
-        )
+    return grouped.selectExpr(
+        *content,
+        "_was_current",
+        "_stored",
+        "_stored_versions",
+        *(f"_last.{name}" for name in details if name not in inherited),
+        *(f"if(_last._incoming, _first.{name}, _last.{name}) AS {name}" for name in inherited),
     )
 
 

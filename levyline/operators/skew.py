@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.sources.scratch import reusable
 from levyline.sources.sizes import is_small, will_broadcast
 
 MIN_BLOCK_ROWS_SETTING = "spark.levyline.minBlockRows"
@@ -29,18 +28,18 @@ class BlockSample:
     per_block: int
 
 
-def block_sample(rows: DataFrame, columns: Sequence[str]) -> BlockSample | None:
+def block_sample(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> BlockSample | None:
     """Sample some columns to find crowded keys; ``None`` if there are too few rows for any.
 
     The sample's size follows the number of tasks, not the data. It only decides how work is split,
-    and never what the result is.
+    and never what the result is. If the ``count`` of rows is known, it spares a job.
     """
     if is_small(rows):
         return None
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = _BLOCKS_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
-    count = rows.count()
+    count = rows.count() if count is None else count
     smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
     block_rows = max(count // blocks, smallest)
     if count <= block_rows:
@@ -83,20 +82,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread:
     return salted.join(replicated, [*key, "_salt"], "left").drop("_salt")
 
 
-def split_by_presence(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], spread: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key occurs in ``others``, and the rest, from one join."""
-    marked = reusable(_mark_present(rows, others, key, spread))
-    return (
-        marked.where("_present").selectExpr(*rows.columns),
-        marked.where("_present IS NULL").selectExpr(*rows.columns),
-    )
+def present_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only the rows whose key occurs in ``others``. Nulls match each other."""
+    return _by_presence(rows, others, key, "left_semi")
 
 
-def present_in(rows: DataFrame, others: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
-    """Only the rows whose key occurs in ``others``."""
-    return _mark_present(rows, others, [key], spread).where("_present").selectExpr(*rows.columns)
+def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that ``present_in`` leaves out."""
+    return _by_presence(rows, others, key, "left_anti")
 
 
 def prefilter(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -122,8 +115,10 @@ def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return top(rows, key, descending, 1, "_rank").drop("_rank")
 
 
-def _mark_present(rows: DataFrame, others: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    return lookup(rows, others.selectExpr(*key).distinct().withColumn("_present", F.lit(True)), key, spread)
+def _by_presence(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Unless Spark broadcasts the keys, a null-safe join shuffles both sides, so Spark itself splits a crowded one."""
+    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key)).distinct()
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key)), how)
 
 
 def _salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:

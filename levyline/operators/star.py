@@ -13,6 +13,7 @@ from levyline.functions import keys
 from levyline.functions.geography import region
 from levyline.operators.windows import row_number, with_window
 from levyline.schema import ATTRIBUTES, FACT_CONTENT, MEASURES, TAXPAYER_CONTENT
+from levyline.sources.scratch import measured
 
 FILING_FIELDS = ("nric", "assessment_year", "filing_date", *MEASURES)
 STAR_FIELDS = (*FILING_FIELDS, *ATTRIBUTES)
@@ -41,7 +42,8 @@ def with_fact_keys(valid: DataFrame) -> DataFrame:
 
 def facts(valid: DataFrame, order: str = "record_id") -> DataFrame:
     """One fact per return, numbered from 1 in input order, with keys in place of the national id."""
-    numbered = with_window(valid.selectExpr(order, *FILING_FIELDS), [], [order], return_id=row_number())
+    filings, count = measured(valid.selectExpr(order, *FILING_FIELDS), "count(*)")
+    numbered = with_window(filings, [], [order], count, return_id=row_number())
     return with_fact_keys(numbered).selectExpr("return_id", *FACT_CONTENT)
 
 

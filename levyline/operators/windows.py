@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.operators.skew import BlockSample, block_sample, has_hash_sql, key_hash_sql
+from levyline.sources.sizes import is_small
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -93,19 +94,16 @@ def _neighbour(value: str, shift: str, edge: str) -> WindowFunction:
 
 
 def with_window(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: WindowFunction
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int | None = None, /, **columns: WindowFunction
 ) -> DataFrame:
     """Add window columns over each key's rows, ascending by ``order``. No key means all rows.
 
-    ``order`` must be unique within a key. Large input is read more than once (counted, sampled and
-    summarized by a few columns), so pass anything costly through ``reusable`` first.
+    ``order`` must be unique within a key. Large input is read more than once (counted unless its ``count``
+    is given, then sampled and summarized by a few columns), so pass anything costly through ``reusable`` first.
     """
-    cuts = _find_cuts(rows, key, order)
+    cuts = _find_cuts(rows, key, order, count)
     if cuts is None:
-        window = _window(key, order)
-        return rows.withColumns(
-            {name: F.expr(part.local.format(window=window)) for name, part in columns.items()}
-        )
+        return _with_plain_window(rows, _window(key, order), columns)
 
     window = _window([*key, "_block"], order)
     local = cuts.number_blocks(rows).withColumns(
@@ -122,6 +120,17 @@ def with_window(
     return joined.withColumns(results).selectExpr(*dict.fromkeys([*rows.columns, *columns]))
 
 
+def with_summary_window(summaries: DataFrame, order: Sequence[str], **columns: WindowFunction) -> DataFrame:
+    """``with_window`` over all of a table whose rows each stand for many. While it is small, one task may take it."""
+    if is_small(summaries):
+        return _with_plain_window(summaries, _window([], order), columns)
+    return with_window(summaries, [], order, **columns)
+
+
+def _with_plain_window(rows: DataFrame, window: str, columns: dict[str, WindowFunction]) -> DataFrame:
+    return rows.withColumns({name: F.expr(part.local.format(window=window)) for name, part in columns.items()})
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Where crowded keys are cut: one row with a sorted array of at most ``count`` positions."""
@@ -145,9 +154,9 @@ class _Cuts:
         return blocks.selectExpr(*rows.columns, "explode(array(_block)) AS _block")
 
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int | None) -> _Cuts | None:
     position = f"struct({key_hash_sql(key)} AS _key, {', '.join(order)})"
-    sample = block_sample(rows, [*key, *order])
+    sample = block_sample(rows, [*key, *order], count)
     cuts = _even_cuts(sample, key, order, position) if sample else None
     if cuts or key:
         return cuts

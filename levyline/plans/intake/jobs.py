@@ -10,19 +10,21 @@ from levyline.plans.shared import inputs
 from levyline.plans.shared.inputs import DEFAULT_RUN, output_folder
 from levyline.runs import Run
 from levyline.sources import files
+from levyline.sources.csv_checks import check_files
 from levyline.sources.csv_files import read_records
 from levyline.sources.deliveries import restore_folder
 from levyline.sources.scratch import materialize, reusable
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
-from levyline.warehouse.layout import LEDGER, LEDGER_CSV, STATE, Warehouse
+from levyline.warehouse.layout import Warehouse
+from levyline.warehouse.tables import LEDGER, LEDGER_CSV, STATE
 
 
 def read_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the delivered files to a folder, and read them as one table despite their headers."""
     folder = f"{output_folder(spark, output_dir)}/input"
     listing = restore_folder(read_table(spark, data_dir, "inbox_files"), folder)
-    return read_records(listing).drop("extra_fields")
+    return read_records(check_files(listing)).drop("extra_fields")
 
 
 def land_and_archive_files(

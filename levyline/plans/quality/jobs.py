@@ -16,7 +16,7 @@ from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
 from levyline.sources.zones import replace_partitions, replace_runs
-from levyline.warehouse.layout import DOMAIN_SCORES, ROW_RESULTS, SUMMARY
+from levyline.warehouse.tables import DOMAIN_SCORES, ROW_RESULTS, SUMMARY
 
 _BY_RUN = ["run_no"]
 _IN_INPUT_ORDER = ["record_id"]

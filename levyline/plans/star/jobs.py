@@ -21,7 +21,8 @@ from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table, read_table_or_empty, table_path
 from levyline.warehouse import views
-from levyline.warehouse.layout import FACTS, GEO, MART, TAXPAYERS
+from levyline.warehouse.star_tables import StarTables
+from levyline.warehouse.tables import FACTS, GEO, MART, TAXPAYERS
 
 _STORED_AS = {FACTS: "stored_returns", TAXPAYERS: "stored_taxpayers", GEO: "stored_geo"}
 _BUSINESS_COLUMNS = (*FACT_CONTENT, "version", "taxpayer_version", "nric", *ATTRIBUTES, "geo_id", "region")
@@ -40,8 +41,7 @@ def build_dim_taxpayer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid record into a numbered fact with keys in place of the national id."""
-    filings = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.FILING_FIELDS)
-    return star.facts(materialize(filings))
+    return star.facts(inputs.valid_records(spark, data_dir))
 
 
 def normalize_audit_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,28 +102,28 @@ def upsert_datamart(
 ) -> DataFrame:
     """Merge the valid records into the star, apply what changed to the mart, and list those changes."""
     store = Store(spark, output_folder(spark, output_dir))
-    facts, taxpayers, geo = (_stored(store, data_dir, name) for name in _STORED_AS)
+    initial = {name: read_table_or_empty(spark, data_dir, stored) for name, stored in _STORED_AS.items()}
 
-    def published_mart() -> DataFrame:
-        if store.has(MART):
-            return store.read(MART)
-        return store.publish(MART, mart.keyed_mart(facts, taxpayers, geo))
+    def publish_first_mart() -> None:
+        if not store.has(MART):
+            old = StarTables(store.begin("refresh"), initial=initial)
+            old.mart.write(mart.keyed_mart(old.facts.read(), old.taxpayers.read(), old.geo))
+            old.change.commit()
 
     batch = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.STAR_FIELDS)
-    old, valid = in_parallel(spark, published_mart, lambda: materialize(batch))
-    change = store.begin(run.id)
-    new_facts, new_taxpayers, new_geo = in_parallel(
+    _, valid = in_parallel(spark, publish_first_mart, lambda: materialize(batch))
+    tables, places = StarTables(store.begin(run.id), initial=initial), star.geography(valid)
+    revised, people, _ = in_parallel(
         spark,
-        lambda: change.write(FACTS, history.merge_facts(facts, star.facts(valid), run)),
-        lambda: change.write(TAXPAYERS, history.merge_taxpayers(taxpayers, star.taxpayers(valid), run)),
-        lambda: change.write(GEO, history.merge_geography(geo, star.geography(valid), run)),
+        lambda: tables.merge_facts(star.facts(valid), run),
+        lambda: tables.recompute_taxpayers(star.taxpayers(valid), run),
+        lambda: tables.merge_geography(places, run),
     )
-    redrawn = new_geo.select("geo_id", "region").subtract(geo.select("geo_id", "region"))
-    changed = star.with_fact_keys(valid), mart.changed_taxpayers(taxpayers, new_taxpayers), redrawn
-    rebuilt = mart.keyed_mart(*mart.affected_returns(new_facts, new_taxpayers, *changed), new_geo)
-    changes = change.write("datamart_changes", mart.mart_changes(old, rebuilt))
-    change.upsert(MART, changes, ["return_key"])
-    change.commit()
+    stale, fresh = tables.stale_mart(revised, people, places)
+    before = tables.mart.read(stale)
+    after = tables.mart.read(tables.mart.replace(stale, fresh))
+    changes = tables.change.write("datamart_changes", mart.mart_changes(before, after))
+    tables.change.commit()
     return changes.selectExpr("return_key", "change", *mart.CHANGE_FLAGS, "tax_payable", "tax_paid", "region")
 
 

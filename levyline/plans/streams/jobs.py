@@ -16,7 +16,8 @@ from levyline.sources.tables import read_table
 from levyline.streaming import live_tables, loads, monitors
 from levyline.streaming.batches import read_batches, start
 from levyline.streaming.replay import in_order, replay, scattered, without_repeated_names
-from levyline.warehouse.layout import FACTS, Warehouse
+from levyline.warehouse.layout import Warehouse
+from levyline.warehouse.tables import FACTS
 
 
 def streaming_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import quote
@@ -42,10 +42,10 @@ def list_csv_files(spark: SparkSession, input_path: str, required: bool = True)
     """One file, or the ``*.csv`` files directly in a folder, empty ones included.
 
     A task streams the listing into a saved table, so the application holds none of it. Raises
-    ``FileNotFoundError`` if the path is missing, or if files are ``required`` and the folder has none.
+    ``FileNotFoundError`` if files are ``required`` and the path is missing or the folder has none.
     """
     root = filesystem.qualify(spark, input_path)
-    if not filesystem.exists(spark, root):
+    if required and not filesystem.exists(spark, root):
         raise FileNotFoundError(f"The input {input_path} does not exist")
     layout = "file_name string, file_size bigint, file_mtime timestamp, path string"
     found = per_file(spark.range(1, numPartitions=1), lambda _: _entries(root), layout)
@@ -59,17 +59,18 @@ def land(files: DataFrame, folder: str) -> DataFrame:
     """Copy files into a folder with their bytes and, where it keeps them, times, once the result is computed.
 
     In the result, ``path``, ``file_size`` and ``sha256`` describe the copy as read back.
-    ``origin`` and ``origin_state`` let ``archive`` recognize the original.
+    ``origin`` and ``origin_state`` let ``archive`` recognize the original. A file that has changed since
+    it was listed or checked fails the job.
     """
     target = _prepare_folder(files.sparkSession, folder)
 
     def copy(file: dict) -> Iterator[dict]:
         origin, path = file["path"], f"{target}/{file['file_name']}"
-        state = _state(origin)
+        state = file.get("checked_state") or file_state(origin)
         with open_file(origin) as original, create_file(path) as duplicate:
             shutil.copyfileobj(original, duplicate, _BUFFER_BYTES)
         size, digest = _fingerprint(path)
-        if size != file["file_size"] or state != _state(origin):
+        if size != file["file_size"] or state != file_state(origin):
             raise OSError(f"{origin} changed while it was being loaded")
         _set_time(path, file["micros"])
         yield file | {"path": path, "sha256": digest, "origin": origin, "origin_state": state}
@@ -83,18 +84,44 @@ def archive(landed: DataFrame, folder: str) -> None:
 
     An original that a sender has replaced since it was landed stays for the next run.
     """
-    target = _prepare_folder(landed.sparkSession, folder)
+    move(landed.selectExpr("file_id", "file_name", "origin AS path", "origin_state"), folder)
 
-    def move(file: dict) -> Iterable[dict]:
-        system, origin = locate(file["origin"])
+
+def move(files: DataFrame, folder: str) -> None:
+    """Move files to a folder on their file system, unless they are gone or differ from a given ``origin_state``."""
+    target = _prepare_folder(files.sparkSession, folder)
+
+    def move_file(file: dict) -> Iterable[dict]:
+        system, origin = locate(file["path"])
         target_system, path = locate(f"{target}/{file['file_name']}")
         if not system.equals(target_system):
-            raise OSError(f"The archive {target} is not on the file system of {file['origin']}")
-        if _state(file["origin"]) == file["origin_state"]:
+            raise OSError(f"{target} is not on the file system of {file['path']}")
+        if system.get_file_info(origin).is_file and file.get("origin_state") in (None, file_state(file["path"])):
             system.move(origin, path)
         return ()
 
-    _run(per_file(spread(landed), move, "file_name string"))
+    _run(per_file(spread(files), move_file, "file_name string"))
+
+
+def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Copy the data files of each source folder to its target folder, byte for byte. Both are qualified paths."""
+
+    def data_files(folders: dict) -> Iterator[dict]:
+        system, location = locate(folders["target"])
+        system.create_dir(location)
+        for entry in _inside(*locate(folders["source"])):
+            if entry.is_file and not entry.base_name.startswith(("_", ".")):
+                yield {side: f"{folder}/{entry.base_name}" for side, folder in folders.items()}
+
+    def copy(file: dict) -> Iterable[dict]:
+        with open_file(file["source"]) as original, create_file(file["target"]) as duplicate:
+            shutil.copyfileobj(original, duplicate, _BUFFER_BYTES)
+        return ()
+
+    if targets:
+        pairs = spark.createDataFrame(pa.table({"source": [*targets], "target": [*targets.values()]}))
+        listed = per_file(pairs, data_files, pairs.schema.toDDL())
+        _run(per_file(listed.repartition(spark.sparkContext.defaultParallelism, "source"), copy, "source string"))
 
 
 def place(files: DataFrame, folder: str, relative_path: str = "file_name") -> DataFrame:
@@ -152,6 +179,13 @@ def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return system, f"{location.rstrip('/')}/{name}"
 
 
+def file_state(path: str) -> str:
+    """A file's size and exact time, by which a later step can tell that it is unchanged."""
+    system, location = locate(path)
+    entry = system.get_file_info(location)
+    return f"{entry.size}:{entry.mtime_ns}"
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A file's bytes as a stream."""
     system, location = locate(path)
@@ -172,6 +206,8 @@ def _entries(root: str) -> Iterator[dict]:
     system, location = locate(root)
     if (only := system.get_file_info(location)).is_file:
         folder, entries = root.rpartition("/")[0], [only]
+    elif only.type == fs.FileType.NotFound:
+        return
     else:
         folder, entries = root, (e for e in _inside(system, location) if e.is_file and e.base_name.endswith(".csv"))
     for entry in entries:
@@ -196,12 +232,6 @@ def _prepare_folder(spark: SparkSession, folder: str) -> str:
     return filesystem.qualify(spark, folder)
 
 
-def _state(path: str) -> str:
-    system, location = locate(path)
-    entry = system.get_file_info(location)
-    return f"{entry.size}:{entry.mtime_ns}"
-
-
 def _fingerprint(path: str) -> tuple[int, str]:
     size, digest = 0, hashlib.sha256()
     with open_file(path) as stream:

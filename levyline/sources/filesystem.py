@@ -67,16 +67,16 @@ def draft_of(folder: str) -> str:
     return f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
 
-def put_in_place(spark: SparkSession, draft: str, folder: str) -> None:
+def put_in_place(spark: SparkSession, draft: str, folder: str, beside: str | None = None) -> None:
     """Give a complete draft the name of a folder. What was there before is set aside."""
-    set_aside(spark, folder)
+    set_aside(spark, folder, beside)
     rename(spark, draft, folder)
 
 
-def set_aside(spark: SparkSession, folder: str) -> None:
-    """Keep a folder, if it exists, under ``_superseded`` beside it, where readers of their parent skip it."""
+def set_aside(spark: SparkSession, folder: str, beside: str | None = None) -> None:
+    """Keep a folder, if it exists, under ``_superseded`` beside it or another path, where readers skip it."""
     if exists(spark, folder):
-        parent, _, name = folder.rpartition("/")
+        parent, name = (beside or folder).rpartition("/")[0], folder.rpartition("/")[2]
         make_folder(spark, f"{parent}/_superseded")
         rename(spark, folder, f"{parent}/_superseded/{name}-{uuid.uuid4().hex}")
 

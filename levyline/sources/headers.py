@@ -4,7 +4,7 @@ import csv
 import io
 import re
 import sys
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 from levyline.session import ship_with_tasks
@@ -25,6 +25,11 @@ def standard_names(names: Iterable[str], column_map: Mapping[str, str]) -> list[
 
 def read_header(content: BinaryIO, column_map: Mapping[str, str]) -> list[str]:
     """The standard names in a CSV file's first record; none if it has no record."""
+    return standard_names(next(read_rows(content), []), column_map)
+
+
+def read_rows(content: BinaryIO) -> Iterator[list[str]]:
+    """A CSV file's rows, header first, as lists of exact values. Blank lines are no rows."""
     csv.field_size_limit(sys.maxsize)
     with io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="") as text:
-        return standard_names(next(filter(None, csv.reader(text)), []), column_map)
+        yield from filter(None, csv.reader(text))

@@ -5,13 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from levyline.sources import filesystem
 from levyline.sources.sizes import is_small
 
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+_EVENT_SECONDS = 10
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,6 +63,18 @@ def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measured(rows: DataFrame, *aggregates: str) -> tuple:
+    """``materialize``, followed by the values of SQL aggregates that the write computes on its way, without a scan."""
+    observation, values = Observation(), [F.expr(f"{sql} AS value_{number}") for number, sql in enumerate(aggregates)]
+    saved = materialize(rows.observe(observation, *values))
+    # The values arrive as an event, which a very busy application can drop.
+    waiter = Thread(target=lambda: observation.get, daemon=True)
+    waiter.start()
+    waiter.join(_EVENT_SECONDS)
+    found = saved.select(*values).first() if waiter.is_alive() else observation.get
+    return saved, *(found[f"value_{number}"] for number in range(len(values)))
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several passes will read: written down, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 SMALL_BYTES_SETTING = "spark.levyline.smallInputBytes"
 _SMALL_BYTES = 8 << 20
+_MANY_TIMES = 8
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_WORTH_A_SPLIT = 4 << 20
 
@@ -13,6 +14,11 @@ def is_small(rows: DataFrame) -> bool:
     return _largest_input(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_SMALL_BYTES)))
 
 
+def dwarfs(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether one plan reads many times as much as another."""
+    return _largest_input(rows) > _MANY_TIMES * _largest_input(others)
+
+
 def will_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the table's size makes it the broadcast side of a join."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()

@@ -3,97 +3,53 @@
 Overwriting a Parquet folder destroys it if the job fails, or if the job is reading it. So every
 change writes new folders and then publishes them by creating one small commit file, which names
 the folders of every table. Readers follow the latest commit. A store has one writer at a time.
-
-A change to a few keys of a large table is written as a patch, whose rows stand in for those of its keys.
-Once the patch has grown, it is folded into the table.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from levyline.session import in_parallel
 from levyline.sources import filesystem
-from levyline.sources.scratch import materialize, reusable
 from levyline.sources.tables import empty_table
 
-# Mistyped years share the two outermost folders, which bounds the number of folders in a table.
-_FIRST_YEAR, _LAST_YEAR = 2000, 2100
-_WHOLE = "all"
-_DRAFTS = "_drafts"
-# Readers broadcast a patch's keys, so its size has a fixed bound as well as one relative to its table.
-_MAX_PATCH_ROWS = 500_000
-_MAX_PATCH_SHARE = 0.2
-
-
-def _year_folder() -> Column:
-    return F.expr(f"least(greatest(assessment_year, {_FIRST_YEAR}), {_LAST_YEAR})")
-
-
-def years_of(rows: DataFrame) -> list[int]:
-    """The year folders that these rows belong in."""
-    return rows.agg(F.collect_set(_year_folder())).first()[0]
-
-
-@dataclass(frozen=True)
-class _Table:
-    schema: dict
-    folders: dict[str, str]
-    patch: str | None = None
-    key: Sequence[str] = ()
+# The only partition of a table that is written in one piece.
+WHOLE = "all"
 
 
 @dataclass
 class Snapshot:
-    """The tables of a store as one commit left them, and the ``drafts`` that it moves into place."""
+    """The tables of a store as one commit left them, and the ``notes`` that its writer added."""
 
     spark: SparkSession
     number: int
-    tables: dict[str, _Table]
-    drafts: dict[str, str]
+    tables: dict[str, dict]
+    notes: dict[str, dict]
 
-    def read(self, name: str, if_absent: str | StructType | None = None) -> DataFrame:
-        """A table. ``if_absent`` is the schema of an empty stand-in."""
+    def read(
+        self, name: str, if_absent: str | StructType | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table, or only some of its ``partitions``. ``if_absent`` is the schema of an empty stand-in."""
         if name not in self.tables:
             if if_absent is None:
                 raise KeyError(f"No table {name} has been published")
             return empty_table(self.spark, if_absent)
-        table, rows = self.tables[name], self._scan(name, self.folders(name))
-        if not table.patch:
-            return rows
-        patch = self._scan(name, [table.patch])
-        return patch.unionByName(rows.join(F.broadcast(patch.select(*table.key)), [*table.key], "left_anti"))
-
-    def sql(self, name: str) -> str:
-        """A query for a table that needs nothing but its folders, to define a view by."""
-        table, fields = self.tables[name], StructType.fromJson(self.tables[name].schema).fields
-        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in fields)
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in self.folders(name))
-        if not table.patch:
-            return rows or f"SELECT {nulls} WHERE false"
-        same_key = " AND ".join(f"t.{column} = p.{column}" for column in table.key)
-        patch = f"parquet.`{table.patch}`"
-        unpatched = f"SELECT /*+ BROADCAST(p) */ t.* FROM ({rows}) t ANTI JOIN {patch} p ON {same_key}"
-        return f"SELECT * FROM {patch} UNION ALL {unpatched}"
-
-    def folders(self, name: str, years: Collection[int] | None = None) -> list[str]:
-        """Where a table's files are, apart from its patch."""
-        folders = self.tables[name].folders
-        return [path for year, path in folders.items() if years is None or int(year) in years]
-
-    def is_patched(self, name: str) -> bool:
-        """Whether a table's latest changes were few enough to be kept as a patch."""
-        return name in self.tables and self.tables[name].patch is not None
-
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        layout = StructType.fromJson(self.tables[name].schema)
-        return self.spark.read.schema(layout).parquet(*folders) if folders else empty_table(self.spark, layout)
+        folders = [path for part, path in self.folders(name).items() if partitions is None or part in partitions]
+        if not folders:
+            return empty_table(self.spark, self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*map(filesystem.literal, folders))
+
+    def schema(self, name: str) -> StructType:
+        """A table's columns."""
+        return StructType.fromJson(self.tables[name]["schema"])
+
+    def folders(self, name: str) -> dict[str, str]:
+        """The folder of each partition of a table; none if the table is absent."""
+        return self.tables[name]["folders"] if name in self.tables else {}
 
 
 @dataclass
@@ -105,83 +61,39 @@ class Change(Snapshot):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return it as read back."""
-        rows.write.mode("overwrite").parquet(self._folder(name))
-        self.tables[name] = _Table(rows.schema.jsonValue(), {_WHOLE: self._folder(name)})
-        return self.read(name)
-
-    def write_years(self, name: str, rows: DataFrame, years: Collection[int] = ()) -> DataFrame:
-        """Replace the given assessment ``years`` and those that occur in ``rows``, and return the whole table.
-
-        The other years stay where they are, so the cost of a change does not grow with old history.
-        """
-        folder = self._folder(name)
-        rows.withColumn("year", _year_folder()).write.parquet(folder, "overwrite", "year")
-        parts = filesystem.children(self.spark, folder, "year=*")
-        written = {part.removeprefix("year="): f"{folder}/{part}" for part in parts}
-        earlier = self.tables[name].folders if name in self.tables else {}
-        others = {year: path for year, path in earlier.items() if int(year) not in years}
-        self.tables[name] = _Table(rows.schema.jsonValue(), others | written)
-        return self.read(name)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by_year: bool = False) -> DataFrame:
-        """Replace all rows of the keys that occur in ``rows``, once per change, and return the whole table.
-
-        ``by_year`` lays out a new table in year folders.
-        """
-        if name not in self.tables:
-            return self.write_years(name, rows) if by_year else self.write(name, rows)
-        table, folder = self.tables[name], f"{self._folder(name)}.patch"
-        rows = rows.select(*StructType.fromJson(table.schema).names)
-        if table.patch:
-            rows = materialize(rows)
-            rows = rows.unionByName(self._scan(name, [table.patch]).join(rows, [*key], "left_anti"))
-        rows.write.mode("overwrite").parquet(folder)
-        patch = self._scan(name, [folder])
-        count, stored = in_parallel(self.spark, patch.count, self._scan(name, self.folders(name)).count)
-        if count > min(_MAX_PATCH_ROWS, _MAX_PATCH_SHARE * stored):
-            return self._fold(name, patch, key)
-        if count:
-            self.tables[name] = replace(table, patch=folder, key=[*key])
+        rows.write.mode("overwrite").parquet(self.new_folder(name))
+        self.point(name, rows.schema, {WHOLE: self.new_folder(name)})
         return self.read(name)
 
     def attach(self, name: str) -> str:
         """A folder for something other than a table, such as a model, to be published with the rest."""
-        self.tables[name] = _Table(StructType().jsonValue(), {_WHOLE: self._folder(name)})
-        return self._folder(name)
+        self.point(name, StructType(), {WHOLE: self.new_folder(name)})
+        return self.new_folder(name)
+
+    def new_folder(self, name: str) -> str:
+        """Where this change puts a table's new files. It can do so once."""
+        return f"{self.store.versions_folder(name)}/{self._name}"
 
-    def draft_of(self, folder: str) -> str:
-        """Where to write what is to take the place of a folder outside the store, once this is committed."""
-        return self.drafts.setdefault(folder, filesystem.draft_of(folder))
+    def point(self, name: str, schema: StructType, folders: Mapping[str, str]) -> None:
+        """Let a table consist of these partitions' folders."""
+        self.tables[name] = {"schema": schema.jsonValue(), "folders": dict(folders)}
 
     def discard(self, *names: str) -> None:
         """Start these tables afresh. Their published versions are not touched."""
-        self.tables = {name: table for name, table in self.tables.items() if name not in names}
+        for name in names:
+            self.tables.pop(name, None)
 
     def commit(self) -> None:
         """Publish everything written so far, at once."""
         if self.store.snapshot().number + 1 != self.number:
             raise RuntimeError(f"Another writer has changed {self.store.root}")
-        content = json.dumps({name: asdict(table) for name, table in self.tables.items()} | {_DRAFTS: self.drafts})
+        content = json.dumps({"tables": self.tables, "notes": self.notes})
         filesystem.create_text(self.spark, f"{self.store.log}/{self._name}.json", content)
-        _move_drafts(self)
-
-    def _fold(self, name: str, patch: DataFrame, key: Sequence[str]) -> DataFrame:
-        # Saved, the keys reach the join straight from a shuffle, which lets Spark split a crowded one.
-        keys = reusable(patch.select(*key).distinct())
-        stored = self._scan(name, self.folders(name))
-        if _WHOLE in self.tables[name].folders:
-            return self.write(name, patch.unionByName(stored.join(keys, [*key], "left_anti")))
-        years = years_of(patch.unionByName(stored.join(keys, [*key], "left_semi")))
-        kept = self._scan(name, self.folders(name, years)).join(keys, [*key], "left_anti")
-        return self.write_years(name, patch.unionByName(kept), years)
 
     @property
     def _name(self) -> str:
         return f"{self.number:08d}-{self.label}"
 
-    def _folder(self, table: str) -> str:
-        return f"{self.store.versions_folder(table)}/{self._name}"
-
 
 @dataclass(frozen=True)
 class Store:
@@ -216,9 +128,8 @@ class Store:
             if label is not None:
                 raise KeyError(f"No change {label} has been committed")
             return Snapshot(self.spark, 0, {}, {})
-        tables = json.loads(filesystem.read_text(self.spark, f"{self.log}/{commit}"))
-        number, drafts = int(commit.partition("-")[0]), tables.pop(_DRAFTS, {})
-        return Snapshot(self.spark, number, {name: _Table(**table) for name, table in tables.items()}, drafts)
+        content = json.loads(filesystem.read_text(self.spark, f"{self.log}/{commit}"))
+        return Snapshot(self.spark, int(commit.partition("-")[0]), **content)
 
     def has(self, name: str) -> bool:
         """Whether a table has been published."""
@@ -230,13 +141,11 @@ class Store:
 
     def attachment(self, name: str) -> str:
         """The folder of the latest published version of an attachment."""
-        (folder,) = self.snapshot().folders(name)
-        return folder
+        return self.snapshot().folders(name)[WHOLE]
 
     def begin(self, label: str) -> Change:
         """Start a change. Beginning an abandoned change again reuses its folders."""
         latest = self.snapshot()
-        _move_drafts(latest)
         return Change(self.spark, latest.number + 1, latest.tables, {}, self, label)
 
     def publish(self, name: str, rows: DataFrame, label: str = "refresh") -> DataFrame:
@@ -246,27 +155,6 @@ class Store:
         change.commit()
         return table
 
-    def superseded_folders(self) -> list[str]:
-        """The table versions that the latest commit no longer needs, for a retention rule to expire.
-
-        The store itself never removes one, because it cannot know who is still reading it.
-        """
-        latest, found = self.snapshot(), []
-        for name, table in latest.tables.items():
-            needed = {folder.partition("/year=")[0] for folder in table.folders.values()} | {table.patch}
-            for version in filesystem.children(self.spark, self.versions_folder(name), "????????-*"):
-                folder = f"{self.versions_folder(name)}/{version}"
-                if folder not in needed and int(version[:8]) <= latest.number:
-                    found.append(folder)
-        return found
-
-
-def _move_drafts(committed: Snapshot) -> None:
-    """Finish a commit. After an interruption, the next change finishes it."""
-    for folder, draft in committed.drafts.items():
-        if filesystem.exists(committed.spark, draft):
-            filesystem.put_in_place(committed.spark, draft, folder)
-
 
 def _commit_pattern(label: str | None = None) -> str:
     """A glob for the commit files with this label, or with any: ``<eight digits>-<label>.json``."""

@@ -2,7 +2,7 @@
 
 Returns are filed and amended years late, and mistyped dates lie in the future. An event-time
 watermark would drop the former because of the latter, so none of these jobs sets one. Each keeps
-its table in a ``Store`` in its folder, and a batch writes only the keys that it changes.
+its table in a ``Store`` in its folder, and a batch rewrites only the partitions of the keys that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from levyline.functions.keys import return_key
 from levyline.functions.money import revenue, total
 from levyline.operators.skew import latest, prefilter
 from levyline.session import in_parallel
+from levyline.sources.partitions import DEFAULT_BUCKETS, PartitionedTable
 from levyline.sources.scratch import reusable
 from levyline.sources.store import Change, Store
 from levyline.streaming.batches import each_batch, each_change
@@ -28,11 +29,12 @@ _STREAMED_FILINGS = "streamed_filings"
 SESSION_GAP_DAYS = 30
 
 
-def track_current_returns(valid: DataFrame, folder: str) -> DataStreamWriter:
+def track_current_returns(valid: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Keep ``current_returns``: each taxpayer's latest filing per year, whatever arrived last."""
 
     def apply(changed: DataFrame, change: Change) -> None:
-        change.upsert(CURRENT_RETURNS, changed, ["nric", "assessment_year"], by_year=True)
+        key = ["nric", "assessment_year"]
+        PartitionedTable(change, CURRENT_RETURNS, key, changed.limit(0), buckets, by_year=True).upsert(changed)
 
     return each_change(_latest_filings(valid), folder, apply)
 
@@ -48,7 +50,9 @@ def track_weekly_collections(valid: DataFrame, folder: str) -> DataStreamWriter:
     return each_change(weeks.agg(*revenue("filings")), folder, apply)
 
 
-def track_revenue_totals(valid: DataFrame, fact_history: DataFrame, folder: str) -> DataStreamWriter:
+def track_revenue_totals(
+    valid: DataFrame, fact_history: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataStreamWriter:
     """Keep ``revenue_totals`` per year on top of the warehouse, counting one filing per return.
 
     A batch adds the filings that now count and takes back those they replace, so the totals are
@@ -63,9 +67,9 @@ def track_revenue_totals(valid: DataFrame, fact_history: DataFrame, folder: str)
             totals = _as_totals(baseline, 1)
         else:
             baseline, totals = change.read(_STORED_FILINGS), change.read(REVENUE_TOTALS)
-        streamed = change.read(_STREAMED_FILINGS, baseline.schema)
+        streamed = PartitionedTable(change, _STREAMED_FILINGS, ["return_key"], baseline.limit(0), buckets, by_year=True)
         arrivals = changed.withColumn("return_key", return_key()).selectExpr(*columns, "1 AS streamed")
-        winners = reusable(_now_counting(arrivals, baseline, streamed))
+        winners = reusable(_now_counting(arrivals, baseline, streamed.read(streamed.touched_by(arrivals))))
         replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
         corrected = (
             totals.union(_as_totals(winners, 1))
@@ -81,13 +85,15 @@ def track_revenue_totals(valid: DataFrame, fact_history: DataFrame, folder: str)
         in_parallel(
             change.spark,
             lambda: change.write(REVENUE_TOTALS, corrected.where("return_count > 0")),
-            lambda: change.upsert(_STREAMED_FILINGS, winners.drop("replaced"), ["return_key"], by_year=True),
+            lambda: streamed.upsert(winners.drop("replaced")),
         )
 
     return each_change(_latest_filings(valid), folder, apply)
 
 
-def track_sessions(valid: DataFrame, folder: str, gap_days: int = SESSION_GAP_DAYS) -> DataStreamWriter:
+def track_sessions(
+    valid: DataFrame, folder: str, gap_days: int = SESSION_GAP_DAYS, buckets: int = DEFAULT_BUCKETS
+) -> DataStreamWriter:
     """Keep ``sessions``: each national id's bursts of filings at most ``gap_days`` apart.
 
     The table is the only state. A batch is reduced to one row per id and day, and merged with the
@@ -99,8 +105,8 @@ def track_sessions(valid: DataFrame, folder: str, gap_days: int = SESSION_GAP_DA
         if store.is_committed(label):
             return
         days, change = reusable(_combine(rows, "day")), store.begin(label)
-        spans = change.read(SESSIONS, days.schema).join(days, "nric", "left_semi").unionByName(days)
-        change.upsert(SESSIONS, _join_close_spans(spans, gap_days), ["nric"])
+        sessions = PartitionedTable(change, SESSIONS, ["nric"], days.limit(0), buckets)
+        sessions.merge(days, lambda stored: _join_close_spans(stored.unionByName(days), gap_days))
         change.commit()
 
     filings = valid.selectExpr(

@@ -15,6 +15,7 @@ from levyline.runs import Run
 from levyline.session import in_parallel
 from levyline.settings import Settings
 from levyline.sources import filesystem
+from levyline.sources.csv_checks import check_files
 from levyline.sources.csv_files import read_records
 from levyline.sources.deliveries import IS_CSV, identify
 from levyline.sources.files import LISTING_COLUMNS, list_csv_files, place, unpack
@@ -54,11 +55,14 @@ def watch_folder(
     the folder with the warehouse's ledger, which also makes lost stream progress harmless. ``with_arrival``
     adds to a listing the bigint ``arrival`` that orders the files of one batch.
     """
+    if not filesystem.exists(spark, settings.input_path):
+        raise FileNotFoundError(f"The input {settings.input_path} does not exist")
     tracking = replace(settings, incremental=replace(settings.incremental, enabled=True, track_files=True))
 
     def load_new_files(_: DataFrame, run: Run) -> None:
-        found = with_arrival(list_csv_files(spark, settings.input_path, required=False))
-        _ArrivedFiles(Warehouse(spark, tracking), replace(run, id=f"files_{run.id}"), allow_backfill).perform(found)
+        load = _ArrivedFiles(Warehouse(spark, tracking), replace(run, id=f"files_{run.id}"), allow_backfill)
+        if not load.repeats_a_run:
+            load.perform(with_arrival(list_csv_files(spark, settings.input_path, required=False)))
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return each_run(ticks, settings.metadata_dir, load_new_files).trigger(processingTime="1 minute")
@@ -72,10 +76,9 @@ def load_records(records: DataFrame, settings: Settings) -> DataStreamWriter:
 def load_batch(records: DataFrame, settings: Settings, run: Run) -> None:
     """Load one micro-batch, unless it has been loaded already."""
     warehouse = Warehouse(records.sparkSession, settings)
-    if warehouse.store.is_committed(run.id):
-        warehouse.serve()
-        return
     batch = _RecordBatch(warehouse, run)
+    if batch.repeats_a_run:
+        return
     _, staged = in_parallel(
         warehouse.spark,
         lambda: batch.write_zone(warehouse.raw, records),
@@ -109,7 +112,7 @@ def take_in_files(deliveries: DataFrame, known: DataFrame, folder: str) -> DataS
         stored = materialize(place(new, incoming, "concat(delivery_id, '-', file_name)"))
         unpack(files.join(stored.select("delivery_id", "path"), "delivery_id"))
 
-        raw = Zone(spark, f"{folder}/raw").write_run(read_records(stored.select(*LISTING_COLUMNS)), run)
+        raw = Zone(spark, f"{folder}/raw").write_run(read_records(check_files(stored.select(*LISTING_COLUMNS))), run)
         counts = raw.groupBy(F.expr("source_file_id AS file_id")).count()
         entries = stored.join(counts, "file_id", "left").selectExpr(
             *schema.FILE_COLUMNS, "delivery_id", "coalesce(count, 0) AS records"

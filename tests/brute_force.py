@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from codecs import BOM_UTF8
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -26,6 +27,20 @@ def csv_rows(content: bytes, **renames: str) -> tuple[list[str], list[list[str]]
     return [(_RENAMES | renames).get(name, name) for name in names], rows[1:]
 
 
+def open_record(content: bytes) -> int | None:
+    """The record, 0 for the header, in which a quoted field starts that is never closed; found byte by byte."""
+    record, state = -1, "line start"
+    for char in content.removeprefix(BOM_UTF8).decode("latin-1"):
+        record += state == "line start" and char not in "\r\n"
+        if state == "quoted":
+            state = "closing" if char == '"' else "quoted"
+        elif char == '"' and state != "plain":
+            state = "quoted"
+        else:
+            state = "line start" if char in "\r\n" else "field start" if char == "," else "plain"
+    return record if state == "quoted" else None
+
+
 def file_records(file: dict, **renames: str) -> list[dict]:
     header, rows = csv_rows(file["content"], **renames)
     records = []

@@ -1,9 +1,10 @@
-"""Changing the shared session's settings for the length of a test."""
+"""Changing the shared session's settings, and watching its plans, for the length of a test."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest import mock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from levyline.operators.skew import MIN_BLOCK_ROWS_SETTING
 from levyline.sources.sizes import SMALL_BYTES_SETTING
@@ -17,6 +18,19 @@ AS_IF_LARGE = {
 }
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that is written as Parquet meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+        yield plans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

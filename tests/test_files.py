@@ -4,15 +4,20 @@ import csv
 import io
 import random
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from levyline.plans.intake import jobs
 from levyline.schema import FIELDS, REQUIRED_FIELDS
-from levyline.sources import csv_pieces, files
+from levyline.sources import csv_checks, files
+from levyline.sources.csv_checks import BrokenFiles, check_files
 from levyline.sources.csv_files import read_csv, read_records
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, data_folder, rows_of, table, tuples_of
+from tests.sessions import session_settings, written_plans
 
 
 def read(spark, folder, contents, *columns):
@@ -90,39 +95,108 @@ def test_a_wide_file_widens_no_other_and_records_are_not_shuffled(spark, tmp_pat
     widths = records.selectExpr("nric", "size(extra_fields) AS width").groupBy("nric", "width").count()
     assert tuples_of(widths) == [("1", 0, 20_000), ("7", 1000, 1)]
     records.explain()
-    assert "Exchange" not in capsys.readouterr().out.partition("MapInArrow")[0]
+    assert " Exchange" not in capsys.readouterr().out
+
+
+def test_any_number_of_headers_share_two_scans_and_no_record_passes_through_python(spark, tmp_path):
+    draw = random.Random(1)
+    for number in range(30):
+        names = tuple(draw.sample(FIELDS, draw.randint(16, 18)))
+        records = [made_up.record(full_name='Tan, "Ana"', occupation="Nurse\r\nCook" if number % 2 else "Cook")] * 2
+        (tmp_path / f"{number} a+b.csv").write_bytes(b"\xef\xbb\xbf" + made_up.csv_bytes(records, names))
+    checked = check_files(files.list_csv_files(spark, str(tmp_path)))
+    with written_plans() as plans:
+        read_records(checked).write.parquet(str(tmp_path / "records"))
+    assert sum(plan.count("FileScan csv") for plan in plans) == 2
+    assert not [plan for plan in plans if "Arrow" in plan or "Python" in plan]
+    assert not [plan for plan in plans if "cells" in plan and " Exchange" in plan]
 
 
 def test_a_listed_file_that_cannot_be_read_stops_the_job(spark, tmp_path):
     listing = [("gone.csv", 9, "gone.csv:9:0", f"file:{tmp_path}/gone.csv")]
     with pytest.raises(Exception, match="gone.csv"):
-        read_records(table(spark, "file_name string, file_size bigint, file_id string, path string", listing)).collect()
-
-
-def test_an_unclosed_quote_cannot_swallow_a_whole_file(tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_pieces, "MAX_VALUE_CHARS", 200_000)
-    (tmp_path / "open.csv").write_text('nric\n"1\n' + "2\n" * 200_000)
-    with pytest.raises(ValueError, match="open.csv has an unclosed quote"):
-        list(csv_pieces.read_rows(f"file:{tmp_path}/open.csv", 0, 100))
-
-
-@pytest.mark.parametrize("piece_bytes", [1, 7, 60, 100_000])
-def test_a_file_reads_alike_however_it_is_cut(spark, tmp_path, piece_bytes):
-    draw, text = random.Random(3), io.StringIO()
-    parts = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", "\r", "\\", "\ufeff"]
-    rows = [[f"\ufeff{n}", *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in "ab")] for n in range(120)]
-    csv.writer(text).writerows([["nric", "full_name", "occupation"], *rows[:60]])
-    text.write('stray,5" disk,x\n\n')
-    csv.writer(text).writerows(rows[60:])
-    path = tmp_path / "large.csv"
-    path.write_bytes(f"\n{text.getvalue()}".encode("utf-8-sig"))
-
-    listing = files.list_csv_files(spark, str(tmp_path))
-    assert (csv_pieces.split(listing, piece_bytes).count() > 10) == (piece_bytes < 100)
-    records = read_records(listing, piece_bytes=piece_bytes)
-    mtime = datetime.fromtimestamp(path.stat().st_mtime, UTC)
-    expected = brute_force.file_records({"file_name": path.name, "content": path.read_bytes(), "file_mtime": mtime})
-    assert_same_rows(rows_of(records.drop("extra_fields")), expected)
+        check_files(table(spark, "file_name string, file_size bigint, file_id string, path string", listing))
+
+
+@pytest.mark.parametrize("replacement", [b"", b"nric\n1\n2\n"])
+def test_a_file_that_changed_after_its_check_is_neither_read_nor_landed(spark, tmp_path, replacement):
+    (tmp_path / "a.csv").write_bytes(b"nric\n123\n")
+    checked = check_files(files.list_csv_files(spark, str(tmp_path)))
+    (tmp_path / "a.csv").write_bytes(replacement)
+    with pytest.raises(Exception, match="a.csv does not have the 1 records"):
+        read_records(checked)
+    with pytest.raises(Exception, match="a.csv changed"):
+        files.land(checked, str(tmp_path / "landing")).collect()
+
+
+def test_every_file_that_ends_inside_a_quote_is_named_whatever_its_size(spark, tmp_path):
+    contents = {
+        "header.csv": b'\xef\xbb\xbf"nric\n1\n',
+        "large.csv": b'nric\n"a\nb"\n\n"Tan\n' + b"S0000001A\n" * 7_000_000,
+        "last byte.csv": b'nric,full_name\n1,"',
+        "doubled.csv": b'nric\r\n1\r\n"a""',
+        "stray.csv": b'nric\n5" disk\n "\n"a"b"\n',
+    }
+    with pytest.raises(BrokenFiles, match="doubled.csv.*header.csv.*large.csv.*last byte.csv") as refusal:
+        read(spark, tmp_path, contents)
+    assert refusal.value.open_records == {"doubled.csv": 2, "header.csv": 0, "large.csv": 2, "last byte.csv": 1}
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from([b'"', b'"', b",", b"\n", b"\r", b"a", b"\xef\xbb\xbf"])), st.integers(1, 9))
+def test_quotes_are_followed_alike_in_chunks_of_any_size(parts, chunk_bytes):
+    content = b"".join(parts)
+    with mock.patch.object(csv_checks, "_CHUNK_BYTES", chunk_bytes):
+        chunks = list(csv_checks._chunks(io.BytesIO(content)))
+    last_record = sum(chunk.rows for chunk in chunks) - 1
+    assert (last_record if chunks[-1].ends_open else None) == brute_force.open_record(content)
+    assert max(last_record, 0) == len(brute_force.csv_rows(content)[1])
+
+
+def records_by_brute_force(folder):
+    for path in folder.glob("*.csv"):
+        mtime = datetime.fromtimestamp(path.stat().st_mtime, UTC)
+        yield from brute_force.file_records({"file_name": path.name, "content": path.read_bytes(), "file_mtime": mtime})
+
+
+def test_tidy_and_untidy_files_of_random_text_read_exactly(spark, tmp_path):
+    draw, plain = random.Random(2), [*"aé \t\\#%+'\ufeff\x1f\x85\u2028"]
+
+    def field():
+        quoted = '"' + "".join(draw.choices([*plain, '""', ",", "\n", "\r\n", "\r"], k=draw.randrange(4))) + '"'
+        stray = "x" + "".join(draw.choices('a"\r\0', k=2))
+        kinds = ["", "".join(draw.choices(plain, k=2)), quoted, quoted + stray, stray]
+        return draw.choices(kinds, [8, 12, 12, 1, 1])[0]
+
+    for number in range(250):
+        rows = (",".join(field() for _ in range(draw.randint(1, 4))) + draw.choice(["\n", "\r\n"]) for _ in "123")
+        content = f'{draw.choice(["", "\ufeff", "\ufeff\r\n"])}"nric",full_name,occupation\n{"".join(rows)}'.encode()
+        if brute_force.open_record(content) is None:
+            (tmp_path / f"{number}.csv").write_bytes(content.rstrip(b"\r\n") if number % 3 else content)
+    checked = check_files(files.list_csv_files(spark, str(tmp_path)))
+    assert min(count for *_, count in tuples_of(checked.groupBy("is_tidy", "multi_line").count())) > 10
+    assert_same_rows(rows_of(read_records(checked).drop("extra_fields")), [*records_by_brute_force(tmp_path)])
+
+
+@pytest.mark.parametrize(("part_bytes", "split_bytes"), [(60, 100_000), (1000, 499), (100_000, 100_000)])
+def test_a_file_reads_alike_however_it_is_cut(spark, tmp_path, monkeypatch, part_bytes, split_bytes):
+    draw, plain = random.Random(3), ["a", "é", ",", '"', "\\", "\ufeff"]
+    breaks = [*plain, "\n", "\r\n", "\n\n"]
+    for kind, parts in {"lines": plain, "marked": plain, "breaks": breaks, "untidy": [*breaks, "\r"]}.items():
+        text, mark = io.StringIO(), "\ufeff" * (kind in ("marked", "untidy"))
+        rows = [[f"{mark}{n}", *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in "ab")] for n in range(120)]
+        csv.writer(text).writerows([["nric", "full_name", "occupation"], *rows[:60]])
+        text.write('stray,5" disk,x\n\n' if kind == "untidy" else "\r\n" * 100)
+        csv.writer(text).writerows(rows[60:])
+        (tmp_path / f"{kind}.csv").write_bytes(f"\n{text.getvalue()}".encode("utf-8-sig"))
+
+    monkeypatch.setattr(csv_checks, "_CHUNK_BYTES", 7)
+    checked = check_files(files.list_csv_files(spark, str(tmp_path)))
+    cut = csv_checks.readable_copies(checked.where("multi_line AND is_tidy"), part_bytes)
+    assert (cut.count() > 2) == (part_bytes <= 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        records = read_records(checked, part_bytes=part_bytes)
+    assert_same_rows(rows_of(records.drop("extra_fields")), [*records_by_brute_force(tmp_path)])
 
 
 def test_header_drift_equals_comparing_each_header(spark, awkward_data):

@@ -13,11 +13,12 @@ from levyline.schema import ATTRIBUTES, MEASURES
 from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import empty_table
-from levyline.warehouse.layout import EMPTY, FACTS, GEO, MART, TAXPAYERS
+from levyline.warehouse.tables import EMPTY, FACTS, GEO, MART, TAXPAYERS
 from tests import made_up
 from tests.brute_force import StepwiseWarehouse
-from tests.compare import assert_same_rows, data_folder, rows_of, table, tuples_of
+from tests.compare import assert_matches_sql, assert_same_rows, data_folder, rows_of, table, tuples_of
 from tests.made_up import OPEN_END, RECORD_LAYOUT, record
+from tests.sessions import written_plans
 
 R1, R2, R3 = RUNS = [Run.at(f"2025-0{month}-01T09:00") for month in (1, 2, 3)]
 MARCH, APRIL = datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 4, 1, tzinfo=UTC)
@@ -105,6 +106,20 @@ def test_an_absent_table_counts_as_empty(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("repeated_contents", [0, 40])
+def test_a_large_batch_merges_in_few_scans_and_leaves_other_returns_as_stored(spark, tmp_path, repeated_contents):
+    tables = made_up.read_folder(data_folder("sf0.001"))
+    stored = tables["stored_returns"]
+    stored += [row | {"version": -row["version"]} for row in stored[:repeated_contents]]
+    data_dir = made_up.write_folder(tmp_path, tables)
+    with written_plans() as plans:
+        merged = jobs.merge_fact_history(spark, data_dir)
+    assert_matches_sql(merged, data_dir, "merge_fact_history")
+    # The samples for the two windows are the only other scans.
+    assert repeated_contents or sum(plan.count("FileScan") for plan in plans) == 6
+
+
 def test_the_upserted_mart_agrees_with_a_full_refresh(spark, awkward_data, tmp_path):
     jobs.upsert_datamart(spark, awkward_data, str(tmp_path))
     store = Store(spark, str(tmp_path))

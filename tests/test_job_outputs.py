@@ -15,7 +15,7 @@ from levyline.plans.star import jobs as star
 from levyline.runs import LOCAL_ZONE
 from levyline.schema import ATTRIBUTES, MEASURES
 from levyline.sources.store import Store
-from levyline.warehouse.layout import FACTS, GEO, MART, ROW_RESULTS, STATE, TAXPAYERS
+from levyline.warehouse.tables import FACTS, GEO, MART, ROW_RESULTS, STATE, TAXPAYERS
 from tests import made_up
 from tests.compare import assert_matches_sql, run_sql, tuples_of
 

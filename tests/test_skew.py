@@ -10,7 +10,7 @@ from levyline.operators import windows
 from levyline.operators.components import connected_components
 from levyline.operators.intervals import join_in_force
 from levyline.operators.near_matches import within_one_edit
-from levyline.operators.skew import lookup
+from levyline.operators.skew import absent_from, lookup, present_in
 from tests.compare import table, tuples_of
 from tests.sessions import session_settings
 
@@ -84,6 +84,22 @@ def test_a_lookup_spreads_a_crowded_key_and_equals_a_left_join(spark):
     assert largest_partition_share(spark, joined) < 0.45
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("pick", "negation"), [(present_in, ""), (absent_from, "NOT")])
+def test_spark_splits_a_crowded_key_when_rows_are_picked_by_presence(spark, capsys, pick, negation):
+    rows = crowded_rows(spark, 30_000)
+    picked = pick(rows, rows.where("key IS NULL OR key % 2 = 0"), ["key"])
+    tiny = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, tiny):
+        assert tuples_of(picked) == tuples_of(rows.where(f"{negation} (key IS NULL OR key % 2 = 0)"))
+    picked.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("either_size")
 def test_the_version_in_force_equals_a_search_through_all_intervals(spark):
     draw = random.Random(1)

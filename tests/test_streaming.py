@@ -14,9 +14,9 @@ from levyline.schema import MEASURES
 from levyline.sources.store import Store
 from levyline.sources.tables import read_table
 from levyline.streaming import batches, live_tables, loads, monitors, replay
-from levyline.warehouse import layout
 from levyline.warehouse.layout import Warehouse
 from levyline.warehouse.load import rebuild_from_raw_zone
+from levyline.warehouse.tables import FACTS, LEDGER, MART
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, table, tuples_of
 from tests.made_up import RECORD_LAYOUT, record
@@ -68,7 +68,7 @@ def test_the_streaming_load_fills_every_zone_once(spark, awkward_data, tmp_path)
     assert warehouse.raw.read().count() == staged.count() == 500
     assert warehouse.quarantine.read().count() == staged.where("NOT is_valid").count()
     assert warehouse.batch_scores.read().count() == 3 * replay.DELIVERIES
-    assert warehouse.table(layout.MART).where("region IS NOT NULL").count() == facts.where("is_current").count()
+    assert warehouse.table(MART).where("region IS NOT NULL").count() == facts.where("is_current").count()
 
 
 @pytest.mark.usefixtures("crash_before_saving_progress")
@@ -106,8 +106,8 @@ def test_a_watched_folder_loads_a_corrected_file_even_after_losing_its_progress(
     look("fresh")
     warehouse = Warehouse(spark, settings)
     assert warehouse.raw.read().count() == 4
-    assert warehouse.table(layout.MART).count() == 3
-    assert warehouse.table(layout.LEDGER).count() == len(list(tmp_path.glob("archive/**/*.csv"))) == 2
+    assert warehouse.table(MART).count() == 3
+    assert warehouse.table(LEDGER).count() == len(list(tmp_path.glob("archive/**/*.csv"))) == 2
     assert not list(inbox.iterdir())
 
 
@@ -143,14 +143,14 @@ def test_a_stream_carries_on_from_an_imported_warehouse(spark, awkward_data, tmp
     warehouse = Warehouse(spark, settings)
     state = (read_table(spark, awkward_data, name) for name in ("processed_files", "load_state"))
     warehouse.import_tables(*stored_star(spark, awkward_data), *state)
-    history = warehouse.table(layout.FACTS).where(f"taxpayer_id = {made_up.hash_key('NRIC:G0000000Y')}")
+    history = warehouse.table(FACTS).where(f"taxpayer_id = {made_up.hash_key('NRIC:G0000000Y')}")
     last = history.orderBy(F.desc("filing_date")).first()
     before = tuples_of(history.where(f"return_key = {last.return_key}"), "version", *MEASURES)
 
     amendment = record(nric="G0000000Y", assessment_year=str(last.assessment_year), tax_paid="77")
     records = table(spark, RECORD_LAYOUT, [amendment | {"record_id": -1, "filing_date": str(last.filing_date)}])
     replay.replay(records, F.lit(0), str(tmp_path / "feed"), lambda rows: loads.load_records(rows, settings))
-    after = tuples_of(warehouse.table(layout.FACTS).where(f"return_key = {last.return_key}"), "version", *MEASURES)
+    after = tuples_of(warehouse.table(FACTS).where(f"return_key = {last.return_key}"), "version", *MEASURES)
     assert after[-1][-1] == 77
     assert after[-2][1:] == before[-1][1:]
     with pytest.raises(ValueError, match="imported"):
