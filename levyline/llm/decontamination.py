@@ -6,29 +6,38 @@ of some mask avoids them all (Kucherov, Noé and Roytberg, "Multiseed lossless f
 that a document shares with an item fixes an alignment, which is then checked token by token.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm.joins import attach, broadcast_if_small, document_key, look_up
+from levyline.llm.joins import attach, broadcast_if_small, document_key, fits_broadcast, look_up
+from levyline.operators.skew import salted_lookup
 from levyline.sources.scratch import materialize
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
+_TOKEN = f"[a-z[{_WORD_CHARACTER}&&[^{_UNSPACED}]]]+|[{_WORD_CHARACTER}]"
+# A Bloom filter of so many 64-bit words, which lets about one seed in a hundred pass beside five million wanted ones.
+_FILTER_WORDS = 1 << 20
+_FILTER_BITS = 4
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` consecutive tokens of an item, of which at most ``substitutions`` differ.
 
-    A shorter item must occur whole, with fewer substitutions. One that is shorter than every mask is too
-    common a phrase to be evidence, and never matches.
+    A shorter item must occur whole, with fewer substitutions, and one that is shorter than every mask with
+    none. To pass over items that are too common a phrase to be evidence, raise ``min_tokens``.
     """
 
     masks: tuple[str, ...] = ("111111", "11010111", "1010011011")
     window: int = 16
     substitutions: int = 3
+    min_tokens: int = 1
 
     def __post_init__(self) -> None:
         if not self.is_lossless(self.window, self.substitutions):
@@ -50,15 +59,20 @@ class SpacedSeeds:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Every verified alignment of a document with an item ``(item_id, text)`` of the benchmark.
 
-    Tokens are the lower-cased runs of letters and digits. A row has ``doc_id``, ``item_id``, the overlap's
-    ``start`` and ``end`` among the document's tokens (from 0, end excluded) and its ``matched_tokens``.
-    Null and empty texts overlap nothing, and repeated documents or items are reported once.
+    Tokens are the lower-cased runs of letters and digits, and the single characters of scripts without spaces.
+    A row has ``doc_id``, ``item_id``, the overlap's ``start`` and ``end`` among the document's tokens (from 0,
+    end excluded) and its ``matched_tokens``. Null and empty texts overlap nothing, as do empty tables, and
+    repeated documents or items are reported once.
     """
     return _overlaps(docs, benchmark, seeds).select("document.doc_id", "item_id", "start", "end", "matched_tokens")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its longest overlap."""
+    """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its longest overlap.
+
+    Null and empty texts are clean. Repeated rows and those with a null id each get their own row, and a table
+    without rows gives none.
+    """
     return attach(docs, _findings(docs, benchmark, seeds), column="doc_id").selectExpr(
         "row.doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -80,7 +94,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    items = benchmark.select("item_id", _tokens()).withColumn("passage", F.xxhash64("tokens"))
+    items = benchmark.select("item_id", _tokens()).where(F.size("tokens") >= max(seeds.min_tokens, 1))
+    items = items.withColumn("passage", F.xxhash64("tokens"))
     passages = materialize(items.select("passage", "tokens").distinct())
     alignments = materialize(_alignments(docs, passages, seeds))
 
@@ -96,18 +111,38 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         .drop("tokens")
     )
     paired = look_up(excerpts, passages, "passage", "document", "16 * size(tokens) + length(array_join(tokens, ''))")
-    return _verified(paired, seeds).join(items.select("passage", "item_id").distinct(), "passage")
+    names = materialize(items.select("passage", "item_id").distinct())
+    return look_up(materialize(_verified(paired, seeds)), names, "passage", "document")
 
 
 def _alignments(docs: DataFrame, passages: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Where a passage would start in a document (``shift``), with the passage's first and last hit there."""
-    wanted = materialize(_seed_hashes(passages, "passage", seeds).withColumnRenamed("place", "hit"))
-    return (
-        _seed_hashes(docs.select(document_key(), _tokens()), "document", seeds)
-        .join(broadcast_if_small(wanted), "seed")
-        .groupBy("document", "passage", F.expr("place - hit AS shift"))
-        .agg(F.min("hit").alias("first_hit"), F.max("hit").alias("last_hit"))
-    )
+    # A passage that no mask fits is its own seed, so documents get a solid mask of each such length.
+    is_short = F.size("tokens") < min(map(len, seeds.masks))
+    lengths = sorted(passages.where(is_short).agg(F.collect_set(F.size("tokens"))).first()[0])
+    wanted = _seed_hashes(passages, "passage", seeds.masks)
+    for length in lengths:
+        wanted = wanted.union(_seed_hashes(passages.where(F.size("tokens") == length), "passage", ["1" * length]))
+    wanted = materialize(wanted.withColumnRenamed("place", "hit"))
+
+    masks = [*seeds.masks, *("1" * length for length in lengths)]
+    offered = _seed_hashes(docs.select(document_key(), _tokens()), "document", masks)
+    if fits_broadcast(wanted):
+        hits = offered.join(F.broadcast(wanted), "seed")
+    else:
+        likely = materialize(_likely_among(offered, wanted))
+        hits = salted_lookup(likely, wanted, ["seed"], ["document", "place"]).where("passage IS NOT NULL")
+    aligned = hits.groupBy("document", "passage", F.expr("place - hit AS shift"))
+    return aligned.agg(F.min("hit").alias("first_hit"), F.max("hit").alias("last_hit"))
+
+
+def _likely_among(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``seed`` is wanted and a few others, by a broadcast Bloom filter of fixed size."""
+    word = F.expr(f"seed & {_FILTER_WORDS - 1} AS word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {32 + 6 * n}) & 63))" for n in range(_FILTER_BITS))
+    words = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits"))
+    passing = offered.select("*", word).join(F.broadcast(words), "word").where(f"(({bits}) & ~set_bits) = 0")
+    return passing.select(*offered.columns)
 
 
 def _verified(paired: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -131,12 +166,12 @@ def _verified(paired: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _seed_hashes(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
+def _seed_hashes(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """One ``seed`` for each mask at each ``place`` among the ``tokens`` where the mask fits."""
     hashes = []
-    for number, mask in enumerate(seeds.masks):
+    for mask in masks:
         under_ones = ", ".join(f"get(tokens, place + {skip})" for skip, bit in enumerate(mask) if bit == "1")
-        hashes.append(f"if(place + {len(mask)} <= size(tokens), xxhash64({number}, {under_ones}), NULL)")
+        hashes.append(f"if(place + {len(mask)} <= size(tokens), xxhash64({int(mask, 2)}, {under_ones}), NULL)")
     return (
         texts.selectExpr(key, "tokens", "explode(sequence(0, size(tokens))) AS place")
         .selectExpr(key, "place", f"explode(array({', '.join(hashes)})) AS seed")

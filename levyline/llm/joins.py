@@ -29,17 +29,17 @@ def attach(docs: DataFrame, findings: DataFrame, payload_bytes: str = "0", colum
 
 def broadcast_if_small(saved: DataFrame, payload_bytes: str = "0") -> DataFrame:
     """Mark a saved table for broadcast if its measured size allows that."""
-    return F.broadcast(saved) if _fits(saved, payload_bytes) else saved
+    return F.broadcast(saved) if fits_broadcast(saved, payload_bytes) else saved
 
 
 def look_up(rows: DataFrame, saved: DataFrame, key: str, spread: str, payload_bytes: str = "0") -> DataFrame:
     """Left-join a saved table with one row per key: by broadcast if it fits, else with crowded keys salted."""
-    if _fits(saved, payload_bytes):
+    if fits_broadcast(saved, payload_bytes):
         return rows.join(F.broadcast(saved), key, "left")
     return salted_lookup(rows, saved, [key], [spread])
 
 
-def _fits(saved: DataFrame, payload_bytes: str) -> bool:
-    """``payload_bytes`` is SQL for the size of a row's strings and arrays."""
+def fits_broadcast(saved: DataFrame, payload_bytes: str = "0") -> bool:
+    """Whether a table measures within the bound. ``payload_bytes`` is SQL for a row's strings and arrays."""
     limit = int(saved.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     return (saved.selectExpr(f"sum({_ROW_BYTES}L + {payload_bytes})").first()[0] or 0) <= limit

@@ -47,7 +47,24 @@ def test_spans_ignore_case_and_punctuation_and_short_items_must_be_whole(spark):
     benchmark = table(spark, ITEMS, [(1, prose(1, 20)), (2, prose(2, 7)), (3, prose(3, 5))])
     texts = [f"{prose(9, 3)} {', '.join(words(1, 20)).upper()}! end", prose(2, 7), prose(2, 6), prose(3, 5)]
     found = decontamination.find_overlaps(documents(spark, texts), benchmark)
-    assert tuples_of(found) == [(0, 1, 3, 23, 20), (1, 2, 0, 7, 7)]
+    assert tuples_of(found) == [(0, 1, 3, 23, 20), (1, 2, 0, 7, 7), (3, 3, 0, 5, 5)]
+
+
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    short, unspaced = "Who painted Guernica in 1937?", "下列哪一项是太阳系中体积最大的行星并且拥有最多的卫星"
+    benchmark = table(spark, ITEMS, [(1, short), (2, unspaced), (3, "Quokka")])
+    texts = [f"Quiz: {short} Picasso.", short.replace("1937", "1938"), f"第三题{unspaced.replace('大', '小')}呢", "a quokka"]
+    docs = documents(spark, texts)
+    found = decontamination.find_overlaps(docs, benchmark)
+    assert tuples_of(found) == [(0, 1, 1, 6, 5), (2, 2, 3, 29, 25), (3, 3, 1, 2, 1)]
+    clean = decontamination.drop_contaminated(docs, benchmark, SpacedSeeds(min_tokens=2))
+    assert tuples_of(clean, "doc_id") == [(1,), (3,)]
+
+
+def test_few_seeds_that_a_large_benchmark_lacks_reach_the_shuffle(spark):
+    wanted, offered = (spark.range(*ids).selectExpr("xxhash64(id) AS seed") for ids in [(0, 10**6), (-(10**6), 1000)])
+    likely = decontamination._likely_among(offered, wanted)
+    assert likely.join(wanted, "seed").count() == 1000 and likely.count() < 2000
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
