@@ -4,6 +4,7 @@ A whole text is cut into windows, which run through the network side by side. Ev
 probabilities, and their mean is the document's. Scoring needs no shuffle.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,6 @@ from levyline.llm.byte_gru import ByteGru
 from levyline.llm.training import Adam, lot, lowest_lots
 
 UNDETERMINED = "und"
-_WINDOW_BYTES = 48
-_EXCERPT_CHARS = 512
 _WINDOWS_PER_STEP = 128
 _WINDOWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 2 << 20
@@ -25,10 +24,11 @@ _BYTES_AT_ONCE = 2 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the languages that its classes stand for."""
+    """A trained network and the languages that its classes stand for, over windows of so many bytes."""
 
     languages: tuple[str, ...]
     network: ByteGru
+    window_bytes: int
 
     def predict(self, text: Column) -> Column:
         """A struct of the likeliest ``lang`` and its probability as ``score``. Ties go to the first by name.
@@ -50,43 +50,49 @@ class LanguageModel:
 
     def pooled_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """For each text, the mean over all its bytes of each language's probability."""
-        lengths = np.array([len(text) for text in texts])
-        counts = -(-lengths // _WINDOW_BYTES)
+        lengths, size = np.array([len(text) for text in texts]), self.window_bytes
+        counts = -(-lengths // size)
         owners = np.repeat(np.arange(len(texts)), counts)
-        remaining = lengths[owners] - (np.arange(len(owners)) - offsets(counts)[owners]) * _WINDOW_BYTES
-        windows = _as_windows(text.ljust(count * _WINDOW_BYTES) for text, count in zip(texts, counts, strict=True))
+        remaining = lengths[owners] - (np.arange(len(owners)) - offsets(counts)[owners]) * size
+        windows = _as_windows((text.ljust(count * size) for text, count in zip(texts, counts, strict=True)), size)
         sums = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(owners), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             labelled = self.network.probabilities(windows[:, some])
-            labelled *= _is_text(remaining[some])[:, None]
+            labelled *= _is_text(remaining[some], size)[:, None]
             np.add.at(sums, owners[some], labelled.sum(axis=0).T)
         return sums / np.maximum(lengths, 1)[:, None]
 
 
 def train_language_model(
-    labelled: DataFrame, max_rows: int = 20_000, hidden: int = 12, steps: int = 300, seed: int = 0
+    labelled: DataFrame,
+    max_rows: int = 20_000,
+    hidden: int = 12,
+    steps: int = 300,
+    window_bytes: int = 48,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of at most ``max_rows`` rows.
 
-    Each language has an equal share of that bound, and a row gives one excerpt from a random place.
+    Each language has an equal share of that bound. The windows for all steps are drawn from anywhere in the
+    sampled texts. ``window_bytes`` is how far the network's state reaches, in training and in scoring.
     Rows without a language or a letter are passed over. Reruns give the same model.
     """
     keep_batches_small(labelled.sparkSession)
-    excerpts: dict[str, list[bytes]] = {}
-    for lang, excerpt in _sample(labelled, max_rows, seed).collect():
-        excerpts.setdefault(lang, []).append(excerpt.encode())
-    languages = tuple(sorted(excerpts))
+    drawn: dict[str, list[bytes]] = {}
+    for lang, windows in _sample(labelled, max_rows, steps * _WINDOWS_PER_STEP, window_bytes, seed).collect():
+        drawn.setdefault(lang, []).extend(map(bytes, windows))
+    languages = tuple(sorted(drawn))
     random = np.random.default_rng(seed)
     network = ByteGru(hidden, len(languages), random)
     optimizer = Adam(network.parameters, rate=0.05, steps=steps)
     for _ in range(steps if len(languages) > 1 else 0):
         labels = random.integers(len(languages), size=_WINDOWS_PER_STEP)
-        cuts = [_cut(excerpts[languages[label]], *lots) for label, lots in zip(labels, random.random((len(labels), 3)))]
-        is_text = _is_text(np.array([len(cut) for cut in cuts]))
-        windows = _as_windows(cut.ljust(_WINDOW_BYTES) for cut in cuts)
+        cuts = [_cut(drawn[languages[label]], *lots) for label, lots in zip(labels, random.random((len(labels), 2)))]
+        is_text = _is_text(np.array([len(cut) for cut in cuts]), window_bytes)
+        windows = _as_windows((cut.ljust(window_bytes) for cut in cuts), window_bytes)
         optimizer.step(network.gradients(windows, labels, is_text / is_text.sum()))
-    return LanguageModel(languages, network)
+    return LanguageModel(languages, network, window_bytes)
 
 
 def keep_identified(
@@ -98,31 +104,36 @@ def keep_identified(
     return docs.where(found["lang"].isin([*wanted]) & (found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
-def _sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
+def _sample(labelled: DataFrame, max_rows: int, total_windows: int, window_bytes: int, seed: int) -> DataFrame:
+    """The sampled rows' ``lang`` and ``windows``. The fewer rows a language has, the more windows each gives."""
     known = labelled.select("lang", "text").where("lang IS NOT NULL")
     # There is one row per class of the model.
     sizes = known.groupBy("lang").count().collect() or [("", 1)]
-    shares = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, max_rows / len(sizes) / size)))
-    start = f"int(pmod(xxhash64(text), greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1)) + 1"
-    drawn = known.where((lot(F.lit(seed), "text") < shares[F.col("lang")]) & _has_letter(F.col("text")))
-    excerpts = drawn.selectExpr("lang", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt")
-    return lowest_lots(excerpts.distinct(), max_rows)
-
-
-def _cut(excerpts: list[bytes], which: float, where: float, length: float) -> bytes:
+    size = F.create_map(*(F.lit(value) for entry in sizes for value in entry))[F.col("lang")]
+    rows = F.least(size, F.lit(max_rows / len(sizes)))
+    drawn = known.where((lot(F.lit(seed), "text") < rows / size) & _has_letter(F.col("text"))).select(
+        "lang",
+        F.expr("binary(text) AS bytes"),
+        F.array_repeat(F.xxhash64("text"), F.ceil(total_windows / len(sizes) / rows).cast("int")).alias("lots"),
+    )
+    start = f"int(pmod(xxhash64(lot, number), greatest(length(bytes) - {window_bytes}, 0) + 1)) + 1"
+    windows = f"transform(lots, (lot, number) -> substring(bytes, {start}, {window_bytes})) AS windows"
+    return lowest_lots(drawn.selectExpr("lang", windows).distinct(), max_rows)
+
+
+def _cut(windows: list[bytes], which: float, length: float) -> bytes:
     """A training window. A quarter are cut short, like the last window of a text."""
-    excerpt = excerpts[int(which * len(excerpts))]
-    start = int(where * max(len(excerpt) - _WINDOW_BYTES + 1, 1))
-    return excerpt[start : start + min(1 + int(4 * length * _WINDOW_BYTES), _WINDOW_BYTES)]
+    window = windows[int(which * len(windows))]
+    return window[: 1 + int(4 * length * len(window))]
 
 
-def _as_windows(padded_texts) -> np.ndarray:
-    return np.frombuffer(b"".join(padded_texts), np.uint8).reshape(-1, _WINDOW_BYTES).T
+def _as_windows(padded_texts: Iterable[bytes], window_bytes: int) -> np.ndarray:
+    return np.frombuffer(b"".join(padded_texts), np.uint8).reshape(-1, window_bytes).T
 
 
-def _is_text(lengths: np.ndarray) -> np.ndarray:
+def _is_text(lengths: np.ndarray, window_bytes: int) -> np.ndarray:
     """For each position of each window, whether it holds text and not padding."""
-    return np.arange(_WINDOW_BYTES)[:, None] < lengths
+    return np.arange(window_bytes)[:, None] < lengths
 
 
 def _has_letter(text: Column) -> Column:

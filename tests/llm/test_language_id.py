@@ -1,13 +1,16 @@
 """The recurrent network against finite differences, and languages against held-out documents."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from levyline.llm import jobs, language_id
 from levyline.llm.byte_gru import ByteGru
-from tests.compare import data_folder, tuples_of
-from tests.llm.corpus import generated, odd_documents, prose
+from levyline.llm.training import is_held_out
+from tests.compare import data_folder, table, tuples_of
+from tests.llm.corpus import documents, generated, odd_documents, prose
 from tests.llm.gradients import assert_gradients
 
 
@@ -27,6 +30,44 @@ def test_backpropagation_through_time_is_exact_in_both_directions():
     )
 
 
+def test_the_network_equals_a_plain_recurrence_over_single_bytes():
+    network, text = ByteGru(3, 2, np.random.default_rng(2), np.float64), "Grüße".encode()
+
+    def states(side, symbols):
+        state = np.zeros(3)
+        for symbol in symbols:
+            seen, recalled = network.inputs[side, :, symbol].reshape(3, 3), network.recurrent[side].reshape(3, 3, 3)
+            reset, keep = (1 / (1 + np.exp(-seen[gate] - recalled[gate] @ state)) for gate in (0, 1))
+            state = keep * state + (1 - keep) * np.tanh(seen[2] + reset * (recalled[2] @ state))
+            yield network.outputs[side] @ state
+
+    scores = np.exp(np.array([*states(0, text)]) + [*states(1, text[::-1])][::-1] + network.bias.T)
+    pooled = language_id.LanguageModel(("aa", "zz"), network, len(text)).pooled_probabilities([text])
+    assert pooled[0] == pytest.approx((scores / scores.sum(axis=1, keepdims=True)).mean(axis=0))
+
+
+def test_training_windows_come_from_all_parts_of_a_long_text(spark):
+    long_text = table(spark, "lang string, text string", [("aa", "".join(letter * 20_000 for letter in "abcdefghij"))])
+    ((_, windows),) = language_id._sample(long_text, max_rows=10, total_windows=5000, window_bytes=48, seed=0).collect()
+    assert sorted(Counter(window[0] for window in windows).values()) == pytest.approx([500] * 10, rel=0.2)
+
+
+def test_the_languages_of_held_out_documents_are_never_seen(spark):
+    docs = jobs.read_corpus_table(spark, data_folder("sf0.001"))
+    mislabelled = docs.withColumn("lang", F.when(is_held_out(), "xx").otherwise(F.col("lang")))
+    one, other = map(jobs.learn_languages, (docs, mislabelled))
+    assert one.languages == other.languages
+    assert all(map(np.array_equal, one.network.parameters, other.network.parameters))
+
+
+def test_a_tie_goes_to_the_first_language_and_an_empty_table_stays_empty(spark):
+    undecided = language_id.LanguageModel(("aa", "zz"), ByteGru(3, 2, np.random.default_rng(0)), 8)
+    undecided.network.outputs[:] = 0
+    docs = documents(spark, ["any text"])
+    assert tuples_of(docs.select(undecided.predict(F.col("text")).alias("found")), "found.*") == [("aa", 0.5)]
+    assert language_id.keep_identified(docs.where("doc_id < 0"), undecided).isEmpty()
+
+
 def test_held_out_documents_get_their_language(spark):
     languages = {doc["doc_id"]: doc["lang"] for doc in generated("documents", "sf0.01")}
     found = tuples_of(jobs.document_languages(spark, data_folder("sf0.01")))
