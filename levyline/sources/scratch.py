@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,6 +53,18 @@ def scope() -> Iterator[None]:
         yield
 
 
+def saved_alone[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function save its result, and then release all scratch folders that it needed on the way."""
+
+    @wraps(compute)
+    def compute_and_save(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scope():
+            return outside.run(materialize, compute(*arguments, **options))
+
+    return compute_and_save
+
+
 def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
     """Compute rows once and cut their lineage.
 
