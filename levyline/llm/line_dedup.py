@@ -18,7 +18,7 @@ from levyline.llm.joins import attach, broadcast_if_small, document_key, look_up
 from levyline.llm.signatures import min_hashes
 from levyline.llm.similar_lines import CandidateLines
 from levyline.llm.union_find import find, union_find
-from levyline.sources.scratch import materialize
+from levyline.sources.scratch import materialize, saved_alone
 
 # The comparison spares nearly every line the trimming.
 _IS_BLANK = r"line < '!' AND trim(LEADING ' \t\u000B\u000C\r' FROM line) = ''"
@@ -40,14 +40,12 @@ class MinHash:
 def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """All rows and columns, with only one line of each component left in the ``text`` of the whole corpus.
 
-    Lines end at ``\\n``. The one that stays comes first by ``doc_id`` (nulls last) and place in the text.
-    Blank lines always stay, and a line shorter than a shingle links only to its equals. A null text stays
-    null. Rows that repeat both id and text are one document, and get the same result. The counts ``n_lines``
-    and ``n_removed`` are added, or replace columns of those names.
+    Lines end at ``\\n``, and characters are code points. The line that stays comes first by ``doc_id`` (nulls
+    last) and place in the text. Blank lines always stay, and a line shorter than a shingle links only to its
+    equals. A null text stays null, and an empty table stays empty. Rows that repeat both id and text are one
+    document, and get the same result. The counts ``n_lines`` and ``n_removed`` are added, or replace columns of
+    those names.
     """
-    lines = materialize(_with_buckets(_distinct_lines(docs), minhash), compress=False)
-    roots = _components(docs, lines, minhash)
-    firsts = lines.join(broadcast_if_small(_later_members(lines, roots)), "line_id", "left_anti")
     blank = f"array_compact(transform(lines, (line, line_no) -> if({_IS_BLANK}, line_no, NULL)))"
     edited = (
         F.col("row")
@@ -56,7 +54,7 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         .withField("n_removed", F.expr("coalesce(array_size(lines) - array_size(staying), 0)"))
     )
     return (
-        attach(docs, _by_document(firsts, "line_no", "kept"), "4 * size(kept)")
+        attach(docs, _kept_lines(docs, minhash), "4 * size(kept)")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("staying", F.expr(f"sort_array(coalesce(kept, array()) || {blank})"))
         .select(edited.alias("row"))
@@ -64,6 +62,15 @@ def drop_duplicate_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     )
 
 
+@saved_alone
+def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``document`` with the numbers of its ``kept`` lines, apart from blank ones."""
+    lines = materialize(_with_buckets(_distinct_lines(docs), minhash), compress=False)
+    roots = _components(docs, lines, minhash)
+    firsts = lines.join(broadcast_if_small(_later_members(lines, roots)), "line_id", "left_anti")
+    return _by_document(firsts, "line_no", "kept")
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, at its first occurrence, partitioned by the two halves of a 128-bit hash."""
     # In one projection with the explosion, the key would hash the whole text again for each of its lines.
@@ -127,7 +134,7 @@ def _with_centres(members: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``line_id`` and ``line`` of both ends of the pairs, saved. All other lines' text is never stored."""
     ends = materialize(pairs.selectExpr("explode(array(a, b)) AS line_id").distinct())
-    places = _by_document(lines.join(broadcast_if_small(ends), "line_id"), "(line_id, line_no)", "places")
+    places = materialize(_by_document(lines.join(broadcast_if_small(ends), "line_id"), "(line_id, line_no)", "places"))
     return materialize(
         docs.select(document_key(), "text")
         .join(broadcast_if_small(places, "32 * size(places)"), "document")
@@ -139,7 +146,7 @@ def _texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _by_document(lines: DataFrame, value: str, name: str) -> DataFrame:
-    """Each ``document`` with the array ``name`` of an SQL ``value`` of its distinct lines, saved.
+    """Each ``document`` with the array ``name`` of an SQL ``value`` of its distinct lines.
 
     These lie scattered over the partitions, so collecting before the shuffle would merge next to none. Of
     any number of copies only the first has such lines, so no key is crowded.
@@ -147,7 +154,7 @@ def _by_document(lines: DataFrame, value: str, name: str) -> DataFrame:
     gathered = lines.selectExpr("document.text_hash", "document", f"{value} AS value").repartition("text_hash")
     # Collecting sorts by the key, and a leading number settles nearly every comparison.
     grouped = gathered.groupBy("text_hash", "document").agg(F.collect_list("value").alias(name))
-    return materialize(grouped.select("document", name))
+    return grouped.select("document", name)
 
 
 def _later_members(lines: DataFrame, roots: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from levyline.llm.similar_lines import HASH_COLUMNS, shingle_hashes
 def min_hashes(lines: DataFrame, key: Sequence[str], shingle_chars: int, count: int) -> DataFrame:
     """For each key's ``line``, the 32-bit minima ``min_0``, ``min_1``, … under ``count`` independent permutations."""
     minima = (F.expr(f"{_minimum(number)} AS min_{number}") for number in range(count))
-    return shingle_hashes(lines, key, shingle_chars, "hash").groupBy(*key).agg(*minima)
+    return shingle_hashes(lines, key, shingle_chars).groupBy(*key).agg(*minima)
 
 
 def _minimum(number: int) -> str:
-    """The aggregate of the smallest permuted hash. A signed hash times its multiplier never overflows 64 bits."""
+    """The aggregate of the smallest permuted hash. A hash's signed upper half times its multiplier fits 64 bits."""
     multiplier = random.Random(number).getrandbits(32) | 1
-    permuted = (f"({name} * {multiplier}L) & {2**32 - 1}L" for name in HASH_COLUMNS)
+    permuted = (f"(shiftright({name}, 32) * {multiplier}L) & {2**32 - 1}L" for name in HASH_COLUMNS)
     return f"min(least({', '.join(permuted)}))"

@@ -16,20 +16,20 @@ _TILE_SIDE = 256
 _LINES_PER_TASK = 10_000
 
 
-def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int, function: str = "xxhash64") -> DataFrame:
-    """The hashes of every run of ``chars`` characters in ``line``, in the ``HASH_COLUMNS`` of several rows.
+def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int) -> DataFrame:
+    """The 64-bit hashes of every run of ``chars`` code points in ``line``, in the ``HASH_COLUMNS`` of several rows.
 
-    Runs are cut from UTF-16, where that takes constant time, so a character beyond U+FFFF counts as two. A
-    line's last hash fills up its last row, and a line shorter than one run is hashed whole.
+    Runs are cut from UTF-32, where that takes constant time. A line's last hash fills up its last row, and a
+    line shorter than one run is hashed whole.
     """
     hashes = [
-        f"{function}(substring(units, least(at + {2 * skip}, last), {2 * chars})) AS {name}"
+        f"xxhash64(substring(units, least(at + {4 * skip}, last), {4 * chars})) AS {name}"
         for skip, name in enumerate(HASH_COLUMNS)
     ]
     return (
-        lines.selectExpr(*key, "nvl(encode(line, 'UTF-16BE'), X'') AS units")
-        .selectExpr("*", f"greatest(length(units) - {2 * chars - 1}, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {2 * len(HASH_COLUMNS)})) AS at")
+        lines.selectExpr(*key, "nvl(encode(line, 'UTF-32'), X'') AS units")
+        .selectExpr("*", f"greatest(length(units) - {4 * chars - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {4 * len(HASH_COLUMNS)})) AS at")
         .selectExpr(*key, *hashes)
     )
 

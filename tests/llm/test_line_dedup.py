@@ -80,6 +80,16 @@ def test_pairs_at_the_threshold_are_found_however_few_their_shingles(spark):
     assert max(missed.values()) < 0.01 * each, missed
 
 
+def test_characters_beyond_the_basic_plane_count_once(spark):
+    draw, texts = random.Random(4), []
+    # One edit leaves the short lines below the threshold, and the long ones too far above it to be missed.
+    for length in (*range(30, 79), *range(160, 200)):
+        line = "".join(chr(0x20000 + draw.randrange(5000)) for _ in range(length))
+        texts.append("\n".join([line, edited(line, draw, 1), line[:-2]]))
+    result = line_dedup.drop_duplicate_lines(documents(spark, texts))
+    assert tuples_of(result, "doc_id", "text") == list(enumerate(brute_force(texts)))
+
+
 def test_odd_rows_keep_their_columns_and_only_the_later_copy_loses_a_line(spark):
     docs = odd_documents(spark)
     result = line_dedup.drop_duplicate_lines(docs)

@@ -10,18 +10,18 @@ from tests.compare import tuples_of
 from tests.llm.corpus import prose
 from tests.sessions import session_settings
 
-LINES = ["a", "short", "exactly8", "ha " * 90, "Grüße aus 東京", *(prose(n, 3 * n) for n in range(1, 30))]
+LINES = ["a", "short", "exactly8", "ha " * 90, "Grüße aus 東京 𠀋𠀋", *(prose(n, 3 * n) for n in range(1, 30))]
 LONGEST_COMPILED_METHOD = 8000
 
 
 def brute_force(spark, count):
     shingles = [
-        (number, line[start : start + 8].encode("utf-16-be"))
+        (number, line[start : start + 8].encode("utf-32-be"))
         for number, line in enumerate(LINES)
         for start in range(max(len(line) - 7, 1))
     ]
     table = spark.createDataFrame(shingles, "line_id int, shingle binary")
-    hashed = table.selectExpr("line_id", "hash(shingle)").collect()
+    hashed = table.selectExpr("line_id", "shiftright(xxhash64(shingle), 32)").collect()
     multipliers = [random.Random(number).getrandbits(32) | 1 for number in range(count)]
     for number in range(len(LINES)):
         hashes = [value for line_id, value in hashed if line_id == number]
