@@ -9,16 +9,15 @@ Every block of queries meets every block of the table in a task of bounded size,
 blocks' best. Clustered data is mostly eliminated; in uniform data of many dimensions little is.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.training import bounded_sample
+from levyline.llm.vectors import against_each_block, as_integers, as_matrices, as_matrix, in_blocks, is_finite
 from levyline.operators.skew import top
 from levyline.sources.scratch import materialize
 
@@ -36,20 +35,18 @@ class PivotTable:
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)``. A non-finite component becomes null."""
-    component = f"if(abs(double(x)) < double('inf'), floor({scale} * double(x)), NULL)"
-    return embeddings.selectExpr("vec_id", f"transform(embedding, x -> {component}) AS vector")
+    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)``, if all are finite. Other columns are dropped."""
+    return embeddings.where(is_finite()).select("vec_id", as_integers(scale))
 
 
 def build_pivot_table(vectors: DataFrame, pivots: int = 32, sample_rows: int = 2048) -> PivotTable:
     """Index every ``(vec_id, vector)``, with pivots picked farthest-first from at most ``sample_rows`` of them.
 
     Shorter vectors count as padded with zeros, and a repeated id stands for the smallest of its vectors.
-    Rows with a null id, vector or component take no part, nor do vectors so long that their inner product
-    with themselves overflows a bigint.
+    Rows with a null id, vector or component take no part.
     """
     usable = _usable(vectors)
-    chosen = _farthest_first(_matrix(bounded_sample(usable, sample_rows).toArrow()["vector"]), pivots)
+    chosen = _farthest_first(as_matrix(bounded_sample(usable, sample_rows).toArrow()["vector"]), pivots)
     return PivotTable(chosen, materialize(_with_distances(usable, chosen)))
 
 
@@ -57,23 +54,15 @@ def search(table: PivotTable, queries: DataFrame, k: int = 10, block_rows: int =
     """The ``k`` best candidates of each query ``(vec_id, vector)``, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and the row
-    with the query's own id is no candidate. Queries are subject to the same rules as the table's rows.
+    with the query's own id is no candidate. Queries are subject to the same rules as the table's rows, and
+    without either there are no results. The job fails if a leading score does not fit a bigint.
     """
     asked = materialize(_with_distances(_usable(queries), table.pivots))
-    cores = asked.sparkSession.sparkContext.defaultParallelism
-    row_blocks = max(1, math.ceil(table.rows.count() / block_rows))
-    query_blocks = max(math.ceil(asked.count() / block_rows), math.ceil(4 * cores / row_blocks))
-    tasks = min(row_blocks * query_blocks, 64 * cores)
-
-    def in_tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        block = f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}"
-        copies = rows.selectExpr("*", block, f"explode(sequence(0, {other_count - 1})) AS {other}")
-        return copies.repartition(tasks, "query_block", "row_block").groupBy("query_block", "row_block")
-
-    found = (
-        in_tiles(asked, "query_block", query_blocks, "row_block", row_blocks)
-        .cogroup(in_tiles(table.rows, "row_block", row_blocks, "query_block", query_blocks))
-        .applyInArrow(lambda some, rows: _search_tile(some, rows, k), "query_id bigint, vec_id bigint, score bigint")
+    found = against_each_block(
+        asked,
+        *in_blocks(table.rows, block_rows),
+        lambda some, rows: _search_tile(some, rows, k),
+        "query_id bigint, vec_id bigint, score bigint",
     )
     return top(found, ["query_id"], "score DESC, vec_id", k, "rank").select("query_id", "rank", "vec_id", "score")
 
@@ -90,7 +79,11 @@ class CandidateBlock:
         """The ids and scores of the query's best candidates, and how many had to be scored."""
         nearest = np.abs(self._distances - distances[:, None]).max(axis=0)
         nearest = np.maximum(nearest - _SLACK * (nearest + distances.max()), 0)
-        bounds = ((self._squares + float(query @ query)) * (1 + _SLACK) - nearest**2) / 2
+        square = np.square(query, dtype=np.float64).sum()
+        bounds = ((self._squares + square) * (1 + _SLACK) - nearest**2) / 2
+        if square * self._squares.max() >= 2.0**124:
+            # Machine integers could wrap around, and Python's cannot.
+            query = query.astype(object)
         waiting = np.argsort(-bounds)
         waiting = waiting[self._ids[waiting] != query_id]
         ids = scores = np.empty(0, np.int64)
@@ -118,28 +111,28 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     results = [np.empty((3, 0), np.int64)]
     if queries.num_rows and rows.num_rows:
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows))
         asked, offered = (
-            (side["vec_id"].to_numpy(), _matrix(side["vector"], width), _matrix(side["distances"]))
-            for side in (queries, rows)
+            (side["vec_id"].to_numpy(), vectors, as_matrix(side["distances"]))
+            for side, vectors in zip((queries, rows), as_matrices(queries["vector"], rows["vector"]), strict=True)
         )
         block = CandidateBlock(*offered)
         for query_id, query, distances in zip(*asked, strict=True):
             ids, scores, _ = block.best(query_id, query, distances, k)
-            results.append(np.stack([np.full_like(ids, query_id), ids, scores]))
+            if not all(-(2**63) <= score < 2**63 for score in scores.tolist()):
+                raise OverflowError(f"A score of the query {query_id} does not fit a bigint")
+            results.append(np.stack([np.full_like(ids, query_id), ids, scores.astype(np.int64)]))
     return pa.table(list(np.hstack(results)), names=["query_id", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    fits = f"aggregate(vector, 0D, (total, x) -> total + double(x) * x) < {2**63 * (1 - _SLACK)}"
-    complete = vectors.where(f"vec_id IS NOT NULL AND {fits}")
+    complete = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return complete.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
 
 
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def measure(batch: pa.Array) -> pa.Array:
-        distances = pivot_distances(_matrix(batch, pivots.shape[1]), pivots)
+        distances = pivot_distances(as_matrix(batch, pivots.shape[1]), pivots)
         return pa.FixedSizeListArray.from_arrays(distances.ravel(), len(pivots)).cast(pa.list_(pa.float64()))
 
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("distances", measure("vector"))
@@ -153,11 +146,3 @@ def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
         pivots.append(sample[gaps.argmax()])
         gaps = np.minimum(gaps, np.linalg.norm(sample - pivots[-1], axis=1))
     return np.stack(pivots)
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
-    """Lists of numbers as rows, padded with zeros."""
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=min_width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix

@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 
 from levyline.llm import jobs, pivot_search, plain_sql
 from tests.compare import data_folder, table, tuples_of
@@ -35,7 +36,7 @@ def test_most_of_clustered_data_is_eliminated_unscored():
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5, 0.5]), (2, []), (None, [1.0]), (100, None)]
-    rows += [(10 + n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf, 1e30])]
+    rows += [(10 + n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf])]
     embeddings = table(spark, "vec_id bigint, embedding array<float>", rows)
     vectors = pivot_search.quantize(embeddings.selectExpr("*", "1 AS vector", "1 AS score"))
     found = pivot_search.search(pivot_search.build_pivot_table(vectors), vectors.where("vec_id % 100 = 0"))
@@ -43,6 +44,20 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert pivot_search.search(pivot_search.build_pivot_table(vectors.limit(0)), vectors).isEmpty()
 
 
+def test_huge_vectors_take_part_and_only_a_score_beyond_a_bigint_is_refused(spark):
+    def search(query_id, *more):
+        rows = [(0, [1.0, 0.0]), (1, [2.9e6, 0.0]), (2, [3e6, 0.0]), (3, [-1.0, 4e15]), (4, [0.0, 3e15]), *more]
+        vectors = pivot_search.quantize(table(spark, "vec_id bigint, embedding array<float>", rows))
+        found = pivot_search.search(pivot_search.build_pivot_table(vectors), vectors.where(f"vec_id = {query_id}"))
+        return tuples_of(found, "rank", "vec_id", "score")
+
+    assert search(0) == [(1, 2, 3e6 * 2**20), (2, 1, 2.9e6 * 2**20), (3, 4, 0), (4, 3, -(2**20))]
+    with pytest.raises(Exception, match="query 3 does not fit a bigint"):
+        search(3)
+    with pytest.raises(Exception, match="too large for an integer vector"):
+        search(0, (5, [1.0, 1e30]))
+
+
 def test_the_job_matches_its_statement(spark):
     data_dir = data_folder("sf0.1")
     with duckdb.connect() as connection:
