@@ -13,9 +13,12 @@ from pyspark.sql.types import StructType
 
 from levyline.llm.batches import in_groups
 from levyline.llm.chat_template import ChatTemplate
+from levyline.llm.joins import fits_broadcast
+from levyline.sources.scratch import materialize
 
 _FORMATTED = (
-    "conv_id bigint, stretch bigint, piece bigint, text string, loss_spans array<struct<start bigint, end bigint>>"
+    "conv_id bigint, stretch bigint, piece bigint, whole boolean, text string, "
+    "loss_spans array<struct<start bigint, end bigint>>"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -32,22 +35,27 @@ def format_conversations(
 
     Spans count code points from 0 and exclude their end. A conversation whose turns are numbered from 0 to
     below ``max_turns`` is one row. A longer one is formatted by many tasks, in rows of at most so many
-    turns that follow each other by ``stretch`` (null last) and ``piece``.
+    turns that follow each other by ``stretch`` (null last) and ``piece``. A row that is marked ``whole`` is
+    known to be the only one of its conversation.
 
     A null role or text counts as empty, and null ids form one conversation. Turns without a number come
-    last, and those that share a number are all kept, ordered by role and text.
+    last, and those that share a number are all kept, ordered by role and text. Other columns are dropped, and
+    an empty table gives no rows.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, stretch), members in groupby(rows, itemgetter("conv_id", "stretch")):
+        for (conv_id, stretch, alone), members in groupby(rows, itemgetter("conv_id", "stretch", "alone")):
             for piece, said in enumerate(batched(map(itemgetter("role", "text"), members), max_turns)):
                 text = template.render(said)
                 spans = [(turn.start, turn.end) for turn in template.parse(text) if turn.role == trained_role]
-                yield {"conv_id": conv_id, "stretch": stretch, "piece": piece, "text": text, "loss_spans": spans}
+                place = {"conv_id": conv_id, "stretch": stretch, "piece": piece}
+                whole = alone and not piece and len(said) < max_turns
+                yield place | {"whole": whole, "text": text, "loss_spans": spans}
 
     ordered = (
         turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
         .withColumn("stretch", F.expr(f"turn DIV {max_turns}"))
+        .transform(_with_lone_stretches)
         .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
     )
@@ -58,17 +66,35 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """Checksums of what a trainer would read from formatted conversations, to audit them against their source.
 
     ``turns_sha256`` covers each parsed turn's role and text, both ended by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. A conversation streams through piece by piece.
+    ``loss_sha256`` cover the unescaped text under the mask. Whole conversations are digested where they are.
+    Only the text of the others is shuffled, and each of those streams through its task piece by piece.
     """
 
+    def digest_whole(rows: Iterator[dict]) -> Iterator[list[dict]]:
+        early = ({"conv_id": r["conv_id"], "digest": _digest([r], template)} if r["whole"] else r for r in rows)
+        return in_groups(early, _BATCH_CHARS, lambda row: _BATCH_CHARS // _BATCH_ROWS + len(row.get("text", "")))
+
     def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_digest(pieces, template)}
+        for (conv_id, known), pieces in groupby(rows, itemgetter("conv_id", "digest")):
+            yield (known or _digest(pieces, template)) | {"conv_id": conv_id}
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("stretch"), "piece")
+    ordered = (
+        _map_rows(formatted, digest_whole, f"{_FORMATTED}, digest struct<{_DIGESTS}>")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("stretch"), "piece")
+    )
     return _map_rows(ordered, lambda rows: batched(digest(rows), _BATCH_ROWS), _DIGESTS)
 
 
+def _with_lone_stretches(turns: DataFrame) -> DataFrame:
+    """Mark as ``alone`` the turns whose conversation has no stretch but the first, if the other ones are few."""
+    longer = materialize(turns.where("NOT stretch <=> 0").selectExpr("struct(conv_id) AS longer").distinct())
+    if not fits_broadcast(longer):
+        return turns.withColumn("alone", F.lit(False))
+    marked = turns.join(F.broadcast(longer), F.expr("struct(conv_id) = longer"), "left")
+    return marked.selectExpr(*turns.columns, "longer IS NULL AS alone")
+
+
 def _digest(pieces: Iterable[dict], template: ChatTemplate) -> dict:
     said, trained = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}

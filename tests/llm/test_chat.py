@@ -61,5 +61,7 @@ def test_odd_long_and_generated_conversations_read_back_from_bounded_rows(spark)
     rows = table(spark, TURNS, turns).selectExpr("*", "'own' AS stretch", "'own' AS piece")
     formatted = chat.format_conversations(rows, max_turns=16)
     assert {row[:-1] for row in tuples_of(chat.digest_conversations(formatted))} == set(digests(turns))
+    assert set(tuples_of(formatted.where("NOT whole AND conv_id < 0"), "conv_id")) == {(-1,), (-2,)}
+    assert formatted.where("whole").count() > 0.9 * rows.select("conv_id").distinct().count()
     assert max(len(list(ChatTemplate().parse(text))) for (text,) in tuples_of(formatted, "text")) == 16
     assert chat.digest_conversations(chat.format_conversations(rows.limit(0))).isEmpty()
