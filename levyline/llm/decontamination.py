@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from levyline.llm.joins import attach, broadcast_if_small, document_key, fits_broadcast, look_up
 from levyline.operators.skew import salted_lookup
-from levyline.sources.scratch import materialize
+from levyline.sources.scratch import materialize, saved_alone
 
 # Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
@@ -86,11 +86,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return attach(docs, _findings(docs, benchmark, seeds)).where("n_items IS NULL").select("row.*")
 
 
+@saved_alone
 def _findings(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     per_item = _overlaps(docs, benchmark, seeds).groupBy("document", "item_id").agg(F.expr("max(end - start) AS span"))
-    return materialize(
-        per_item.groupBy("document").agg(F.count("*").alias("n_items"), F.max("span").alias("longest_overlap"))
-    )
+    return per_item.groupBy("document").agg(F.count("*").alias("n_items"), F.max("span").alias("longest_overlap"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

@@ -128,7 +128,7 @@ def learn_languages(docs: DataFrame) -> language_id.LanguageModel:
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
-    """The weights 1, 2, 3, 1, … for the sources in the order of their code points, null last."""
+    """The weights 1, 2, 3, 1, … for the sources in the order of their code points, null last, ranked in one task."""
     place = "row_number() OVER (ORDER BY source NULLS LAST) - 1"
     return docs.select("source").distinct().selectExpr("source", f"({place}) % 3 + 1 AS weight")
 

@@ -33,6 +33,7 @@ def source_targets(sources: DataFrame, share: float = 1.0, max_repeats: int = 3)
 
     The sources divide ``share`` times their total size by weight. No target exceeds ``max_repeats`` times
     its source, and the excess goes to the others by weight. Without a positive weight the target is 0.
+    One task sorts the sources, which suits up to some millions of them.
     """
     capped = sources.withColumns(
         {
@@ -56,7 +57,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeat
     ``weights`` has a ``weight`` per ``source``; those of a repeated source add up, and a source that is
     missing gets nothing. Null is a source like any other, and a null text has size 0. A source without
     words yields no copies. Repeated rows are sampled separately. The result depends only on the rows and
-    the ``seed``.
+    the ``seed``, and an empty table gives no rows.
     """
     return _sample(docs, F.col("doc_id"), weights, share, max_repeats, seed).withColumnRenamed("carried", "doc_id")
 

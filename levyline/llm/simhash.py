@@ -49,7 +49,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Fingerprints link if at most ``max_distance`` bits differ. Null and blank texts link to each other.
-    Repeated rows are repeated in the result, and a component of null ids alone has a null id.
+    Repeated rows are repeated in the result, and a component of null ids alone has a null id. An empty table
+    gives no rows.
     """
     return _classes(docs, shingle_words, max_distance).selectExpr(
         "document.doc_id", "fingerprint", "keeper.doc_id AS component_id"

@@ -93,7 +93,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides, and among equally long ones a block. Without a rule, a URL is blocked
     if its score exceeds the threshold. A null or malformed URL has an empty host and path, and is scored like
-    any other. Every row is kept, and columns that already have one of the five names are replaced.
+    any other. Every row is kept, and columns that already have one of the five names are replaced. An empty
+    table stays empty.
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     fitting = [

@@ -26,6 +26,15 @@ def test_the_decisions_of_every_stage_take_effect_on_odd_rows(spark, tmp_path):
     assert kept["token_output"] == kept["source_mixing"]
 
 
+def test_each_later_stage_has_a_result_for_null_and_blank_texts(spark, tmp_path):
+    write_benchmark(spark, tmp_path, prose(9, 20))
+    docs = odd_documents(spark).where("doc_id IN (1, 3, 5)")
+    results = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES[1:]}
+    kept = {name: [doc_id for (doc_id,) in tuples_of(rows, "doc_id")] for name, rows in results.items()}
+    assert kept == dict.fromkeys(results, [1, 3, 5, 5]) | {"simhash_near_dedup": [1, 5]}
+    assert tuples_of(results["token_output"].where("doc_id = 1"), "start", "n_tokens") == [(0, 1)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     odd_documents(spark).limit(0).write.parquet(f"{tmp_path}/documents.parquet")

@@ -2,7 +2,10 @@
 
 from itertools import combinations
 
+import zlib
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +43,14 @@ def test_the_machine_learns_an_interaction_that_no_linear_model_can():
     assert machine.probabilities(rows) == pytest.approx(labels, abs=0.1)
 
 
+def test_the_features_of_a_text_equal_those_worked_out_by_hand():
+    (features,) = quality._features(pa.array(["A a a b!\n42,\n42,"]), pa.array([[7]]), slots=1014)
+    shares = [count / 16 for count in (1, 4, 3, 2, 2, 1, 0)]
+    statistics = [np.log(7), np.log1p(16 / 6), 3 / 6, 3 / 6, 3 / 6, 1 / 6, 1 / 3, *shares]
+    uses = {14 + zlib.crc32(word) % 1000: (count / 6) ** 0.5 for word, count in [(b"a", 3), (b"b!", 1), (b"42,", 2)]}
+    assert dict(zip(*features, strict=True)) == pytest.approx(dict(enumerate(statistics)) | uses | {14 + 7: 1})
+
+
 def test_held_out_labels_are_predicted_without_being_seen(spark, tmp_path):
     data_dir = data_folder("sf0.01")
     scores = tuples_of(jobs.quality_scores(spark, data_dir))
@@ -63,5 +74,6 @@ def test_odd_rows_all_get_a_score_and_no_labels_give_one_half(spark):
     scores = tuples_of(docs.select("doc_id", score))
     assert len(scores) == len(ODD_DOCUMENTS) and all(0 <= value <= 1 for _, value in scores)
     assert dict(scores)[1] < 0.5 < dict(scores)[6]
+    assert docs.where("doc_id > 99").select(score).isEmpty()
     untrained = quality.train_quality_model(docs.limit(0), labels).score(F.col("text"))
     assert set(tuples_of(docs.select(untrained))) == {(0.5,)}

@@ -1,11 +1,15 @@
 """URL parsing, rules and the classifier. The URLs in here are made up."""
 
+import random
+from functools import reduce
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from levyline.llm import url_filter
 from levyline.llm.url_filter import Rule
-from tests.compare import table, tuples_of
+from tests.compare import rows_of, table, tuples_of
 from tests.llm.corpus import words
 
 LABELLED = "url string, blocked boolean"
@@ -40,6 +44,26 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
     assert url_filter.judge_urls(pages.limit(0), untrained).isEmpty()
 
 
+def test_scores_and_rules_equal_those_of_plain_python(spark):
+    draw, weights = random.Random(1), np.random.default_rng(1).normal(0, 0.3, 1000)
+    hosts, paths = ["org", "example", "a", "test", "Org", "é𠀋"], ["/", "es", "/es/", "?", "#", "aaaa"]
+    urls = [f"x://{'.'.join(draw.choices(hosts, k=2))}{''.join(draw.choices(paths, k=3))}" for _ in range(500)]
+
+    def slots(kind, part):
+        for gram in (part[at : at + length] for length in (3, 4, 5) for at in range(len(part) - length + 1)):
+            hashed = reduce(lambda state, char: (state ^ ord(char)) * 0x9E3779B97F4A7C15 % 2**64, gram, kind << 32)
+            yield (hashed >> 32) % len(weights)
+
+    model = url_filter.UrlModel(weights, np.array([0.1]))
+    for page in rows_of(url_filter.judge_urls(table(spark, "url string", zip(urls)), model, RULES)):
+        host, slash, rest = page["url"][4:].split("?")[0].split("#")[0].lower().partition("/")
+        score = 1 / (1 + np.exp(-0.1 - weights[[*{*slots(0, f"^{host}$"), *slots(1, f"^{slash}{rest}$")}]].sum()))
+        fitting = [r for r in RULES if f".{host}".endswith(f".{r.host}") and (slash + rest).startswith(r.path)]
+        learned = Rule("block" if score > 0.5 else "allow", "")
+        verdict = max(fitting, key=lambda rule: (len(rule.host + rule.path), rule.verdict), default=learned).verdict
+        assert (page["block_score"], page["verdict"]) == (pytest.approx(score), verdict)
+
+
 def test_unseen_urls_are_judged_by_host_and_path_unless_a_rule_fits(spark):
     model, unseen = url_filter.train_url_model(table(spark, LABELLED, examples(1))), table(spark, LABELLED, examples(2))
     right = url_filter.judge_urls(unseen, model).agg(F.expr("avg(int(blocked = (verdict = 'block')))"))
