@@ -1,14 +1,15 @@
 """From raw documents to packed training tokens.
 
 Each stage works on all that the one before it kept, and its result is saved as Parquet in the shared
-checkpoint folder, so a lost executor costs only tasks of the running stage. All stages but the last keep
-the documents' columns, extra ones included. An empty table passes through as an empty table.
+checkpoint folder, so a lost executor costs only tasks of the running stage. A result is released once the
+next is saved. All stages but the last keep the documents' columns, extra ones included.
+An empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from levyline.llm import decontamination, jobs, language_id, mixing, simhash
-from levyline.sources.scratch import materialize
+from levyline.sources.scratch import saved_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +21,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of documents with close SimHash fingerprints."""
+    """Keep one row, that of the smallest id, of each group of documents with close SimHash fingerprints.
+
+    Null and blank texts all have the fingerprint zero, so one of them stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -30,7 +34,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources, null among them, meet their weights."""
+    """Take each document up to three times, so that the sources, null among them, meet their weights.
+
+    A null text has no words, and is taken as often as the others of its source are on average.
+    """
     return mixing.mix(docs, jobs.rotating_weights(docs))
 
 
@@ -50,7 +57,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+@saved_alone
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = stages
+    docs = _after(earlier, spark, sf_dir) if earlier else jobs.read_corpus_table(spark, sf_dir)
+    return last(spark, docs, sf_dir)
