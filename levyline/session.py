@@ -27,6 +27,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes seconds in every JVM, and no job uses a collation.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # By default, Spark looks up the files of a scan in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording Python call sites triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
