@@ -112,14 +112,14 @@ def upsert_datamart(
 
     batch = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.STAR_FIELDS)
     _, valid = in_parallel(spark, publish_first_mart, lambda: materialize(batch))
-    tables, places = StarTables(store.begin(run.id), initial=initial), star.geography(valid)
-    revised, people, _ = in_parallel(
+    tables = StarTables(store.begin(run.id), initial=initial)
+    revised, people, redrawn = in_parallel(
         spark,
         lambda: tables.merge_facts(star.facts(valid), run),
         lambda: tables.recompute_taxpayers(star.taxpayers(valid), run),
-        lambda: tables.merge_geography(places, run),
+        lambda: tables.merge_geography(star.geography(valid), run),
     )
-    stale, fresh = tables.stale_mart(revised, people, places)
+    stale, fresh = tables.stale_mart(revised, people, redrawn)
     before = tables.mart.read(stale)
     after = tables.mart.read(tables.mart.replace(stale, fresh))
     changes = tables.change.write("datamart_changes", mart.mart_changes(before, after))

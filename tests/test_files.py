@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from levyline.plans.intake import jobs
 from levyline.schema import FIELDS, REQUIRED_FIELDS
-from levyline.sources import csv_checks, files
+from levyline.sources import csv_checks, csv_files, files
 from levyline.sources.csv_checks import BrokenFiles, check_files
 from levyline.sources.csv_files import read_csv, read_records
 from tests import brute_force, made_up
@@ -57,7 +57,8 @@ def test_line_ends_of_any_kind_leave_values_exact(spark, tmp_path):
     ]
 
 
-def test_no_csv_name_is_skipped_and_nothing_else_is_read(spark, tmp_path):
+def test_no_csv_name_is_skipped_and_nothing_else_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_FILES_PER_JOB", 3)
     folder = tmp_path / "in [1]"
     (folder / "day=1").mkdir(parents=True)
     names = sorted(["_a.csv", ".b.csv", "c:d.csv", "e%20+f.csv", "é.csv", "{g},*?.csv", "_h=1.csv", "i#j.csv"])

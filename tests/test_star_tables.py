@@ -1,13 +1,18 @@
 """A small batch reads and rewrites only its own partitions of the star. The records in here are made up."""
 
 import shutil
+from dataclasses import replace
+
+import pytest
 
 from levyline.operators import mart, star, validation
-from levyline.plans.shared.inputs import stored_star
+from levyline.plans.shared.inputs import load_settings, stored_star
 from levyline.plans.star import jobs
 from levyline.runs import Run
 from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
+from levyline.streaming.loads import load_batch
+from levyline.warehouse.layout import Warehouse
 from levyline.warehouse.star_tables import StarTables
 from levyline.warehouse.tables import FACTS, GEO, MART, TAXPAYERS
 from tests import made_up
@@ -50,7 +55,8 @@ def test_a_move_rewrites_one_partition_of_the_mart_and_updates_returns_of_all_ye
         made_up.write_table(data_dir, "tax_returns", sent)
         return jobs.upsert_datamart(spark, str(data_dir), store.root, run)
 
-    upsert(RUNS[0], *(record(assessment_year=year) for year in ("2021", "2022")))
+    neighbours = [record(nric=f"T{number:07d}A", postal_code="730001") for number in range(40)]
+    upsert(RUNS[0], *neighbours, *(record(assessment_year=year) for year in ("2021", "2022")))
     upsert(RUNS[1])
     before = store.snapshot().folders(MART)
     changes = upsert(RUNS[2], record(postal_code="730001"))
@@ -60,4 +66,25 @@ def test_a_move_rewrites_one_partition_of_the_mart_and_updates_returns_of_all_ye
     ]
     assert len(before) == 8 and len(store.snapshot().folders(MART).items() - before.items()) == 1
     refreshed = mart.keyed_mart(*map(store.read, (FACTS, TAXPAYERS, GEO)))
-    assert_same_rows(rows_of(store.read(MART)), rows_of(refreshed))
+    seen = ("last_seen_run_id_geo", "updated_at_geo")
+    assert_same_rows(rows_of(store.read(MART).drop(*seen)), rows_of(refreshed.drop(*seen)))
+
+
+@pytest.mark.parametrize(("restamp_neighbours", "partitions"), [(True, 3), (False, 1)])
+def test_micro_batches_rewrite_neighbours_only_if_asked_and_follow_a_new_layout(
+    spark, tmp_path, restamp_neighbours, partitions
+):
+    settings = load_settings(str(tmp_path), restamp_neighbours=restamp_neighbours, buckets=3)
+    store = Warehouse(spark, settings).store
+
+    def load(run, numbers, **changes):
+        records = [record(record_id=number, nric=f"T{number:07d}A") for number in numbers]
+        load_batch(table(spark, RECORD_LAYOUT, records), replace(settings, **changes), run)
+        return store.snapshot().folders(MART).items()
+
+    before = load(RUNS[0], range(40))
+    assert len(load(RUNS[1], [40]) - before) == partitions
+    assert [part[-3:] for part, _ in load(RUNS[2], [41], buckets=2)] == ["of2"] * 2
+    published = spark.read.parquet(f"{tmp_path}/datamart/{MART}.parquet").drop("part")
+    assert_same_rows(rows_of(published), rows_of(mart.current_mart(*map(store.read, (FACTS, TAXPAYERS, GEO)))))
+    assert published.count() == 42
