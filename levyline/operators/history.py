@@ -22,8 +22,6 @@ from levyline.schema import (
 from levyline.sources.scratch import measured, reusable
 from levyline.sources.sizes import dwarfs, is_small
 
-_BY_UPDATE_TIME = ("filing_date", "updated_at", "_incoming", "_place")
-
 
 def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
     """Type 1 upsert by postal code: the row updated last wins, and creation fields are kept."""
@@ -44,43 +42,41 @@ def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFra
     )
 
 
-def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
-    """The whole fact history after ``revise_facts``. Returns that are not in the batch pass through untouched.
+def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run, by_update_time: bool = True) -> DataFrame:
+    """Type 2 merge ordered by filing date. Returns that are not in the batch pass through untouched.
+
+    An amendment adds a version, a replayed filing only refreshes its audit columns, and a late filing
+    takes its place by date and renumbers those after it. Filings of one day go by ``updated_at`` if
+    ``by_update_time``, and then stored ones by version ahead of incoming ones by ``return_id``.
 
     A small batch picks out its returns by a join. For a large one, that join would shuffle the whole history, so
     the history rather goes through the merge's own two shuffles, and the version window tells what is touched.
     """
+    order = ["filing_date", *(["updated_at"] if by_update_time else []), "_incoming", "_place"]
+    placed, start = incoming.withColumn("_place", F.col("return_id")), times.midnight_utc("filing_date")
+
+    def filings_with(history: DataFrame) -> DataFrame:
+        return _distinct_contents(history, placed, FACT_CONTENT, run, carried=["return_id"])
+
     if not (is_small(incoming) or dwarfs(stored, incoming)):
-        contents = _distinct_filings(stored, incoming, run)
-        filings, count, has_repeats = measured(contents, "count(*)", "bool_or(_stored_versions > 1)")
+        filings, count, has_repeats = measured(filings_with(stored), "count(*)", "bool_or(_stored_versions > 1)")
         # Only a damaged history has a content twice. If untouched, it must keep both, which needs the join.
         if not has_repeats:
-            arrivals = sum_all("int(_incoming)")
-            merged = with_validity(filings, "return_key", _BY_UPDATE_TIME, _filing_start(), count, _arrivals=arrivals)
+            merged = with_validity(filings, "return_key", order, start, count, _arrivals=sum_all("int(_incoming)"))
             as_stored = {name: F.expr(f"if(_arrivals = 0, _stored.{name}, {name})") for name in VALIDITY}
             return _stamp_retired(merged.withColumns(as_stored), run).selectExpr(*FACT_COLUMNS)
-    touched, untouched = (pick(stored, incoming, ["return_key"]) for pick in (present_in, absent_from))
-    return revise_facts(touched, incoming, run).unionByName(untouched)
-
+    touched, untouched = _split_returns(stored, incoming)
+    merged = with_validity(reusable(filings_with(touched)), "return_key", order, start)
+    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
 
-def revise_facts(touched: DataFrame, incoming: DataFrame, run: Run, by_update_time: bool = True) -> DataFrame:
-    """Type 2 merge ordered by filing date, of a batch with the stored versions of the returns in it.
 
-    An amendment adds a version, a replayed filing only refreshes its audit columns, and a late filing
-    takes its place by date and renumbers those after it. Filings of one day go by ``updated_at`` if
-    ``by_update_time``, and then stored ones by version ahead of incoming ones by ``return_id``.
-    """
-    order = [name for name in _BY_UPDATE_TIME if by_update_time or name != "updated_at"]
-    merged = with_validity(reusable(_distinct_filings(touched, incoming, run)), "return_key", order, _filing_start())
-    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS)
-
-
-def revise_streamed_facts(touched: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
-    """Like ``revise_facts``, but the versions do not depend on how records are split into batches.
+def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
+    """Like ``merge_facts``, but the versions do not depend on how records are split into batches.
 
     A streamed fact's ``return_id`` is its place in the whole stream. That orders the filings of one
     day, and not when they arrived. Those that came from files go first, in their stored order.
     """
+    touched, untouched = _split_returns(stored, incoming)
     streamed = f"startswith(last_seen_run_id, '{BATCH_PREFIX}')"
     filings = (
         touched.unionByName(incoming.withColumns(run.audit()), allowMissingColumns=True)
@@ -95,8 +91,8 @@ def revise_streamed_facts(touched: DataFrame, incoming: DataFrame, run: Run) ->
         .selectExpr(*FACT_CONTENT, "_last.*", "_created.*", "_seen.*", "_was_current")
     )
     order = ["filing_date", "_streamed", "_place"]
-    merged = with_validity(reusable(filings), "return_key", order, _filing_start())
-    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS)
+    merged = with_validity(reusable(filings), "return_key", order, times.midnight_utc("filing_date"))
+    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
 
 
 def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
@@ -188,13 +184,9 @@ def with_validity(
     )
 
 
-def _filing_start() -> Column:
-    return times.midnight_utc("filing_date")
-
-
-def _distinct_filings(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
-    placed = incoming.withColumn("_place", F.col("return_id"))
-    return _distinct_contents(stored, placed, FACT_CONTENT, run, carried=["return_id"])
+def _split_returns(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored versions of the returns in a batch, and all others."""
+    return present_in(stored, incoming, ["return_key"]), absent_from(stored, incoming, ["return_key"])
 
 
 def _distinct_contents(

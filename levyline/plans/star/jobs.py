@@ -119,7 +119,7 @@ def upsert_datamart(
         lambda: tables.recompute_taxpayers(star.taxpayers(valid), run),
         lambda: tables.merge_geography(star.geography(valid), run),
     )
-    stale, fresh = tables.stale_mart(revised, people, redrawn)
+    stale, fresh = tables.stale_mart(revised, people, redrawn, mart.keyed_mart)
     before = tables.mart.read(stale)
     after = tables.mart.read(tables.mart.replace(stale, fresh))
     changes = tables.change.write("datamart_changes", mart.mart_changes(before, after))

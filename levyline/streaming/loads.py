@@ -28,14 +28,14 @@ from levyline.warehouse.load import FileLoad
 
 
 class _RecordBatch(Batch):
-    revise_facts = staticmethod(history.revise_streamed_facts)
+    merge_facts = staticmethod(history.merge_streamed_facts)
 
 
 class _ArrivedFiles(FileLoad):
     """A load in which only the order of arrival breaks ties, so that the size of batches does not matter."""
 
     file_order = ("arrival",)
-    revise_facts = staticmethod(partial(history.revise_facts, by_update_time=False))
+    merge_facts = staticmethod(partial(history.merge_facts, by_update_time=False))
 
 
 def by_modification_time(files: DataFrame) -> DataFrame:
