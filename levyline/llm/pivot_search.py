@@ -5,19 +5,21 @@ differ. The largest such difference bounds the distance from below, and so the i
 ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``. Candidates are scored in the order of their bounds, until none that is
 left can reach the k-th best score (Micó, Oncina and Vidal, 1994).
 
-Every block of queries meets every block of the table in a task of bounded size, and Spark merges the
-blocks' best. Clustered data is mostly eliminated; in uniform data of many dimensions little is.
+The same bound holds for a whole cell, the rows that share their nearest pivot. A query first searches its own
+cell, and then visits only those whose bound reaches its k-th score so far. Clustered data is mostly
+eliminated; in uniform data of many dimensions little is.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levyline.llm.batches import offsets
 from levyline.llm.training import bounded_sample
-from levyline.llm.vectors import against_each_block, as_integers, as_matrices, as_matrix, in_blocks, is_finite
+from levyline.llm.vectors import against_each_block, as_integers, as_lists, as_matrices, as_matrix, is_finite
 from levyline.operators.skew import top
 from levyline.sources.scratch import materialize
 
@@ -28,7 +30,7 @@ _FIRST_CANDIDATES = 64
 
 @dataclass(frozen=True)
 class PivotTable:
-    """The pivots, and saved rows of ``vec_id``, ``vector`` and its ``distances`` to each of them."""
+    """The pivots, and saved rows of ``vec_id``, ``vector``, its ``distances`` to each of them and its ``cell``."""
 
     pivots: np.ndarray
     rows: DataFrame
@@ -57,14 +59,60 @@ def search(table: PivotTable, queries: DataFrame, k: int = 10, block_rows: int =
     with the query's own id is no candidate. Queries are subject to the same rules as the table's rows, and
     without either there are no results. The job fails if a leading score does not fit a bigint.
     """
-    asked = materialize(_with_distances(_usable(queries), table.pivots))
-    found = against_each_block(
-        asked,
-        *in_blocks(table.rows, block_rows),
-        lambda some, rows: _search_tile(some, rows, k),
-        "query_id bigint, vec_id bigint, score bigint",
-    )
-    return top(found, ["query_id"], "score DESC, vec_id", k, "rank").select("query_id", "rank", "vec_id", "score")
+    asked, cells = materialize(_with_distances(_usable(queries), table.pivots)), Cells(table, block_rows)
+
+    def searched(routed: DataFrame) -> DataFrame:
+        layout = "query_id bigint, vec_id bigint, score bigint"
+        return against_each_block(routed, cells.rows, cells.blocks, lambda some, rows: _search(some, rows, k), layout)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top(found, ["query_id"], "score DESC, vec_id", k, "rank").select("query_id", "rank", "vec_id", "score")
+
+    at_home = materialize(best(searched(asked.withColumns({"bar": F.lit(-np.inf), "blocks": cells.own_blocks()}))))
+    bars = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS bar")
+    barred = materialize(asked.join(bars, "vec_id", "left").fillna({"bar": -np.inf}))
+    return best(searched(barred.withColumn("blocks", cells.other_blocks())).unionByName(at_home.drop("rank")))
+
+
+class Cells:
+    """The range of each cell's distances to each pivot, and the ``rows`` cut into so many ``blocks``, cell by cell."""
+
+    def __init__(self, table: PivotTable, block_rows: int):
+        count = len(table.pivots)
+        self._lows, self._highs, sizes = np.zeros((count, count)), np.zeros((count, count)), np.zeros(count, int)
+        ranges = table.rows.select("cell", F.posexplode("distances")).groupBy("cell", "pos")
+        for cell, pivot, *found in ranges.agg(F.min("col"), F.max("col"), F.count("*")).collect():
+            self._lows[cell, pivot], self._highs[cell, pivot], sizes[cell] = found
+        self._starts = offsets(-(-sizes // block_rows))
+        self.blocks = max(int(self._starts[-1]), 1)
+        first, end = self._own_range()
+        self.rows = table.rows.withColumn("block", first + F.pmod(F.hash("vec_id"), end - first))
+
+    def own_blocks(self) -> Column:
+        """The blocks of a query's ``cell``."""
+        first, end = self._own_range()
+        return F.when(end > first, F.sequence(first, end - 1))
+
+    def other_blocks(self) -> Column:
+        """The blocks of all other cells in which, by its ``distances``, a query could reach its ``bar``."""
+        lows, highs = self._lows, self._highs
+        cell_of = np.repeat(np.arange(len(lows)), np.diff(self._starts))
+
+        @F.arrow_udf("array<int>")
+        def within_reach(lists: pa.Array, homes: pa.Array, bars: pa.Array) -> pa.Array:
+            distances = as_matrix(lists, len(lows))
+            gaps = [np.maximum(low - distances, distances - high).max(axis=1) for low, high in zip(lows, highs)]
+            # The first pivot is the origin, so those distances are lengths.
+            squares = distances[:, :1] ** 2 + highs[:, 0] ** 2
+            bounds = _score_bounds(np.stack(gaps, axis=1), squares, distances.max(axis=1, keepdims=True))
+            wanted = (bounds[:, cell_of] >= bars.to_numpy()[:, None]) & (cell_of != homes.to_numpy()[:, None])
+            return pa.ListArray.from_arrays(offsets(wanted.sum(axis=1)), wanted.nonzero()[1].astype(np.int32))
+
+        return within_reach("distances", "cell", "bar")
+
+    def _own_range(self) -> tuple[Column, Column]:
+        starts = F.lit(self._starts.tolist())
+        return starts[F.col("cell")], starts[F.col("cell") + 1]
 
 
 class CandidateBlock:
@@ -75,17 +123,16 @@ class CandidateBlock:
         self._distances = np.ascontiguousarray(distances.T)
         self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
 
-    def best(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> tuple:
-        """The ids and scores of the query's best candidates, and how many had to be scored."""
-        nearest = np.abs(self._distances - distances[:, None]).max(axis=0)
-        nearest = np.maximum(nearest - _SLACK * (nearest + distances.max()), 0)
+    def best(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, bar: float = -np.inf) -> tuple:
+        """The ids and scores of the best candidates that could reach the ``bar``, and how many had to be scored."""
         square = np.square(query, dtype=np.float64).sum()
-        bounds = ((self._squares + square) * (1 + _SLACK) - nearest**2) / 2
+        gaps = np.abs(self._distances - distances[:, None]).max(axis=0)
+        bounds = _score_bounds(gaps, self._squares + square, distances.max())
         if square * self._squares.max() >= 2.0**124:
             # Machine integers could wrap around, and Python's cannot.
             query = query.astype(object)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self._ids[waiting] != query_id]
+        waiting = np.flatnonzero((bounds >= bar) & (self._ids != query_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         ids = scores = np.empty(0, np.int64)
         scored = 0
         while len(waiting):
@@ -108,7 +155,13 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in padded], axis=1)
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+def _score_bounds(gaps: np.ndarray, squares: np.ndarray, farthest: np.ndarray | float) -> np.ndarray:
+    """The most that vectors can score which are at least ``gaps`` apart, and whose squared lengths add up so."""
+    nearest = np.maximum(gaps - _SLACK * (np.abs(gaps) + farthest), 0)
+    return (squares * (1 + _SLACK) - nearest**2) / 2
+
+
+def _search(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     results = [np.empty((3, 0), np.int64)]
     if queries.num_rows and rows.num_rows:
         asked, offered = (
@@ -116,8 +169,8 @@ def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             for side, vectors in zip((queries, rows), as_matrices(queries["vector"], rows["vector"]), strict=True)
         )
         block = CandidateBlock(*offered)
-        for query_id, query, distances in zip(*asked, strict=True):
-            ids, scores, _ = block.best(query_id, query, distances, k)
+        for query_id, query, distances, bar in zip(*asked, queries["bar"].to_numpy(), strict=True):
+            ids, scores, _ = block.best(query_id, query, distances, k, bar)
             if not all(-(2**63) <= score < 2**63 for score in scores.tolist()):
                 raise OverflowError(f"A score of the query {query_id} does not fit a bigint")
             results.append(np.stack([np.full_like(ids, query_id), ids, scores.astype(np.int64)]))
@@ -130,12 +183,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("distances array<double>, cell int")
     def measure(batch: pa.Array) -> pa.Array:
         distances = pivot_distances(as_matrix(batch, pivots.shape[1]), pivots)
-        return pa.FixedSizeListArray.from_arrays(distances.ravel(), len(pivots)).cast(pa.list_(pa.float64()))
+        # The origin is near to everything, so it has a cell only if there is no other pivot.
+        skipped = min(1, len(pivots) - 1)
+        cells = (skipped + distances[:, skipped:].argmin(axis=1)).astype(np.int32)
+        return pa.StructArray.from_arrays([as_lists(distances), cells], ["distances", "cell"])
 
-    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("distances", measure("vector"))
+    distinct = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return distinct.withColumn("measured", measure("vector")).select("vec_id", "vector", "measured.*")
 
 
 def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:

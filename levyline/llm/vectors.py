@@ -46,16 +46,19 @@ def against_each_block(
 ) -> DataFrame:
     """What ``answer`` makes of a bounded share of the saved ``queries`` and a ``block`` of rows, for all of both.
 
-    The rows are shuffled once for every 65,536 queries. Either table that ``answer`` gets can be empty.
+    Queries that have an array of ``blocks`` meet only those. The rows are shuffled once for every 65,536 queries.
+    Either table that ``answer`` gets can be empty.
     """
     shares = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
 
-    def by_task(table: DataFrame, first: str, count: int, step: int) -> GroupedData:
-        tasks = F.expr(f"explode(sequence({first}, {first} + {(count - 1) * step}, {step}))")
-        return table.withColumn("task", tasks).repartitionById(shares * blocks, "task").groupBy("task")
+    def by_task(table: DataFrame, share: str, block: str) -> GroupedData:
+        placed = table.withColumn("share", F.expr(share)).withColumn("block", F.expr(block)).drop("blocks")
+        tasks = placed.withColumn("task", F.expr(f"share * {blocks} + block"))
+        return tasks.repartitionById(shares * blocks, "task").groupBy("task")
 
-    asked = by_task(queries, f"int(pmod(xxhash64(vec_id), {shares})) * {blocks}", blocks, 1)
-    return asked.cogroup(by_task(rows, "block", shares, blocks)).applyInArrow(answer, layout)
+    wanted = "blocks" if "blocks" in queries.columns else f"sequence(0, {blocks - 1})"
+    asked = by_task(queries, f"int(pmod(xxhash64(vec_id), {shares}))", f"explode({wanted})")
+    return asked.cogroup(by_task(rows, f"explode(sequence(0, {shares - 1}))", "block")).applyInArrow(answer, layout)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:

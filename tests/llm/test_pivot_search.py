@@ -34,6 +34,22 @@ def test_most_of_clustered_data_is_eliminated_unscored():
     assert scored < 400
 
 
+def test_queries_on_clustered_data_skip_most_blocks_and_miss_nothing(spark, monkeypatch):
+    random, visits, meet = np.random.default_rng(3), [], pivot_search.against_each_block
+    vectors = random.integers(-1000, 1000, (40, 32)).repeat(100, axis=0) + random.integers(-30, 30, (4000, 32))
+
+    def count_visits(queries, rows, blocks, *rest):
+        visits.append(queries.selectExpr("avg(size(blocks))").first()[0] / blocks)
+        return meet(queries, rows, blocks, *rest)
+
+    monkeypatch.setattr(pivot_search, "against_each_block", count_visits)
+    rows = table(spark, "vec_id bigint, vector array<bigint>", enumerate(vectors.tolist()))
+    found = pivot_search.search(pivot_search.build_pivot_table(rows), rows.where("vec_id % 50 = 0"))
+    ranked = {query: np.argsort(-vectors @ vectors[query], kind="stable") for query in range(0, 4000, 50)}
+    expected = [(query, *best) for query, order in ranked.items() for best in enumerate(order[order != query][:10], 1)]
+    assert tuples_of(found, "query_id", "rank", "vec_id") == expected and sum(visits) < 0.25
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5, 0.5]), (2, []), (None, [1.0]), (100, None)]
     rows += [(10 + n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf])]
