@@ -1,11 +1,13 @@
-"""Ready-to-run corpus jobs over a folder of Parquet tables, each a function of ``(spark, data_dir)``."""
+"""Ready-to-run corpus jobs. Most are functions of ``(spark, data_dir)`` over a folder of Parquet tables."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.llm import (
+    chat,
     decontamination,
     hard_negatives,
     language_id,
@@ -16,6 +18,7 @@ from levyline.llm import (
     quality,
     simhash,
     token_output,
+    url_filter,
     whitening,
 )
 from levyline.llm.training import is_held_out
@@ -58,6 +61,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and report the checksums of each one's turns and loss mask as parsed back."""
+    return chat.digest_conversations(chat.format_conversations(turns))
+
+
+def url_verdicts(pages: DataFrame, labelled_urls: DataFrame, rules: Sequence[url_filter.Rule] = ()) -> DataFrame:
+    """Each page's host and path, the rule that fits it, and its verdict by that rule or a model of the labels."""
+    judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled_urls), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, by a model that has not seen the held-out documents' labels."""
     docs = read_corpus_table(spark, data_dir)

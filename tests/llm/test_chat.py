@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from levyline.llm import chat
+from levyline.llm import chat, jobs
 from levyline.llm.chat_template import MARKERS, OTHER_ROLE_MARKERS, ChatTemplate
 from tests.compare import table, tuples_of
 from tests.llm.corpus import generated
@@ -64,4 +64,5 @@ def test_odd_long_and_generated_conversations_read_back_from_bounded_rows(spark)
     assert set(tuples_of(formatted.where("NOT whole AND conv_id < 0"), "conv_id")) == {(-1,), (-2,)}
     assert formatted.where("whole").count() > 0.9 * rows.select("conv_id").distinct().count()
     assert max(len(list(ChatTemplate().parse(text))) for (text,) in tuples_of(formatted, "text")) == 16
-    assert chat.digest_conversations(chat.format_conversations(rows.limit(0))).isEmpty()
+    assert jobs.conversation_digests(rows.limit(0)).isEmpty()
+    assert {row[:-1] for row in tuples_of(jobs.conversation_digests(rows))} == set(digests(turns))

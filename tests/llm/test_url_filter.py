@@ -2,12 +2,13 @@
 
 import random
 from functools import reduce
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from levyline.llm import url_filter
+from levyline.llm import jobs, url_filter
 from levyline.llm.url_filter import Rule
 from tests.compare import rows_of, table, tuples_of
 from tests.llm.corpus import words
@@ -69,3 +70,12 @@ def test_unseen_urls_are_judged_by_host_and_path_unless_a_rule_fits(spark):
     right = url_filter.judge_urls(unseen, model).agg(F.expr("avg(int(blocked = (verdict = 'block')))"))
     assert right.first()[0] > 0.98
     assert set(tuples_of(url_filter.judge_urls(unseen, model, [Rule("allow", "test")]), "verdict")) == {("allow",)}
+
+
+def test_the_job_is_precise_and_complete_on_hosts_that_it_has_not_seen(spark):
+    seen = {urlsplit(url).hostname for url, _ in examples(1)}
+    held_out = [example for example in examples(3) if urlsplit(example[0]).hostname not in seen]
+    pages = table(spark, "page_id int, url string", enumerate(url for url, _ in held_out))
+    verdicts = tuples_of(jobs.url_verdicts(pages, table(spark, LABELLED, examples(1))), "page_id", "verdict")
+    hits = [held_out[page_id][1] for page_id, verdict in verdicts if verdict == "block"]
+    assert np.mean(hits) > 0.98 and sum(hits) > 0.98 * sum(blocked for _, blocked in held_out)
