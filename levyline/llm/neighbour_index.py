@@ -20,7 +20,10 @@ from levyline.llm.training import bounded_sample
 from levyline.operators.skew import top
 from levyline.sources.scratch import materialize
 
-_FIRST_BEAM = 64
+# Any wider beam would cost more than scanning a shard.
+_BEAMS = (64, 96, 144, 216, 324, 486, 729, 1024)
+# Cosines that differ by less count as tied when recall is measured.
+_ROUNDING = 1e-15
 _TRIAL_QUERIES = 128
 # Queries times beam, for as many searches as advance in step.
 _ENTRIES_AT_ONCE = 32_768
@@ -74,9 +77,10 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, min_recall: float =
     query's own id is no candidate. Without queries or indexed rows, there are no results.
 
     How wide a search must be depends on the data. So each task widens its beam until, for 128 of its queries,
-    the graph finds ``min_recall`` of what scanning the shard does.
+    the graph finds ``min_recall`` of what scanning the shard does. Should even a beam of 1,024 fall short, the
+    task scans for all its queries.
     """
-    return _merged(index, queries, k, lambda shard: shard.walk(shard.sufficient_beam(min_recall)))
+    return _merged(index, queries, k, lambda shard: shard.search(min_recall))
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, k: int = 5, max_queries: int = 500) -> float:
@@ -88,7 +92,7 @@ def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, k: in
     true = _merged(index.drop("neighbours"), drawn, k, lambda shard: shard.scan())
     bars = true.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
     per_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted")
-    reached = per_query.agg(F.expr("count_if(score >= bar) AS reached"))
+    reached = per_query.agg(F.expr(f"count_if(score >= bar - {_ROUNDING}) AS reached"))
     return reached.selectExpr("coalesce(sum(reached) / sum(wanted), 1)").first()[0]
 
 
@@ -127,13 +131,14 @@ class _Shard:
 
         return self._best(leaders, _ENTRIES_AT_ONCE // 16, asking)
 
-    def sufficient_beam(self, min_recall: float) -> int:
-        """A beam with which the graph reaches this recall for some of the queries, or one as wide as the shard."""
+    def search(self, min_recall: float) -> tuple[np.ndarray, np.ndarray]:
+        """Walk with the narrowest beam that reaches this recall for some of the queries. If none does, scan."""
         trial = np.random.default_rng(0).permutation(self._everyone)[:_TRIAL_QUERIES]
-        bars, beam = self.scan(trial)[1][:, -1:], max(_FIRST_BEAM, self._count)
-        while beam < len(self._table) and np.mean(self.walk(beam, trial)[1] >= bars) < min_recall:
-            beam += beam // 2
-        return beam
+        bars = self.scan(trial)[1][:, -1:] - _ROUNDING
+        for beam in _BEAMS:
+            if beam >= self._count and np.mean(self.walk(beam, trial)[1] >= bars) >= min_recall:
+                return self.walk(beam)
+        return self.scan()
 
     def _best(self, propose: Callable, width: int, asking: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         asking, step, results = self._everyone if asking is None else asking, max(_ENTRIES_AT_ONCE // width, 1), []

@@ -134,8 +134,11 @@ class SmallWorld:
         candidates = _nodes(np.sort(self._entries(candidates, origins))[:, :considered])
         relative = self._relative(candidates, origins)
         products = relative @ relative.transpose(0, 2, 1).copy()
-        spares = products <= products.diagonal(axis1=1, axis2=2)[:, :, None] / 2
+        distances = products.diagonal(axis1=1, axis2=2)
+        spares = products <= distances[:, :, None] / 2
         preferred = candidates != NO_NODE
+        # Nodes at one point would otherwise link only to each other, and trap every search that meets them.
+        preferred[:, 1:] &= distances[:, 1:] > 0
         for place in range(candidates.shape[1] - 1):
             preferred[:, place + 1 :] &= spares[:, place, place + 1 :] | ~preferred[:, place, None]
         return np.take_along_axis(candidates, np.argsort(~preferred, axis=1, kind="stable")[:, :count], axis=1)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from levyline.llm import jobs, neighbour_index, vectors
 from levyline.llm.small_world import NO_NODE, SmallWorld
@@ -52,12 +53,27 @@ def test_every_node_is_found_by_looking_at_few_others(graph, monkeypatch):
     assert sum(looked_at) < 0.1 * 5000**2
 
 
+def test_nodes_at_one_point_trap_no_search():
+    points = on_sphere(np.random.default_rng(4).normal(size=(3000, 8))).astype(np.float32)
+    points[::3] = points[0]
+    found = SmallWorld.build(points, 8, 32).search(points, beam=32)[:, 0]
+    assert np.mean((points[found] == points).all(axis=1)) > 0.99
+
+
+def test_a_shard_whose_graph_cannot_reach_the_recall_is_scanned(spark):
+    matrix = np.random.default_rng(5).normal(size=(400, 6))
+    rows = directed(spark, matrix)
+    unlinked = neighbour_index.build_index(rows).withColumn("neighbours", F.expr("transform(neighbours, n -> -1)"))
+    found = neighbour_index.search(unlinked, rows.where("vec_id < 20"))
+    assert set(tuples_of(found, "query_id", "vec_id")) == brute_force(matrix, range(20))[1]
+
+
 @pytest.mark.parametrize("spread", [1e-5, 0.1, 100])
-def test_recall_holds_for_near_copies_clusters_and_uniform_vectors(spark, spread):
+def test_the_narrowest_beam_has_a_high_recall_on_near_copies_clusters_and_uniform_vectors(spark, spread):
     matrix = clustered(np.random.default_rng(2), 16_000, spread)
     rows = directed(spark, matrix)
     index, queries = neighbour_index.build_index(rows), rows.where("vec_id % 50 = 0")
-    result = spark.createDataFrame(neighbour_index.search(index, queries).toArrow())
+    result = spark.createDataFrame(neighbour_index.search(index, queries, min_recall=0).toArrow())
     _, true = brute_force(matrix, range(0, len(matrix), 50))
     recall = len(true & set(tuples_of(result, "query_id", "vec_id"))) / len(true)
     assert result.count() == len(true) and recall > 0.95
