@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from levyline.functions import times
 from levyline.operators.conform import with_instants
 from levyline.operators.skew import absent_from, key_hash_sql, latest, lookup, present_in
-from levyline.operators.windows import WindowFunction, next_value, row_number, sum_all, with_window
+from levyline.operators.windows import next_value, row_number, sum_all, sum_before, with_window
 from levyline.runs import BATCH_PREFIX, Run
 from levyline.schema import (
     ATTRIBUTES,
@@ -17,11 +17,12 @@ from levyline.schema import (
     FACT_CONTENT,
     TAXPAYER_COLUMNS,
     TAXPAYER_CONTENT,
-    VALIDITY,
 )
 from levyline.sources.scratch import measured, reusable
 from levyline.sources.sizes import dwarfs, is_small
 
+_INHERITED = ("created_run_id", "created_at")
+
 
 def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
     """Type 1 upsert by postal code: the row updated last wins, and creation fields are kept."""
@@ -53,21 +54,10 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run, by_update_time
     the history rather goes through the merge's own two shuffles, and the version window tells what is touched.
     """
     order = ["filing_date", *(["updated_at"] if by_update_time else []), "_incoming", "_place"]
-    placed, start = incoming.withColumn("_place", F.col("return_id")), times.midnight_utc("filing_date")
-
-    def filings_with(history: DataFrame) -> DataFrame:
-        return _distinct_contents(history, placed, FACT_CONTENT, run, carried=["return_id"])
-
-    if not (is_small(incoming) or dwarfs(stored, incoming)):
-        filings, count, has_repeats = measured(filings_with(stored), "count(*)", "bool_or(_stored_versions > 1)")
-        # Only a damaged history has a content twice. If untouched, it must keep both, which needs the join.
-        if not has_repeats:
-            merged = with_validity(filings, "return_key", order, start, count, _arrivals=sum_all("int(_incoming)"))
-            as_stored = {name: F.expr(f"if(_arrivals = 0, _stored.{name}, {name})") for name in VALIDITY}
-            return _stamp_retired(merged.withColumns(as_stored), run).selectExpr(*FACT_COLUMNS)
-    touched, untouched = _split_returns(stored, incoming)
-    merged = with_validity(reusable(filings_with(touched)), "return_key", order, start)
-    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
+    if is_small(incoming) or dwarfs(stored, incoming):
+        touched, untouched = _split_returns(stored, incoming)
+        return _renumber_filings(_line_up_filings(touched, incoming, run), order, run).unionByName(untouched)
+    return _renumber_filings(_line_up_filings(stored, incoming, run), order, run)
 
 
 def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
@@ -102,7 +92,7 @@ def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFra
     nothing. ``append_taxpayers`` keeps the past fixed instead.
     """
     incoming = incoming.withColumnRenamed("first_record_id", "_place")
-    states = reusable(_distinct_contents(stored, incoming, TAXPAYER_CONTENT, run))
+    states = _distinct_contents(stored, incoming, TAXPAYER_CONTENT, run)
     order = ["updated_at", "_incoming", "_place"]
     merged = with_validity(states, "taxpayer_id", order, F.col("updated_at"))
     return _stamp_retired(merged, run).selectExpr(*TAXPAYER_COLUMNS)
@@ -163,18 +153,14 @@ def append_taxpayers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return versions.selectExpr(*TAXPAYER_COLUMNS).unionByName(past)
 
 
-def with_validity(
-    rows: DataFrame, key: str, order: Sequence[str], start: Column, count: int | None = None, **others: WindowFunction
-) -> DataFrame:
-    """Number each key's rows as versions, each in force until the next starts. The rest is as for ``with_window``."""
+def with_validity(rows: DataFrame, key: str, order: Sequence[str], start: Column) -> DataFrame:
+    """Number each key's rows as versions, each in force until the next starts."""
     versions = with_window(
         rows.withColumn("effective_start", start),
         [key],
         order,
-        count,
         version=row_number(),
         effective_end=next_value("effective_start"),
-        **others,
     )
     return versions.withColumns(
         {
@@ -189,23 +175,63 @@ def _split_returns(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, D
     return present_in(stored, incoming, ["return_key"]), absent_from(stored, incoming, ["return_key"])
 
 
-def _distinct_contents(
-    stored: DataFrame,
-    incoming: DataFrame,
-    content: Sequence[str],
-    run: Run,
-    carried: Sequence[str] = (),
-) -> DataFrame:
+def _line_up_filings(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
+    """All stored rows and the last incoming ones of each content. Of these, a content's last row ``_survives``.
+
+    An incoming row inherits the creation fields of its content's first stored version.
+    """
+    old = stored.selectExpr(*FACT_COLUMNS, "false AS _incoming", "version AS _place")
+    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming", "return_id AS _place")
+    same_content = f"PARTITION BY _hash, {', '.join(FACT_CONTENT)}"
+    last_first = f"{same_content} ORDER BY _incoming DESC, _place DESC"
+    everyone = f"OVER ({last_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    marks = {
+        "_survives": f"row_number() OVER ({last_first}) = 1",
+        "_was_current": f"bool_or(is_current) {everyone}",
+        **{name: f"if(_incoming, last({name}) {everyone}, {name})" for name in _INHERITED},
+    }
+    # Stored rows tie for the first rank. Spark applies the limit before the shuffle too, where copies thus drop out.
+    rank = f"dense_rank() OVER ({same_content} ORDER BY _incoming, if(_incoming, _place, 0) DESC) AS _rank"
+    rows = old.unionByName(new, allowMissingColumns=True).withColumn("_hash", _content_hash(FACT_CONTENT))
+    needed = rows.selectExpr("*", rank).where("_rank <= 2")
+    return needed.withColumns({name: F.expr(sql) for name, sql in marks.items()}).drop("_hash", "_rank")
+
+
+def _renumber_filings(lined_up: DataFrame, order: Sequence[str], run: Run) -> DataFrame:
+    """Make the survivors the versions of each return that has an incoming row. Other returns stay as stored."""
+    timed = lined_up.withColumn("_start", F.when(F.col("_survives"), times.midnight_utc("filing_date")))
+    filings, count = (timed, None) if is_small(timed) else measured(timed, "count(*)")
+    numbered = with_window(
+        filings,
+        ["return_key"],
+        order,
+        count,
+        _earlier=sum_before("int(_survives)"),
+        _end=next_value("_start"),
+        _arrivals=sum_all("int(_incoming)"),
+    )
+    revised = {
+        "version": F.expr("_earlier + 1"),
+        "effective_start": F.col("_start"),
+        "effective_end": F.coalesce("_end", times.open_end()),
+        "is_current": F.expr("_end IS NULL"),
+        "updated_at": F.when(F.expr("_was_current AND _end IS NOT NULL"), run.timestamp).otherwise(F.col("updated_at")),
+    }
+    is_touched = F.expr("_arrivals > 0")
+    columns = {name: F.when(is_touched, value).otherwise(F.col(name)) for name, value in revised.items()}
+    return numbered.where(F.col("_survives") | ~is_touched).withColumns(columns).selectExpr(*FACT_COLUMNS)
+
+
+def _distinct_contents(stored: DataFrame, incoming: DataFrame, content: Sequence[str], run: Run) -> DataFrame:
     """The last row of each content, with stored rows by version ahead of incoming ones by ``_place``.
 
     An incoming row inherits the creation fields of its content's first stored version. This is an
-    aggregation, so any number of copies collapse before the shuffle. A content has so many
-    ``_stored_versions``, and ``_stored`` holds the validity of the first.
+    aggregation, so any number of copies collapse before the shuffle.
     """
-    details = ["_incoming", "_place", *carried, *AUDIT]
-    old = stored.selectExpr("*", "false AS _incoming", "version AS _place", f"({', '.join(VALIDITY)}) AS _stored")
-    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming", "NULL AS _stored")
-    lined_up = [*content, "_stored", f"struct({', '.join(details)}) AS _row"]
+    details = ["_incoming", "_place", *AUDIT]
+    old = stored.selectExpr("*", "false AS _incoming", "version AS _place")
+    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming", "false AS is_current")
+    lined_up = [*content, "is_current", f"struct({', '.join(details)}) AS _row"]
     grouped = (
         old.selectExpr(*lined_up)
         .union(new.selectExpr(*lined_up))
@@ -213,19 +239,16 @@ def _distinct_contents(
         .agg(
             F.expr("min(_row) AS _first"),
             F.expr("max(_row) AS _last"),
-            F.expr("bool_or(_stored.is_current) AS _was_current"),
-            F.expr("min(_stored) AS _stored"),
-            F.expr("count(_stored) AS _stored_versions"),
+            F.expr("bool_or(is_current) AS _was_current"),
         )
     )
-    inherited = ("created_run_id", "created_at")
-    return grouped.selectExpr(
-        *content,
-        "_was_current",
-        "_stored",
-        "_stored_versions",
-        *(f"_last.{name}" for name in details if name not in inherited),
-        *(f"if(_last._incoming, _first.{name}, _last.{name}) AS {name}" for name in inherited),
+    return reusable(
+        grouped.selectExpr(
+            *content,
+            "_was_current",
+            *(f"_last.{name}" for name in details if name not in _INHERITED),
+            *(f"if(_last._incoming, _first.{name}, _last.{name}) AS {name}" for name in _INHERITED),
+        )
     )
 
 

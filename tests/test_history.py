@@ -107,17 +107,17 @@ def test_an_absent_table_counts_as_empty(spark, tmp_path, job):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("repeated_contents", [0, 40])
-def test_a_large_batch_merges_in_few_scans_and_leaves_other_returns_as_stored(spark, tmp_path, repeated_contents):
+def test_a_large_batch_merges_in_few_scans_and_leaves_other_returns_as_stored(spark, tmp_path):
     tables = made_up.read_folder(data_folder("sf0.001"))
     stored = tables["stored_returns"]
-    stored += [row | {"version": -row["version"]} for row in stored[:repeated_contents]]
+    stored += [row | {"version": row["version"] + more} for row in stored[::5] for more in (0, 100, 200)]
     data_dir = made_up.write_folder(tmp_path, tables)
     with written_plans() as plans:
         merged = jobs.merge_fact_history(spark, data_dir)
     assert_matches_sql(merged, data_dir, "merge_fact_history")
     # The samples for the two windows are the only other scans.
-    assert repeated_contents or sum(plan.count("FileScan") for plan in plans) == 6
+    assert sum(plan.count("FileScan") for plan in plans) == 6
+    assert sum(plan.count("WindowGroupLimit") for plan in plans) == 2
 
 
 def test_the_upserted_mart_agrees_with_a_full_refresh(spark, awkward_data, tmp_path):
