@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.operators.skew import absent_from, present_in
@@ -81,8 +81,7 @@ class PartitionedTable:
             placed = placed.hint("rebalance", PARTITION)
         placed.write.parquet(folder, "overwrite", PARTITION)
 
-        names = filesystem.children(spark, folder, f"{PARTITION}=*")
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        written = partition_folders(spark, folder)
         earlier = self.change.folders(self.name) if self.is_laid_out else {}
         kept = {part: path for part, path in earlier.items() if part not in partitions}
         if strays := sorted(kept.keys() & written.keys()):
@@ -114,5 +113,11 @@ class PartitionedTable:
         return F.expr(f"concat({year}pmod(xxhash64({', '.join(self.key)}), {self.buckets}), 'of{self.buckets}')")
 
 
+def partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Each partition in a folder, with its own folder."""
+    names = filesystem.children(spark, folder, f"{PARTITION}=*")
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+
 def _bucket(partition: str) -> str:
     return partition.rpartition("_")[2]
