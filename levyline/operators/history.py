@@ -50,11 +50,11 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, run: Run, by_update_time
     takes its place by date and renumbers those after it. Filings of one day go by ``updated_at`` if
     ``by_update_time``, and then stored ones by version ahead of incoming ones by ``return_id``.
 
-    A small batch picks out its returns by a join. For a large one, that join would shuffle the whole history, so
-    the history rather goes through the merge's own two shuffles, and the version window tells what is touched.
+    A batch that is far smaller than the history picks out its returns by joins. For any other, those would cost
+    more than taking the history through the merge's own two shuffles, where a window tells what is touched.
     """
     order = ["filing_date", *(["updated_at"] if by_update_time else []), "_incoming", "_place"]
-    if is_small(incoming) or dwarfs(stored, incoming):
+    if dwarfs(stored, incoming):
         touched, untouched = _split_returns(stored, incoming)
         return _renumber_filings(_line_up_filings(touched, incoming, run), order, run).unionByName(untouched)
     return _renumber_filings(_line_up_filings(stored, incoming, run), order, run)
