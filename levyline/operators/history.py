@@ -18,8 +18,8 @@ from levyline.schema import (
     TAXPAYER_COLUMNS,
     TAXPAYER_CONTENT,
 )
-from levyline.sources.scratch import measured, reusable
-from levyline.sources.sizes import dwarfs, is_small
+from levyline.sources.scratch import reusable
+from levyline.sources.sizes import dwarfs, estimated_filings
 
 _INHERITED = ("created_run_id", "created_at")
 
@@ -199,13 +199,12 @@ def _line_up_filings(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFr
 
 def _renumber_filings(lined_up: DataFrame, order: Sequence[str], run: Run) -> DataFrame:
     """Make the survivors the versions of each return that has an incoming row. Other returns stay as stored."""
-    timed = lined_up.withColumn("_start", F.when(F.col("_survives"), times.midnight_utc("filing_date")))
-    filings, count = (timed, None) if is_small(timed) else measured(timed, "count(*)")
+    filings = reusable(lined_up.withColumn("_start", F.when(F.col("_survives"), times.midnight_utc("filing_date"))))
     numbered = with_window(
         filings,
         ["return_key"],
         order,
-        count,
+        estimated_filings(filings),
         _earlier=sum_before("int(_survives)"),
         _end=next_value("_start"),
         _arrivals=sum_all("int(_incoming)"),

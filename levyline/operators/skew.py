@@ -32,7 +32,7 @@ def block_sample(rows: DataFrame, columns: Sequence[str], count: int | None = No
     """Sample some columns to find crowded keys; ``None`` if there are too few rows for any.
 
     The sample's size follows the number of tasks, not the data. It only decides how work is split,
-    and never what the result is. If the ``count`` of rows is known, it spares a job.
+    and never what the result is. An estimated ``count`` of the rows spares a job.
     """
     if is_small(rows):
         return None

@@ -13,7 +13,8 @@ from levyline.functions import keys
 from levyline.functions.geography import region
 from levyline.operators.windows import row_number, with_window
 from levyline.schema import ATTRIBUTES, FACT_CONTENT, MEASURES, TAXPAYER_CONTENT
-from levyline.sources.scratch import measured
+from levyline.sources.scratch import materialize
+from levyline.sources.sizes import estimated_filings
 
 FILING_FIELDS = ("nric", "assessment_year", "filing_date", *MEASURES)
 STAR_FIELDS = (*FILING_FIELDS, *ATTRIBUTES)
@@ -42,8 +43,8 @@ def with_fact_keys(valid: DataFrame) -> DataFrame:
 
 def facts(valid: DataFrame, order: str = "record_id") -> DataFrame:
     """One fact per return, numbered from 1 in input order, with keys in place of the national id."""
-    filings, count = measured(valid.selectExpr(order, *FILING_FIELDS), "count(*)")
-    numbered = with_window(filings, [], [order], count, return_id=row_number())
+    filings = materialize(valid.selectExpr(order, *FILING_FIELDS))
+    numbered = with_window(filings, [], [order], estimated_filings(filings), return_id=row_number())
     return with_fact_keys(numbered).selectExpr("return_id", *FACT_CONTENT)
 
 

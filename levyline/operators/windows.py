@@ -99,7 +99,7 @@ def with_window(
     """Add window columns over each key's rows, ascending by ``order``. No key means all rows.
 
     ``order`` must be unique within a key. Large input is read more than once (counted unless its ``count``
-    is given, then sampled and summarized by a few columns), so pass anything costly through ``reusable`` first.
+    is estimated, then sampled and summarized by a few columns), so pass anything costly through ``reusable`` first.
     """
     cuts = _find_cuts(rows, key, order, count)
     if cuts is None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 SMALL_BYTES_SETTING = "spark.levyline.smallInputBytes"
 _SMALL_BYTES = 8 << 20
 _MANY_TIMES = 8
+_BYTES_PER_FILING = 48
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_WORTH_A_SPLIT = 4 << 20
 
@@ -19,6 +20,11 @@ def dwarfs(rows: DataFrame, others: DataFrame) -> bool:
     return _largest_input(rows) > _MANY_TIMES * _largest_input(others)
 
 
+def estimated_filings(saved: DataFrame) -> int:
+    """How many rows a saved table of filings has, to within a small factor, which is enough to size a sample."""
+    return _largest_input(saved) // _BYTES_PER_FILING
+
+
 def will_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the table's size makes it the broadcast side of a join."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
