@@ -1,27 +1,102 @@
 """MinHash signatures from one hash per shingle, in DataFrame operations alone.
 
-Multiplying by an odd number permutes the 32-bit hashes. Every minimum has its own random multiplier, so
-which shingle wins one says nothing about the others. Banding relies on that: under related permutations,
+This is one-permutation hashing with optimal densification (Shrivastava, 2017). A hash's leading bits put it in
+one of 64 bins. Each permutation takes the bins in a random order of its own, so its minimum is the smallest hash
+in the first of them that is filled. No two orders begin alike. A long line thus draws every minimum from another
+shingle, and a short one draws each anew from the few that it has. Banding relies on that: under related orders,
 one differing shingle of a small set can win a minimum in every band, and the pair then shares no bucket.
+
+One sort of a row's hashes serves all bins. A bin's smallest hash stands right after those of all earlier bins,
+and these are counted for 64 bins at once, a bit each.
 """
 
+import math
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.similar_lines import HASH_COLUMNS, shingle_hashes
 
+BIN_BITS = 6
+BINS = 1 << BIN_BITS
+_RANKS = range(1, len(HASH_COLUMNS) + 1)
+_DIGITS = range(len(HASH_COLUMNS).bit_length())
+_BYTES = 8
+_ONE_PER_BYTE = 0x0101010101010101
+_BINS_TRIED_SINGLY = 3
+
 
 def min_hashes(lines: DataFrame, key: Sequence[str], shingle_chars: int, count: int) -> DataFrame:
-    """For each key's ``line``, the 32-bit minima ``min_0``, ``min_1``, … under ``count`` independent permutations."""
-    minima = (F.expr(f"{_minimum(number)} AS min_{number}") for number in range(count))
-    return shingle_hashes(lines, key, shingle_chars).groupBy(*key).agg(*minima)
+    """For each key's ``line``, the 32-bit minima ``min_0``, ``min_1``, … under ``count`` permutations.
+
+    Every further 64 minima have a ``sketch`` of bins to themselves, for which the hashes are hashed again.
+    """
+    sketches = range(math.ceil(count / BINS))
+    return (
+        shingle_hashes(lines, key, shingle_chars, "hash")
+        .selectExpr(*key, *map(_sorted_hashes, sketches))
+        .selectExpr("*", *(_bin_of(sketch, rank) for sketch in sketches for rank in _RANKS))
+        .selectExpr("*", *(_digit_of_counts(sketch, digit) for sketch in sketches for digit in _DIGITS))
+        .selectExpr("*", *(_counts_as_bytes(sketch, first) for sketch in sketches for first in range(_BYTES)))
+        .groupBy(*key)
+        .agg(*(aggregate for sketch in sketches for aggregate in _bins(sketch)))
+        .selectExpr(*key, *(f"{_minimum(number)} AS min_{number}" for number in range(count)))
+    )
+
+
+def bin_order(number: int) -> list[int]:
+    """The order in which the permutation of this number takes the bins. Bin 0 holds the most negative hashes."""
+    others = [other for other in range(BINS) if other != number % BINS]
+    return [number % BINS, *random.Random(number).sample(others, len(others))]
+
+
+def _sorted_hashes(sketch: int) -> str:
+    """The explosion gives one row, and lets Spark generate two methods that are each short enough to compile."""
+    hashes = (f"hash({sketch}, {name})" if sketch else name for name in HASH_COLUMNS)
+    return f"explode(array(sort_array(array({', '.join(hashes)})))) AS sorted_{sketch}"
+
+
+def _bin_of(sketch: int, rank: int) -> str:
+    leading = f"shiftrightunsigned(nvl(get(sorted_{sketch}, {rank - 1}), 0), {32 - BIN_BITS})"
+    return f"{leading} ^ {BINS // 2} AS bin_{sketch}_{rank}"
+
+
+def _digit_of_counts(sketch: int, digit: int) -> str:
+    """One binary digit of each bin's count of earlier hashes. It flips with every ``2 ** digit``-th of them."""
+    later_bins = (f"shiftleft(-2L, bin_{sketch}_{rank})" for rank in _RANKS if rank % 2**digit == 0)
+    return f"{' ^ '.join(later_bins)} AS digit_{sketch}_{digit}"
+
+
+def _counts_as_bytes(sketch: int, first: int) -> str:
+    """The counts of every eighth bin from the ``first``, a byte each."""
+    digits = (f"shiftleft(shiftright(digit_{sketch}_{digit}, {first}) & {_ONE_PER_BYTE}, {digit})" for digit in _DIGITS)
+    return f"{' | '.join(digits)} AS counts_{sketch}_{first}"
+
+
+def _bins(sketch: int) -> tuple[Column, Column]:
+    """The aggregates of a bit for each ``filled`` bin, and of the ``smallest`` hash in or after each bin."""
+    bits = (f"shiftleft(1L, bin_{sketch}_{rank})" for rank in _RANKS)
+    counts = (f"shiftright(counts_{sketch}_{at % _BYTES}, {at - at % _BYTES}) & 255" for at in range(BINS))
+    minima = (f"min(get(sorted_{sketch}, int({earlier})))" for earlier in counts)
+    return (
+        F.expr(f"bit_or({' | '.join(bits)}) AS filled_{sketch}"),
+        F.expr(f"array({', '.join(minima)}) AS smallest_{sketch}"),
+    )
 
 
 def _minimum(number: int) -> str:
-    """The aggregate of the smallest permuted hash. A hash's signed upper half times its multiplier fits 64 bits."""
-    multiplier = random.Random(number).getrandbits(32) | 1
-    permuted = (f"(shiftright({name}, 32) * {multiplier}L) & {2**32 - 1}L" for name in HASH_COLUMNS)
-    return f"min(least({', '.join(permuted)}))"
+    """The smallest hash of the first filled bin: one of the very first, or else found by halving their places."""
+    sketch, order = number // BINS, bin_order(number)
+    early = (f"WHEN filled_{sketch} & {_as_bits([at])} != 0 THEN {at}" for at in order[:_BINS_TRIED_SINGLY])
+    halves = ([at for place, at in enumerate(order) if not place >> digit & 1] for digit in reversed(range(BIN_BITS)))
+    narrow = "(bins, half) -> if(bins & half = 0, bins, bins & half)"
+    only = f"aggregate(array({', '.join(map(_as_bits, halves))}), filled_{sketch}, {narrow})"
+    return f"get(smallest_{sketch}, CASE {' '.join(early)} ELSE length(bin({only})) - 1 END)"
+
+
+def _as_bits(bins: Sequence[int]) -> str:
+    """A bigint literal with these bits set."""
+    bits = sum(1 << at for at in bins)
+    return f"{int.from_bytes(bits.to_bytes(_BYTES), signed=True)}L"

@@ -16,14 +16,14 @@ _TILE_SIDE = 256
 _LINES_PER_TASK = 10_000
 
 
-def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int) -> DataFrame:
-    """The 64-bit hashes of every run of ``chars`` code points in ``line``, in the ``HASH_COLUMNS`` of several rows.
+def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int, function: str = "xxhash64") -> DataFrame:
+    """An SQL hash ``function`` of every run of ``chars`` code points in ``line``, in the ``HASH_COLUMNS`` of some rows.
 
     Runs are cut from UTF-32, where that takes constant time. A line's last hash fills up its last row, and a
     line shorter than one run is hashed whole.
     """
     hashes = [
-        f"xxhash64(substring(units, least(at + {4 * skip}, last), {4 * chars})) AS {name}"
+        f"{function}(substring(units, least(at + {4 * skip}, last), {4 * chars})) AS {name}"
         for skip, name in enumerate(HASH_COLUMNS)
     ]
     return (

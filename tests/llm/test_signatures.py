@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from levyline.llm.signatures import min_hashes
+from levyline.llm.signatures import BIN_BITS, BINS, bin_order, min_hashes
 from tests.compare import tuples_of
 from tests.llm.corpus import prose
 from tests.sessions import session_settings
@@ -21,11 +21,15 @@ def brute_force(spark, count):
         for start in range(max(len(line) - 7, 1))
     ]
     table = spark.createDataFrame(shingles, "line_id int, shingle binary")
-    hashed = table.selectExpr("line_id", "shiftright(xxhash64(shingle), 32)").collect()
-    multipliers = [random.Random(number).getrandbits(32) | 1 for number in range(count)]
-    for number in range(len(LINES)):
-        hashes = [value for line_id, value in hashed if line_id == number]
-        yield number, *(min(value * multiplier % 2**32 for value in hashes) for multiplier in multipliers)
+    hashed = table.selectExpr("line_id", "hash(shingle)", "hash(1, hash(shingle))").collect()
+
+    def minimum(rows, number):
+        order, hashes = bin_order(number), [row[1 + number // BINS] for row in rows]
+        return min(hashes, key=lambda value: (order.index((value + 2**31) >> 32 - BIN_BITS), value))
+
+    for line_id in range(len(LINES)):
+        rows = [row for row in hashed if row[0] == line_id]
+        yield line_id, *(minimum(rows, number) for number in range(count))
 
 
 @pytest.mark.parametrize("count", [1, 48, 64, 80])
