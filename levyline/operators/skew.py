@@ -8,7 +8,7 @@ aggregation. So the crowded keys are found from a sample and spread explicitly.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyline.sources.sizes import is_small, will_broadcast
@@ -82,6 +82,22 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread:
     return salted.join(replicated, [*key, "_salt"], "left").drop("_salt")
 
 
+def with_repeated_key(
+    rows: DataFrame, key: Sequence[str], spread: Sequence[str], count: int | None = None
+) -> DataFrame:
+    """Only the rows whose key occurs more than once, from one shuffle. Nulls match each other.
+
+    Where nearly all keys are unique, counting them first would merge nothing, and take a second shuffle to get
+    back to the rows. A crowded key is known to repeat from the sample, and is salted by the ``spread`` columns.
+    """
+    salts = _salt_counts(rows, key, count)
+    if salts is None:
+        repeats = F.count("*").over(Window.partitionBy(*key)) > 1
+    else:
+        repeats = (salts > 1) | (F.count("*").over(Window.partitionBy(*key, F.pmod(F.hash(*spread), salts))) > 1)
+    return rows.withColumn("_repeats", repeats).where("_repeats").drop("_repeats")
+
+
 def present_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """Only the rows whose key occurs in ``others``. Nulls match each other."""
     return _by_presence(rows, others, key, "left_semi")
@@ -121,9 +137,9 @@ def _by_presence(rows: DataFrame, others: DataFrame, key: Sequence[str], how: st
     return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key)), how)
 
 
-def _salt_counts(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def _salt_counts(rows: DataFrame, key: Sequence[str], count: int | None = None) -> Column | None:
     """How many salts a row's key needs; ``None`` if one is enough for every key."""
-    sample = block_sample(rows, key)
+    sample = block_sample(rows, key, count)
     if sample is None:
         return None
     # Rounded up to powers of two, the counts need only a few set lookups however many keys are crowded.

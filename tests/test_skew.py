@@ -10,7 +10,8 @@ from levyline.operators import windows
 from levyline.operators.components import connected_components
 from levyline.operators.intervals import join_in_force
 from levyline.operators.near_matches import within_one_edit
-from levyline.operators.skew import absent_from, lookup, present_in
+from levyline.operators.skew import absent_from, lookup, present_in, with_repeated_key
+from levyline.sources.scratch import materialize
 from tests.compare import table, tuples_of
 from tests.sessions import session_settings
 
@@ -149,3 +150,12 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     edges = table(spark, "a int, b int", [*chain, *star, *cycle, (3000, 3000), (3001, None)])
     groups = connected_components(edges).groupBy("component").agg(F.min("vertex"), F.count("*"))
     assert tuples_of(groups.drop("component")) == [(0, 301), (1000, 100), (2000, 3)]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_rows_with_a_repeated_key_are_all_kept_whether_it_is_crowded_or_not(spark):
+    keys = [*range(300), *range(0, 300, 7), *[-1] * 200, None, None]
+    rows = materialize(table(spark, "key int, number int", zip(keys, range(len(keys)))))
+    found = with_repeated_key(rows, ["key"], ["number"])
+    assert found.columns == rows.columns
+    assert tuples_of(found, "number") == [(number,) for number, key in enumerate(keys) if keys.count(key) > 1]
