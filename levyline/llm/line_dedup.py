@@ -18,6 +18,7 @@ from levyline.llm.joins import attach, broadcast_if_small, document_key, look_up
 from levyline.llm.signatures import min_hashes
 from levyline.llm.similar_lines import CandidateLines
 from levyline.llm.union_find import find, union_find
+from levyline.operators.skew import with_repeated_key
 from levyline.sources.scratch import materialize, saved_alone
 
 # The comparison spares nearly every line the trimming.
@@ -109,12 +110,10 @@ def _components(docs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFram
 def _shared_buckets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs ``(a, b)`` that have a bucket to themselves, and ``(bucket, line_id)`` for all larger buckets."""
     buckets = [name for name in lines.columns if name.startswith("bucket_")]
-    members = lines.select(F.explode(F.array(*buckets)).alias("bucket"), "line_id")
-    shared = materialize(
-        members.groupBy("bucket")
-        .agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count("*").alias("crowd"))
-        .where("crowd > 1")
-    )
+    everyone = lines.select(F.explode(F.array(*buckets)).alias("bucket"), "line_id")
+    members = materialize(with_repeated_key(everyone, ["bucket"], ["line_id"], len(buckets) * lines.count()))
+    ends = F.min("line_id").alias("a"), F.max("line_id").alias("b")
+    shared = materialize(members.groupBy("bucket").agg(*ends, F.count("*").alias("crowd")))
     larger = look_up(members, shared.where("crowd > 2").select("bucket", "crowd"), "bucket", "line_id")
     return shared.where("crowd = 2").select("a", "b"), materialize(larger.where("crowd IS NOT NULL"))
 
