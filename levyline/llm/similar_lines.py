@@ -9,7 +9,7 @@ from levyline.llm.joins import look_up
 from levyline.sources.scratch import materialize
 
 # Spark spends far more on a row than on an expression, so shingles come many to a row.
-HASH_COLUMNS = tuple(f"hash_{number}" for number in range(24))
+HASH_COLUMNS = tuple(f"hash_{number}" for number in range(31))
 _FLIPS_PER_ROW = 8
 _PARITY_WORDS = 32
 _TILE_SIDE = 256
@@ -23,13 +23,15 @@ def shingle_hashes(lines: DataFrame, key: Sequence[str], chars: int, function: s
     line shorter than one run is hashed whole.
     """
     hashes = [
-        f"{function}(substring(units, least(at + {4 * skip}, last), {4 * chars})) AS {name}"
+        f"{function}(substring(piece, least({4 * skip + 1}, last), {4 * chars})) AS {name}"
         for skip, name in enumerate(HASH_COLUMNS)
     ]
+    step, last_run = 4 * len(HASH_COLUMNS), f"greatest(length({{}}) - {4 * chars - 1}, 1)"
     return (
         lines.selectExpr(*key, "nvl(encode(line, 'UTF-32'), X'') AS units")
-        .selectExpr("*", f"greatest(length(units) - {4 * chars - 1}, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {4 * len(HASH_COLUMNS)})) AS at")
+        .selectExpr("*", f"explode(sequence(1, {last_run.format('units')}, {step})) AS at")
+        .selectExpr(*key, f"substring(units, at, {step + 4 * (chars - 1)}) AS piece")
+        .selectExpr("*", f"{last_run.format('piece')} AS last")
         .selectExpr(*key, *hashes)
     )
 

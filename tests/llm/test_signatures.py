@@ -5,9 +5,10 @@ import re
 
 import pytest
 
+from levyline.llm import line_dedup
 from levyline.llm.signatures import BIN_BITS, BINS, bin_order, min_hashes
 from tests.compare import tuples_of
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 from tests.sessions import session_settings
 
 LINES = ["a", "short", "exactly8", "ha " * 90, "Grüße aus 東京 𠀋𠀋", *(prose(n, 3 * n) for n in range(1, 30))]
@@ -39,8 +40,8 @@ def test_each_minimum_is_that_of_a_permutation_of_all_hashes(spark, count):
 
 
 def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys):
-    lines = spark.createDataFrame(list(enumerate(LINES)), "line_id int, line string")
+    lines = line_dedup._distinct_lines(documents(spark, LINES))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        min_hashes(lines, ["line_id"], 8, 48).explain("codegen")
+        line_dedup._with_buckets(lines, line_dedup.MinHash()).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
