@@ -22,7 +22,7 @@ from levyline.llm import (
     whitening,
 )
 from levyline.llm.training import is_held_out
-from levyline.sources.scratch import materialize, new_folder
+from levyline.sources.scratch import materialize, new_folder, saved_alone
 from levyline.sources.sizes import fill_cores
 from levyline.sources.tables import table_path
 
@@ -116,12 +116,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@saved_alone
 def training_triples(embeddings: DataFrame) -> DataFrame:
     """Five hard negatives for each of five positives, for each labelled embedding whose id is a multiple of 100."""
     rows = hard_negatives.labelled_vectors(embeddings, scale=256)
     return hard_negatives.mine(rows.where("vec_id % 100 = 0"), rows)
 
 
+@saved_alone
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings found by cosine for each whose id is a multiple of 50, and the ``recall``."""
     rows = neighbour_index.directed_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
