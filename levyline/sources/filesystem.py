@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def literal(path: str) -> str:
     """A path with its glob characters escaped, for readers that take patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from levyline.operators.skew import absent_from, present_in
 from levyline.sources import filesystem
 from levyline.sources.sizes import is_small
-from levyline.sources.store import Change
+from levyline.sources.store import WHOLE, Change, Snapshot
 from levyline.sources.tables import empty_table
 
 DEFAULT_BUCKETS = 8
+DEFAULT_PARTITION_BYTES = 1 << 30
 PARTITION = "part"
 # Mistyped years share the two outermost ones, which bounds the number of partitions.
 _FIRST_YEAR, _LAST_YEAR = 2000, 2100
+# Commits and views name every partition. Beyond so many buckets, it is the partitions that grow.
+_MOST_BUCKETS = 4096
+_MEASURED_BUCKETS = 3
 
 
 @dataclass(frozen=True)
@@ -113,6 +117,30 @@ class PartitionedTable:
         return F.expr(f"concat({year}pmod(xxhash64({', '.join(self.key)}), {self.buckets}), 'of{self.buckets}')")
 
 
+def fitting_buckets(
+    snapshot: Snapshot, name: str, least: int = DEFAULT_BUCKETS, partition_bytes: int = DEFAULT_PARTITION_BYTES
+) -> int:
+    """How many buckets a table should have, so that an ordinary partition fits ``partition_bytes``.
+
+    It keeps its number while such a partition fits and is over an eighth full. Otherwise ``least`` is doubled until
+    one is at most half full, so that the table is seldom laid out anew. The smallest of a few buckets counts as
+    ordinary, since more buckets would not split a crowded key.
+    """
+    folders = {part: folder for part, folder in snapshot.folders(name).items() if part != WHOLE}
+    if not folders:
+        return least
+    measured = sorted(set(map(_bucket, folders)))[:_MEASURED_BUCKETS]
+    ordinary = min(
+        max(filesystem.folder_bytes(snapshot.spark, folders[part]) for part in folders if _bucket(part) == bucket)
+        for bucket in measured
+    )
+    present, buckets = int(measured[0].partition("of")[2]), least
+    needed = present * ordinary / partition_bytes
+    while buckets < 2 * needed and 2 * buckets <= _MOST_BUCKETS:
+        buckets *= 2
+    return present if max(least, needed) <= present < 8 * needed else buckets
+
+
 def partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
     """Each partition in a folder, with its own folder."""
     names = filesystem.children(spark, folder, f"{PARTITION}=*")

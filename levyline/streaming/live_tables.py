@@ -3,6 +3,7 @@
 Returns are filed and amended years late, and mistyped dates lie in the future. An event-time
 watermark would drop the former because of the latter, so none of these jobs sets one. Each keeps
 its table in a ``Store`` in its folder, and a batch rewrites only the partitions of the keys that it changes.
+A table starts with so many ``buckets``, and gets more as it grows.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from levyline.functions.keys import return_key
 from levyline.functions.money import revenue, total
 from levyline.operators.skew import latest, prefilter
 from levyline.session import in_parallel
-from levyline.sources.partitions import DEFAULT_BUCKETS, PartitionedTable
+from levyline.sources.partitions import DEFAULT_BUCKETS, PartitionedTable, fitting_buckets
 from levyline.sources.scratch import reusable
 from levyline.sources.store import Change, Store
 from levyline.streaming.batches import each_batch, each_change
@@ -33,8 +34,8 @@ def track_current_returns(valid: DataFrame, folder: str, buckets: int = DEFAULT_
     """Keep ``current_returns``: each taxpayer's latest filing per year, whatever arrived last."""
 
     def apply(changed: DataFrame, change: Change) -> None:
-        key = ["nric", "assessment_year"]
-        PartitionedTable(change, CURRENT_RETURNS, key, changed.limit(0), buckets, by_year=True).upsert(changed)
+        key, fitting = ["nric", "assessment_year"], fitting_buckets(change, CURRENT_RETURNS, buckets)
+        PartitionedTable(change, CURRENT_RETURNS, key, changed.limit(0), fitting, by_year=True).upsert(changed)
 
     return each_change(_latest_filings(valid), folder, apply)
 
@@ -67,7 +68,8 @@ def track_revenue_totals(
             totals = _as_totals(baseline, 1)
         else:
             baseline, totals = change.read(_STORED_FILINGS), change.read(REVENUE_TOTALS)
-        streamed = PartitionedTable(change, _STREAMED_FILINGS, ["return_key"], baseline.limit(0), buckets, by_year=True)
+        fitting = fitting_buckets(change, _STREAMED_FILINGS, buckets)
+        streamed = PartitionedTable(change, _STREAMED_FILINGS, ["return_key"], baseline.limit(0), fitting, by_year=True)
         arrivals = changed.withColumn("return_key", return_key()).selectExpr(*columns, "1 AS streamed")
         winners = reusable(_now_counting(arrivals, baseline, streamed.read(streamed.touched_by(arrivals))))
         replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
@@ -105,7 +107,8 @@ def track_sessions(
         if store.is_committed(label):
             return
         days, change = reusable(_combine(rows, "day")), store.begin(label)
-        sessions = PartitionedTable(change, SESSIONS, ["nric"], days.limit(0), buckets)
+        fitting = fitting_buckets(change, SESSIONS, buckets)
+        sessions = PartitionedTable(change, SESSIONS, ["nric"], days.limit(0), fitting)
         sessions.merge(days, lambda stored: _join_close_spans(stored.unionByName(days), gap_days))
         change.commit()
 

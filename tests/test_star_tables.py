@@ -88,3 +88,22 @@ def test_micro_batches_rewrite_neighbours_only_if_asked_and_follow_a_new_layout(
     published = spark.read.parquet(f"{tmp_path}/datamart/{MART}.parquet").drop("part")
     assert_same_rows(rows_of(published), rows_of(mart.current_mart(*map(store.read, (FACTS, TAXPAYERS, GEO)))))
     assert published.count() == 42
+
+
+def test_tables_that_outgrow_their_partitions_get_more_and_keep_their_rows(spark, tmp_path):
+    def filing(number, run):
+        return record(record_id=number, nric=f"T{number:07d}A", postal_code=f"73{number:04d}", occupation=run.id)
+
+    def after_loads(folder, **changes):
+        settings = load_settings(str(tmp_path / folder), buckets=1, **changes)
+        for run, numbers in zip(RUNS, [range(4000), [7], [8]], strict=True):
+            load_batch(table(spark, RECORD_LAYOUT, [filing(number, run) for number in numbers]), settings, run)
+        return [Warehouse(spark, settings).store.snapshot(run.id) for run in RUNS]
+
+    (first, second, third), fixed = after_loads("growing", partition_bytes=60_000), after_loads("fixed")[-1]
+    for name in (FACTS, TAXPAYERS, MART):
+        assert len(first.folders(name)) == 1 and len(second.folders(name)) == len(third.folders(name)) >= 4
+        assert len(third.folders(name).items() - second.folders(name).items()) <= 2
+        assert_same_rows(rows_of(third.read(name)), rows_of(fixed.read(name)))
+    published = spark.read.parquet(f"{tmp_path}/growing/datamart/{MART}.parquet").drop("part")
+    assert_same_rows(rows_of(published), rows_of(fixed.read(MART)))
