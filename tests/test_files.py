@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 
 from levyline.plans.intake import jobs
 from levyline.schema import FIELDS, REQUIRED_FIELDS
@@ -200,6 +201,37 @@ def test_a_file_reads_alike_however_it_is_cut(spark, tmp_path, monkeypatch, part
     assert_same_rows(rows_of(records.drop("extra_fields")), [*records_by_brute_force(tmp_path)])
 
 
+def test_files_of_random_text_read_exactly_without_packs_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 0)
+    test_tidy_and_untidy_files_of_random_text_read_exactly(spark, tmp_path)
+
+
+def test_many_small_files_are_read_exactly_from_few_paths(spark, tmp_path):
+    bodies = [b'1,"a,b"\r\n\r\n2\r\n""\r\n,', b'3,"c\r\n\n""d"\n\n4,e,surplus\n', b'5,6" disk\r7, \n']
+    tasks = spark.sparkContext.defaultParallelism
+    for number in range(40 * tasks):
+        (tmp_path / f"{number}.csv").write_bytes(b"\xef\xbb\xbfnric,full_name\n%d\n%b" % (number, bodies[number % 3]))
+    (tmp_path / "large.csv").write_bytes(b"nric,full_name\n" + b"8,%b\n" % (b"f" * 10_000) * 110)
+    with mock.patch.object(DataFrameReader, "csv", autospec=True, side_effect=DataFrameReader.csv) as scans:
+        records = read_csv(spark, str(tmp_path))
+    paths = [path for scan in scans.call_args_list for path in scan.args[1]]
+    assert f"file:{tmp_path}/large.csv" in paths and len(paths) <= len(bodies) * tasks + 1
+    assert_same_rows(rows_of(records.drop("extra_fields")), [*records_by_brute_force(tmp_path)])
+
+
+def test_packs_read_alike_however_they_are_cut_and_hide_no_changed_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_checks, "_PACK_BYTES", 500)
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("nric\n" + "".join(f"{number}-{row}\n" for row in range(30)))
+    checked = check_files(files.list_csv_files(spark, str(tmp_path)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "311"}):
+        records = read_records(checked)
+    assert_same_rows(rows_of(records.drop("extra_fields")), [*records_by_brute_force(tmp_path)])
+    (tmp_path / "7.csv").write_bytes(b"")
+    with pytest.raises(Exception, match="7.csv does not have the 30 records"):
+        read_records(checked)
+
+
 def test_header_drift_equals_comparing_each_header(spark, awkward_data):
     for data_dir in (awkward_data, data_folder("sf0.01")):
         expected = []
