@@ -9,7 +9,7 @@ from levyline.operators import mart
 from levyline.operators.lanes import bucket_sql
 from levyline.operators.skew import bucketed_lookup
 from levyline.operators.windows import row_number, with_window
-from levyline.plans.shared.inputs import load_settings
+from levyline.plans.shared.inputs import imported_warehouse, load_settings
 from levyline.runs import Run
 from levyline.streaming.loads import load_batch
 from levyline.warehouse.layout import Warehouse
@@ -61,3 +61,12 @@ def test_a_batch_shuffles_no_finished_table(spark, tmp_path):
     store = Warehouse(spark, settings).store
     assert_same_rows(rows_of(store.read(MART)), rows_of(mart.current_mart(*map(store.read, (FACTS, TAXPAYERS, GEO)))))
     assert store.read(TAXPAYERS).count() == 8
+
+
+def test_a_refreshed_mart_is_written_from_its_join(spark, awkward_data, tmp_path):
+    warehouse = imported_warehouse(spark, awkward_data, load_settings(str(tmp_path), buckets=2))
+    with written_plans() as plans:
+        warehouse.refresh_mart()
+    assert shuffled_by_partition(plans) == [False]
+    refreshed = mart.current_mart(*map(warehouse.table, (FACTS, TAXPAYERS, GEO)))
+    assert_same_rows(rows_of(warehouse.table(MART)), rows_of(refreshed))
