@@ -107,7 +107,8 @@ def upsert_datamart(
     def publish_first_mart() -> None:
         if not store.has(MART):
             old = StarTables(store.begin("refresh"), initial=initial)
-            old.mart.write(mart.keyed_mart(old.facts.read(), old.taxpayers.read(), old.geo))
+            rows = mart.keyed_mart(old.facts.read(), old.taxpayers.read(), old.geo, old.mart.buckets)
+            old.mart.write(rows, in_lanes=True)
             old.change.commit()
 
     batch = inputs.valid_records(spark, data_dir).selectExpr("record_id", *star.STAR_FIELDS)
@@ -121,7 +122,7 @@ def upsert_datamart(
     )
     stale, fresh = tables.stale_mart(revised, people, redrawn, mart.keyed_mart)
     before = tables.mart.read(stale)
-    after = tables.mart.read(tables.mart.replace(stale, fresh))
+    after = tables.mart.read(tables.mart.replace(stale, fresh, in_lanes=True))
     changes = tables.change.write("datamart_changes", mart.mart_changes(before, after))
     tables.change.commit()
     return changes.selectExpr("return_key", "change", *mart.CHANGE_FLAGS, "tax_payable", "tax_paid", "region")

@@ -10,6 +10,7 @@ from levyline.operators.lanes import bucket_sql
 from levyline.operators.skew import bucketed_lookup
 from levyline.operators.windows import row_number, with_window
 from levyline.plans.shared.inputs import imported_warehouse, load_settings
+from levyline.plans.star.jobs import upsert_datamart
 from levyline.runs import Run
 from levyline.streaming.loads import load_batch
 from levyline.warehouse.layout import Warehouse
@@ -70,3 +71,9 @@ def test_a_refreshed_mart_is_written_from_its_join(spark, awkward_data, tmp_path
     assert shuffled_by_partition(plans) == [False]
     refreshed = mart.current_mart(*map(warehouse.table, (FACTS, TAXPAYERS, GEO)))
     assert_same_rows(rows_of(warehouse.table(MART)), rows_of(refreshed))
+
+
+def test_an_upsert_shuffles_neither_the_old_mart_nor_the_new_one_to_write_it(spark, awkward_data, tmp_path):
+    with written_plans() as plans:
+        upsert_datamart(spark, awkward_data, str(tmp_path))
+    assert shuffled_by_partition(plans) == [False] * 4
