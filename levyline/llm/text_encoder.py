@@ -35,6 +35,9 @@ def text_encoder(definition: str, end_id: int) -> Callable[[str], np.ndarray]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The model's own cache of words outlives it, so a worker would grow with every tokenizer that it has used.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     words = _word_ids(tokenizer, json.loads(definition))
     if words is None:
         return lambda text: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end_id], np.uint32)
