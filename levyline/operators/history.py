@@ -1,14 +1,14 @@
 """Merging a batch into slowly changing tables. Nothing is deleted for being absent from a batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import times
 from levyline.operators.conform import with_instants
-from levyline.operators.lanes import LANE, in_lanes, lane_count
-from levyline.operators.skew import absent_from, key_hash_sql, latest, lookup, present_in
+from levyline.operators.lanes import LANE, in_lanes, lane_count, lane_of
+from levyline.operators.skew import absent_from, key_hash_sql, latest, lookup, present_in, split_crowded
 from levyline.operators.windows import next_value, row_number, sum_all, sum_before, with_window
 from levyline.runs import BATCH_PREFIX, Run
 from levyline.schema import (
@@ -25,6 +25,8 @@ from levyline.sources.sizes import dwarfs, estimated_filings, is_small
 _INHERITED = ("created_run_id", "created_at")
 _VERSIONS_PER_LANE = 5_000
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def merge_geography(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
     """Type 1 upsert by postal code: the row updated last wins, and creation fields are kept."""
@@ -55,14 +57,17 @@ def merge_facts(
     ``by_update_time``, and then stored ones by version ahead of incoming ones by ``return_id``.
 
     A batch that is far smaller than the history picks out its returns by joins. For any other, those would cost
-    more than taking the history through the merge's own two shuffles, where a window tells what is touched.
-    With ``buckets``, all but a small result is left in the lanes of so many buckets by ``return_key``.
+    more than taking the history through the merge itself, where a window tells what is touched.
+    With ``buckets``, all but a small result is left in the lanes of so many buckets by ``return_key``,
+    and the rows of an ordinary return are shuffled only to get there.
     """
     order = ["filing_date", *(["updated_at"] if by_update_time else []), "_incoming", "_place"]
-    if dwarfs(stored, incoming):
-        touched, untouched = split_history(stored, incoming, ["return_key"], buckets)
-        return _renumber_filings(_line_up_filings(touched, incoming, run), order, run, buckets).unionByName(untouched)
-    return _renumber_filings(_line_up_filings(stored, incoming, run), order, run, buckets)
+
+    def merge(filings: DataFrame) -> DataFrame:
+        placed = filings.selectExpr("*", "if(_incoming, return_id, version) AS _place")
+        return _renumber_filings(_line_up_filings(placed), order, run, buckets)
+
+    return _merge_filings(stored, incoming, run, merge, buckets)
 
 
 def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run, buckets: int | None = None) -> DataFrame:
@@ -191,31 +196,73 @@ def split_history(
     return present_in(stored, incoming, key), others
 
 
-def _line_up_filings(stored: DataFrame, incoming: DataFrame, run: Run) -> DataFrame:
+def is_worth_splitting(stored: DataFrame, incoming: DataFrame, buckets: int | None) -> bool:
+    """Whether ``split_history`` saves a merge work. In lanes, it does so only if its joins need no shuffle."""
+    return dwarfs(stored, incoming) and (not buckets or is_small(incoming))
+
+
+def _merge_filings(stored: DataFrame, incoming: DataFrame, run: Run, merge: _Step, buckets: int | None) -> DataFrame:
+    """Hand ``merge`` the stamped ``_incoming`` filings together with at least the stored versions of their returns."""
+    untouched = None
+    if is_worth_splitting(stored, incoming, buckets):
+        stored, untouched = split_history(stored, incoming, ["return_key"], buckets)
+    old = stored.selectExpr(*FACT_COLUMNS, "false AS _incoming")
+    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming")
+    merged = _merge_by_key(old.unionByName(new, allowMissingColumns=True), "return_key", merge, buckets)
+    return merged if untouched is None else merged.unionByName(untouched)
+
+
+def _merge_by_key(rows: DataFrame, key: str, merge: _Step, buckets: int | None) -> DataFrame:
+    """Apply a ``merge`` that first collapses equal contents, and then numbers each key's rows.
+
+    In the lanes of ``buckets``, one shuffle serves both steps. Only crowded keys take a shuffle for each, which
+    spreads them by content and then in blocks.
+    """
+    if not buckets or is_small(rows):
+        return merge(rows)
+    ordinary, crowded = split_crowded(rows, [key], estimated_filings(rows))
+    merged = merge(in_lanes(ordinary, [key], lane_count(buckets, rows)))
+    return merged if crowded is None else merged.unionByName(merge(crowded))
+
+
+def _ready_to_number(rows: DataFrame) -> DataFrame:
+    """Rows for ``with_window``, which reads them more than once unless they are in lanes."""
+    return rows if lane_of(rows) else reusable(rows)
+
+
+def _same_filing(filings: DataFrame) -> str:
+    return f"PARTITION BY {', '.join(['_hash', *FACT_CONTENT, *lane_of(filings)])}"
+
+
+def _needed_filings(filings: DataFrame) -> DataFrame:
+    """All stored rows and at least the last incoming one of each content, with the content's ``_hash``."""
+    hashed = filings.withColumn("_hash", _content_hash(FACT_CONTENT))
+    if lane_of(filings):
+        return hashed
+    # Stored rows tie for the first rank. Spark applies the limit before the shuffle too, where copies thus drop out.
+    rank = f"dense_rank() OVER ({_same_filing(filings)} ORDER BY _incoming, if(_incoming, return_id, 0) DESC) AS _rank"
+    return hashed.selectExpr("*", rank).where("_rank <= 2").drop("_rank")
+
+
+def _line_up_filings(filings: DataFrame) -> DataFrame:
     """All stored rows and the last incoming ones of each content. Of these, a content's last row ``_survives``.
 
     An incoming row inherits the creation fields of its content's first stored version.
     """
-    old = stored.selectExpr(*FACT_COLUMNS, "false AS _incoming", "version AS _place")
-    new = incoming.withColumns(run.audit()).selectExpr("*", "true AS _incoming", "return_id AS _place")
-    same_content = f"PARTITION BY _hash, {', '.join(FACT_CONTENT)}"
-    last_first = f"{same_content} ORDER BY _incoming DESC, _place DESC"
+    last_first = f"{_same_filing(filings)} ORDER BY _incoming DESC, _place DESC"
     everyone = f"OVER ({last_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     marks = {
         "_survives": f"row_number() OVER ({last_first}) = 1",
         "_was_current": f"bool_or(is_current) {everyone}",
         **{name: f"if(_incoming, last({name}) {everyone}, {name})" for name in _INHERITED},
     }
-    # Stored rows tie for the first rank. Spark applies the limit before the shuffle too, where copies thus drop out.
-    rank = f"dense_rank() OVER ({same_content} ORDER BY _incoming, if(_incoming, _place, 0) DESC) AS _rank"
-    rows = old.unionByName(new, allowMissingColumns=True).withColumn("_hash", _content_hash(FACT_CONTENT))
-    needed = rows.selectExpr("*", rank).where("_rank <= 2")
-    return needed.withColumns({name: F.expr(sql) for name, sql in marks.items()}).drop("_hash", "_rank")
+    return _needed_filings(filings).withColumns({name: F.expr(sql) for name, sql in marks.items()}).drop("_hash")
 
 
 def _renumber_filings(lined_up: DataFrame, order: Sequence[str], run: Run, buckets: int | None) -> DataFrame:
     """Make the survivors the versions of each return that has an incoming row. Other returns stay as stored."""
-    filings = reusable(lined_up.withColumn("_start", F.when(F.col("_survives"), times.midnight_utc("filing_date"))))
+    start = F.when(F.col("_survives"), times.midnight_utc("filing_date"))
+    filings = _ready_to_number(lined_up.withColumn("_start", start))
     numbered = with_window(
         filings,
         ["return_key"],

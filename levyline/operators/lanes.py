@@ -29,3 +29,8 @@ def in_lanes(rows: DataFrame, key: Sequence[str], lanes: int, piece: str = "0")
     """Shuffle rows into their ``LANE``. The SQL ``piece`` numbers a crowded key's pieces, which take a lane each."""
     lane = F.expr(f"int(pmod({bucket_sql(key, lanes)} + {piece}, {lanes}))")
     return rows.withColumn(LANE, lane).repartitionById(lanes, F.col(LANE))
+
+
+def lane_of(rows: DataFrame) -> list[str]:
+    """The ``LANE`` of rows that are in lanes. A window or grouping that includes it leaves them where they are."""
+    return [LANE] if LANE in rows.columns else []

@@ -110,6 +110,12 @@ def with_repeated_key(
     return rows.withColumn("_repeats", repeats).where("_repeats").drop("_repeats")
 
 
+def split_crowded(rows: DataFrame, key: Sequence[str], count: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys that have too many for one task; ``None`` if no key has."""
+    salts = _salt_counts(rows, key, count)
+    return (rows, None) if salts is None else (rows.where(salts == 1), rows.where(salts > 1))
+
+
 def present_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """Only the rows whose key occurs in ``others``. Nulls match each other."""
     return _by_presence(rows, others, key, "left_semi")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.operators.lanes import LANE, in_lanes, lane_count
+from levyline.operators.lanes import LANE, in_lanes, lane_count, lane_of
 from levyline.operators.skew import BlockSample, block_sample, has_hash_sql, key_hash_sql
 from levyline.sources.sizes import is_small
 
@@ -108,7 +108,11 @@ def with_window(
     ``order`` must be unique within a key. Large input is read more than once (counted unless its ``count``
     is estimated, then sampled and summarized by a few columns), so pass anything costly through ``reusable`` first.
     With ``buckets``, all but a small result is left in the lanes of so many buckets by the key.
+    Rows that are already in the lanes of their key are read once, and stay there.
     """
+    if lane_of(rows):
+        # A leading number settles nearly every comparison of the sort.
+        return _with_plain_window(rows, _window([key_hash_sql(key), *key, LANE], order), columns)
     cuts = _find_cuts(rows, key, order, count)
     lanes = lane_count(buckets, rows) if buckets and not is_small(rows) else None
     if cuts is None:
