@@ -9,8 +9,10 @@ from levyline.operators import history, star, validation
 from levyline.runs import Run
 from levyline.schema import FACT_CONTENT
 from levyline.sources.scratch import materialize
+from levyline.sources.store import Store
 from levyline.sources.tables import empty_table
-from levyline.warehouse.tables import EMPTY, FACTS
+from levyline.warehouse.star_tables import StarTables
+from levyline.warehouse.tables import EMPTY, FACTS, TAXPAYERS
 from tests.compare import assert_same_rows, rows_of, table
 from tests.made_up import RECORD_LAYOUT, record
 from tests.sessions import written_plans
@@ -54,3 +56,20 @@ def assert_merges_facts_in_one_shuffle(spark, merge, runs):
 
 def test_facts_are_merged_in_one_shuffle_and_crowded_returns_get_the_same_versions(spark):
     assert_merges_facts_in_one_shuffle(spark, partial(history.merge_facts, by_update_time=False), RUNS)
+
+
+def test_a_large_batch_takes_taxpayers_through_one_shuffle_and_leaves_the_others_unchanged(spark, tmp_path):
+    store, expected = Store(spark, str(tmp_path)), empty_table(spark, EMPTY[TAXPAYERS])
+    counts, absent = [], []
+    for run, people in zip(RUNS, ([1, 3, 4, 4], ORDINARY, CROWDED), strict=True):
+        incoming = materialize(star.taxpayers(validation.validate(records(spark, people))))
+        tables = StarTables(store.begin(run.id), buckets=1)
+        with written_plans() as plans:
+            tables.recompute_taxpayers(incoming, run)
+        tables.change.commit()
+        counts.append(shuffles(plan for plan in plans if "_incoming" in plan))
+        absent.append(rows_of(store.read(TAXPAYERS).where("nric = 'T0000004A'")))
+        expected = materialize(history.merge_taxpayers(expected, incoming, run))
+    assert counts[:2] == [1, 1]
+    assert_same_rows(rows_of(store.read(TAXPAYERS)), rows_of(expected))
+    assert_same_rows(absent[0], absent[-1])
