@@ -65,7 +65,9 @@ def merge_facts(
 
     def merge(filings: DataFrame) -> DataFrame:
         placed = filings.selectExpr("*", "if(_incoming, return_id, version) AS _place")
-        return _renumber_filings(_line_up_filings(placed), order, run, buckets)
+        # An incoming row inherits the creation fields of its content's first stored version.
+        inherited = {name: f"if(_incoming, last({name}) {{}}, {name})" for name in _INHERITED}
+        return _renumber_filings(_line_up_filings(placed, ["_incoming", "_place"], **inherited), order, run, buckets)
 
     return _merge_filings(stored, incoming, run, merge, buckets)
 
@@ -76,23 +78,20 @@ def merge_streamed_facts(stored: DataFrame, incoming: DataFrame, run: Run, bucke
     A streamed fact's ``return_id`` is its place in the whole stream. That orders the filings of one
     day, and not when they arrived. Those that came from files go first, in their stored order.
     """
-    touched, untouched = split_history(stored, incoming, ["return_key"], buckets)
     streamed = f"startswith(last_seen_run_id, '{BATCH_PREFIX}')"
-    filings = (
-        touched.unionByName(incoming.withColumns(run.audit()), allowMissingColumns=True)
-        .selectExpr("*", f"{streamed} AS _streamed", f"if({streamed}, return_id, version) AS _place")
-        .groupBy(_content_hash(FACT_CONTENT), *FACT_CONTENT)
-        .agg(
-            F.expr("max(struct(_streamed, _place, return_id)) AS _last"),
-            F.expr("min(struct(created_at, created_run_id)) AS _created"),
-            F.expr("max(struct(updated_at, last_seen_run_id)) AS _seen"),
-            F.expr("bool_or(is_current) AS _was_current"),
+    audit = {name: F.col(f"_created.{name}" if name in _INHERITED else f"_seen.{name}") for name in AUDIT}
+
+    def merge(filings: DataFrame) -> DataFrame:
+        placed = filings.selectExpr("*", f"{streamed} AS _streamed", f"if({streamed}, return_id, version) AS _place")
+        lined_up = _line_up_filings(
+            placed,
+            ["_streamed", "_place", "return_id"],
+            _created="min(struct(created_at, created_run_id)) {}",
+            _seen="max(struct(updated_at, last_seen_run_id)) {}",
         )
-        .selectExpr(*FACT_CONTENT, "_last.*", "_created.*", "_seen.*", "_was_current")
-    )
-    order = ["filing_date", "_streamed", "_place"]
-    merged = with_validity(reusable(filings), "return_key", order, times.midnight_utc("filing_date"), buckets)
-    return _stamp_retired(merged, run).selectExpr(*FACT_COLUMNS).unionByName(untouched)
+        return _renumber_filings(lined_up, ["filing_date", "_streamed", "_place", "_copy"], run, buckets, **audit)
+
+    return _merge_filings(stored, incoming, run, merge, buckets)
 
 
 def merge_taxpayers(stored: DataFrame, incoming: DataFrame, run: Run, buckets: int | None = None) -> DataFrame:
@@ -252,23 +251,25 @@ def _needed_filings(filings: DataFrame) -> DataFrame:
     return hashed.selectExpr("*", rank).where("_rank <= 2").drop("_rank")
 
 
-def _line_up_filings(filings: DataFrame) -> DataFrame:
-    """All stored rows and the last incoming ones of each content. Of these, a content's last row ``_survives``.
+def _line_up_filings(filings: DataFrame, order: Sequence[str], **columns: str) -> DataFrame:
+    """The ``_needed_filings``, each a numbered ``_copy`` of its content. The last one by ``order`` ``_survives``.
 
-    An incoming row inherits the creation fields of its content's first stored version.
+    In the SQL of further ``columns``, braces stand for the window over all of a content's rows, from last to first.
     """
-    last_first = f"{_same_filing(filings)} ORDER BY _incoming DESC, _place DESC"
+    last_first = f"{_same_filing(filings)} ORDER BY {', '.join(f'{name} DESC' for name in order)}"
     everyone = f"OVER ({last_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    marks = {
-        "_survives": f"row_number() OVER ({last_first}) = 1",
-        "_was_current": f"bool_or(is_current) {everyone}",
-        **{name: f"if(_incoming, last({name}) {everyone}, {name})" for name in _INHERITED},
-    }
-    return _needed_filings(filings).withColumns({name: F.expr(sql) for name, sql in marks.items()}).drop("_hash")
+    marks = {"_copy": f"row_number() OVER ({last_first})", "_was_current": "bool_or(is_current) {}", **columns}
+    marked = _needed_filings(filings).withColumns({name: F.expr(sql.format(everyone)) for name, sql in marks.items()})
+    return marked.withColumn("_survives", F.expr("_copy = 1")).drop("_hash")
 
 
-def _renumber_filings(lined_up: DataFrame, order: Sequence[str], run: Run, buckets: int | None) -> DataFrame:
-    """Make the survivors the versions of each return that has an incoming row. Other returns stay as stored."""
+def _renumber_filings(
+    lined_up: DataFrame, order: Sequence[str], run: Run, buckets: int | None, **audit: Column
+) -> DataFrame:
+    """Make the survivors the versions of each return that has an incoming row. Other returns stay as stored.
+
+    ``audit`` gives those of the versions' audit columns that are not the survivors' own.
+    """
     start = F.when(F.col("_survives"), times.midnight_utc("filing_date"))
     filings = _ready_to_number(lined_up.withColumn("_start", start))
     numbered = with_window(
@@ -281,12 +282,13 @@ def _renumber_filings(lined_up: DataFrame, order: Sequence[str], run: Run, bucke
         _end=next_value("_start"),
         _arrivals=sum_all("int(_incoming)"),
     )
-    revised = {
+    updated = audit.get("updated_at", F.col("updated_at"))
+    revised = audit | {
         "version": F.expr("_earlier + 1"),
         "effective_start": F.col("_start"),
         "effective_end": F.coalesce("_end", times.open_end()),
         "is_current": F.expr("_end IS NULL"),
-        "updated_at": F.when(F.expr("_was_current AND _end IS NOT NULL"), run.timestamp).otherwise(F.col("updated_at")),
+        "updated_at": F.when(F.expr("_was_current AND _end IS NOT NULL"), run.timestamp).otherwise(updated),
     }
     is_touched = F.expr("_arrivals > 0")
     columns = {name: F.when(is_touched, value).otherwise(F.col(name)) for name, value in revised.items()}

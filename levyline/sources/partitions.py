@@ -11,7 +11,7 @@ from levyline.operators.skew import absent_from, present_in
 from levyline.sources import filesystem
 from levyline.sources.sizes import is_small
 from levyline.sources.store import WHOLE, Change, Snapshot
-from levyline.sources.tables import empty_table
+from levyline.sources.tables import compact_writer, empty_table
 
 DEFAULT_BUCKETS = 8
 DEFAULT_PARTITION_BYTES = 1 << 30
@@ -87,7 +87,7 @@ class PartitionedTable:
         elif not in_lanes:
             # Spark gives a large partition as many tasks as its size calls for, even if one key fills it.
             placed = placed.hint("rebalance", PARTITION)
-        placed.write.parquet(folder, "overwrite", PARTITION)
+        compact_writer(placed).parquet(folder, "overwrite", PARTITION)
 
         written = partition_folders(spark, folder)
         earlier = self.change.folders(self.name) if self.is_laid_out else {}

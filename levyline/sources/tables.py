@@ -1,12 +1,14 @@
-"""The Parquet tables of a data folder, read with declared schemas."""
+"""Parquet tables: reading those of a data folder with declared schemas, and writing those that are kept."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from levyline import schema
 from levyline.sources import filesystem
 
 _SENDER_FIELDS = ", ".join(f"{schema.COLUMN_MAP.get(name, name)} string" for name in schema.FIELDS)
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+_FAST_ZSTANDARD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 SCHEMAS = {
     "tax_returns": f"record_id bigint, run_no bigint, source_file string, {_SENDER_FIELDS}",
@@ -43,6 +45,15 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, SCHEMAS[name])
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet that is kept. It takes Zstandard, unless the session names a codec.
+
+    Spark's default only finds repeated runs of bytes, of which amounts and ids have few.
+    """
+    has_preference = rows.sparkSession.conf.get(_CODEC_SETTING, None) is not None
+    return rows.write if has_preference else rows.write.options(**_FAST_ZSTANDARD)
+
+
 def empty_table(spark: SparkSession, layout: str | StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
     struct = layout.simpleString() if isinstance(layout, StructType) else f"struct<{layout}>"

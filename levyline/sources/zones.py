@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from levyline.functions import times
 from levyline.runs import Run
 from levyline.sources import filesystem
-from levyline.sources.tables import empty_table
+from levyline.sources.tables import compact_writer, empty_table
 
 
 def replace_partitions(rows: DataFrame, folder: str, *by: str) -> DataFrame:
@@ -44,7 +44,7 @@ class Zone:
         """Stamp and store one run's rows, in its folder or a ``draft`` of it. Returns them as read back, unstamped."""
         folder = draft or self.run_folder(run)
         stamped = rows.withColumns(run.stamp("ingested_at")).drop("created_run_id")
-        stamped.write.mode("overwrite").parquet(folder)
+        compact_writer(stamped).mode("overwrite").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def write_runs(self, rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from levyline.operators.windows import previous_value, with_window
 from levyline.sources import filesystem
 from levyline.sources.scratch import materialize
 from levyline.sources.sizes import fill_cores
+from levyline.sources.tables import compact_writer
 from levyline.streaming.batches import start
 
 DELIVERIES = 3
@@ -51,7 +52,7 @@ def replay(
     """
     spark = table.sparkSession
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    fill_cores(table).withColumn("part", delivery).write.partitionBy("part").parquet(waiting)
+    compact_writer(fill_cores(table).withColumn("part", delivery)).partitionBy("part").parquet(waiting)
     parts = filesystem.children(spark, waiting, "part=*")
     if not parts:
         # An empty table still makes one batch, so that the job creates its outputs.

@@ -1,21 +1,23 @@
 """Merges into bucketed tables move an ordinary key's rows once. The records in here are made up."""
 
 import re
+from dataclasses import replace
 from functools import partial
 
 import pytest
 
 from levyline.operators import history, star, validation
-from levyline.runs import Run
+from levyline.runs import BATCH_PREFIX, Run
 from levyline.schema import FACT_CONTENT
 from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import empty_table
+from levyline.sources.zones import Zone
 from levyline.warehouse.star_tables import StarTables
 from levyline.warehouse.tables import EMPTY, FACTS, TAXPAYERS
 from tests.compare import assert_same_rows, rows_of, table
 from tests.made_up import RECORD_LAYOUT, record
-from tests.sessions import written_plans
+from tests.sessions import session_settings, written_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -73,3 +75,17 @@ def test_a_large_batch_takes_taxpayers_through_one_shuffle_and_leaves_the_others
     assert counts[:2] == [1, 1]
     assert_same_rows(rows_of(store.read(TAXPAYERS)), rows_of(expected))
     assert_same_rows(absent[0], absent[-1])
+
+
+def test_streamed_facts_are_merged_in_one_shuffle_too(spark):
+    batches = [replace(run, id=f"{BATCH_PREFIX}{number}") for number, run in enumerate(RUNS)]
+    assert_merges_facts_in_one_shuffle(spark, history.merge_streamed_facts, batches)
+
+
+@pytest.mark.parametrize(("settings", "codec"), [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")])
+def test_zones_and_histories_are_kept_in_zstandard_unless_the_session_names_a_codec(spark, tmp_path, settings, codec):
+    rows = spark.range(10).selectExpr("id AS taxpayer_id")
+    with session_settings(spark, settings):
+        Zone(spark, f"{tmp_path}/raw").write_run(rows, RUNS[0])
+        StarTables(Store(spark, str(tmp_path)).begin("import")).taxpayers.write(rows)
+    assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {f".{codec}"}
