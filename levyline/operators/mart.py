@@ -40,10 +40,11 @@ def build_mart(facts: DataFrame, taxpayers: DataFrame, geo: DataFrame, buckets:
     """
     places = with_instants(geo).withColumnsRenamed(GEO_NAMES)
     located = lookup(current(taxpayers), places, ["geo_id"], spread=["taxpayer_id", "version"])
-    people = current_taxpayer(located).withColumnsRenamed(TAXPAYER_NAMES)
     row_identity = ["return_key", "version"] if "version" in facts.columns else ["return_id"]
     if buckets:
-        return bucketed_lookup(facts, people, ["taxpayer_id"], row_identity, buckets)
+        flagged = located.withColumnsRenamed(TAXPAYER_NAMES)
+        return bucketed_lookup(facts, flagged, ["taxpayer_id"], row_identity, buckets, TAXPAYER_NAMES["version"])
+    people = current_taxpayer(located).withColumnsRenamed(TAXPAYER_NAMES)
     return lookup(facts, people, ["taxpayer_id"], spread=row_identity)
 
 

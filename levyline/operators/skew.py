@@ -83,15 +83,25 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread:
 
 
 def bucketed_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], buckets: int
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], buckets: int, *order: str
 ) -> DataFrame:
-    """A ``salted_lookup`` that leaves all but a small result in the lanes of so many ``buckets`` by the key."""
+    """A ``salted_lookup`` that leaves all but a small result in the lanes of so many ``buckets`` by the key.
+
+    With an ``order``, only each key's ``latest`` table row counts. It is picked after the join's own shuffle.
+    """
+
+    def pick(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+        return latest(candidates, by, *order) if order else candidates
+
     if is_small(rows) and is_small(table):
-        return rows.join(table, list(key), "left")
-    lanes, salts = lane_count(buckets, rows, table), _salt_counts(rows, key)
+        return rows.join(pick(table, key), list(key), "left")
+    lanes, salts, in_lane = lane_count(buckets, rows, table), _salt_counts(rows, key), [*key, "_salt", LANE]
+    if order and salts is not None:
+        # A crowded key's table rows go to many lanes, so theirs is picked beforehand.
+        table = table.where(salts == 1).union(pick(table.where(salts > 1), key))
     sides = _with_salts(rows, table, spread, F.lit(1) if salts is None else salts)
     salted, replicated = (in_lanes(side, key, lanes, "_salt") for side in sides)
-    return salted.join(replicated, [*key, "_salt", LANE], "left").drop("_salt", LANE)
+    return salted.join(pick(replicated, in_lane), in_lane, "left").drop("_salt", LANE)
 
 
 def with_repeated_key(

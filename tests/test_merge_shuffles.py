@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from levyline.operators import history, star, validation
+from levyline.operators import history, mart, star, validation
 from levyline.runs import BATCH_PREFIX, Run
 from levyline.schema import FACT_CONTENT
 from levyline.sources.scratch import materialize
@@ -14,7 +14,7 @@ from levyline.sources.store import Store
 from levyline.sources.tables import empty_table
 from levyline.sources.zones import Zone
 from levyline.warehouse.star_tables import StarTables
-from levyline.warehouse.tables import EMPTY, FACTS, TAXPAYERS
+from levyline.warehouse.tables import EMPTY, FACTS, GEO, TAXPAYERS
 from tests.compare import assert_same_rows, rows_of, table
 from tests.made_up import RECORD_LAYOUT, record
 from tests.sessions import session_settings, written_plans
@@ -89,3 +89,18 @@ def test_zones_and_histories_are_kept_in_zstandard_unless_the_session_names_a_co
         Zone(spark, f"{tmp_path}/raw").write_run(rows, RUNS[0])
         StarTables(Store(spark, str(tmp_path)).begin("import")).taxpayers.write(rows)
     assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {f".{codec}"}
+
+
+def test_the_mart_picks_the_highest_current_version_within_the_shuffle_of_its_join(spark):
+    valid = materialize(validation.validate(records(spark, CROWDED)))
+    geo = materialize(history.merge_geography(empty_table(spark, EMPTY[GEO]), star.geography(valid), RUNS[0]))
+    people = history.merge_taxpayers(empty_table(spark, EMPTY[TAXPAYERS]), star.taxpayers(valid), RUNS[0])
+    # The history is damaged for the test: all its versions are flagged as current.
+    damaged = materialize(people.drop("is_current").selectExpr("*", "true AS is_current"))
+    ordinary, crowded = filings(spark, ORDINARY), filings(spark, [*CROWDED, 9])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), written_plans() as plans:
+        materialize(mart.build_mart(ordinary, damaged, geo, BUCKETS))
+    assert "_lane" in plans[0] and "hashpartitioning(taxpayer_id" not in plans[0]
+    in_lanes, plain = (mart.build_mart(crowded, damaged, geo, buckets) for buckets in (BUCKETS, None))
+    assert in_lanes.columns == plain.columns
+    assert_same_rows(rows_of(in_lanes), rows_of(plain))
