@@ -7,12 +7,14 @@ from functools import partial
 import pytest
 
 from levyline.operators import history, mart, star, validation
+from levyline.plans.shared.inputs import load_settings
 from levyline.runs import BATCH_PREFIX, Run
-from levyline.schema import FACT_CONTENT
+from levyline.schema import FACT_CONTENT, FIELDS
 from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import empty_table
 from levyline.sources.zones import Zone
+from levyline.warehouse.load import run_load
 from levyline.warehouse.star_tables import StarTables
 from levyline.warehouse.tables import EMPTY, FACTS, GEO, TAXPAYERS
 from tests.compare import assert_same_rows, rows_of, table
@@ -104,3 +106,20 @@ def test_the_mart_picks_the_highest_current_version_within_the_shuffle_of_its_jo
     in_lanes, plain = (mart.build_mart(crowded, damaged, geo, buckets) for buckets in (BUCKETS, None))
     assert in_lanes.columns == plain.columns
     assert_same_rows(rows_of(in_lanes), rows_of(plain))
+
+
+def history_shuffles(plans):
+    """The number of shuffles in each job that writes rows of a history, on their way or for good."""
+    return [shuffles([plan]) for plan in plans if "_incoming" in plan]
+
+
+def test_the_load_around_a_broken_file_writes_each_history_from_one_shuffle(spark, tmp_path):
+    settings, filing = load_settings(str(tmp_path), mart="batch", broken_files="set_aside", buckets=BUCKETS), record()
+    text = f"{','.join(FIELDS)}\n{','.join(filing[name] or '' for name in FIELDS)}\n"
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input/whole.csv").write_text(text)
+    # This file is broken for the test.
+    (tmp_path / "input/broken.csv").write_text(f'{text}"never closed')
+    with written_plans() as plans:
+        assert run_load(spark, settings, RUNS[0])
+    assert history_shuffles(plans) == [1, 1]
