@@ -14,7 +14,7 @@ from levyline.sources.scratch import materialize
 from levyline.sources.store import Store
 from levyline.sources.tables import empty_table
 from levyline.sources.zones import Zone
-from levyline.warehouse.load import run_load
+from levyline.warehouse.load import rebuild, run_load
 from levyline.warehouse.star_tables import StarTables
 from levyline.warehouse.tables import EMPTY, FACTS, GEO, TAXPAYERS
 from tests.compare import assert_same_rows, rows_of, table
@@ -123,3 +123,10 @@ def test_the_load_around_a_broken_file_writes_each_history_from_one_shuffle(spar
     with written_plans() as plans:
         assert run_load(spark, settings, RUNS[0])
     assert history_shuffles(plans) == [1, 1]
+
+
+def test_a_rebuild_writes_each_history_from_one_shuffle(spark, tmp_path):
+    raw = records(spark, ORDINARY)
+    with written_plans() as plans:
+        rebuild(spark, load_settings(str(tmp_path), buckets=BUCKETS), raw, ["record_id"], RUNS[0])
+    assert history_shuffles(plans) == [1, 1]
