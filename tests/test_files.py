@@ -16,6 +16,8 @@ from levyline.schema import FIELDS, REQUIRED_FIELDS
 from levyline.sources import csv_checks, csv_files, files
 from levyline.sources.csv_checks import BrokenFiles, check_files
 from levyline.sources.csv_files import read_csv, read_records
+from levyline.sources.deliveries import last_delivered
+from levyline.sources.sizes import SMALL_BYTES_SETTING
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, data_folder, rows_of, table, tuples_of
 from tests.sessions import session_settings, written_plans
@@ -232,6 +234,27 @@ def test_packs_read_alike_however_they_are_cut_and_hide_no_changed_file(spark, t
         read_records(checked)
 
 
+def test_packed_records_are_not_saved_and_keep_their_numbers_however_they_are_cut_later(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("nric\n" + "".join(f"{number}-{row}\n" for row in range(30)))
+    with written_plans() as plans:
+        records = read_csv(spark, str(tmp_path))
+    assert plans and not any("cells" in plan for plan in plans)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "311"}):
+        assert_same_rows(rows_of(records.drop("extra_fields")), [*records_by_brute_force(tmp_path)])
+
+
+def test_the_last_delivery_of_each_name_is_picked_without_shuffling_contents(spark, tmp_path):
+    columns = ("id AS delivery_id", "string(id % 9000) AS file_name", "unhex(sha2(string(id), 512)) AS content")
+    spark.range(10_000, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/inbox")
+    with session_settings(spark, {SMALL_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "60k"}):
+        last = last_delivered(spark.read.parquet(f"{tmp_path}/inbox"))
+        with written_plans() as plans:
+            last.write.parquet(f"{tmp_path}/last")
+    assert " Exchange" not in plans[0]
+    assert sorted(row.delivery_id for row in spark.read.parquet(f"{tmp_path}/last").collect()) == [*range(1000, 10_000)]
+
+
 def test_header_drift_equals_comparing_each_header(spark, awkward_data):
     for data_dir in (awkward_data, data_folder("sf0.01")):
         expected = []
