@@ -2,9 +2,12 @@
 
 import pytest
 
+from levyline.operators import numbering
 from levyline.operators.numbering import number_in_place, with_stretches
+from levyline.operators.validation import stage_for_load
+from levyline.sources.sizes import SMALL_BYTES_SETTING
 from tests.compare import tuples_of
-from tests.sessions import written_plans
+from tests.sessions import session_settings, written_plans
 
 # How the 3,000 rows of five tasks map to places in the input.
 LAYOUTS = {
@@ -48,3 +51,20 @@ def test_only_summaries_are_shuffled(spark, tmp_path):
 
 def test_no_records_get_no_numbers(spark):
     assert numbered(records(spark, "id").where("place < 0")).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("place", [*LAYOUTS.values(), "2999 - id", "if(id IN (70, 72), 142 - id, id)"])
+def test_a_large_batch_is_numbered_by_its_order_however_its_records_lie(spark, place, monkeypatch):
+    monkeypatch.setattr(numbering, "_BLOCK_ROWS", 64)
+    valid = {at: number for number, at in enumerate((at for at in range(3000) if at % 7 > 1), 1)}
+    staged = stage_for_load(records(spark, place), ["arrival", "source_file", "record_no"])
+    assert staged.columns == [*records(spark, place).columns, "row_id", "return_id"]
+    assert tuples_of(staged, "place", "row_id", "return_id") == [(at, at + 1, valid.get(at)) for at in range(3000)]
+
+
+def test_a_large_batch_is_staged_without_sorting_its_fields(spark, tmp_path):
+    batch = spark.range(3000, numPartitions=5).selectExpr("id", "id % 7 > 1 AS is_valid", "string(id) AS occupation")
+    with session_settings(spark, {SMALL_BYTES_SETTING: "0"}), written_plans() as plans:
+        stage_for_load(batch, ["id"]).write.parquet(str(tmp_path / "staged"))
+    assert ["occupation" in plan for plan in plans if "Window" in plan] == [False]
